@@ -1,0 +1,4 @@
+-- uses: contacts
+SELECT DISTINCT a.customer_id AS here, b.customer_id AS there
+FROM contacts a JOIN contacts b USING (contact)
+WHERE a.customer_id <> b.customer_id
