@@ -15,6 +15,7 @@ from ledgerlake.operators.cleaning import loaded_before
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans.segments import assign_segments, distinct_members
 from ledgerlake.rules import DEFAULT_SEGMENT_RULES, SegmentRules
+from ledgerlake.sources.folders import materialized
 from ledgerlake.sources.merging import MergeTarget
 from ledgerlake.sources.warehouse import Table, Warehouse
 
@@ -72,7 +73,8 @@ def merge_flag_cases(warehouse: Warehouse, checkpoints: str, flags: DataFrame, c
         )
 
     table.create(raised.schema)
-    MergeTarget(table, checkpoints).merge(raised, combine, lambda stored, _: stored.where("is_active"))
+    with materialized(raised) as changes:
+        MergeTarget(table, checkpoints).merge(changes, combine, lambda stored, _: stored.where("is_active"))
     return table
 
 

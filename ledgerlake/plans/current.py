@@ -35,7 +35,7 @@ class Versioning:
     """
 
     feed: Feed
-    clean: Callable[[DataFrame], DataFrame]
+    clean: Callable[[DataFrame], DataFrame] = lambda winners: winners
     altered: tuple[str, ...] = ()
     version_time: str | None = None
 
@@ -63,4 +63,4 @@ TRANSACTION_VERSIONS = Versioning(TRANSACTIONS, _clean_transactions, altered=("c
 CUSTOMER_VERSIONS = Versioning(
     CUSTOMERS, _clean_customers, altered=("phone", "join_date", "last_update"), version_time="last_update"
 )
-BRANCH_VERSIONS = Versioning(BRANCHES, lambda winners: winners)
+BRANCH_VERSIONS = Versioning(BRANCHES)

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.session import runs_on_one_machine
 
+# For files that are read once or twice: building dictionaries is most of the cost of writing Parquet.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no public wrapper."""
@@ -57,7 +62,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like `checkpoint()`, but readers can prune columns, and the optimizer sees the
     true size when it decides what to broadcast.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _copied(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, so that a long-running stream leaves nothing behind.
+
+    The copy is read through `spark`, if given: a stream's own session has adaptive execution turned off.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _copied(rows, folder, spark)
+    finally:
+        system, path = _resolve(rows.sparkSession, folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
+def _copied(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
+    rows.write.options(**SHORT_LIVED).parquet(folder, mode="append")
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)

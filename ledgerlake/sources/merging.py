@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import lookup
-from ledgerlake.sources.folders import make_folder, move_folder, names_in
+from ledgerlake.sources.folders import SHORT_LIVED, make_folder, move_folder, names_in
 from ledgerlake.sources.warehouse import Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -64,7 +64,8 @@ class MergeTarget:
         """Apply one change, and return the values of the partitions that it touches.
 
         Args:
-            changes: Rows that carry the table's partition column, with values fit for a folder name.
+            changes: Rows that carry the table's partition column, with values fit for a folder name. They
+                are read more than once, so materialize them if they are costly or come from a stream's state.
             combine: Makes the new rows of the touched partitions from their stored rows and the changes.
             affected: Finds the stored rows that the changes may alter although they lie in other partitions.
             batch_id: The id of a stream's batch, by which a second attempt at it is recognised.
@@ -72,17 +73,12 @@ class MergeTarget:
         change_id = uuid.uuid4().hex if batch_id is None else str(batch_id)
         self._publish_pending()
         stored = self.table.read()
-        changes.persist()
-        try:
-            # Also on a second attempt: a stream commits its state only when its batch is read to the end.
-            touched = self._touched_partitions(stored, changes, affected)
-            if touched and _DONE + change_id not in names_in(self.table.spark, self.staging):
-                rows = combine(stored.where(F.col(self.table.partition_by).isin(touched)), changes)
-                self._stage(rows, touched, change_id)
-                self._publish_pending()
-            return touched
-        finally:
-            changes.unpersist()
+        touched = self._touched_partitions(stored, changes, affected)
+        if touched and _DONE + change_id not in names_in(self.table.spark, self.staging):
+            rows = combine(stored.where(F.col(self.table.partition_by).isin(touched)), changes)
+            self._stage(rows, touched, change_id)
+            self._publish_pending()
+        return touched
 
     def _touched_partitions(self, stored: DataFrame, changes: DataFrame, affected: Combine | None) -> list:
         values = changes.select(self.table.partition_by)
@@ -93,7 +89,7 @@ class MergeTarget:
     def _stage(self, rows: DataFrame, touched: list, change_id: str) -> None:
         spark, column = self.table.spark, self.table.partition_by
         # The rebalance hint gathers small partitions into few files and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
+        writer = rows.hint("rebalance", column).write.options(**SHORT_LIVED, partitionOverwriteMode="static")
         writer.parquet(self.staging, mode="overwrite", partitionBy=column)
         staged = names_in(spark, self.staging)
         for value in touched:

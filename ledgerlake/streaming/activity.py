@@ -18,7 +18,7 @@ from ledgerlake.operators.cleaning import parse_time_column
 from ledgerlake.operators.duplicates import drop_duplicate_rows
 from ledgerlake.operators.joins import lookup
 from ledgerlake.plans.enrichment import CUSTOMER
-from ledgerlake.sources.merging import MergeTarget, replacing
+from ledgerlake.sources.merging import replacing
 from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming.redelivery import first_deliveries
 from ledgerlake.streaming.runner import BACKLOG, MaintainedTable, Pace
@@ -39,8 +39,7 @@ class WindowTable(MaintainedTable):
         self.table.create(rows.schema)
 
         def upsert(changes: DataFrame, batch_id: int) -> None:
-            target = MergeTarget(self.table, self.checkpoints)
-            target.merge(changes, replacing(["window_start", *keys]), batch_id=batch_id)
+            self._merge_computed(self.table, changes, batch_id, replacing(["window_start", *keys]))
 
         return self._for_each_batch(rows, upsert, pace, "update")
 
@@ -107,8 +106,7 @@ class CustomerSessions(MaintainedTable):
         return self._for_each_batch(events, self._apply, pace)
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        target = MergeTarget(self.table, self.checkpoints)
-        target.merge(self._pieces(events), self._join_up, self._reaching_into, batch_id)
+        self._merge_computed(self.table, self._pieces(events), batch_id, self._join_up, self._reaching_into)
 
     @property
     def _gap(self) -> str:

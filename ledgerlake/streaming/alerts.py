@@ -58,6 +58,8 @@ class HighValueAlerts(MaintainedTable):
     rules: SegmentRules = DEFAULT_SEGMENT_RULES
     buckets: int = DEFAULT_BUCKETS
 
+    needs_whole_loads = True
+
     @property
     def table(self) -> Table:
         return self.warehouse.table("gold", "high_value_alerts")
@@ -73,7 +75,7 @@ class HighValueAlerts(MaintainedTable):
         return self._for_each_batch(raw, self._apply, pace)
 
     def _apply(self, raw: DataFrame, batch_id: int) -> None:
-        MergeTarget(self.totals, self.checkpoints).merge(self._loads(raw), self._accumulate, batch_id=batch_id)
+        self._merge_computed(self.totals, self._loads(raw), batch_id, self._accumulate)
         raised = self.totals.read().where(present("alert")).select(CUSTOMER, "alert.*")
         self.table.write(raised.join(self.table.read(), CUSTOMER, "left_anti"), "append")
 
@@ -122,6 +124,8 @@ class PendingSettlements(MaintainedTable):
 
     hours: int = 168
 
+    needs_whole_loads = True
+
     @property
     def table(self) -> Table:
         return self.warehouse.table("gold", "pending_settlements", "month")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.feeds import LOAD_TIME
 from ledgerlake.session import run_together
-from ledgerlake.sources.folders import move_folder, scratch_folder
+from ledgerlake.sources.folders import SHORT_LIVED, move_folder, scratch_folder
 from ledgerlake.streaming.runner import finish
 
 DELIVERIES = 3
@@ -28,9 +28,9 @@ def deliveries(raw: DataFrame, parts: int = DELIVERIES) -> Iterator[DataFrame]:
     """Deliver raw rows to a stream in parts made of whole loads, and yield the stream after each."""
     spark = raw.sparkSession
     held, inbox = scratch_folder(spark), scratch_folder(spark)
-    loads = split_by_load(raw, parts)
-    run_together(spark, *[partial(rows.write.parquet, f"{held}/{number}") for number, rows in enumerate(loads)])
-    for number in range(len(loads)):
+    writers = [rows.write.options(**SHORT_LIVED) for rows in split_by_load(raw, parts)]
+    run_together(spark, *[partial(writer.parquet, f"{held}/{number}") for number, writer in enumerate(writers)])
+    for number in range(len(writers)):
         move_folder(spark, f"{held}/{number}", f"{inbox}/{number}")
         yield spark.readStream.schema(raw.schema).parquet(inbox, recursiveFileLookup=True)
 

@@ -6,10 +6,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerlake.sources.folders import materialized
+from ledgerlake.sources.merging import Combine, MergeTarget
 from ledgerlake.sources.warehouse import Table, Warehouse
 
 
@@ -55,6 +58,9 @@ class MaintainedTable(ABC):
     warehouse: Warehouse
     checkpoints: str
 
+    # A size limit can end a batch in the middle of a load, and take the files of two loads out of order.
+    needs_whole_loads: ClassVar[bool] = False
+
     @property
     @abstractmethod
     def table(self) -> Table: ...
@@ -63,6 +69,10 @@ class MaintainedTable(ABC):
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
         """Create the table if it is missing, and take up the stream where the checkpoint left it."""
 
+    def follow(self, bronze: Table, pace: Pace = BACKLOG) -> StreamingQuery:
+        """`start` on the rows of a bronze table."""
+        return self.start(bronze.read_stream(**({} if self.needs_whole_loads else pace.read_options)), pace)
+
     def read(self) -> DataFrame:
         """The stored rows, without the column that only serves to partition them."""
         rows = self.table.read()
@@ -74,6 +84,13 @@ class MaintainedTable(ABC):
         """Call `apply` with each batch and its id. After a failure the last batch is given again."""
         return _writer(rows, self.table, self.checkpoints, pace).outputMode(output_mode).foreachBatch(apply).start()
 
+    def _merge_computed(
+        self, table: Table, changes: DataFrame, batch_id: int, combine: Combine, affected: Combine | None = None
+    ) -> None:
+        """Compute a batch's changes exactly once, which also commits the stream's state, and merge them."""
+        with materialized(changes, table.spark) as computed:
+            MergeTarget(table, self.checkpoints).merge(computed, combine, affected, batch_id)
+
 
 @contextmanager
 def running(*starts: Callable[[], StreamingQuery]) -> Iterator[list[StreamingQuery]]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.feeds import LOAD_TIME
+from ledgerlake.feeds import LOAD_TIME, TRANSACTIONS
 from ledgerlake.functions.times import month_label
 from ledgerlake.plans import history
 from ledgerlake.plans.current import TRANSACTION_VERSIONS, Versioning
@@ -47,13 +47,13 @@ class CurrentRows(MaintainedTable):
         """Insert new ids and replace the rows that `raw` supersedes. An older row changes nothing."""
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            rivals = self.as_delivered(stored).unionByName(changes.drop("load_month"))
+            rivals = self._as_delivered(stored).unionByName(changes.drop("load_month"))
             return self._as_stored(self.versioning.winners(rivals))
 
         changes = raw.withColumn("load_month", month_label(LOAD_TIME))
         MergeTarget(self.table, self.checkpoints).merge(changes, combine, sharing(self.versioning.feed.key), batch_id)
 
-    def as_delivered(self, stored: DataFrame) -> DataFrame:
+    def _as_delivered(self, stored: DataFrame) -> DataFrame:
         """The raw rows from which stored rows were made."""
         columns = self.versioning.feed.bronze_schema.fieldNames()
         return stored.selectExpr(*[f"`{self._delivered_names.get(name, name)}` AS `{name}`" for name in columns])
@@ -118,7 +118,7 @@ class BranchDailyTotals(MaintainedTable):
 
     @property
     def counted(self) -> CurrentRows:
-        return CurrentRows(self.warehouse, self.checkpoints, TRANSACTION_VERSIONS, "totalled_transactions")
+        return CurrentRows(self.warehouse, self.checkpoints, Versioning(TRANSACTIONS), "totalled_transactions")
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -131,15 +131,11 @@ class BranchDailyTotals(MaintainedTable):
         return self._for_each_batch(raw_transactions, self._apply, pace)
 
     def _apply(self, raw: DataFrame, batch_id: int) -> None:
-        before = self.counted.as_delivered(sharing("transaction_id")(self.counted.table.read(), raw))
+        before = sharing("transaction_id")(self.counted.read(), raw)
         after = TRANSACTION_VERSIONS.winners(before.unionByName(raw))
         effect = _add_up(_contributions(after, 1).unionByName(_contributions(before, -1)))
         # The totals go first: by the time the counted versions change, the totals of this batch are staged.
-        MergeTarget(self.table, self.checkpoints).merge(
-            effect,
-            lambda stored, changes: _add_up(stored.unionByName(changes)).where("transaction_count > 0"),
-            batch_id=batch_id,
-        )
+        self._merge_computed(self.table, effect, batch_id, _adjusted)
         self.counted.merge(raw, batch_id)
 
 
@@ -161,3 +157,7 @@ def _add_up(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy(BRANCH, "transaction_date", "month").agg(
         *[F.sum(measure).alias(measure) for measure in ("transaction_count", "amounts", "amount")]
     )
+
+
+def _adjusted(stored: DataFrame, effect: DataFrame) -> DataFrame:
+    return _add_up(stored.unionByName(effect)).where("transaction_count > 0")

@@ -30,6 +30,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on `rows`, as adaptive execution has left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     """The rows with their times as UTC without a zone, as DuckDB has them."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
