@@ -18,6 +18,11 @@ def present(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """Grouping keys for a step that sorts: comparing a hash is much cheaper than ids that all start alike."""
+    return [F.xxhash64(*keys), *keys]
+
+
 def typed(text: Column | str, data_type: DataType) -> Column:
     """A delivered field as its declared type; null if it should be a number and is not."""
     column = F.col(text) if isinstance(text, str) else text

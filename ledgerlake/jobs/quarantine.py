@@ -36,11 +36,12 @@ def sort_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
 
 def sort_transactions(warehouse: Warehouse, raw_transactions: DataFrame) -> Table:
     """Store the distinct transactions that pass every check. Return the table of the others, with reasons."""
-    judged = with_faults(raw_transactions.distinct()).persist()
+    # Copies get the same verdict, so each table shuffles only its own rows and nothing has to be cached.
+    judged = with_faults(raw_transactions)
     faulty = warehouse.table("bronze", "quarantined_transactions")
-    try:
-        faulty.write(judged.where("reasons != ''"))
-        valid_table(warehouse).write(judged.where("reasons = ''").drop("reasons"))
-    finally:
-        judged.unpersist()
+    run_together(
+        warehouse.spark,
+        partial(valid_table(warehouse).write, judged.where("reasons = ''").drop("reasons").distinct()),
+        partial(faulty.write, judged.where("reasons != ''").distinct()),
+    )
     return faulty

@@ -10,9 +10,8 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,17 +38,17 @@ class LinearModel:
 
 def fit_linear(rows: DataFrame, features: Features, label: str, penalty: float = 0.01) -> LinearModel:
     """Ridge regression of the expression `label`, solved in one pass."""
-    estimator = LinearRegression(regParam=penalty, solver="normal")
+    estimator = GeneralizedLinearRegression(family="gaussian", regParam=penalty)
     return _fit(rows, features, label, estimator, constant=lambda count, mean: mean)
 
 
 def fit_logistic(rows: DataFrame, features: Features, label: str, penalty: float = 0.01) -> LinearModel:
-    """Logistic regression of the boolean expression `label`."""
+    """Logistic regression of the boolean expression `label`, by Newton's method in a handful of passes."""
 
     def smoothed_log_odds(count: int, mean: float) -> float:
         return math.log((count * mean + 1) / (count * (1 - mean) + 1))
 
-    estimator = LogisticRegression(regParam=penalty, family="binomial")
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=penalty)
     return _fit(rows, features, label, estimator, constant=smoothed_log_odds)
 
 
@@ -57,7 +56,7 @@ def _fit(
     rows: DataFrame,
     features: Features,
     label: str,
-    estimator: LinearRegression | LogisticRegression,
+    estimator: GeneralizedLinearRegression,
     constant: Callable[[int, float], float],
 ) -> LinearModel:
     """Fit the estimator, or fall back on a constant if the labels are missing or all the same."""

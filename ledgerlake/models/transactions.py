@@ -99,7 +99,7 @@ def fraud_probabilities(
         with_departures(transactions)
         .join(verdicts(reviews), "transaction_id", "left")
         .withColumn("is_training", early & present("is_fraud"))
-        .drop(CUSTOMER, BRANCH, "currency", "extract_time_utc")
+        .drop(CUSTOMER, BRANCH)
     )
     model = fit_logistic(described.where("is_training"), fraud_features(rules), "is_fraud")
     return described.select("transaction_id", "is_fraud", "is_training", model.probability.alias("fraud_probability"))

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.values import hash_first
+
 
 def drop_duplicate_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one of the rows that are equal in `columns` (by default all), with nulls counting as equal.
@@ -48,8 +50,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """The first row of each key in the given order.
 
     Spark plans this filter as a group limit on both sides of the shuffle, so a key sends one row per map
-    task however many it has. The hash comes first because sorting by a number is much cheaper than sorting
-    by ids that all start alike.
+    task however many it has.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    window = Window.partitionBy(*hash_first(*keys)).orderBy(*order)
     return rows.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")

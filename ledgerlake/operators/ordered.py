@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.values import hash_first
 from ledgerlake.operators.joins import lookup
 
 CUTS_PER_SHUFFLE_PARTITION = 8
@@ -124,7 +125,7 @@ def _scan(
     )
     carried = across(slices, _before(Window.partitionBy(*keys).orderBy("_slice"))).select(*keys, "_slice", "_carried")
 
-    in_slice = Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice").orderBy(*order)
+    in_slice = Window.partitionBy(*hash_first(*keys, "_slice")).orderBy(*order)
     scanned = _number_slices(placed, cut_count).withColumn("_within", within(_before(in_slice)))
     scanned = lookup(scanned, F.broadcast(carried), [*keys, "_slice"], "left", match_nulls=True)
     return scanned.drop("_position", "_slice")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.times import as_utc, clock_time
-from ledgerlake.functions.values import present
+from ledgerlake.functions.values import hash_first, present
 from ledgerlake.rules import (
     DEFAULT_FRAUD_RULES,
     NEW_LOCATION,
@@ -53,11 +53,11 @@ def single_transaction_flags(
 
 def first_of_busy_customers(enriched: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RULES) -> DataFrame:
     """The earliest `transaction_id` of each customer who has more rows than the velocity limit."""
-    earliest = F.min(F.struct(F.isnull("timestamp"), "timestamp", "transaction_id"))
+    # Rows without an id are skipped here and not by a filter, so that Spark shares the input of all five flags.
+    place = F.when(present("transaction_id"), F.struct(F.isnull("timestamp"), "timestamp", "transaction_id"))
     return (
-        enriched.where(present("transaction_id"))
-        .groupBy("customer_id_trans")
-        .agg(F.count("*").alias("rows"), earliest.alias("earliest"))
+        enriched.groupBy(*hash_first("customer_id_trans"))
+        .agg(F.count("transaction_id").alias("rows"), F.min(place).alias("earliest"))
         .where(F.col("rows") > rules.velocity_limit)
         .select("earliest.transaction_id")
     )

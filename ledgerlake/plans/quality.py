@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from ledgerlake.feeds import LOAD_TIME, LOCAL_LOAD_TIME, TRANSACTIONS, Feed
 from ledgerlake.functions.text import is_blank, labels_where
 from ledgerlake.functions.times import minutes_between, parse_time
 from ledgerlake.functions.values import finite, present
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.plans.enrichment import BRANCH, CUSTOMER, as_branch_details, as_customer_details
 
 LATE_MINUTES = 2880
@@ -91,28 +91,27 @@ def reconcile(raw_transactions: DataFrame, customers: DataFrame, branches: DataF
 
 
 def profile_columns(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Rows, nulls and exact distinct values of each delivered column; for text also padding and length."""
-    text_columns = [field.name for field in feed.schema if field.dataType == StringType()]
-    # Adding 0 turns -0.0 into 0.0, so that numbers that are equal get the same text.
-    cells = ", ".join(
-        f"'{column}', " + (f"`{column}`" if column in text_columns else f"string(`{column}` + 0)")
-        for column in feed.columns
-    )
-    values = raw.selectExpr(f"stack({len(feed.columns)}, {cells}) AS (column_name, value)")
-    # One uncounted row for each column keeps the columns of an empty table in the profile.
-    columns = raw.sparkSession.range(1).select(F.explode(F.lit(feed.columns)), F.lit(None), F.lit(0))
-    is_text = F.col("column_name").isin(text_columns)
+    """Rows, nulls and exact distinct values of each delivered column; for text also padding and length.
+
+    Each column is scanned and counted on its own, which in a columnar file adds up to one pass.
+    """
+    return union_all(_profile_column(raw, feed.folder, field) for field in feed.schema)
+
+
+def _profile_column(raw: DataFrame, table_name: str, field: StructField) -> DataFrame:
+    is_text = field.dataType == StringType()
     return (
-        values.groupBy("column_name", "value")
+        raw.groupBy(field.name)
         .count()
-        .union(columns)
-        .groupBy(F.lit(feed.folder).alias("table_name"), "column_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
-            F.count("value").alias("distinct_count"),
-            F.when(is_text, F.expr("sum(IF(value != trim(value), count, 0))")).alias("padded_count"),
-            F.when(is_text, F.max(F.length("value"))).alias("max_length"),
+        .toDF("value", "copies")
+        .selectExpr(
+            f"'{table_name}' AS table_name",
+            f"'{field.name}' AS column_name",
+            "coalesce(sum(copies), 0) AS row_count",
+            "coalesce(sum(copies) FILTER (WHERE value IS NULL), 0) AS null_count",
+            "count(value) AS distinct_count",
+            f"{'coalesce(sum(copies) FILTER (WHERE value != trim(value)), 0)' if is_text else 'bigint(NULL)'} AS padded_count",
+            f"{'max(length(value))' if is_text else 'int(NULL)'} AS max_length",
         )
     )
 
@@ -152,8 +151,10 @@ def id_conflicts(raw_transactions: DataFrame) -> DataFrame:
         column: F.expr(f"min(`{column}`) != max(`{column}`) OR count(`{column}`) BETWEEN 1 AND count(*) - 1")
         for column in TRANSACTIONS.columns[1:]
     }
+    # Few ids come twice, and finding those takes only one column.
+    repeated = raw_transactions.groupBy("transaction_id").count().where("count > 1").drop("count")
     return (
-        raw_transactions.where(present("transaction_id"))
+        lookup(raw_transactions, repeated, ["transaction_id"], "left_semi")
         .groupBy(TRANSACTIONS.columns)
         .agg(F.count("*").alias("copies"), F.min(LOAD_TIME).alias("earliest"), F.max(LOAD_TIME).alias("latest"))
         .groupBy("transaction_id")

@@ -26,8 +26,6 @@ from ledgerlake.rules import (
     FraudRules,
 )
 
-RULE_INPUTS = ["transaction_id", CUSTOMER, BRANCH, "amount", "timestamp"]
-
 
 def rules_met(
     transactions: DataFrame,
@@ -38,7 +36,7 @@ def rules_met(
 ) -> DataFrame:
     """One row for each transaction that meets a rule, with a boolean column for each flag id.
 
-    Every rule scans the `RULE_INPUTS` columns of the current transactions, so pass a stored table.
+    Every rule scans a few columns of the current transactions, so pass a stored table.
     """
     hits = {
         UNUSUAL_AMOUNT: transactions.where(F.col("amount") > rules.amount_limit),

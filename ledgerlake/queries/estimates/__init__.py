@@ -6,13 +6,12 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.feeds import LOAD_TIME, TRANSACTIONS
+from ledgerlake.feeds import TRANSACTIONS
 from ledgerlake.models import customers, forecasts, transactions
 from ledgerlake.operators.sampling import sample_one_in
 from ledgerlake.plans import sketches
 from ledgerlake.plans.enrichment import BRANCH, CUSTOMER
 from ledgerlake.queries.book import YEAR_END, Book, Sandbox
-from ledgerlake.sources.folders import materialize
 
 # The last months of 2024 are held out, so that the models can be judged on them.
 TRAIN_BEFORE = datetime(2024, 9, 1, tzinfo=timezone.utc)
@@ -38,7 +37,7 @@ def approx_busiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random one percent of every branch's transactions."""
-    current = Book(spark, data_dir).current_transactions()
+    current = Book(spark, data_dir).stored_transactions(BRANCH, "amount", "timestamp")
     rows = current.select("transaction_id", BRANCH, CUSTOMER, "amount", "timestamp")
     return sample_one_in(rows, [BRANCH], "transaction_id", 100)
 
@@ -46,14 +45,14 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud probability for every transaction, learned from the investigators' earlier verdicts."""
     book = Book(spark, data_dir)
-    current = materialize(book.current_transactions().drop("currency", LOAD_TIME))
+    current = book.stored_transactions(BRANCH, "channel", "transaction_type", "amount", "timestamp", "status")
     return transactions.fraud_probabilities(current, book.fraud_reviews(), TRAIN_BEFORE)
 
 
 def pattern_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each transaction departs from its customer's amounts, branches and pace."""
     book = Book(spark, data_dir)
-    current = materialize(book.current_transactions().select("transaction_id", CUSTOMER, BRANCH, "amount", "timestamp"))
+    current = book.stored_transactions(BRANCH, "amount", "timestamp")
     return transactions.anomaly_scores(current, book.fraud_reviews())
 
 

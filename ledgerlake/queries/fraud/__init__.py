@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import rules
 from ledgerlake.plans import fraud, risk, screening
+from ledgerlake.plans.enrichment import BRANCH
 from ledgerlake.plans.flags import as_flags
 from ledgerlake.queries.book import YEAR_END, Book
-from ledgerlake.sources.folders import materialize
 
 
 def flag_velocity_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags on transactions whose customer made more than five in the trailing 24 hours."""
-    return as_flags(fraud.too_frequent(Book(spark, data_dir).current_transactions()), rules.VELOCITY, YEAR_END)
+    transactions = Book(spark, data_dir).stored_transactions("timestamp")
+    return as_flags(fraud.too_frequent(transactions), rules.VELOCITY, YEAR_END)
 
 
 def flag_unusual_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags on transactions away from the customer's most frequent location."""
     book = Book(spark, data_dir)
-    away = fraud.away_from_usual_location(book.current_transactions(), book.current_branches())
+    away = fraud.away_from_usual_location(book.stored_transactions(BRANCH), book.current_branches())
     return as_flags(away, rules.NEW_LOCATION, YEAR_END)
 
 
@@ -32,7 +33,8 @@ def flag_watchlist_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_amount_outlier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags on amounts far above what the customer has moved before."""
-    return as_flags(fraud.amount_outliers(Book(spark, data_dir).current_transactions()), rules.PATTERN, YEAR_END)
+    transactions = Book(spark, data_dir).stored_transactions("amount", "timestamp")
+    return as_flags(fraud.amount_outliers(transactions), rules.PATTERN, YEAR_END)
 
 
 def flag_split_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +44,14 @@ def flag_split_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions booked again within five minutes under a new id."""
-    return fraud.double_charges(Book(spark, data_dir).current_transactions())
+    transactions = Book(spark, data_dir).stored_transactions("transaction_type", "amount", "currency", "timestamp")
+    return fraud.double_charges(transactions)
 
 
 def flag_rapid_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions at another location within an hour of the customer's previous one."""
     book = Book(spark, data_dir)
-    return fraud.rapid_location_changes(book.current_transactions(), book.current_branches())
+    return fraud.rapid_location_changes(book.stored_transactions(BRANCH, "timestamp"), book.current_branches())
 
 
 def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +83,6 @@ def watchlist_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rules_met(book: Book) -> tuple[DataFrame, DataFrame]:
-    transactions = materialize(book.current_transactions().select(risk.RULE_INPUTS))
+    transactions = book.stored_transactions(BRANCH, "amount", "timestamp")
     met = risk.rules_met(transactions, book.current_customers(), book.current_branches(), book.watchlist())
     return transactions, met

@@ -11,10 +11,11 @@ from ledgerlake.feeds import BRANCHES, CUSTOMERS, LOAD_TIME, LOCAL_LOAD_TIME, TR
 from ledgerlake.jobs import upkeep
 from ledgerlake.operators.cleaning import loaded_before
 from ledgerlake.plans.current import BRANCH_VERSIONS, CUSTOMER_VERSIONS, TRANSACTION_VERSIONS, Versioning
-from ledgerlake.plans.enrichment import CUSTOMER, enrich, enrich_as_of
+from ledgerlake.plans.enrichment import BRANCH, CUSTOMER, enrich, enrich_as_of
 from ledgerlake.plans.flags import raise_flags
 from ledgerlake.plans.segments import movements
 from ledgerlake.queries.book import MID_YEAR, YEAR_END, Book, Sandbox
+from ledgerlake.session import run_together
 from ledgerlake.sources.folders import materialize
 from ledgerlake.streaming.replay import replay
 from ledgerlake.streaming.upserts import BranchDailyTotals, CurrentRows, CustomerHistory
@@ -54,7 +55,12 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the customer details that held when it was made."""
     book = Book(spark, data_dir)
-    return enrich_as_of(book.current_transactions(), book.customer_history(), book.current_branches())
+    transactions, history = run_together(
+        spark,
+        lambda: book.stored_transactions(BRANCH, "amount", "timestamp"),
+        lambda: materialize(book.customer_history()),
+    )
+    return enrich_as_of(transactions, history, book.current_branches())
 
 
 def branch_daily_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:

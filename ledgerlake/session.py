@@ -21,6 +21,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Split a hot join key even if the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most aggregations here have nearly as many keys as rows, for which the small first hash map is a detour.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # The JVM changes case just as well, and loading ICU's tables stalls each new executor for seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
