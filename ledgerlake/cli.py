@@ -41,6 +41,7 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder with raw_customers, raw_transactions and raw_branches"},
     "--checkpoints": {"required": True, "help": "shared folder in which streams keep their progress"},
     "--clock": {"type": datetime.fromisoformat, "help": "time of the run in ISO form, UTC by default; now if left out"},
+    "--memory": {"help": 'forget a load this long after its stamp when removing duplicates, e.g. "2 days"'},
     "--mode": {"choices": WRITE_MODES, "default": "overwrite", "help": "replace the stored rows, or add to them"},
     "--interval": {"help": 'keep running and look for input this often, e.g. "1 minute"'},
     "--data": {"required": True, "help": "folder of Parquet extracts"},
@@ -51,8 +52,8 @@ OPTIONS = {
 WAREHOUSE = ("--catalog", "--location", "--prefix", "--format")
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or start_session()
+def _spark(settings: dict[str, str] | None = None) -> SparkSession:
+    return SparkSession.getActiveSession() or start_session(settings=settings)
 
 
 def _warehouse(args: Namespace) -> Warehouse:
@@ -75,7 +76,7 @@ def _bronze(args: Namespace) -> None:
 
 def _silver(args: Namespace) -> None:
     """Clean new bronze rows into silver."""
-    silver.load(_warehouse(args), args.checkpoints)
+    silver.load(_warehouse(args), args.checkpoints, args.memory)
 
 
 def _gold(args: Namespace) -> None:
@@ -86,7 +87,7 @@ def _gold(args: Namespace) -> None:
 def _run(args: Namespace) -> None:
     """Run bronze, silver and gold in turn, and show the size of every table."""
     warehouse = _warehouse(args)
-    medallion.run(warehouse, args.landing, args.checkpoints, args.clock)
+    medallion.run(warehouse, args.landing, args.checkpoints, args.clock, args.memory)
     inventory.row_counts(medallion.tables(warehouse)).show(truncate=False)
 
 
@@ -110,7 +111,8 @@ def _maintain(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of extracts."""
-    result = QUERIES[args.name](_spark(), args.data)
+    # A query's scratch schemas have no place in a lasting metastore.
+    result = QUERIES[args.name](_spark({"spark.sql.catalogImplementation": "in-memory"}), args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -126,9 +128,9 @@ def _queries(args: Namespace) -> None:
 COMMANDS: dict[str, tuple[Callable[[Namespace], None], tuple[str, ...]]] = {
     "setup": (_setup, ("--landing", *WAREHOUSE)),
     "bronze": (_bronze, ("--landing", "--checkpoints", "--clock", "--mode", *WAREHOUSE)),
-    "silver": (_silver, ("--checkpoints", *WAREHOUSE)),
+    "silver": (_silver, ("--checkpoints", "--memory", *WAREHOUSE)),
     "gold": (_gold, ("--clock", "--mode", *WAREHOUSE)),
-    "run": (_run, ("--landing", "--checkpoints", "--clock", *WAREHOUSE)),
+    "run": (_run, ("--landing", "--checkpoints", "--clock", "--memory", *WAREHOUSE)),
     "feed": (_feed, ("--landing", "--checkpoints", "--interval", *WAREHOUSE)),
     "maintain": (_maintain, ("tables", "--checkpoints", "--interval", *WAREHOUSE)),
     "query": (_query, ("name", "--data", "--output")),

@@ -44,3 +44,7 @@ def sum_or_zero(value: Column | str) -> Column:
 def to_cents(amount: Column | str) -> Column:
     """The nearest whole cent, so that the order of addition cannot move a sum across a threshold."""
     return F.round(amount, 2)
+
+
+def currency_code(text: str) -> Column:
+    return F.upper(F.trim(text))

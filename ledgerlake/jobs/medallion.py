@@ -22,7 +22,9 @@ def tables(warehouse: Warehouse) -> list[Table]:
     return feeds + [gold.table(warehouse, name) for name in gold.TABLES]
 
 
-def run(warehouse: Warehouse, landing: str, checkpoints: str, clock: datetime | None = None) -> None:
+def run(
+    warehouse: Warehouse, landing: str, checkpoints: str, clock: datetime | None = None, memory: str | None = None
+) -> None:
     """Take what has landed through bronze and silver to gold.
 
     The streams resume where they stopped, and the branch and gold tables are replaced. So a run that failed
@@ -31,7 +33,7 @@ def run(warehouse: Warehouse, landing: str, checkpoints: str, clock: datetime |
     clock = as_utc(clock)
     bronze.set_up(warehouse)
     bronze.load(warehouse, landing, checkpoints, clock, branch_mode="overwrite")
-    silver.load(warehouse, checkpoints)
+    silver.load(warehouse, checkpoints, memory)
     gold.load(warehouse, clock)
 
 

@@ -20,8 +20,8 @@ def table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table("silver", f"silver_{feed.name}")
 
 
-def clean(rows: DataFrame, feed: Feed) -> DataFrame:
-    return _CLEANERS[feed.name](rows)
+def clean(rows: DataFrame, feed: Feed, memory: str | None = None) -> DataFrame:
+    return _CLEANERS[feed.name](rows, memory)
 
 
 def set_up(warehouse: Warehouse) -> None:
@@ -30,10 +30,12 @@ def set_up(warehouse: Warehouse) -> None:
         table(warehouse, feed).create(clean(bronze.table(warehouse, feed).read(), feed).schema)
 
 
-def start_feed(warehouse: Warehouse, feed: Feed, checkpoints: str, pace: Pace = BACKLOG) -> StreamingQuery:
+def start_feed(
+    warehouse: Warehouse, feed: Feed, checkpoints: str, memory: str | None = None, pace: Pace = BACKLOG
+) -> StreamingQuery:
     """Clean the bronze rows that are new since the last run, and append them."""
     rows = bronze.table(warehouse, feed).read_stream(**pace.read_options)
-    return append_to(table(warehouse, feed), clean(rows, feed), checkpoints, pace)
+    return append_to(table(warehouse, feed), clean(rows, feed, memory), checkpoints, pace)
 
 
 def load_branches(warehouse: Warehouse, mode: str = "overwrite") -> Table:
@@ -41,8 +43,8 @@ def load_branches(warehouse: Warehouse, mode: str = "overwrite") -> Table:
     return table(warehouse, BRANCHES).write(clean_branches(bronze.table(warehouse, BRANCHES).read()), mode)
 
 
-def load(warehouse: Warehouse, checkpoints: str) -> None:
-    """Bring all three silver tables up to date with bronze, and stop."""
-    with running(*[partial(start_feed, warehouse, feed, checkpoints) for feed in STREAMED_FEEDS]) as streams:
+def load(warehouse: Warehouse, checkpoints: str, memory: str | None = None) -> None:
+    """Bring all three silver tables up to date with bronze, and stop. For `memory`, see `plans.silver`."""
+    with running(*[partial(start_feed, warehouse, feed, checkpoints, memory) for feed in STREAMED_FEEDS]) as streams:
         load_branches(warehouse)
         finish(*streams)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.times import as_utc
+from ledgerlake.functions.times import as_utc, month_start
 from ledgerlake.functions.values import present
 from ledgerlake.models.linear import Features, fit_logistic
 from ledgerlake.operators.joins import lookup
@@ -43,15 +43,14 @@ def with_departures(transactions: DataFrame) -> DataFrame:
         F.expr(
             f"sqrt((count(size) * var_pop(size) + {PRIOR_TRANSACTIONS}) / (count(size) + {PRIOR_TRANSACTIONS}))"
         ).alias("size_spread"),
-        # The middle half of the days, doubled, is a span that a stray date in 1970 doesn't stretch.
-        F.expr("percentile_approx(unix_date(day), array(0.25, 0.75)) AS middle_days"),
+        F.count_distinct(month_start("day")).alias("active_months"),
         F.sum("rows").alias("all_rows"),
     )
     at_branch = lookup(visits.groupBy(CUSTOMER, BRANCH).agg(F.count("*").alias("branch_visits")), habits, [CUSTOMER])
     on_day = visits.groupBy(CUSTOMER, "day").agg(F.sum("rows").alias("day_rows")).where("day_rows > 1")
 
     described = lookup(rows, at_branch, [CUSTOMER, BRANCH], "left", match_nulls=True)
-    pace = f"all_rows / (2 * (middle_days[1] - middle_days[0]) + {PRIOR_DAYS})"
+    pace = f"all_rows / (30 * active_months + {PRIOR_DAYS})"
     return lookup(described, on_day, [CUSTOMER, "day"], "left").selectExpr(
         *[f"`{column}`" for column in transactions.columns],
         "coalesce((size - usual_size) / size_spread, 0) AS amount_excess",

@@ -27,7 +27,7 @@ Order = Sequence[Column | str]
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the last non-null `value` of the key's earlier rows: a lag, or the core of an as-of join."""
+    """Add the last non-null `value` of the key's earlier rows."""
     scanned = _scan(
         rows.withColumn("_value", value),
         keys,
@@ -39,6 +39,19 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, value: Col
     return scanned.withColumn(name, F.coalesce("_within", "_carried")).drop("_value", "_within", "_carried")
 
 
+def as_of(facts: DataFrame, events: DataFrame, key: str, time: str, fact_id: str, value: str) -> DataFrame:
+    """Add to each fact the `value` of its key's latest event at or before its `time`; null if there is none.
+
+    The events, one per key and time and each with a value, are sorted in among the facts and carried
+    forward. A range join would instead compare every fact of a key with every one of its events.
+    """
+    timeline = facts.unionByName(events.select(key, time, F.col(value).alias("_event")), allowMissingColumns=True)
+    # Nulls sort first: an event, which has no id, precedes the facts of its time, and a fact without a time
+    # precedes every event.
+    carried = with_previous(timeline, [key], [time, fact_id], F.col("_event"), value)
+    return carried.where("_event IS NULL").drop("_event")
+
+
 def with_earlier_total(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of `value` over the key's earlier rows, which is 0 for its first."""
     scanned = _scan(

@@ -10,6 +10,9 @@ from ledgerlake.functions.values import present, sum_or_zero, to_cents
 from ledgerlake.operators.joins import lookup
 from ledgerlake.plans.enrichment import BRANCH, CUSTOMER, as_branch_details, as_customer_details
 
+# IANA zone names that Spark accepts although the JVM doesn't list them.
+_FIXED_OFFSET_ZONES = ["EST", "MST", "HST", "GMT+0", "GMT-0"]
+
 
 def cube(transactions: DataFrame) -> DataFrame:
     """Transactions, customers and revenue by branch, channel and month with all subtotals, per currency.
@@ -104,4 +107,4 @@ def _zone_names(spark: SparkSession) -> list[str]:
     """The IANA zones that the JVM knows. Spark has no function to test a name, and fails on an unknown one."""
     java = spark._jvm.java
     names = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
-    return [name for name in names if not name.startswith("SystemV/")]
+    return [name for name in names if not name.startswith("SystemV/")] + _FIXED_OFFSET_ZONES

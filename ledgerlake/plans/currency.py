@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.values import currency_code
 from ledgerlake.operators.joins import lookup
 from ledgerlake.plans.enrichment import CUSTOMER
 
 BASE_CURRENCY = "USD"
 
 
-def _code() -> Column:
-    return F.upper(F.trim("currency")).alias("code")
-
-
 def with_usd_amount(transactions: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Add `usd_amount`, at the latest rate on or before the transaction's date; null if there is none.
 
     Only positive rates count, and of several for one day the greatest. Each rate is repeated for every day
     until the next, so a transaction finds its rate by an equi-join that matches one row at most.
     """
+    code = currency_code("currency").alias("code")
     quotes = (
         fx_rates.where("usd_rate > 0 AND NOT isnan(usd_rate)")
-        .groupBy(_code(), "rate_date")
+        .groupBy(code, "rate_date")
         .agg(F.max("usd_rate").alias("usd_rate"))
     )
     next_quote = F.lead("rate_date").over(Window.partitionBy("code").orderBy("rate_date"))
@@ -31,7 +29,7 @@ def with_usd_amount(transactions: DataFrame, fx_rates: DataFrame) -> DataFrame:
         "code", "explode(sequence(rate_date, until)) AS rate_day", "usd_rate"
     )
     last_quotes = quotes.groupBy("code").agg(F.max("rate_date").alias("last_quote"))
-    dated = lookup(transactions.select("*", _code()), last_quotes, ["code"], "left").withColumn(
+    dated = lookup(transactions.select("*", code), last_quotes, ["code"], "left").withColumn(
         "rate_day", F.expr("IF(date(timestamp) > last_quote, last_quote, date(timestamp))")
     )
     return lookup(dated, daily, ["code", "rate_day"], "left").select(

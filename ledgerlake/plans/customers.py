@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.customers import CREDIT_BANDS, tidy_address_parts
-from ledgerlake.functions.text import labels_seen
+from ledgerlake.functions.text import folded, labels_seen
 from ledgerlake.functions.times import as_utc, month_start
-from ledgerlake.functions.values import present, sum_or_zero, to_cents
+from ledgerlake.functions.values import currency_code, present, sum_or_zero, to_cents
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import with_earlier_total
 from ledgerlake.plans.enrichment import CUSTOMER, as_customer_details
@@ -18,6 +18,7 @@ from ledgerlake.rules import FLAGS, SEGMENTS
 from ledgerlake.sources.folders import materialize
 
 GRADES = 5
+CREDIT_TYPES = ("deposit", "refund")
 
 
 def tidy_addresses(customers: DataFrame) -> DataFrame:
@@ -101,6 +102,26 @@ def rfm_scores(transactions: DataFrame, clock: datetime | None = None) -> DataFr
     return measures.withColumns(grades)
 
 
+def running_balances(transactions: DataFrame) -> DataFrame:
+    """Statement lines: each completed transaction with the customer's `balance` in its currency after it.
+
+    Deposits and refunds add to a balance and all other types take from it, whatever sign they were delivered
+    with. The feeds have no opening balances, so each balance starts at 0.
+    """
+    sign = F.when(folded("transaction_type").isin(*CREDIT_TYPES), 1).otherwise(-1)
+    entries = (
+        transactions.where(folded("status") == "completed")
+        .withColumns({"currency": currency_code("currency"), "change": sign * F.abs("amount")})
+        .select("transaction_id", CUSTOMER, "currency", "timestamp", "change")
+    )
+    complete = entries.where(present(*entries.columns))
+    return (
+        with_earlier_total(complete, [CUSTOMER, "currency"], ["timestamp", "transaction_id"], "change", "before")
+        .withColumn("balance", to_cents(F.expr("before + change")))
+        .drop("before")
+    )
+
+
 def cohort_retention(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """For the customers who joined in one month, how many transact in each month from then on."""
     members = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.feeds import LOCAL_LOAD_TIME, TRANSACTIONS
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import with_previous
+from ledgerlake.operators.ordered import as_of
 
 CUSTOMER = "customer_id_trans"
 BRANCH = "branch_id_trans"
@@ -55,23 +55,10 @@ def enrich(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -
 
 
 def enrich_as_of(transactions: DataFrame, history: DataFrame, branches: DataFrame) -> DataFrame:
-    """Give each current transaction, exactly once, the customer version that held at its time.
-
-    The starts of the versions are sorted in among the transactions and carried forward. A range join would
-    instead compare each of a customer's transactions with each of their versions.
-    """
+    """Give each current transaction, exactly once, the customer version that held at its time."""
     versions = as_customer_details(history)
-    facts = transactions.select("transaction_id", CUSTOMER, "timestamp", "amount", BRANCH)
-    starts = versions.selectExpr(CUSTOMER, "valid_from AS timestamp", "version_no AS started")
-    # Nulls sort first: a start, which has no transaction id, precedes the transactions of its minute, and a
-    # transaction without a time precedes every start.
-    dated = with_previous(
-        facts.unionByName(starts, allowMissingColumns=True),
-        [CUSTOMER],
-        ["timestamp", "transaction_id"],
-        F.col("started"),
-        "version_no",
-    ).where("started IS NULL")
+    starts = versions.withColumnRenamed("valid_from", "timestamp")
+    dated = as_of(transactions, starts, CUSTOMER, "timestamp", "transaction_id", "version_no")
     detailed = lookup(dated, versions, [CUSTOMER, "version_no"], "left")
     return lookup(detailed, as_branch_details(branches), [BRANCH], "left").select(
         "transaction_id",

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import digits_only, folded, labels_where, trimmed
 from ledgerlake.functions.times import minutes_between, month_start
-from ledgerlake.functions.values import present, to_cents
+from ledgerlake.functions.values import hash_first, present, to_cents
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import with_earlier_moments, with_previous
+from ledgerlake.operators.ordered import as_of, with_earlier_moments, with_previous
 from ledgerlake.plans.enrichment import BRANCH, CUSTOMER, as_branch_details, as_customer_details
 from ledgerlake.plans.screening import listed_customers
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, DEFAULT_SEGMENT_RULES, FraudRules, SegmentRules
@@ -122,7 +123,7 @@ def reactivations(transactions: DataFrame, rules: SegmentRules = DEFAULT_SEGMENT
     """
     months = (
         transactions.where(present(CUSTOMER, "timestamp"))
-        .groupBy(CUSTOMER, month_start("timestamp").alias("month"))
+        .groupBy(*hash_first(CUSTOMER), month_start("timestamp").alias("month"))
         .agg(F.expr("min(struct(timestamp, transaction_id, amount)) AS opening"), F.max("timestamp").alias("closing"))
     )
     previous = F.lag("closing").over(Window.partitionBy(CUSTOMER).orderBy("month"))
@@ -134,6 +135,29 @@ def reactivations(transactions: DataFrame, rules: SegmentRules = DEFAULT_SEGMENT
     )
 
 
+def after_contact_change(
+    transactions: DataFrame, history: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RULES
+) -> DataFrame:
+    """Transfers and withdrawals soon after the customer's email or phone changed, as in an account takeover.
+
+    A change of case or punctuation is none, and neither is a value that was or becomes missing.
+    """
+    timeline = Window.partitionBy("customer_id").orderBy("valid_from")
+    contacts = {"email": folded("email"), "phone": trimmed(digits_only("phone"))}
+    changed = labels_where({name: value != F.lag(value).over(timeline) for name, value in contacts.items()})
+    changes = (
+        history.withColumn("changed", changed)
+        .where("changed != ''")
+        .selectExpr(f"customer_id AS {CUSTOMER}", "valid_from AS timestamp", "struct(valid_from, changed) AS change")
+    )
+    outgoing = transactions.where(folded("transaction_type").isin("transfer", "withdrawal"))
+    return (
+        as_of(outgoing, changes, CUSTOMER, "timestamp", "transaction_id", "change")
+        .where(f"timestamp <= change.valid_from + INTERVAL {rules.takeover_days} DAYS")
+        .selectExpr("transaction_id", CUSTOMER, "timestamp", "amount", "change.valid_from AS changed_at", "change.changed")
+    )
+
+
 def _located(transactions: DataFrame, branches: DataFrame) -> DataFrame:
     locations = as_branch_details(branches).select(BRANCH, "location").where(present("location"))
     return lookup(transactions.where(present(CUSTOMER)), locations, [BRANCH])

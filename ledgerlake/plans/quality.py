@@ -99,7 +99,9 @@ def profile_columns(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _profile_column(raw: DataFrame, table_name: str, field: StructField) -> DataFrame:
-    is_text = field.dataType == StringType()
+    padded, longest = "coalesce(sum(copies) FILTER (WHERE value != trim(value)), 0)", "max(length(value))"
+    if field.dataType != StringType():
+        padded, longest = "bigint(NULL)", "int(NULL)"
     return (
         raw.groupBy(field.name)
         .count()
@@ -110,8 +112,8 @@ def _profile_column(raw: DataFrame, table_name: str, field: StructField) -> Data
             "coalesce(sum(copies), 0) AS row_count",
             "coalesce(sum(copies) FILTER (WHERE value IS NULL), 0) AS null_count",
             "count(value) AS distinct_count",
-            f"{'coalesce(sum(copies) FILTER (WHERE value != trim(value)), 0)' if is_text else 'bigint(NULL)'} AS padded_count",
-            f"{'max(length(value))' if is_text else 'int(NULL)'} AS max_length",
+            f"{padded} AS padded_count",
+            f"{longest} AS max_length",
         )
     )
 
@@ -145,6 +147,27 @@ def lateness(raw_transactions: DataFrame, late_minutes: int = LATE_MINUTES) -> D
     )
 
 
+def load_volumes(raw: DataFrame, weeks: int = 4, factor: float = 2) -> DataFrame:
+    """The rows loaded on every day from the first load to the last, to notice a missed or doubled load.
+
+    `usual_rows` is the median of the same weekday in the `weeks` before. A day's `verdict` is "missing"
+    without any rows, "low" or "high" if it is more than `factor` times off the usual, and else "ok".
+    """
+    loaded = raw.groupBy(F.to_date(LOAD_TIME).alias("load_date")).agg(F.count("*").alias("row_count"))
+    calendar = loaded.selectExpr("explode(sequence(min(load_date), max(load_date))) AS load_date")
+    earlier = Window.partitionBy(F.weekday("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    verdict = f"""
+        CASE WHEN row_count = 0 THEN 'missing' WHEN row_count * {factor} < usual_rows THEN 'low'
+        WHEN row_count > usual_rows * {factor} THEN 'high' ELSE 'ok' END
+    """
+    return (
+        calendar.join(loaded, "load_date", "left")
+        .fillna(0)
+        .withColumn("usual_rows", F.percentile("row_count", 0.5).over(earlier))
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
 def id_conflicts(raw_transactions: DataFrame) -> DataFrame:
     """Transaction ids that were delivered with differing content, and the columns in which it differs."""
     differs = {

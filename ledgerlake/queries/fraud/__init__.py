@@ -54,6 +54,13 @@ def flag_rapid_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.rapid_location_changes(book.stored_transactions(BRANCH, "timestamp"), book.current_branches())
 
 
+def flag_after_contact_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers and withdrawals within a week of a change of the customer's email or phone."""
+    book = Book(spark, data_dir)
+    transactions = book.stored_transactions("transaction_type", "amount", "timestamp")
+    return fraud.after_contact_change(transactions, book.customer_history())
+
+
 def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with which customers come back after more than three months."""
     return fraud.reactivations(Book(spark, data_dir).current_transactions())

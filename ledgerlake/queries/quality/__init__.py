@@ -50,6 +50,11 @@ def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lateness(Book(spark, data_dir).raw(TRANSACTIONS))
 
 
+def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's loaded transactions against the usual for its weekday: missing, low, high or ok."""
+    return quality.load_volumes(Book(spark, data_dir).raw(TRANSACTIONS))
+
+
 def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids that were delivered with differing content."""
     return quality.id_conflicts(Book(spark, data_dir).raw(TRANSACTIONS))

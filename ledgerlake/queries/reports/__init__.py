@@ -54,6 +54,12 @@ def customer_spend_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     return currency.spend_in_usd(book.current_transactions(), book.fx_rates())
 
 
+def customer_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each completed transaction with the customer's balance in its currency after it."""
+    columns = ("transaction_type", "amount", "currency", "timestamp", "status")
+    return customers.running_balances(Book(spark, data_dir).stored_transactions(*columns))
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, transactions and customers by branch, channel and month with all subtotals, per currency."""
     return branches.cube(Book(spark, data_dir).current_transactions())

@@ -61,6 +61,7 @@ class FraudRules:
     outlier_deviations: float = 3
     double_charge_minutes: int = 5
     travel_minutes: int = 60
+    takeover_days: int = 7
 
 
 DEFAULT_SEGMENT_RULES = SegmentRules()

@@ -49,11 +49,15 @@ def create_landing_zone(spark: SparkSession, landing: str) -> None:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """For each archived file that has one, the `header_id` and `header_text` of its first non-blank line."""
+    """For each archived file with a non-blank line: `header_id`, `header_text` and the `line_count` from there."""
     return (
         lines.where(~is_blank("line_text"))
         .groupBy(FILE_KEY)
-        .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header_text"))
+        .agg(
+            F.min("line_id").alias("header_id"),
+            F.min_by("line_text", "line_id").alias("header_text"),
+            F.count("*").alias("line_count"),
+        )
     )
 
 
@@ -62,23 +66,24 @@ def restore_files(
 ) -> None:
     """Lay archived lines out as CSV files in a landing zone, next to the files that are there already.
 
-    A long file is restored as several pieces that each start with its header, so that no task has to write
-    more than `lines_per_piece` lines of it. Read with a header, the pieces give the same rows as the file.
+    The data lines of a long file are dealt into pieces of about `lines_per_piece` that each start with its
+    header, so that no task has to write all of it. Together the pieces give the same rows as the file.
     """
     restore = partial(_restore_feed, lines, landing, lines_per_piece)
     run_together(lines.sparkSession, *[partial(restore, feed) for feed in feeds])
 
 
 def _restore_feed(lines: DataFrame, landing: str, lines_per_piece: int, feed: Feed) -> None:
-    own = lines.where(F.col("folder") == feed.folder).withColumn("piece", F.expr(f"line_id DIV {lines_per_piece}"))
-    starts = own.groupBy(*FILE_KEY, "piece").agg(F.min("line_id").alias("first_id"))
-    added_headers = (
-        lookup(starts, file_headers(own), FILE_KEY)
-        .where("first_id > header_id")
-        .selectExpr(*FILE_KEY, "piece", "header_id AS line_id", "header_text AS line_text")
+    own = lines.where(F.col("folder") == feed.folder)
+    files = file_headers(own).withColumn("pieces", F.ceil(F.col("line_count") / lines_per_piece))
+    dealt = lookup(own, files, FILE_KEY, "left").selectExpr(
+        "file_name", "IF(line_id > header_id, pmod(xxhash64(line_id), pieces), 0) AS piece", "line_id", "line_text"
+    )
+    added_headers = files.where("pieces > 1").selectExpr(
+        "file_name", "explode(sequence(1, pieces - 1)) AS piece", "header_id AS line_id", "header_text AS line_text"
     )
     (
-        own.unionByName(added_headers)
+        dealt.unionByName(added_headers)
         .select(F.concat_ws("-", "file_name", "piece").alias("file"), "line_id", "line_text")
         .repartition("file")
         .sortWithinPartitions("file", "line_id")

@@ -126,7 +126,7 @@ def _transactions(dice: random.Random) -> list[dict]:
                 dice.choice([None, "B1", "B1", "B1", "B2", "B3", "B4", "B5", "B6", "b1", "Unknown"]),
                 loaded,
                 channel=dice.choice([None, "ATM", "atm", "ATM ", "Web", "MÓVIL", "Móvil", "pos"]),
-                transaction_type=dice.choice([None, "payment", "payment", "payment", "suspicious", "Suspicious"]),
+                transaction_type=dice.choice([None, "payment", "transfer", "transfer", "suspicious", "Suspicious"]),
                 amount=dice.choice([*AMOUNTS, round(dice.lognormvariate(6, 3), 2)]),
                 currency=dice.choice([None, "USD", "USD", "USD", "usd", " EUR", "EUR", "JPY", "XXX"]),
                 timestamp=dice.choice(BAD_TIMES) if dice.random() < 0.1 else time,
@@ -209,7 +209,7 @@ def _landing_lines(dice: random.Random, records: dict[str, list[dict]]) -> list[
             files[feed.folder, f"{day:%Y%m%d}_{feed.name} [a].csv"] = ["", " ", first, *lines]
         files[feed.folder, "20240201_header_only.csv"] = [header]
         files[feed.folder, "20240801_blank.csv"] = ["", "  "]
-    # Ids of different files interleave, and lie so far apart that a long file is restored in pieces.
+    # Ids of different files interleave, have gaps and start below zero.
     lines = [
         {"line_id": place * 5000 + number - 7000, "folder": folder, "file_name": name, "line_text": text}
         for number, ((folder, name), texts) in enumerate(files.items())

@@ -71,10 +71,11 @@ def test_filters_and_projections_reach_the_scan(spark, books, configure):
 
 def test_a_long_file_is_restored_in_pieces_that_give_the_same_rows(spark, box):
     texts = [" "] * 12 + ["branch_id"] + [f"B{number}" for number in range(27)]
-    lines = table(spark, line_id=range(40), folder=[BRANCHES.folder] * 40, file_name=["a.csv"] * 40, line_text=texts)
+    ids = [3**power for power in range(40)]
+    lines = table(spark, line_id=ids, folder=[BRANCHES.folder] * 40, file_name=["a.csv"] * 40, line_text=texts)
     restore_files(lines, box.landing, [BRANCHES], lines_per_piece=10)
     restored = read_feed(spark, box.landing, BRANCHES)
-    assert len(restored.inputFiles()) == 4
+    assert len(restored.inputFiles()) == 3
     assert sorted(row.branch_id for row in restored.collect()) == sorted(texts[13:])
 
 

@@ -51,6 +51,12 @@ def lose_last_commit(checkpoints: str, table: Table) -> None:
         path.unlink(missing_ok=True)
 
 
+def forgotten(query) -> int:
+    """Wait for a stream, and count the rows that it removed from its state."""
+    finish(query)
+    return sum(state.numRowsRemoved for progress in query.recentProgress for state in progress.stateOperators)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_disorder_and_a_repeated_batch_change_nothing(spark, books, box, tmp_path, name):
     feed, kind = JOBS[name]
@@ -81,6 +87,17 @@ def test_silver_recognises_a_copy_after_a_restart_and_appends_no_batch_twice(box
     assert tuples(table.read().select("transaction_id")) == [("T0",), ("T1",), (None,)]
 
 
+def test_silver_with_a_memory_forgets_old_loads_but_not_the_current_one(box, inbox):
+    table = box.warehouse.table("silver", "cleaned")
+
+    def run(*rows):
+        return forgotten(append_to(table, clean_transactions(inbox.deliver(*rows), "2 days"), box.checkpoints))
+
+    assert run(transaction("T1")) == run(transaction("T1"), transaction("T2")) == 0
+    assert run(transaction("T1", loaded="2024-03-09")) == 2
+    assert tuples(table.read().select("transaction_id")) == [("T1",), ("T1",), ("T2",)]
+
+
 @pytest.mark.parametrize("failing_write", [0, 1], ids=["totals", "counted versions"])
 def test_totals_survive_a_failure_in_the_middle_of_an_overwrite(box, inbox, monkeypatch, failing_write):
     job = BranchDailyTotals(box.warehouse, box.checkpoints)
@@ -139,14 +156,13 @@ def test_bounded_duplicate_removal_keeps_a_row_on_the_limit_and_then_forgets(box
     kept = box.warehouse.table("silver", "kept")
 
     def run(*rows):
-        query = append_to(kept, redelivery.first_deliveries_on_time(inbox.deliver(*rows)), box.checkpoints)
-        finish(query)
-        return sum(state.numRowsRemoved for progress in query.recentProgress for state in progress.stateOperators)
+        return forgotten(append_to(kept, redelivery.first_deliveries_on_time(inbox.deliver(*rows)), box.checkpoints))
 
     limit = "2024-03-08 12:00"
     assert run(transaction("T1"), transaction("T2", timestamp="08-03-2024 12:00", loaded=limit)) == 0
     assert run(transaction("T1", loaded=limit), transaction("T3", loaded=limit)) == 0
-    assert run(transaction("T4", loaded="2024-04-01"), transaction("T5", timestamp="01-04-2024 00:00", loaded="2024-04-01"))
+    april = partial(transaction, loaded="2024-04-01")
+    assert run(april("T4"), april("T5", timestamp="01-04-2024 00:00")) == 3
     assert tuples(kept.read().select("transaction_id")) == [("T1",), ("T2",), ("T3",), ("T5",)]
 
     aside = box.warehouse.table("silver", "aside")
