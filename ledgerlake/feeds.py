@@ -6,8 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
+# The load stamp in bronze and in silver, and the columns by which a transaction names its customer and branch.
 LOAD_TIME = "extract_time_utc"
 LOCAL_LOAD_TIME = "extract_time_ist"
+CUSTOMER_REF = "customer_id_trans"
+BRANCH_REF = "branch_id_trans"
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgerlake.feeds import FEEDS, Feed
-from ledgerlake.plans.landing_checks import judge_lines, sound_records
+from ledgerlake.plans.landing_checks import check_lines, sound_records
 from ledgerlake.plans.quality import with_faults
 from ledgerlake.session import run_together
 from ledgerlake.sources.folders import materialize
@@ -24,12 +24,12 @@ def valid_table(warehouse: Warehouse) -> Table:
 
 def sort_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
     """Store the sound CSV lines, typed, in a table for each feed. Return the table of the faulty ones."""
-    judged = materialize(judge_lines(lines))
+    checked = materialize(check_lines(lines))
     faulty = warehouse.table("bronze", "quarantined_lines")
     run_together(
         warehouse.spark,
-        partial(faulty.write, judged.where("reason IS NOT NULL")),
-        *[partial(sound_table(warehouse, feed).write, sound_records(judged, feed)) for feed in FEEDS],
+        partial(faulty.write, checked.where("reason IS NOT NULL")),
+        *[partial(sound_table(warehouse, feed).write, sound_records(checked, feed)) for feed in FEEDS],
     )
     return faulty
 
@@ -37,11 +37,11 @@ def sort_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
 def sort_transactions(warehouse: Warehouse, raw_transactions: DataFrame) -> Table:
     """Store the distinct transactions that pass every check. Return the table of the others, with reasons."""
     # Copies get the same verdict, so each table shuffles only its own rows and nothing has to be cached.
-    judged = with_faults(raw_transactions)
+    checked = with_faults(raw_transactions)
     faulty = warehouse.table("bronze", "quarantined_transactions")
     run_together(
         warehouse.spark,
-        partial(valid_table(warehouse).write, judged.where("reasons = ''").drop("reasons").distinct()),
-        partial(faulty.write, judged.where("reasons != ''").distinct()),
+        partial(valid_table(warehouse).write, checked.where("reasons = ''").drop("reasons").distinct()),
+        partial(faulty.write, checked.where("reasons != ''").distinct()),
     )
     return faulty

@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.values import present
 from ledgerlake.models.linear import fit_linear
-from ledgerlake.plans.enrichment import CUSTOMER
 from ledgerlake.session import run_together
 from ledgerlake.sources.folders import materialize
 
@@ -32,15 +32,15 @@ def behaviour_segments(transactions: DataFrame, segments: int = 5, attempts: int
     K-means can settle on a poor solution, so it is started several times and the tightest result is kept.
     """
     customers = materialize(
-        transactions.where(present(CUSTOMER))
-        .groupBy(CUSTOMER)
+        transactions.where(present(CUSTOMER_REF))
+        .groupBy(CUSTOMER_REF)
         .agg(
             F.count("*").alias("transaction_count"),
             F.expr("coalesce(avg(abs(amount)), 0) AS mean_size"),
             *_shares("trim(channel)", CHANNELS),
         )
     )
-    published = [CUSTOMER, "transaction_count", "mean_size"]
+    published = [CUSTOMER_REF, "transaction_count", "mean_size"]
     if customers.isEmpty():
         return customers.select(*published, F.lit(0).alias("segment"))
 
@@ -67,7 +67,7 @@ def credit_estimates(customers: DataFrame, transactions: DataFrame, today: date,
     Customers are dealt into folds by a hash of their id, and each fold is estimated by a model of the other
     folds. No estimate has therefore seen its own score, and its error is an honest one.
     """
-    behaviour = transactions.groupBy(F.col(CUSTOMER).alias("customer_id")).agg(
+    behaviour = transactions.groupBy(F.col(CUSTOMER_REF).alias("customer_id")).agg(
         F.count("*").alias("rows"),
         F.expr("avg(log1p(abs(amount))) AS usual_size"),
         *_shares("lower(trim(status))", ("failed",)),
@@ -76,7 +76,8 @@ def credit_estimates(customers: DataFrame, transactions: DataFrame, today: date,
         *_shares("upper(trim(currency))", CURRENCIES),
     )
     described = materialize(
-        customers.selectExpr("customer_id", "credit_score", "join_date", f"pmod(xxhash64(customer_id), {folds}) AS fold")
+        customers.select("customer_id", "credit_score", "join_date")
+        .withColumn("fold", F.expr(f"pmod(xxhash64(customer_id), {folds})"))
         .join(behaviour, "customer_id", "left")
     )
     # An average of few transactions says little, so each is weighed by the evidence behind it.

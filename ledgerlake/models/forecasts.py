@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.values import present
 from ledgerlake.models.linear import fit_linear, fit_logistic
-from ledgerlake.plans.enrichment import CUSTOMER
 from ledgerlake.sources.folders import materialize
 
 BACKTEST_QUARTERS = 3
@@ -50,7 +50,7 @@ def inactivity(transactions: DataFrame, as_of: date) -> DataFrame:
     active = _standings(transactions, as_of).where("quarter_count > 0")
     model = fit_logistic(active.where("quarters_back > 0"), ACTIVITY_FEATURES, "next_count = 0")
     return active.where("quarters_back = 0").select(
-        CUSTOMER, F.expr("next_count = 0 AS went_inactive"), model.probability.alias("inactive_probability")
+        CUSTOMER_REF, F.expr("next_count = 0 AS went_inactive"), model.probability.alias("inactive_probability")
     )
 
 
@@ -60,7 +60,7 @@ def spend(transactions: DataFrame, as_of: date) -> DataFrame:
     model = fit_linear(standings.where("quarters_back > 0"), SPEND_FEATURES, "log1p(next_spend)")
     log_spend = F.least(F.greatest(model.prediction, F.lit(0)), F.lit(_LARGEST_LOG))
     return standings.where("quarters_back = 0").select(
-        CUSTOMER,
+        CUSTOMER_REF,
         F.col("quarter_spend").alias("previous_spend"),
         F.col("next_spend").alias("actual_spend"),
         F.expm1(log_spend).alias("predicted_spend"),
@@ -72,8 +72,8 @@ def _standings(transactions: DataFrame, as_of: date) -> DataFrame:
     if as_of.day != 1:
         raise ValueError(f"Forecasts start on the first of a month, not on {as_of}")
     months = (
-        transactions.where(present(CUSTOMER, "timestamp"))
-        .groupBy(CUSTOMER, F.expr(f"int(months_between(DATE '{as_of}', trunc(timestamp, 'month'))) AS months_back"))
+        transactions.where(present(CUSTOMER_REF, "timestamp"))
+        .groupBy(CUSTOMER_REF, F.expr(f"int(months_between(DATE '{as_of}', trunc(timestamp, 'month'))) AS months_back"))
         .agg(
             F.count("*").alias("rows"),
             F.expr("sum(greatest(amount, 0)) AS spend"),
@@ -102,7 +102,7 @@ def _standings(transactions: DataFrame, as_of: date) -> DataFrame:
     return materialize(
         months.selectExpr("*", f"explode(sequence(0, {BACKTEST_QUARTERS})) AS quarters_back")
         .withColumn("ago", F.expr("months_back - 3 * quarters_back"))
-        .groupBy(CUSTOMER, "quarters_back")
+        .groupBy(CUSTOMER_REF, "quarters_back")
         .agg(*[F.expr(f"{figure} AS {name}") for name, figure in figures.items()])
         .where("known_months > 0")
     )

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
 from ledgerlake.functions.times import as_utc, month_start
 from ledgerlake.functions.values import present
 from ledgerlake.models.linear import Features, fit_logistic
 from ledgerlake.operators.joins import lookup
-from ledgerlake.plans.enrichment import BRANCH, CUSTOMER
 from ledgerlake.plans.risk import verdicts
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, FraudRules
 from ledgerlake.sources.folders import materialize
@@ -33,11 +33,11 @@ def with_departures(transactions: DataFrame) -> DataFrame:
     """
     rows = transactions.selectExpr("*", "log1p(abs(amount)) AS size", "date(timestamp) AS day")
     visits = materialize(
-        rows.where(present(CUSTOMER))
-        .groupBy(CUSTOMER, BRANCH, "day")
+        rows.where(present(CUSTOMER_REF))
+        .groupBy(CUSTOMER_REF, BRANCH_REF, "day")
         .agg(F.count("*").alias("rows"), F.avg("size").alias("size"))
     )
-    habits = visits.groupBy(CUSTOMER).agg(
+    habits = visits.groupBy(CUSTOMER_REF).agg(
         F.count("*").alias("all_visits"),
         F.avg("size").alias("usual_size"),
         F.expr(
@@ -46,21 +46,22 @@ def with_departures(transactions: DataFrame) -> DataFrame:
         F.count_distinct(month_start("day")).alias("active_months"),
         F.sum("rows").alias("all_rows"),
     )
-    at_branch = lookup(visits.groupBy(CUSTOMER, BRANCH).agg(F.count("*").alias("branch_visits")), habits, [CUSTOMER])
-    on_day = visits.groupBy(CUSTOMER, "day").agg(F.sum("rows").alias("day_rows")).where("day_rows > 1")
+    branch_visits = visits.groupBy(CUSTOMER_REF, BRANCH_REF).agg(F.count("*").alias("branch_visits"))
+    at_branch = lookup(branch_visits, habits, [CUSTOMER_REF])
+    on_day = visits.groupBy(CUSTOMER_REF, "day").agg(F.sum("rows").alias("day_rows")).where("day_rows > 1")
 
-    described = lookup(rows, at_branch, [CUSTOMER, BRANCH], "left", match_nulls=True)
+    described = lookup(rows, at_branch, [CUSTOMER_REF, BRANCH_REF], "left", match_nulls=True)
     pace = f"all_rows / (30 * active_months + {PRIOR_DAYS})"
-    return lookup(described, on_day, [CUSTOMER, "day"], "left").selectExpr(
+    return lookup(described, on_day, [CUSTOMER_REF, "day"], "left").selectExpr(
         *[f"`{column}`" for column in transactions.columns],
         "coalesce((size - usual_size) / size_spread, 0) AS amount_excess",
-        f"IF({BRANCH} IS NULL, 0, coalesce(ln(all_visits / branch_visits), 0)) AS branch_rarity",
+        f"IF({BRANCH_REF} IS NULL, 0, coalesce(ln(all_visits / branch_visits), 0)) AS branch_rarity",
         f"greatest(ln(day_rows / (1 + {pace})), 0) AS burst",
     )
 
 
 def anomaly_scores(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Score each transaction by its departures, without labels. The verdict is attached only to judge that.
+    """Score each transaction by its departures, without labels. The verdict is attached only to measure that.
 
     Each term approximates minus the log of how probable the departure is, so their sum is the surprise at
     all three together. A strange branch counts least, as it is common enough on its own.
@@ -98,7 +99,7 @@ def fraud_probabilities(
         with_departures(transactions)
         .join(verdicts(reviews), "transaction_id", "left")
         .withColumn("is_training", early & present("is_fraud"))
-        .drop(CUSTOMER, BRANCH)
+        .drop(CUSTOMER_REF, BRANCH_REF)
     )
     model = fit_logistic(described.where("is_training"), fraud_features(rules), "is_fraud")
     return described.select("transaction_id", "is_fraud", "is_training", model.probability.alias("fraud_probability"))

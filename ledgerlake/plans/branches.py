@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
 from ledgerlake.functions.times import month_start
 from ledgerlake.functions.values import present, sum_or_zero, to_cents
 from ledgerlake.operators.joins import lookup
-from ledgerlake.plans.enrichment import BRANCH, CUSTOMER, as_branch_details, as_customer_details
+from ledgerlake.plans.enrichment import as_branch_details, as_customer_details
 
 # IANA zone names that Spark accepts although the JVM doesn't list them.
 _FIXED_OFFSET_ZONES = ["EST", "MST", "HST", "GMT+0", "GMT-0"]
@@ -20,7 +21,7 @@ def cube(transactions: DataFrame) -> DataFrame:
     `rollup_level` tells a subtotal from a null value: it adds 4 if branches are summed over, 2 for channels
     and 1 for months.
     """
-    weights = {BRANCH: 4, "channel": 2, "transaction_month": 1}
+    weights = {BRANCH_REF: 4, "channel": 2, "transaction_month": 1}
     sets = [["currency", *[name for name, weight in weights.items() if not level & weight]] for level in range(8)]
     return (
         transactions.withColumn("transaction_month", month_start("timestamp"))
@@ -28,7 +29,7 @@ def cube(transactions: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),
             F.count("*").alias("transaction_count"),
-            F.count_distinct(CUSTOMER).alias("customer_count"),
+            F.count_distinct(CUSTOMER_REF).alias("customer_count"),
             F.sum("amount").alias("revenue"),
         )
         .select("currency", "rollup_level", *weights, "transaction_count", "customer_count", "revenue")
@@ -37,23 +38,23 @@ def cube(transactions: DataFrame) -> DataFrame:
 
 def top_customers(transactions: DataFrame, customers: DataFrame, branches: DataFrame, places: int = 10) -> DataFrame:
     """The known customers who move most money at each known branch, with their share of its transactions."""
-    spending = transactions.groupBy(BRANCH, CUSTOMER).agg(
+    spending = transactions.groupBy(BRANCH_REF, CUSTOMER_REF).agg(
         to_cents(sum_or_zero("amount")).alias("total_spent"), F.count("*").alias("transaction_count")
     )
-    known = lookup(spending, as_customer_details(customers).select(CUSTOMER, "customer_name"), [CUSTOMER])
-    traffic = known.groupBy(BRANCH).agg(F.sum("transaction_count").alias("branch_count"))
+    known = lookup(spending, as_customer_details(customers).select(CUSTOMER_REF, "customer_name"), [CUSTOMER_REF])
+    traffic = known.groupBy(BRANCH_REF).agg(F.sum("transaction_count").alias("branch_count"))
     # Spark applies the rank limit before the shuffle too, so a busy branch sends few rows per map task.
-    rank = F.row_number().over(Window.partitionBy(BRANCH).orderBy(F.desc("total_spent"), CUSTOMER))
+    rank = F.row_number().over(Window.partitionBy(BRANCH_REF).orderBy(F.desc("total_spent"), CUSTOMER_REF))
     return (
         known.withColumn("spend_rank", rank)
         .where(F.col("spend_rank") <= places)
-        .join(traffic, BRANCH)
-        .join(as_branch_details(branches), BRANCH)
+        .join(traffic, BRANCH_REF)
+        .join(as_branch_details(branches), BRANCH_REF)
         .selectExpr(
-            f"{BRANCH} AS branch_id",
+            f"{BRANCH_REF} AS branch_id",
             "branch_name",
             "spend_rank",
-            f"{CUSTOMER} AS customer_id",
+            f"{CUSTOMER_REF} AS customer_id",
             "customer_name",
             "total_spent",
             "transaction_count",
@@ -67,12 +68,12 @@ def daily_trend(transactions: DataFrame) -> DataFrame:
 
     A day without transactions has no row, and counts as a revenue of 0.
     """
-    days = Window.partitionBy(BRANCH).orderBy(F.unix_date("transaction_date"))
-    month = Window.partitionBy(BRANCH, month_start("transaction_date")).orderBy("transaction_date")
+    days = Window.partitionBy(BRANCH_REF).orderBy(F.unix_date("transaction_date"))
+    month = Window.partitionBy(BRANCH_REF, month_start("transaction_date")).orderBy("transaction_date")
     revenue = F.sum("revenue")
     return (
-        transactions.where(present(BRANCH, "timestamp"))
-        .groupBy(BRANCH, F.to_date("timestamp").alias("transaction_date"))
+        transactions.where(present(BRANCH_REF, "timestamp"))
+        .groupBy(BRANCH_REF, F.to_date("timestamp").alias("transaction_date"))
         .agg(F.count("*").alias("transaction_count"), sum_or_zero("amount").alias("revenue"))
         .withColumns(
             {
@@ -90,12 +91,12 @@ def local_hours(transactions: DataFrame, branches: DataFrame) -> DataFrame:
     Both are null for a transaction without a time, and at a branch whose zone is no IANA name.
     """
     known = F.array_contains(F.split(F.lit(",".join(_zone_names(branches.sparkSession))), ","), F.col("timezone"))
-    zones = as_branch_details(branches).select(BRANCH, F.when(known, F.col("timezone")).alias("zone"))
+    zones = as_branch_details(branches).select(BRANCH_REF, F.when(known, F.col("timezone")).alias("zone"))
     return (
-        lookup(transactions, zones, [BRANCH])
+        lookup(transactions, zones, [BRANCH_REF])
         .withColumn("local_time", F.from_utc_timestamp("timestamp", F.col("zone")))
         .groupBy(
-            F.col(BRANCH).alias("branch_id"),
+            F.col(BRANCH_REF).alias("branch_id"),
             (F.weekday("local_time") + 1).alias("local_weekday"),
             F.hour("local_time").alias("local_hour"),
         )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.values import currency_code
 from ledgerlake.operators.joins import lookup
-from ledgerlake.plans.enrichment import CUSTOMER
 
 BASE_CURRENCY = "USD"
 
@@ -41,7 +41,7 @@ def spend_in_usd(transactions: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each customer's total in dollars, and how many of their transactions could not be converted."""
     return (
         with_usd_amount(transactions, fx_rates)
-        .groupBy(CUSTOMER)
+        .groupBy(CUSTOMER_REF)
         .agg(
             F.count("usd_amount").alias("converted_count"),
             F.count_if(F.isnull("usd_amount")).alias("unconverted_count"),

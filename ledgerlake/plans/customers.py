@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.customers import CREDIT_BANDS, tidy_address_parts
 from ledgerlake.functions.text import folded, labels_seen
 from ledgerlake.functions.times import as_utc, month_start
 from ledgerlake.functions.values import currency_code, present, sum_or_zero, to_cents
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import with_earlier_total
-from ledgerlake.plans.enrichment import CUSTOMER, as_customer_details
+from ledgerlake.plans.enrichment import as_customer_details
 from ledgerlake.rules import FLAGS, SEGMENTS
 from ledgerlake.sources.folders import materialize
 
@@ -28,7 +29,7 @@ def tidy_addresses(customers: DataFrame) -> DataFrame:
 
 def profiles(customers: DataFrame, transactions: DataFrame, segments: DataFrame, flags: DataFrame) -> DataFrame:
     """One wide row per customer: details, activity, main channel, segments and fraud flags."""
-    own = transactions.withColumnRenamed(CUSTOMER, "customer_id")
+    own = transactions.withColumnRenamed(CUSTOMER_REF, "customer_id")
     activity = (
         own.groupBy("customer_id", "channel")
         .agg(
@@ -70,8 +71,8 @@ def rfm_scores(transactions: DataFrame, clock: datetime | None = None) -> DataFr
     lowest value of each grade, and those twelve thresholds are applied to every customer.
     """
     measures = materialize(
-        transactions.where(present(CUSTOMER, "timestamp"))
-        .groupBy(CUSTOMER)
+        transactions.where(present(CUSTOMER_REF, "timestamp"))
+        .groupBy(CUSTOMER_REF)
         .agg(
             F.datediff(F.lit(as_utc(clock).date()), F.max("timestamp")).alias("recency_days"),
             F.count("*").alias("frequency"),
@@ -112,11 +113,11 @@ def running_balances(transactions: DataFrame) -> DataFrame:
     entries = (
         transactions.where(folded("status") == "completed")
         .withColumns({"currency": currency_code("currency"), "change": sign * F.abs("amount")})
-        .select("transaction_id", CUSTOMER, "currency", "timestamp", "change")
+        .select("transaction_id", CUSTOMER_REF, "currency", "timestamp", "change")
     )
     complete = entries.where(present(*entries.columns))
     return (
-        with_earlier_total(complete, [CUSTOMER, "currency"], ["timestamp", "transaction_id"], "change", "before")
+        with_earlier_total(complete, [CUSTOMER_REF, "currency"], ["timestamp", "transaction_id"], "change", "before")
         .withColumn("balance", to_cents(F.expr("before + change")))
         .drop("before")
     )
@@ -126,17 +127,17 @@ def cohort_retention(customers: DataFrame, transactions: DataFrame) -> DataFrame
     """For the customers who joined in one month, how many transact in each month from then on."""
     members = (
         as_customer_details(customers)
-        .select(CUSTOMER, month_start("join_date").alias("cohort_month"))
+        .select(CUSTOMER_REF, month_start("join_date").alias("cohort_month"))
         .where(present("cohort_month"))
     )
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     active_months = (
-        transactions.where(present(CUSTOMER, "timestamp"))
-        .groupBy(CUSTOMER, month_start("timestamp").alias("month"))
+        transactions.where(present(CUSTOMER_REF, "timestamp"))
+        .groupBy(CUSTOMER_REF, month_start("timestamp").alias("month"))
         .agg(F.sum("amount").alias("amount"))
     )
     activity = (
-        active_months.join(members, CUSTOMER)
+        active_months.join(members, CUSTOMER_REF)
         .where("month >= cohort_month")
         .groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since_join"))
         .agg(F.count("*").alias("active_customers"), F.sum("amount").alias("total_amount"))

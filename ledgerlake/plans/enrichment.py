@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.feeds import LOCAL_LOAD_TIME, TRANSACTIONS
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF, LOCAL_LOAD_TIME, TRANSACTIONS
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import as_of
 
-CUSTOMER = "customer_id_trans"
-BRANCH = "branch_id_trans"
-
 _CUSTOMER_DETAILS = [
     "customer_name",
     "email",
@@ -29,14 +26,14 @@ _BRANCH_DETAILS = ["branch_name", "location", "timezone", "branch_extract_time_i
 def as_customer_details(customers: DataFrame) -> DataFrame:
     """Customer rows under the column names that they have next to a transaction."""
     return customers.withColumnsRenamed(
-        {"customer_id": CUSTOMER, "name": "customer_name", LOCAL_LOAD_TIME: "customer_extract_time_ist"}
+        {"customer_id": CUSTOMER_REF, "name": "customer_name", LOCAL_LOAD_TIME: "customer_extract_time_ist"}
     )
 
 
 def as_branch_details(branches: DataFrame) -> DataFrame:
     """Branch rows under the column names that they have next to a transaction."""
     return branches.withColumnsRenamed(
-        {"branch_id": BRANCH, "name": "branch_name", LOCAL_LOAD_TIME: "branch_extract_time_ist"}
+        {"branch_id": BRANCH_REF, "name": "branch_name", LOCAL_LOAD_TIME: "branch_extract_time_ist"}
     )
 
 
@@ -45,8 +42,8 @@ def enrich(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -
 
     A transaction without a match drops out, and one whose customer or branch has several rows is repeated.
     """
-    located = lookup(transactions, as_branch_details(branches), [BRANCH])
-    return lookup(located, as_customer_details(customers), [CUSTOMER]).select(
+    located = lookup(transactions, as_branch_details(branches), [BRANCH_REF])
+    return lookup(located, as_customer_details(customers), [CUSTOMER_REF]).select(
         *TRANSACTIONS.columns,
         F.col(LOCAL_LOAD_TIME).alias("transaction_extract_time_ist"),
         *_CUSTOMER_DETAILS,
@@ -58,11 +55,11 @@ def enrich_as_of(transactions: DataFrame, history: DataFrame, branches: DataFram
     """Give each current transaction, exactly once, the customer version that held at its time."""
     versions = as_customer_details(history)
     starts = versions.withColumnRenamed("valid_from", "timestamp")
-    dated = as_of(transactions, starts, CUSTOMER, "timestamp", "transaction_id", "version_no")
-    detailed = lookup(dated, versions, [CUSTOMER, "version_no"], "left")
-    return lookup(detailed, as_branch_details(branches), [BRANCH], "left").select(
+    dated = as_of(transactions, starts, CUSTOMER_REF, "timestamp", "transaction_id", "version_no")
+    detailed = lookup(dated, versions, [CUSTOMER_REF, "version_no"], "left")
+    return lookup(detailed, as_branch_details(branches), [BRANCH_REF], "left").select(
         "transaction_id",
-        CUSTOMER,
+        CUSTOMER_REF,
         "timestamp",
         "amount",
         "version_no",

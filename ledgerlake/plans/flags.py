@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.times import as_utc, clock_time
 from ledgerlake.functions.values import hash_first, present
 from ledgerlake.rules import (
@@ -56,7 +57,7 @@ def first_of_busy_customers(enriched: DataFrame, rules: FraudRules = DEFAULT_FRA
     # Rows without an id are skipped here and not by a filter, so that Spark shares the input of all five flags.
     place = F.when(present("transaction_id"), F.struct(F.isnull("timestamp"), "timestamp", "transaction_id"))
     return (
-        enriched.groupBy(*hash_first("customer_id_trans"))
+        enriched.groupBy(*hash_first(CUSTOMER_REF))
         .agg(F.count("transaction_id").alias("rows"), F.min(place).alias("earliest"))
         .where(F.col("rows") > rules.velocity_limit)
         .select("earliest.transaction_id")

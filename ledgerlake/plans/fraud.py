@@ -1,4 +1,4 @@
-"""Fraud rules that judge a transaction against its customer's own behaviour.
+"""Fraud rules that compare a transaction with its customer's own behaviour.
 
 All of them take current transactions, with one row per id. None puts a customer's history into one task.
 """
@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
 from ledgerlake.functions.text import digits_only, folded, labels_where, trimmed
 from ledgerlake.functions.times import minutes_between, month_start
 from ledgerlake.functions.values import hash_first, present, to_cents
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import as_of, with_earlier_moments, with_previous
-from ledgerlake.plans.enrichment import BRANCH, CUSTOMER, as_branch_details, as_customer_details
+from ledgerlake.plans.enrichment import as_branch_details, as_customer_details
 from ledgerlake.plans.screening import listed_customers
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, DEFAULT_SEGMENT_RULES, FraudRules, SegmentRules
 
@@ -31,40 +32,40 @@ def too_frequent(transactions: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RULE
     span = rules.velocity_hours * 3600
     period = span * _WINDOWS_PER_PERIOD
     minutes = (
-        transactions.where(present(CUSTOMER, "timestamp"))
-        .groupBy(CUSTOMER, "timestamp")
+        transactions.where(present(CUSTOMER_REF, "timestamp"))
+        .groupBy(CUSTOMER_REF, "timestamp")
         .count()
         .withColumn("second", F.unix_seconds("timestamp"))
         .selectExpr("*", f"explode(sequence(floor(second / {period}), floor((second + {span}) / {period}))) AS period")
     )
     # The difference of two running sums takes linear time, where a sliding frame is summed anew for each row.
-    timeline = Window.partitionBy(CUSTOMER, "period").orderBy("second")
+    timeline = Window.partitionBy(CUSTOMER_REF, "period").orderBy("second")
     so_far = F.sum("count").over(timeline)
     too_old = F.sum("count").over(timeline.rangeBetween(Window.unboundedPreceding, -span - 1))
     busy = (
         minutes.withColumn("recent", so_far - F.coalesce(too_old, F.lit(0)))
         .where(f"recent > {rules.velocity_limit} AND period = floor(second / {period})")
-        .select(CUSTOMER, "timestamp")
+        .select(CUSTOMER_REF, "timestamp")
     )
-    return lookup(transactions, busy, [CUSTOMER, "timestamp"], "left_semi")
+    return lookup(transactions, busy, [CUSTOMER_REF, "timestamp"], "left_semi")
 
 
 def away_from_usual_location(transactions: DataFrame, branches: DataFrame) -> DataFrame:
     """Transactions at any location but the customer's most frequent one; ties go to the smallest name."""
     located = _located(transactions, branches)
     usual = (
-        located.groupBy(CUSTOMER, "location")
+        located.groupBy(CUSTOMER_REF, "location")
         .count()
-        .groupBy(CUSTOMER)
+        .groupBy(CUSTOMER_REF)
         .agg(F.expr("min_by(location, struct(-count, location)) AS usual"))
     )
-    return lookup(located, usual, [CUSTOMER]).where("location != usual").select(transactions.columns)
+    return lookup(located, usual, [CUSTOMER_REF]).where("location != usual").select(transactions.columns)
 
 
 def by_listed_customers(transactions: DataFrame, customers: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Transactions of the current customers whose name is on the watchlist."""
-    listed = as_customer_details(listed_customers(customers, watchlist)).select(CUSTOMER)
-    return lookup(transactions, listed, [CUSTOMER], "left_semi")
+    listed = as_customer_details(listed_customers(customers, watchlist)).select(CUSTOMER_REF)
+    return lookup(transactions, listed, [CUSTOMER_REF], "left_semi")
 
 
 def amount_outliers(transactions: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RULES) -> DataFrame:
@@ -74,7 +75,7 @@ def amount_outliers(transactions: DataFrame, rules: FraudRules = DEFAULT_FRAUD_R
     """
     order = [F.isnull("timestamp"), "timestamp", "transaction_id"]
     return (
-        with_earlier_moments(transactions.where(present(CUSTOMER, "amount")), [CUSTOMER], order, "amount")
+        with_earlier_moments(transactions.where(present(CUSTOMER_REF, "amount")), [CUSTOMER_REF], order, "amount")
         .where(f"earlier_count >= {rules.outlier_history}")
         .where(f"amount > earlier_mean + {rules.outlier_deviations} * earlier_stddev")
         .select(transactions.columns)
@@ -84,9 +85,9 @@ def amount_outliers(transactions: DataFrame, rules: FraudRules = DEFAULT_FRAUD_R
 def split_amounts(transactions: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RULES) -> DataFrame:
     """Days on which a customer passes the amount limit with transactions that each stay within it."""
     return (
-        transactions.where(present(CUSTOMER, "timestamp"))
+        transactions.where(present(CUSTOMER_REF, "timestamp"))
         .where(f"amount > 0 AND amount <= {rules.amount_limit}")
-        .groupBy(CUSTOMER, "currency", "transaction_type", F.to_date("timestamp").alias("transaction_date"))
+        .groupBy(CUSTOMER_REF, "currency", "transaction_type", F.to_date("timestamp").alias("transaction_date"))
         .agg(
             F.count("*").alias("transaction_count"),
             to_cents(F.sum("amount")).alias("total_amount"),
@@ -98,10 +99,10 @@ def split_amounts(transactions: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RUL
 
 def double_charges(transactions: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RULES) -> DataFrame:
     """Transactions that repeat the customer, amount, currency and type of one just before, under a new id."""
-    alike = [CUSTOMER, "amount", "currency", "transaction_type"]
+    alike = [CUSTOMER_REF, "amount", "currency", "transaction_type"]
     priced = transactions.where(present("amount"))
     return _soon_after(priced, alike, rules.double_charge_minutes).select(
-        "transaction_id", CUSTOMER, "amount", "previous_transaction_id", "minutes_apart"
+        "transaction_id", CUSTOMER_REF, "amount", "previous_transaction_id", "minutes_apart"
     )
 
 
@@ -110,9 +111,11 @@ def rapid_location_changes(
 ) -> DataFrame:
     """Transactions at another location than the customer's previous one, sooner than one could travel."""
     return (
-        _soon_after(_located(transactions, branches), [CUSTOMER], rules.travel_minutes, carry=["location"])
+        _soon_after(_located(transactions, branches), [CUSTOMER_REF], rules.travel_minutes, carry=["location"])
         .where("location != previous_location")
-        .select("transaction_id", CUSTOMER, "location", "previous_transaction_id", "previous_location", "minutes_apart")
+        .select(
+            "transaction_id", CUSTOMER_REF, "location", "previous_transaction_id", "previous_location", "minutes_apart"
+        )
     )
 
 
@@ -122,14 +125,14 @@ def reactivations(transactions: DataFrame, rules: SegmentRules = DEFAULT_SEGMENT
     Only the first transaction of a month can follow such a gap, so the window runs over months.
     """
     months = (
-        transactions.where(present(CUSTOMER, "timestamp"))
-        .groupBy(*hash_first(CUSTOMER), month_start("timestamp").alias("month"))
+        transactions.where(present(CUSTOMER_REF, "timestamp"))
+        .groupBy(*hash_first(CUSTOMER_REF), month_start("timestamp").alias("month"))
         .agg(F.expr("min(struct(timestamp, transaction_id, amount)) AS opening"), F.max("timestamp").alias("closing"))
     )
-    previous = F.lag("closing").over(Window.partitionBy(CUSTOMER).orderBy("month"))
+    previous = F.lag("closing").over(Window.partitionBy(CUSTOMER_REF).orderBy("month"))
     return (
         months.withColumn("previous_timestamp", previous)
-        .select("opening.transaction_id", CUSTOMER, "opening.timestamp", "opening.amount", "previous_timestamp")
+        .select("opening.transaction_id", CUSTOMER_REF, "opening.timestamp", "opening.amount", "previous_timestamp")
         .where(F.to_date("previous_timestamp") < F.add_months("timestamp", -rules.inactive_months))
         .withColumn("idle_days", F.datediff("timestamp", "previous_timestamp"))
     )
@@ -146,27 +149,27 @@ def after_contact_change(
     contacts = {"email": folded("email"), "phone": trimmed(digits_only("phone"))}
     changed = labels_where({name: value != F.lag(value).over(timeline) for name, value in contacts.items()})
     changes = (
-        history.withColumn("changed", changed)
+        history.withColumns({"changed_at": F.col("valid_from"), "changed": changed})
         .where("changed != ''")
-        .selectExpr(f"customer_id AS {CUSTOMER}", "valid_from AS timestamp", "struct(valid_from, changed) AS change")
+        .selectExpr(f"customer_id AS {CUSTOMER_REF}", "changed_at AS timestamp", "(changed_at, changed) AS change")
     )
     outgoing = transactions.where(folded("transaction_type").isin("transfer", "withdrawal"))
     return (
-        as_of(outgoing, changes, CUSTOMER, "timestamp", "transaction_id", "change")
-        .where(f"timestamp <= change.valid_from + INTERVAL {rules.takeover_days} DAYS")
-        .selectExpr("transaction_id", CUSTOMER, "timestamp", "amount", "change.valid_from AS changed_at", "change.changed")
+        as_of(outgoing, changes, CUSTOMER_REF, "timestamp", "transaction_id", "change")
+        .where(f"timestamp <= change.changed_at + INTERVAL {rules.takeover_days} DAYS")
+        .select("transaction_id", CUSTOMER_REF, "timestamp", "amount", "change.*")
     )
 
 
 def _located(transactions: DataFrame, branches: DataFrame) -> DataFrame:
-    locations = as_branch_details(branches).select(BRANCH, "location").where(present("location"))
-    return lookup(transactions.where(present(CUSTOMER)), locations, [BRANCH])
+    locations = as_branch_details(branches).select(BRANCH_REF, "location").where(present("location"))
+    return lookup(transactions.where(present(CUSTOMER_REF)), locations, [BRANCH_REF])
 
 
 def _soon_after(transactions: DataFrame, keys: Sequence[str], minutes: int, carry: Sequence[str] = ()) -> DataFrame:
     """Transactions at most `minutes` after the key's previous one, with its id and `carry` as `previous_*`."""
     columns = ["transaction_id", "timestamp", *carry]
-    timed = transactions.where(present(CUSTOMER, "timestamp"))
+    timed = transactions.where(present(CUSTOMER_REF, "timestamp"))
     return (
         with_previous(timed, keys, ["timestamp", "transaction_id"], F.struct(*columns), "previous")
         .selectExpr("*", *[f"previous.{column} AS previous_{column}" for column in columns])

@@ -27,7 +27,7 @@ def _fields(feed: Feed) -> Column:
     return F.from_csv("line_text", feed.text_schema.simpleString())
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """The data lines of the three feeds, each with the first `reason` to set it aside, or null if it is sound."""
 
     def fault(feed: Feed) -> Column:
@@ -52,9 +52,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sound_records(judged: DataFrame, feed: Feed) -> DataFrame:
+def sound_records(checked: DataFrame, feed: Feed) -> DataFrame:
     """The sound lines of one feed, split into its declared columns."""
-    sound = judged.where((F.col("folder") == feed.folder) & F.isnull("reason"))
+    sound = checked.where((F.col("folder") == feed.folder) & F.isnull("reason"))
     return with_declared_types(sound.select(F.inline(F.array(_fields(feed)))), feed)
 
 

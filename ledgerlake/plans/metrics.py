@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
 from ledgerlake.operators.joins import lookup
 from ledgerlake.sources.folders import materialize
 
-_CUSTOMER = ["customer_id_trans", "customer_name"]
-_BRANCH = ["branch_id_trans", "branch_name"]
+_CUSTOMER = [CUSTOMER_REF, "customer_name"]
+_BRANCH = [BRANCH_REF, "branch_name"]
 _CHANNEL = ["channel"]
 
 
@@ -43,7 +44,7 @@ def combined_report(enriched: DataFrame) -> DataFrame:
     report = cells
     for figures, keys in ((customers, _CUSTOMER), (branches, _BRANCH), (channels, _CHANNEL)):
         report = lookup(report, figures, keys, "left", match_nulls=True)
-    return report.select(*customers.columns, *branches.columns, *channels.columns).drop("branch_id_trans")
+    return report.select(*customers.columns, *branches.columns, *channels.columns).drop(BRANCH_REF)
 
 
 def _tally(enriched: DataFrame, keys: list[str]) -> DataFrame:

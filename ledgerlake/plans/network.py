@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.text import folded
 from ledgerlake.functions.values import present
 from ledgerlake.operators.graphs import connected_components, nearest_sources
 from ledgerlake.operators.joins import lookup
-from ledgerlake.plans.enrichment import CUSTOMER
 from ledgerlake.plans.risk import verdicts
 from ledgerlake.plans.screening import listed_customers
 from ledgerlake.sources.folders import materialize
@@ -76,7 +76,7 @@ def exposure(customers: DataFrame, watchlist: DataFrame) -> DataFrame:
 def with_confirmed_fraud(customers: DataFrame, transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add `has_fraud`: whether investigators confirmed fraud on one of the customer's transactions."""
     frauds = transactions.join(verdicts(reviews).where("is_fraud"), "transaction_id", "left_semi")
-    victims = frauds.selectExpr(f"{CUSTOMER} AS customer_id", "true AS has_fraud").distinct()
+    victims = frauds.selectExpr(f"{CUSTOMER_REF} AS customer_id", "true AS has_fraud").distinct()
     return customers.join(victims, "customer_id", "left").fillna({"has_fraud": False})
 
 
@@ -90,9 +90,9 @@ def spread_risk(customers: DataFrame, steps: int = 10, damping: float = 0.85) ->
     contacts = F.array_compact(F.array(email_contact(), phone_contact()))
     everyone = materialize(customers.select("customer_id", "has_fraud", "email", "phone"))
     held = materialize(
-        everyone.join(shared_contacts(everyone), "customer_id", "left_semi").select(
-            "customer_id", F.expr("double(has_fraud) AS base"), contacts.alias("own"), F.explode(contacts).alias("contact")
-        )
+        everyone.join(shared_contacts(everyone), "customer_id", "left_semi")
+        .select("customer_id", F.expr("double(has_fraud) AS base"), contacts.alias("own"))
+        .withColumn("contact", F.explode("own"))
     )
     blended = f"(1 - {damping}D) * base + {damping}D * value"
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from ledgerlake.feeds import LOAD_TIME, LOCAL_LOAD_TIME, TRANSACTIONS, Feed
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF, LOAD_TIME, LOCAL_LOAD_TIME, TRANSACTIONS, Feed
 from ledgerlake.functions.text import is_blank, labels_where
 from ledgerlake.functions.times import minutes_between, parse_time
 from ledgerlake.functions.values import finite, present
 from ledgerlake.operators.joins import lookup, union_all
-from ledgerlake.plans.enrichment import BRANCH, CUSTOMER, as_branch_details, as_customer_details
+from ledgerlake.plans.enrichment import as_branch_details, as_customer_details
 
 LATE_MINUTES = 2880
 
@@ -25,8 +25,8 @@ def with_faults(raw_transactions: DataFrame) -> DataFrame:
     time = parse_time("timestamp")
     checks = {
         "missing_id": is_blank("transaction_id"),
-        "missing_customer": is_blank(CUSTOMER),
-        "missing_branch": is_blank(BRANCH),
+        "missing_customer": is_blank(CUSTOMER_REF),
+        "missing_branch": is_blank(BRANCH_REF),
         "missing_amount": finite("amount").isNull(),
         "bad_currency": F.isnull("currency") | ~F.col("currency").rlike(r"\A[A-Z]{3}\z"),
         "bad_timestamp": time.isNull(),
@@ -37,9 +37,9 @@ def with_faults(raw_transactions: DataFrame) -> DataFrame:
 
 def _with_match_counts(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """Add the numbers of `customer_rows` and `branch_rows` that the gold join would find; null for none."""
-    branch_rows = as_branch_details(branches).groupBy(BRANCH).agg(F.count("*").alias("branch_rows"))
-    customer_rows = as_customer_details(customers).groupBy(CUSTOMER).agg(F.count("*").alias("customer_rows"))
-    return lookup(lookup(transactions, branch_rows, [BRANCH], "left"), customer_rows, [CUSTOMER], "left")
+    branch_rows = as_branch_details(branches).groupBy(BRANCH_REF).agg(F.count("*").alias("branch_rows"))
+    customer_rows = as_customer_details(customers).groupBy(CUSTOMER_REF).agg(F.count("*").alias("customer_rows"))
+    return lookup(lookup(transactions, branch_rows, [BRANCH_REF], "left"), customer_rows, [CUSTOMER_REF], "left")
 
 
 def unmatched(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
@@ -53,13 +53,13 @@ def unmatched(transactions: DataFrame, customers: DataFrame, branches: DataFrame
         .where(~present("customer_rows", "branch_rows"))
         .select(
             "transaction_id",
-            CUSTOMER,
-            BRANCH,
+            CUSTOMER_REF,
+            BRANCH_REF,
             "amount",
             "timestamp",
             LOCAL_LOAD_TIME,
-            verdict(CUSTOMER, "customer_rows").alias("customer_match"),
-            verdict(BRANCH, "branch_rows").alias("branch_match"),
+            verdict(CUSTOMER_REF, "customer_rows").alias("customer_match"),
+            verdict(BRANCH_REF, "branch_rows").alias("branch_match"),
         )
     )
 

@@ -8,13 +8,13 @@ from operator import mul
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
 from ledgerlake.functions.text import labels_where
 from ledgerlake.functions.times import month_start
 from ledgerlake.functions.values import present, sum_or_zero
 from ledgerlake.operators.duplicates import first_per_key
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans import fraud
-from ledgerlake.plans.enrichment import BRANCH, CUSTOMER
 from ledgerlake.rules import (
     DEFAULT_FRAUD_RULES,
     FLAGS,
@@ -46,11 +46,11 @@ def rules_met(
         PATTERN: fraud.amount_outliers(transactions, rules),
     }
     labelled = [
-        rows.selectExpr("transaction_id", CUSTOMER, f"'{flag.flag_id}' AS flag_id") for flag, rows in hits.items()
+        rows.selectExpr("transaction_id", CUSTOMER_REF, f"'{flag.flag_id}' AS flag_id") for flag, rows in hits.items()
     ]
     return (
         union_all(labelled)
-        .groupBy("transaction_id", CUSTOMER)
+        .groupBy("transaction_id", CUSTOMER_REF)
         .agg(*[F.expr(f"bool_or(flag_id = '{flag.flag_id}') AS {flag.flag_id}") for flag in FLAGS])
     )
 
@@ -60,7 +60,7 @@ def risk_scores(met: DataFrame) -> DataFrame:
     all_wrong = reduce(mul, [F.when(F.col(flag.flag_id), 1 - flag.confidence).otherwise(1.0) for flag in FLAGS])
     return met.select(
         "transaction_id",
-        CUSTOMER,
+        CUSTOMER_REF,
         labels_where({flag.flag_id: F.col(flag.flag_id) for flag in FLAGS}).alias("flag_ids"),
         F.expr(" + ".join(f"int({flag.flag_id})" for flag in FLAGS)).alias("flag_count"),
         (1 - all_wrong).alias("risk_score"),
@@ -71,9 +71,9 @@ def flag_rates(transactions: DataFrame, met: DataFrame) -> DataFrame:
     """Rank the branches of each month by the share of their transactions that meet a rule."""
     flagged = met.selectExpr("transaction_id", "true AS flagged")
     return (
-        transactions.where(present(BRANCH, "timestamp"))
+        transactions.where(present(BRANCH_REF, "timestamp"))
         .join(flagged, "transaction_id", "left")
-        .groupBy(BRANCH, month_start("timestamp").alias("transaction_month"))
+        .groupBy(BRANCH_REF, month_start("timestamp").alias("transaction_month"))
         .agg(
             F.count("*").alias("transaction_count"),
             F.count("flagged").alias("flagged_count"),

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.times import as_utc
 from ledgerlake.functions.values import present, to_cents
 from ledgerlake.rules import (
@@ -40,7 +41,7 @@ def activity_segments(
 ) -> DataFrame:
     """High-value and inactive customers, by the id on their transactions, whether or not it is known."""
     today = F.lit(as_utc(clock).date())
-    activity = transactions.groupBy(F.col("customer_id_trans").alias("customer_id")).agg(
+    activity = transactions.groupBy(F.col(CUSTOMER_REF).alias("customer_id")).agg(
         F.sum("amount").alias("total"), F.max("timestamp").alias("latest")
     )
     tests = {
@@ -84,7 +85,7 @@ def overlap(segments: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     name = F.col("segment_name")
     combination = F.array_compact(F.array(*[F.when(F.bool_or(name == one.name), one.name) for one in SEGMENTS]))
-    spending = transactions.selectExpr("customer_id_trans AS customer_id", "amount")
+    spending = transactions.selectExpr(f"{CUSTOMER_REF} AS customer_id", "amount")
     combinations = (
         segments.select("customer_id", "segment_name")
         .unionByName(spending, allowMissingColumns=True)
@@ -116,10 +117,12 @@ def movements(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
         .withColumn("place", place)
         .select("snapshot_date", "segment_name", "customer_id", stayed.alias("stayed"))
     )
-    every_row = [{"snapshot_date": day, "segment_name": segment.name} for day in dates for segment in SEGMENTS]
+    # A row without a customer for every date and segment keeps the empty ones in the result.
+    pairs = [{"snapshot_date": day, "segment_name": segment.name} for day in dates for segment in SEGMENTS]
+    placeholders = snapshots.sparkSession.createDataFrame(pa.Table.from_pylist(pairs))
     previous = F.lag("members", default=0).over(Window.partitionBy("segment_name").orderBy("snapshot_date"))
     return (
-        memberships.unionByName(snapshots.sparkSession.createDataFrame(pa.Table.from_pylist(every_row)), True)
+        memberships.unionByName(placeholders, allowMissingColumns=True)
         .groupBy("snapshot_date", "segment_name")
         .agg(F.count("customer_id").alias("members"), F.count_if("stayed").alias("stayed"))
         .withColumn("previous", previous)

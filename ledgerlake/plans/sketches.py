@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
 from ledgerlake.functions.times import month_start, parse_time
 from ledgerlake.functions.values import present
-from ledgerlake.plans.enrichment import BRANCH, CUSTOMER
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
@@ -17,12 +17,12 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 def customer_sketches(raw_transactions: DataFrame, precision_bits: int = 14) -> DataFrame:
     """A HyperLogLog `sketch` of the customers of each branch and month: 16 KB at most, about 0.8% error."""
     # Sketches ignore empty text, so they are given a hash of the id.
-    sketch = F.hll_sketch_agg(F.xxhash64(CUSTOMER), precision_bits)
+    sketch = F.hll_sketch_agg(F.xxhash64(CUSTOMER_REF), precision_bits)
     return (
-        raw_transactions.where(present(CUSTOMER, BRANCH))
+        raw_transactions.where(present(CUSTOMER_REF, BRANCH_REF))
         .withColumn("transaction_month", month_start(parse_time("timestamp")))
         .where(present("transaction_month"))
-        .groupBy(BRANCH, "transaction_month")
+        .groupBy(BRANCH_REF, "transaction_month")
         .agg(sketch.alias("sketch"))
     )
 
@@ -30,7 +30,7 @@ def customer_sketches(raw_transactions: DataFrame, precision_bits: int = 14) ->
 def active_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers by branch and month, by each alone and overall. A column summed over is null."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.cube(BRANCH, "transaction_month").agg(estimate.alias("active_customers"))
+    return sketches.cube(BRANCH_REF, "transaction_month").agg(estimate.alias("active_customers"))
 
 
 def amount_percentiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -54,9 +54,9 @@ def busiest_customers(raw_transactions: DataFrame, share: float = 0.02) -> DataF
     """
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
     return (
-        raw_transactions.where(present(BRANCH, CUSTOMER))
-        .groupBy(BRANCH)
-        .agg(F.expr(f"approx_top_k({CUSTOMER}, {reported}, {tracked}) AS top"), F.count("*").alias("branch_rows"))
-        .select(BRANCH, F.inline("top").alias(CUSTOMER, "estimated_rows"), "branch_rows")
+        raw_transactions.where(present(BRANCH_REF, CUSTOMER_REF))
+        .groupBy(BRANCH_REF)
+        .agg(F.expr(f"approx_top_k({CUSTOMER_REF}, {reported}, {tracked}) AS top"), F.count("*").alias("branch_rows"))
+        .select(BRANCH_REF, F.inline("top").alias(CUSTOMER_REF, "estimated_rows"), "branch_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("branch_rows"))
     )

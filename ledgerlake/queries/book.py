@@ -8,11 +8,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.feeds import BRANCHES, CUSTOMERS, TRANSACTIONS, Feed
+from ledgerlake.feeds import BRANCHES, CUSTOMERS, CUSTOMER_REF, TRANSACTIONS, Feed
 from ledgerlake.jobs import silver
 from ledgerlake.plans import history
 from ledgerlake.plans.current import BRANCH_VERSIONS, CUSTOMER_VERSIONS, TRANSACTION_VERSIONS
-from ledgerlake.plans.enrichment import CUSTOMER, enrich
+from ledgerlake.plans.enrichment import enrich
 from ledgerlake.sources.extracts import Extracts
 from ledgerlake.sources.folders import materialize, scratch_folder
 from ledgerlake.sources.landing import create_landing_zone
@@ -37,7 +37,7 @@ class Book(Extracts):
 
     def stored_transactions(self, *columns: str) -> DataFrame:
         """The ids and the given columns of the current transactions, stored for a job that scans them often."""
-        return materialize(self.current_transactions().select("transaction_id", CUSTOMER, *columns))
+        return materialize(self.current_transactions().select("transaction_id", CUSTOMER_REF, *columns))
 
     def current_customers(self) -> DataFrame:
         return CUSTOMER_VERSIONS.current(self.raw(CUSTOMERS))

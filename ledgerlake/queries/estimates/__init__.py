@@ -6,11 +6,10 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.feeds import TRANSACTIONS
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF, TRANSACTIONS
 from ledgerlake.models import customers, forecasts, transactions
 from ledgerlake.operators.sampling import sample_one_in
 from ledgerlake.plans import sketches
-from ledgerlake.plans.enrichment import BRANCH, CUSTOMER
 from ledgerlake.queries.book import YEAR_END, Book, Sandbox
 
 # The last months of 2024 are held out, so that the models can be judged on them.
@@ -26,7 +25,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount percentiles per currency and channel, by which to judge the unusual-amount limit."""
+    """Amount percentiles per currency and channel, by which to tune the unusual-amount limit."""
     return sketches.amount_percentiles(Book(spark, data_dir).current_transactions())
 
 
@@ -37,22 +36,22 @@ def approx_busiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random one percent of every branch's transactions."""
-    current = Book(spark, data_dir).stored_transactions(BRANCH, "amount", "timestamp")
-    rows = current.select("transaction_id", BRANCH, CUSTOMER, "amount", "timestamp")
-    return sample_one_in(rows, [BRANCH], "transaction_id", 100)
+    current = Book(spark, data_dir).stored_transactions(BRANCH_REF, "amount", "timestamp")
+    rows = current.select("transaction_id", BRANCH_REF, CUSTOMER_REF, "amount", "timestamp")
+    return sample_one_in(rows, [BRANCH_REF], "transaction_id", 100)
 
 
 def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud probability for every transaction, learned from the investigators' earlier verdicts."""
     book = Book(spark, data_dir)
-    current = book.stored_transactions(BRANCH, "channel", "transaction_type", "amount", "timestamp", "status")
+    current = book.stored_transactions(BRANCH_REF, "channel", "transaction_type", "amount", "timestamp", "status")
     return transactions.fraud_probabilities(current, book.fraud_reviews(), TRAIN_BEFORE)
 
 
 def pattern_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each transaction departs from its customer's amounts, branches and pace."""
     book = Book(spark, data_dir)
-    current = book.stored_transactions(BRANCH, "amount", "timestamp")
+    current = book.stored_transactions(BRANCH_REF, "amount", "timestamp")
     return transactions.anomaly_scores(current, book.fraud_reviews())
 
 

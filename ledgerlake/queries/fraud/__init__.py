@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import rules
+from ledgerlake.feeds import BRANCH_REF
 from ledgerlake.plans import fraud, risk, screening
-from ledgerlake.plans.enrichment import BRANCH
 from ledgerlake.plans.flags import as_flags
 from ledgerlake.queries.book import YEAR_END, Book
 
@@ -20,7 +20,7 @@ def flag_velocity_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_unusual_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags on transactions away from the customer's most frequent location."""
     book = Book(spark, data_dir)
-    away = fraud.away_from_usual_location(book.stored_transactions(BRANCH), book.current_branches())
+    away = fraud.away_from_usual_location(book.stored_transactions(BRANCH_REF), book.current_branches())
     return as_flags(away, rules.NEW_LOCATION, YEAR_END)
 
 
@@ -51,7 +51,7 @@ def flag_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_rapid_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions at another location within an hour of the customer's previous one."""
     book = Book(spark, data_dir)
-    return fraud.rapid_location_changes(book.stored_transactions(BRANCH, "timestamp"), book.current_branches())
+    return fraud.rapid_location_changes(book.stored_transactions(BRANCH_REF, "timestamp"), book.current_branches())
 
 
 def flag_after_contact_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,6 @@ def watchlist_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rules_met(book: Book) -> tuple[DataFrame, DataFrame]:
-    transactions = book.stored_transactions(BRANCH, "amount", "timestamp")
+    transactions = book.stored_transactions(BRANCH_REF, "amount", "timestamp")
     met = risk.rules_met(transactions, book.current_customers(), book.current_branches(), book.watchlist())
     return transactions, met

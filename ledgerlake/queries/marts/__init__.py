@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import rules
-from ledgerlake.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
+from ledgerlake.feeds import CUSTOMERS, CUSTOMER_REF, FEEDS, TRANSACTIONS
 from ledgerlake.jobs import gold, inventory, silver
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans import flags, metrics, segments
@@ -47,7 +47,7 @@ def load_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         gold.ENRICHED: "transaction_id",
         gold.SEGMENTS: "customer_id",
         gold.FLAGS: "transaction_id",
-        gold.REPORT: "customer_id_trans",
+        gold.REPORT: CUSTOMER_REF,
     }
     return union_all(inventory.summary(gold.table(warehouse, name), column) for name, column in ids.items())
 

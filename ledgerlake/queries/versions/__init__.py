@@ -7,11 +7,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.feeds import BRANCHES, CUSTOMERS, LOAD_TIME, LOCAL_LOAD_TIME, TRANSACTIONS
+from ledgerlake.feeds import BRANCHES, BRANCH_REF, CUSTOMERS, CUSTOMER_REF, LOAD_TIME, LOCAL_LOAD_TIME, TRANSACTIONS
 from ledgerlake.jobs import upkeep
 from ledgerlake.operators.cleaning import loaded_before
 from ledgerlake.plans.current import BRANCH_VERSIONS, CUSTOMER_VERSIONS, TRANSACTION_VERSIONS, Versioning
-from ledgerlake.plans.enrichment import BRANCH, CUSTOMER, enrich, enrich_as_of
+from ledgerlake.plans.enrichment import enrich, enrich_as_of
 from ledgerlake.plans.flags import raise_flags
 from ledgerlake.plans.segments import movements
 from ledgerlake.queries.book import MID_YEAR, YEAR_END, Book, Sandbox
@@ -57,7 +57,7 @@ def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(spark, data_dir)
     transactions, history = run_together(
         spark,
-        lambda: book.stored_transactions(BRANCH, "amount", "timestamp"),
+        lambda: book.stored_transactions(BRANCH_REF, "amount", "timestamp"),
         lambda: materialize(book.customer_history()),
     )
     return enrich_as_of(transactions, history, book.current_branches())
@@ -97,7 +97,7 @@ def fraud_flag_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members, arrivals and departures of each segment at the end of each quarter of 2024."""
     book, warehouse = Book(spark, data_dir), Sandbox.create(spark).warehouse
-    transactions = materialize(book.silver(TRANSACTIONS).select(CUSTOMER, "amount", "timestamp", LOCAL_LOAD_TIME))
+    transactions = materialize(book.silver(TRANSACTIONS).select(CUSTOMER_REF, "amount", "timestamp", LOCAL_LOAD_TIME))
     customers = materialize(book.silver(CUSTOMERS).select("customer_id", "credit_score", "join_date", LOCAL_LOAD_TIME))
     snapshots = upkeep.snapshot_segments(warehouse, transactions, customers, QUARTER_ENDS)
     return movements(snapshots.read(), [clock.date() for clock in QUARTER_ENDS])

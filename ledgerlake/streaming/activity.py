@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.times import month_label, parse_time
 from ledgerlake.functions.values import present
 from ledgerlake.operators.cleaning import parse_time_column
 from ledgerlake.operators.duplicates import drop_duplicate_rows
 from ledgerlake.operators.joins import lookup
-from ledgerlake.plans.enrichment import CUSTOMER
 from ledgerlake.sources.merging import replacing
 from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming.redelivery import first_deliveries
@@ -26,7 +26,7 @@ from ledgerlake.streaming.runner import BACKLOG, MaintainedTable, Pace
 
 def customer_events(raw: DataFrame) -> DataFrame:
     """Each customer, transaction id and readable time once, so redeliveries and status changes don't count."""
-    events = raw.select(CUSTOMER, "transaction_id", parse_time("timestamp").alias("timestamp"))
+    events = raw.select(CUSTOMER_REF, "transaction_id", parse_time("timestamp").alias("timestamp"))
     return drop_duplicate_rows(events.where(present(*events.columns)))
 
 
@@ -114,7 +114,7 @@ class CustomerSessions(MaintainedTable):
 
     def _pieces(self, events: DataFrame) -> DataFrame:
         return (
-            events.groupBy(CUSTOMER, F.expr(f"floor(unix_seconds(timestamp) / {self.gap_minutes * 60}) AS slot"))
+            events.groupBy(CUSTOMER_REF, F.expr(f"floor(unix_seconds(timestamp) / {self.gap_minutes * 60}) AS slot"))
             .agg(
                 F.min("timestamp").alias("session_start"),
                 F.max("timestamp").alias("session_end"),
@@ -132,18 +132,18 @@ class CustomerSessions(MaintainedTable):
             .where("size(months) > 1")
             .withColumn("reached", F.explode("months"))
         )
-        active = pieces.selectExpr(CUSTOMER, "trunc(session_start, 'month') AS reached")
-        return lookup(reaching, active, [CUSTOMER, "reached"], "left_semi")
+        active = pieces.selectExpr(CUSTOMER_REF, "trunc(session_start, 'month') AS reached")
+        return lookup(reaching, active, [CUSTOMER_REF, "reached"], "left_semi")
 
     def _join_up(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        timeline = Window.partitionBy(CUSTOMER).orderBy("session_start")
+        timeline = Window.partitionBy(CUSTOMER_REF).orderBy("session_start")
         busy_until = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.expr(f"IF(session_start <= busy_until + {self._gap}, NULL, session_start)")
         return (
             stored.unionByName(pieces)
             .withColumn("busy_until", busy_until)
             .withColumn("session_start", F.max(opening).over(timeline))
-            .groupBy(CUSTOMER, "session_start")
+            .groupBy(CUSTOMER_REF, "session_start")
             .agg(F.max("session_end").alias("session_end"), F.sum("transaction_count").alias("transaction_count"))
             .withColumn("month", month_label("session_start"))
         )

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerlake.feeds import LOAD_TIME
+from ledgerlake.feeds import CUSTOMER_REF, LOAD_TIME
 from ledgerlake.functions.times import month_label
 from ledgerlake.functions.values import present, sum_or_zero, to_cents
-from ledgerlake.plans.enrichment import CUSTOMER
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, DEFAULT_SEGMENT_RULES, FraudRules, SegmentRules
 from ledgerlake.sources.merging import DEFAULT_BUCKETS, MergeTarget, bucket_of, sharing
 from ledgerlake.sources.warehouse import Table
@@ -39,12 +38,12 @@ class VelocityAlerts(WindowTable):
         window = F.window("timestamp", f"{self.rules.velocity_hours} hours", f"{self.slide_hours} hours")
         alerts = (
             customer_events(raw)
-            .groupBy(CUSTOMER, window)
+            .groupBy(CUSTOMER_REF, window)
             .agg(F.count("*").alias("transaction_count"))
             .where(F.col("transaction_count") > self.rules.velocity_limit)
-            .selectExpr(CUSTOMER, "window.start AS window_start", "window.end AS window_end", "transaction_count")
+            .selectExpr(CUSTOMER_REF, "window.start AS window_start", "window.end AS window_end", "transaction_count")
         )
-        return self._upsert_windows(alerts, [CUSTOMER], pace)
+        return self._upsert_windows(alerts, [CUSTOMER_REF], pace)
 
 
 @dataclass(frozen=True)
@@ -71,27 +70,27 @@ class HighValueAlerts(MaintainedTable):
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
         loads = self._loads(raw)
         self.totals.create(loads.schema)
-        self.table.create(loads.select(CUSTOMER, "alert.*").schema)
+        self.table.create(loads.select(CUSTOMER_REF, "alert.*").schema)
         return self._for_each_batch(raw, self._apply, pace)
 
     def _apply(self, raw: DataFrame, batch_id: int) -> None:
         self._merge_computed(self.totals, self._loads(raw), batch_id, self._accumulate)
-        raised = self.totals.read().where(present("alert")).select(CUSTOMER, "alert.*")
-        self.table.write(raised.join(self.table.read(), CUSTOMER, "left_anti"), "append")
+        raised = self.totals.read().where(present("alert")).select(CUSTOMER_REF, "alert.*")
+        self.table.write(raised.join(self.table.read(), CUSTOMER_REF, "left_anti"), "append")
 
     def _loads(self, raw: DataFrame) -> DataFrame:
         no_alert = F.lit(None).cast("struct<reached_at: timestamp, total_amount: double, row_count: bigint>")
         return (
-            raw.where(present(CUSTOMER))
+            raw.where(present(CUSTOMER_REF))
             .distinct()
-            .groupBy(CUSTOMER, LOAD_TIME)
+            .groupBy(CUSTOMER_REF, LOAD_TIME)
             .agg(sum_or_zero("amount").alias("amount"), F.count("*").alias("rows"))
-            .withColumns({"alert": no_alert, "bucket": bucket_of(CUSTOMER, self.buckets)})
+            .withColumns({"alert": no_alert, "bucket": bucket_of(CUSTOMER_REF, self.buckets)})
         )
 
     def _accumulate(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
         """A customer's stored total stands for all their earlier loads, so the window has a row per new load."""
-        so_far = Window.partitionBy(CUSTOMER).orderBy(LOAD_TIME)
+        so_far = Window.partitionBy(CUSTOMER_REF).orderBy(LOAD_TIME)
         total = to_cents(F.sum("amount").over(so_far))
         standing = F.struct(
             F.col(LOAD_TIME).alias("reached_at"),
@@ -101,7 +100,7 @@ class HighValueAlerts(MaintainedTable):
         return (
             stored.unionByName(loads)
             .withColumn("alert", F.coalesce("alert", F.when(total > self.rules.high_value_total, standing)))
-            .groupBy(CUSTOMER, "bucket")
+            .groupBy(CUSTOMER_REF, "bucket")
             .agg(
                 F.max(LOAD_TIME).alias(LOAD_TIME),
                 F.sum("amount").alias("amount"),

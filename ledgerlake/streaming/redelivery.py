@@ -29,7 +29,7 @@ def first_deliveries_on_time(raw: DataFrame, hours: int = MEMORY_HOURS) -> DataF
 
 
 def set_aside(raw: DataFrame, hours: int = MEMORY_HOURS) -> DataFrame:
-    """The rows that `first_deliveries_on_time` cannot judge: late, ahead of their load, or without a time."""
+    """The rows that `first_deliveries_on_time` leaves out: late, ahead of their load, or without a time."""
     return raw.where(~_is_on_time(hours))
 
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.feeds import LOAD_TIME, TRANSACTIONS
+from ledgerlake.feeds import BRANCH_REF, LOAD_TIME, TRANSACTIONS
 from ledgerlake.functions.times import month_label
 from ledgerlake.plans import history
 from ledgerlake.plans.current import TRANSACTION_VERSIONS, Versioning
-from ledgerlake.plans.enrichment import BRANCH
 from ledgerlake.sources.merging import DEFAULT_BUCKETS, MergeTarget, bucket_of, sharing
 from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming.runner import BACKLOG, MaintainedTable, Pace
@@ -22,16 +21,18 @@ from ledgerlake.streaming.runner import BACKLOG, MaintainedTable, Pace
 class CurrentRows(MaintainedTable):
     """The silver table with the latest version of each id of one feed.
 
-    It is partitioned by the month of the winning load, so a merge rewrites the newest month and those that
-    hold a superseded row. Beside a cleaned value it keeps the delivered one, on which later ties are decided.
+    It is partitioned by the `period` of the winning load, so a merge rewrites the newest period and those that
+    hold a superseded row; give a very large table "yyyy-MM-dd". Beside a cleaned value it keeps the delivered
+    one, on which later ties are decided.
     """
 
     versioning: Versioning
     name: str | None = None
+    period: str = "yyyy-MM"
 
     @property
     def table(self) -> Table:
-        return self.warehouse.table("silver", self.name or f"current_{self.versioning.feed.name}", "load_month")
+        return self.warehouse.table("silver", self.name or f"current_{self.versioning.feed.name}", "load_period")
 
     def read(self) -> DataFrame:
         return super().read().drop(*self._delivered_names.values())
@@ -47,10 +48,10 @@ class CurrentRows(MaintainedTable):
         """Insert new ids and replace the rows that `raw` supersedes. An older row changes nothing."""
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            rivals = self._as_delivered(stored).unionByName(changes.drop("load_month"))
+            rivals = self._as_delivered(stored).unionByName(changes.drop("load_period"))
             return self._as_stored(self.versioning.winners(rivals))
 
-        changes = raw.withColumn("load_month", month_label(LOAD_TIME))
+        changes = raw.withColumn("load_period", F.date_format(LOAD_TIME, self.period))
         MergeTarget(self.table, self.checkpoints).merge(changes, combine, sharing(self.versioning.feed.key), batch_id)
 
     def _as_delivered(self, stored: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ class CurrentRows(MaintainedTable):
 
     def _as_stored(self, winners: DataFrame) -> DataFrame:
         kept = winners.selectExpr("*", *[f"`{name}` AS {copy}" for name, copy in self._delivered_names.items()])
-        return self.versioning.clean(kept).withColumn("load_month", month_label(LOAD_TIME))
+        return self.versioning.clean(kept).withColumn("load_period", F.date_format(LOAD_TIME, self.period))
 
     @property
     def _delivered_names(self) -> dict[str, str]:
@@ -122,7 +123,7 @@ class BranchDailyTotals(MaintainedTable):
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
-            BRANCH, "transaction_date", "transaction_count", "IF(amounts > 0, double(amount), NULL) AS total_amount"
+            BRANCH_REF, "transaction_date", "transaction_count", "IF(amounts > 0, double(amount), NULL) AS total_amount"
         )
 
     def start(self, raw_transactions: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
@@ -143,7 +144,7 @@ def _contributions(raw: DataFrame, sign: int) -> DataFrame:
     return (
         TRANSACTION_VERSIONS.clean(raw)
         .selectExpr(
-            BRANCH,
+            BRANCH_REF,
             "date(timestamp) AS transaction_date",
             f"{sign} AS transaction_count",
             f"IF(amount IS NULL, 0, {sign}) AS amounts",
@@ -154,7 +155,7 @@ def _contributions(raw: DataFrame, sign: int) -> DataFrame:
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(BRANCH, "transaction_date", "month").agg(
+    return contributions.groupBy(BRANCH_REF, "transaction_date", "month").agg(
         *[F.sum(measure).alias(measure) for measure in ("transaction_count", "amounts", "amount")]
     )
 

@@ -136,8 +136,8 @@ def _transactions(dice: random.Random) -> list[dict]:
     for row in dice.sample(rows, 400):
         load = [at(one) for one in LOADS].index(row["extract_time_utc"])
         again = {**row, "extract_time_utc": at(dice.choice(LOADS[load : load + 3]))}
-        change = dice.choice([{}, {}, {"status": "completed"}, {"status": "failed"}, {"channel": None}, {"amount": 7.0}])
-        rows.append({**again, **change})
+        changes = [{}, {}, {"status": "completed"}, {"status": "failed"}, {"channel": None}, {"amount": 7.0}]
+        rows.append({**again, **dice.choice(changes)})
     rows += [transaction(f"R{number}", timestamp="01-03-2024 12:00") for number in range(40)]
     rows += [transaction("T-copied")] * 100
     rows += [transaction("T-nan", "C59", amount=float("nan")), transaction("T-inf", "C59", amount=float("inf"))]

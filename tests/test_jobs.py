@@ -114,7 +114,11 @@ def test_repeating_any_run_leaves_the_cases_unchanged(spark, box):
 
     merge(first, "closed", "renewed", "renewed", None)
     cases = merge(second, "renewed", "opened")
-    assert cases == [("closed", first, first, False), ("opened", second, second, True), ("renewed", first, second, True)]
+    assert cases == [
+        ("closed", first, first, False),
+        ("opened", second, second, True),
+        ("renewed", first, second, True),
+    ]
     assert merge(second, "renewed", "opened") == merge(first, "closed", "renewed") == cases
 
 

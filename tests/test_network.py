@@ -52,7 +52,7 @@ def people(spark, tmp_path_factory) -> dict:
         customer("B1", name="Osric Fennimore", email="osric@bank.example"),
         customer("B2", name="Osric Fenimore", email=" OSRIC@bank.example"),
         *[customer(f"P{n}", name="Tansy Holloway", email="n/a", phone="0000000", address="PO Box 1") for n in (1, 2)],
-        *[customer(f"S{n}", name=name, email="li@bank.example") for n, name in enumerate(["Bo Li", "Jo Li", None, None])],
+        *[customer(f"S{n}", name=name, email="li@a.example") for n, name in enumerate(["Bo Li", "Jo Li", None, None])],
     ]
     merged = network.same_person_matching(spark, write_book(tmp_path_factory.mktemp("people"), raw_customers=rows))
     return {row.customer_id: row for row in merged.collect()}

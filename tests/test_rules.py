@@ -1,4 +1,4 @@
-"""Cleaning steps and business rules at their limits, with expected values worked out by hand."""
+"""Cleaning steps and business rules at their limits, on made-up rows with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -139,7 +139,8 @@ def test_gold_flags_follow_their_parameters(enriched):
 
     strict = FraudRules(9999, 1, usual_location="Bex", watched_names=("Ada Sample",), suspicious_type="payment")
     raised = flags.raise_flags(rows, CLOCK, strict)
-    assert dict(tuples(raised.groupBy("flag_id").count())) == {"F1001": 1, "F1002": 1, "F1003": 3, "F1004": 3, "F1005": 3}
+    counts = dict(tuples(raised.groupBy("flag_id").count()))
+    assert counts == {"F1001": 1, "F1002": 1, "F1003": 3, "F1004": 3, "F1005": 3}
     assert ids(raised.where("flag_id = 'F1002'")) == ["T2"]
 
 

@@ -26,7 +26,7 @@ def test_active_customers(spark, folder):
         WHERE customer_id_trans IS NOT NULL AND branch_id_trans IS NOT NULL AND event_time IS NOT NULL
         GROUP BY CUBE (branch_id_trans, month)""")
     truth = {(branch, month): count for branch, month, count in exact.fetchall()}
-    found = {(branch, month): count for branch, month, count in tuples(estimates.approx_active_customers(spark, folder))}
+    found = {row[:2]: row[2] for row in tuples(estimates.approx_active_customers(spark, folder))}
 
     assert found.keys() == truth.keys()
     assert np.mean([abs(found[key] - true) <= max(0.05 * true, 2) for key, true in truth.items()]) >= 0.99
