@@ -29,6 +29,8 @@ def add_to_months(warehouse: Warehouse, silver_transactions: DataFrame) -> Table
     table = warehouse.table("silver", "transactions_by_month", "transaction_month")
     rows = silver_transactions.withColumn("transaction_month", month_label("timestamp"))
     table.create(rows.schema)
+    # A run that failed may have left a month's files without telling the catalog.
+    warehouse.spark.catalog.recoverPartitions(table.identifier)
     stored = table.read()
     if stored.isEmpty():
         return table.write(rows.hint("rebalance", "transaction_month"), "append")

@@ -1,42 +1,138 @@
-"""Look back over the earlier rows of a key, without putting a whole key into one task.
+"""Look back and ahead along the rows of a key, without putting a whole key into one task.
 
-A window partitioned by customer sorts the busiest customer's whole history in a single task. The operators
-here salt such keys in a way that keeps their order:
+A window partitioned by customer sorts the busiest customer's whole history in a single task. A `Timeline`
+salts such keys in a way that keeps their order:
 
 1. A bounded number of rows serve as cut points, which divide each large key into consecutive slices.
 2. The window runs within each slice.
-3. Each slice is summarised in one row, and the summaries of the slices before it are merged in.
+3. Each slice is summarised in one row, and the summaries of the key's other slices are merged in.
 
 The cut points only decide how the work is divided. Every row is processed, and the result is that of the
-plain window. `order` has to be unique within a key; it is ascending, with nulls first.
+plain window, which is also all that runs if no key is large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.values import hash_first
 from ledgerlake.operators.joins import lookup
+from ledgerlake.session import shuffle_partitions
+
+CUTS_PER_SHUFFLE_PARTITION = 16
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Rows in order within each key. Make one with `of`, add columns step by step, and take its `rows`."""
+
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    has_large_keys: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Timeline:
+        """Slice the rows. `order` ascends with nulls first, and has to be unique within a key.
+
+        Finding the cut points takes a count and a scan without a shuffle, so pass rows that are cheap to read.
+        """
+        spark = rows.sparkSession
+        cut_count = CUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark)
+        placed = rows.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
+        cuts = _cut_points(placed, keys, cut_count).toArrow()
+        if not cuts.num_rows:
+            return cls(placed.withColumn("_large", F.lit(False)), keys, order, False)
+
+        # This broadcast, like that of the summaries, has the size of the cut points, whatever that of the input.
+        sliced = lookup(placed, F.broadcast(spark.createDataFrame(cuts)), keys, "left", match_nulls=True)
+        most_cuts = max(map(len, cuts["_cuts"]))
+        # Count the cuts at or before each row, by a binary search that is unrolled to stay in generated code.
+        for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+            passed = f"get(_cuts, _slice + {step - 1}) <= _position"
+            sliced = sliced.withColumn("_slice", F.expr(f"_slice + IF({passed}, {step}, 0)"))
+        return cls(sliced.withColumn("_large", F.isnotnull("_cuts")).drop("_cuts"), keys, order, True)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop("_position", "_slice", "_large")
+
+    def where(self, condition: Column | str) -> Timeline:
+        return replace(self, sliced=self.sliced.where(condition))
+
+    def with_previous(self, value: str, name: str) -> Timeline:
+        """Add the last value, other than null, that the SQL expression `value` has in the key's earlier rows."""
+        scanned = self._scan(
+            within=lambda window: F.last(F.expr(value), ignorenulls=True).over(_before(window)),
+            summary=F.expr(f"max_by({value}, _position) FILTER (WHERE {value} IS NOT NULL)"),
+            across=lambda window: F.last("_summary", ignorenulls=True).over(_before(window)),
+        )
+        return self._adding(scanned, f"coalesce(_within, _carried) AS {name}")
+
+    def with_next(self, value: str, name: str) -> Timeline:
+        """Add what the SQL expression `value`, which must not be null, is in the key's next row."""
+        scanned = self._scan(
+            within=F.lead(F.expr(value)).over,
+            summary=F.expr(f"min_by({value}, _position)"),
+            across=F.lead("_summary").over,
+        )
+        return self._adding(scanned, f"coalesce(_within, _carried) AS {name}")
+
+    def with_earlier_total(self, value: str, name: str) -> Timeline:
+        """Add the sum of the SQL expression `value` over the key's earlier rows, which is 0 for its first."""
+        scanned = self._scan(
+            within=lambda window: F.sum(F.expr(value)).over(_before(window)),
+            summary=F.sum(F.expr(value)),
+            across=lambda window: F.sum("_summary").over(_before(window)),
+        )
+        return self._adding(scanned, f"coalesce(_within, 0) + coalesce(_carried, 0) AS {name}")
+
+    def with_earlier_moments(self, column: str) -> Timeline:
+        """Add `earlier_count`, `earlier_mean` and `earlier_stddev` (sample) of a column over the earlier rows.
+
+        Slices are merged by their means and variances (Chan, Golub and LeVeque, 1979) instead of by sums of
+        squares, which lose the spread of large, nearly equal amounts.
+        """
+        moments = {"n": F.count(column), "mean": F.avg(column), "var": F.var_pop(column)}
+        scanned = self._scan(
+            within=lambda window: F.struct(*[one.over(_before(window)).alias(name) for name, one in moments.items()]),
+            summary=F.struct(*[one.alias(name) for name, one in moments.items()]),
+            across=_pooled_moments,
+        )
+        count = "(_within.n + coalesce(_carried.n, 0))"
+        share = f"try_divide(coalesce(_carried.n, 0), {count})"
+        gap = "coalesce(_carried.mean - _within.mean, 0)"
+        variance = f"""
+            (1 - {share}) * coalesce(_within.var, 0) + {share} * coalesce(_carried.var, 0)
+            + {share} * (1 - {share}) * pow({gap}, 2)
+        """
+        return self._adding(
+            scanned,
+            f"{count} AS earlier_count",
+            f"coalesce(_within.mean + {share} * {gap}, _carried.mean) AS earlier_mean",
+            f"sqrt(({variance}) * try_divide({count}, {count} - 1)) AS earlier_stddev",
+        )
 
-CUTS_PER_SHUFFLE_PARTITION = 8
-
-Order = Sequence[Column | str]
+    def _scan(
+        self, within: Callable[[WindowSpec], Column], summary: Column, across: Callable[[WindowSpec], Column]
+    ) -> DataFrame:
+        """Add `_within`, from a window over the row's slice, and `_carried`, from one over its key's summaries."""
+        slice_keys = [*self.keys, "_slice"]
+        in_slice = Window.partitionBy(*hash_first(*slice_keys), "_large").orderBy(*self.order)
+        scanned = self.sliced.withColumn("_within", within(in_slice))
+        if not self.has_large_keys:
+            return scanned.withColumn("_carried", F.lit(None).cast(scanned.schema["_within"].dataType))
 
+        summaries = self.sliced.where("_large").groupBy(slice_keys).agg(summary.alias("_summary"))
+        carried = summaries.withColumn("_carried", across(Window.partitionBy(*self.keys).orderBy("_slice")))
+        return lookup(scanned, F.broadcast(carried.drop("_summary")), slice_keys, "left", match_nulls=True)
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the last non-null `value` of the key's earlier rows."""
-    scanned = _scan(
-        rows.withColumn("_value", value),
-        keys,
-        order,
-        within=lambda earlier: F.last("_value", ignorenulls=True).over(earlier),
-        summary=F.expr("max_by(_value, _position) FILTER (WHERE _value IS NOT NULL)"),
-        across=lambda slices, earlier: slices.withColumn("_carried", F.last("_summary", True).over(earlier)),
-    )
-    return scanned.withColumn(name, F.coalesce("_within", "_carried")).drop("_value", "_within", "_carried")
+    def _adding(self, scanned: DataFrame, *expressions: str) -> Timeline:
+        return replace(self, sliced=scanned.selectExpr("* EXCEPT (_within, _carried)", *expressions))
 
 
 def as_of(facts: DataFrame, events: DataFrame, key: str, time: str, fact_id: str, value: str) -> DataFrame:
@@ -45,129 +141,38 @@ def as_of(facts: DataFrame, events: DataFrame, key: str, time: str, fact_id: str
     The events, one per key and time and each with a value, are sorted in among the facts and carried
     forward. A range join would instead compare every fact of a key with every one of its events.
     """
-    timeline = facts.unionByName(events.select(key, time, F.col(value).alias("_event")), allowMissingColumns=True)
+    both = facts.unionByName(events.select(key, time, F.col(value).alias("_event")), allowMissingColumns=True)
     # Nulls sort first: an event, which has no id, precedes the facts of its time, and a fact without a time
     # precedes every event.
-    carried = with_previous(timeline, [key], [time, fact_id], F.col("_event"), value)
-    return carried.where("_event IS NULL").drop("_event")
-
-
-def with_earlier_total(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
-    """Add the sum of `value` over the key's earlier rows, which is 0 for its first."""
-    scanned = _scan(
-        rows,
-        keys,
-        order,
-        within=lambda earlier: F.sum(value).over(earlier),
-        summary=F.sum(value),
-        across=lambda slices, earlier: slices.withColumn("_carried", F.sum("_summary").over(earlier)),
-    )
-    return scanned.withColumn(name, F.expr("coalesce(_within, 0) + coalesce(_carried, 0)")).drop("_within", "_carried")
-
-
-def with_earlier_moments(rows: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
-    """Add `earlier_count`, `earlier_mean` and `earlier_stddev` (sample) of `value` over the earlier rows.
-
-    Slices are merged by their means and variances (Chan, Golub and LeVeque, 1979) instead of by sums of
-    squares, which lose the spread of large, nearly equal amounts.
-    """
-
-    def moments(over: Callable[[Column], Column]) -> Column:
-        return F.struct(
-            over(F.count(value)).alias("n"), over(F.avg(value)).alias("mean"), over(F.var_pop(value)).alias("var")
-        )
-
-    scanned = _scan(
-        rows,
-        keys,
-        order,
-        within=lambda earlier: moments(lambda aggregate: aggregate.over(earlier)),
-        summary=moments(lambda aggregate: aggregate),
-        across=_pool_moments,
-    )
-    merged = scanned.selectExpr(
-        "*",
-        "_within.n + coalesce(_carried.n, 0) AS earlier_count",
-        "coalesce(_carried.mean - _within.mean, 0) AS _gap",
-    ).selectExpr("*", "try_divide(coalesce(_carried.n, 0), earlier_count) AS _share")
-    variance = """
-        (1 - _share) * coalesce(_within.var, 0) + _share * coalesce(_carried.var, 0)
-        + _share * (1 - _share) * _gap * _gap
-    """
-    return merged.selectExpr(
-        "*",
-        "coalesce(_within.mean + _share * _gap, _carried.mean) AS earlier_mean",
-        f"sqrt(({variance}) * try_divide(earlier_count, earlier_count - 1)) AS earlier_stddev",
-    ).drop("_within", "_carried", "_gap", "_share")
-
-
-def _pool_moments(slices: DataFrame, earlier: WindowSpec) -> DataFrame:
-    """Pool the moments of the earlier slices, measured from the first slice's mean to keep their precision."""
-    centred = slices.withColumn("_origin", F.coalesce(F.first("_summary.mean", True).over(earlier), "_summary.mean"))
-    count = F.sum("_summary.n").over(earlier)
-
-    def weighted_mean(value: str) -> Column:
-        return F.try_divide(F.sum(F.expr(f"_summary.n * ({value})")).over(earlier), count)
-
-    shift = weighted_mean("_summary.mean - _origin")
-    square = weighted_mean("_summary.var + pow(_summary.mean - _origin, 2)")
-    pooled = F.struct(
-        count.alias("n"), (shift + F.col("_origin")).alias("mean"), F.abs(square - shift * shift).alias("var")
-    )
-    return centred.withColumn("_carried", pooled)
-
-
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    within: Callable[[WindowSpec], Column],
-    summary: Column,
-    across: Callable[[DataFrame, WindowSpec], DataFrame],
-) -> DataFrame:
-    """Add `_within`, from the earlier rows of a row's slice, and `_carried`, from its key's earlier slices."""
-    cut_count = CUTS_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.withColumn("_position", F.struct(*order))
-    # Both broadcasts are bounded by the number of cut points, whatever the size of the input.
-    placed = lookup(placed, F.broadcast(_cut_points(placed, keys, cut_count)), keys, "left", match_nulls=True)
-
-    slices = (
-        _number_slices(placed.where("_cuts IS NOT NULL"), cut_count)
-        .groupBy(*keys, "_slice")
-        .agg(summary.alias("_summary"))
-    )
-    carried = across(slices, _before(Window.partitionBy(*keys).orderBy("_slice"))).select(*keys, "_slice", "_carried")
-
-    in_slice = Window.partitionBy(*hash_first(*keys, "_slice")).orderBy(*order)
-    scanned = _number_slices(placed, cut_count).withColumn("_within", within(_before(in_slice)))
-    scanned = lookup(scanned, F.broadcast(carried), [*keys, "_slice"], "left", match_nulls=True)
-    return scanned.drop("_position", "_slice")
+    carried = Timeline.of(both, [key], [time, fact_id]).with_previous("_event", value)
+    return carried.rows.where("_event IS NULL").drop("_event")
 
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _pooled_moments(window: WindowSpec) -> Column:
+    """The moments of all earlier slices together, measured from the first one's mean to keep their precision."""
+    earlier = _before(window)
+    origin = F.first("_summary.mean", ignorenulls=True).over(window)
+    size, offset = F.col("_summary.n"), F.col("_summary.mean") - origin
+    count = F.sum(size).over(earlier)
+    shift = F.try_divide(F.sum(size * offset).over(earlier), count)
+    square = F.try_divide(F.sum(size * (F.col("_summary.var") + offset * offset)).over(earlier), count)
+    return F.struct(count.alias("n"), (origin + shift).alias("mean"), F.abs(square - shift * shift).alias("var"))
+
+
 def _cut_points(placed: DataFrame, keys: Sequence[str], cut_count: int) -> DataFrame:
-    """Sorted cut points of the large keys.
+    """The sorted `_cuts` of each key that would fill half a shuffle partition; about `cut_count` in all.
 
-    The rows with the smallest hashes are spread evenly over the input, so a key gets cuts in proportion to
-    its size. They are also the same on every attempt, so a recomputed task sees the same slices.
+    Cut points are drawn evenly from all rows, as for a range partitioning. So a key gets cuts in proportion
+    to its size, however its rows are bunched in time.
     """
     return (
         placed.select(*keys, "_position")
-        .orderBy(F.xxhash64(*keys, "_position"), *keys, "_position")
-        .limit(cut_count)
+        .sample(min(1.0, cut_count / max(placed.count(), 1)), seed=0)
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(_position)) AS _cuts"))
-        .where("size(_cuts) > 1")
+        .where(f"size(_cuts) >= {CUTS_PER_SHUFFLE_PARTITION // 2}")
     )
-
-
-def _number_slices(placed: DataFrame, cut_count: int) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search that is unrolled to stay in generated code."""
-    numbered = placed.withColumn("_slice", F.lit(0))
-    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
-        passed = f"get(_cuts, _slice + {step - 1}) <= _position"
-        numbered = numbered.withColumn("_slice", F.expr(f"_slice + IF({passed}, {step}, 0)"))
-    return numbered.drop("_cuts")

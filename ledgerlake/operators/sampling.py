@@ -19,9 +19,9 @@ def sample_one_in(rows: DataFrame, strata: Sequence[str], row_id: str, one_in: i
     on how the rows are ordered or partitioned. No stratum is sorted as a whole: lots are counted in narrow
     bands, and only the rows of the bands that reach into the sample are shuffled and ranked.
     """
-    drawn = rows.withColumn("_lot", F.xxhash64(row_id, F.lit(seed))).withColumn(
-        "_band", F.shiftright("_lot", 64 - BAND_BITS)
-    )
+    # Lots well beyond the sampled share are counted as one band, which only a small stratum ever reaches into.
+    band = f"least(shiftrightunsigned(_lot, {64 - BAND_BITS}), {2 * 2**BAND_BITS // one_in + 1})"
+    drawn = rows.withColumn("_lot", F.xxhash64(row_id, F.lit(seed))).withColumn("_band", F.expr(band))
     stratum = Window.partitionBy(*strata)
     bands = (
         drawn.groupBy(*strata, "_band")

@@ -13,7 +13,7 @@ from ledgerlake.functions.text import folded, labels_seen
 from ledgerlake.functions.times import as_utc, month_start
 from ledgerlake.functions.values import currency_code, present, sum_or_zero, to_cents
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import with_earlier_total
+from ledgerlake.operators.ordered import Timeline
 from ledgerlake.plans.enrichment import as_customer_details
 from ledgerlake.rules import FLAGS, SEGMENTS
 from ledgerlake.sources.folders import materialize
@@ -91,8 +91,9 @@ def rfm_scores(transactions: DataFrame, clock: datetime | None = None) -> DataFr
         .count()
     )
     thresholds = (
-        with_earlier_total(counts, ["score"], ["merit"], "count", "beaten")
-        .groupBy("score", F.expr(f"1 + {GRADES} * beaten DIV {max(measures.count(), 1)} AS grade"))
+        Timeline.of(counts, ["score"], ["merit"])
+        .with_earlier_total("count", "beaten")
+        .rows.groupBy("score", F.expr(f"1 + {GRADES} * beaten DIV {max(measures.count(), 1)} AS grade"))
         .agg(F.min("merit").alias("lowest"))
         .where("grade > 1")
         .collect()
@@ -117,8 +118,9 @@ def running_balances(transactions: DataFrame) -> DataFrame:
     )
     complete = entries.where(present(*entries.columns))
     return (
-        with_earlier_total(complete, [CUSTOMER_REF, "currency"], ["timestamp", "transaction_id"], "change", "before")
-        .withColumn("balance", to_cents(F.expr("before + change")))
+        Timeline.of(complete, [CUSTOMER_REF, "currency"], ["timestamp", "transaction_id"])
+        .with_earlier_total("change", "before")
+        .rows.withColumn("balance", to_cents(F.expr("before + change")))
         .drop("before")
     )
 

@@ -15,7 +15,7 @@ from ledgerlake.functions.text import digits_only, folded, labels_where, trimmed
 from ledgerlake.functions.times import minutes_between, month_start
 from ledgerlake.functions.values import hash_first, present, to_cents
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import as_of, with_earlier_moments, with_previous
+from ledgerlake.operators.ordered import Timeline, as_of
 from ledgerlake.plans.enrichment import as_branch_details, as_customer_details
 from ledgerlake.plans.screening import listed_customers
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, DEFAULT_SEGMENT_RULES, FraudRules, SegmentRules
@@ -75,8 +75,9 @@ def amount_outliers(transactions: DataFrame, rules: FraudRules = DEFAULT_FRAUD_R
     """
     order = [F.isnull("timestamp"), "timestamp", "transaction_id"]
     return (
-        with_earlier_moments(transactions.where(present(CUSTOMER_REF, "amount")), [CUSTOMER_REF], order, "amount")
-        .where(f"earlier_count >= {rules.outlier_history}")
+        Timeline.of(transactions.where(present(CUSTOMER_REF, "amount")), [CUSTOMER_REF], order)
+        .with_earlier_moments("amount")
+        .rows.where(f"earlier_count >= {rules.outlier_history}")
         .where(f"amount > earlier_mean + {rules.outlier_deviations} * earlier_stddev")
         .select(transactions.columns)
     )
@@ -145,11 +146,12 @@ def after_contact_change(
 
     A change of case or punctuation is none, and neither is a value that was or becomes missing.
     """
-    timeline = Window.partitionBy("customer_id").orderBy("valid_from")
     contacts = {"email": folded("email"), "phone": trimmed(digits_only("phone"))}
-    changed = labels_where({name: value != F.lag(value).over(timeline) for name, value in contacts.items()})
+    changed = labels_where({name: F.expr(f"{name} != previous.{name}") for name in contacts})
     changes = (
-        history.withColumns({"changed_at": F.col("valid_from"), "changed": changed})
+        Timeline.of(history.withColumns(contacts), ["customer_id"], ["valid_from"])
+        .with_previous("struct(email, phone)", "previous")
+        .rows.withColumns({"changed_at": F.col("valid_from"), "changed": changed})
         .where("changed != ''")
         .selectExpr(f"customer_id AS {CUSTOMER_REF}", "changed_at AS timestamp", "(changed_at, changed) AS change")
     )
@@ -171,8 +173,9 @@ def _soon_after(transactions: DataFrame, keys: Sequence[str], minutes: int, carr
     columns = ["transaction_id", "timestamp", *carry]
     timed = transactions.where(present(CUSTOMER_REF, "timestamp"))
     return (
-        with_previous(timed, keys, ["timestamp", "transaction_id"], F.struct(*columns), "previous")
-        .selectExpr("*", *[f"previous.{column} AS previous_{column}" for column in columns])
+        Timeline.of(timed, keys, ["timestamp", "transaction_id"])
+        .with_previous(f"struct({', '.join(columns)})", "previous")
+        .rows.selectExpr("*", *[f"previous.{column} AS previous_{column}" for column in columns])
         .withColumn("minutes_apart", minutes_between("previous_timestamp", "timestamp").try_cast("int"))
         .where(F.col("minutes_apart") <= minutes)
     )

@@ -1,8 +1,4 @@
-"""Every version of each customer, with the period in which it held.
-
-Deliveries are first reduced to one per customer and minute. After that the calendar bounds the size of a
-customer's window, however many rows were delivered for them.
-"""
+"""Every version of each customer, with the period in which it held."""
 
 from __future__ import annotations
 
@@ -14,6 +10,7 @@ from ledgerlake.functions.customers import credit_band
 from ledgerlake.functions.times import parse_time
 from ledgerlake.functions.values import present
 from ledgerlake.operators.duplicates import first_per_key
+from ledgerlake.operators.ordered import Timeline
 from ledgerlake.plans.current import delivery_order
 
 TRACKED = ["name", "email", "phone", "address", "credit_score"]
@@ -27,30 +24,30 @@ def dated_updates(raw_customers: DataFrame) -> DataFrame:
 
 def versions(updates: DataFrame) -> DataFrame:
     """Number the updates that change a tracked value. Each holds until, not including, the next one."""
-    timeline = Window.partitionBy("customer_id").orderBy("valid_from")
-    details = F.struct(*TRACKED)
-    return (
-        updates.withColumn("valid_from", parse_time("last_update"))
-        .withColumn("unchanged", details.eqNullSafe(F.lag(details).over(timeline)))
-        .where("NOT unchanged")
-        .select(
-            "customer_id",
-            F.row_number().over(timeline).alias("version_no"),
-            *TRACKED,
-            "valid_from",
-            F.lead("valid_from").over(timeline).alias("valid_to"),
-        )
-        .withColumn("is_current", F.isnull("valid_to"))
+    details = f"struct({', '.join(TRACKED)})"
+    changes = (
+        Timeline.of(updates.withColumn("valid_from", parse_time("last_update")), ["customer_id"], ["valid_from"])
+        .with_previous(details, "previous")
+        .where(f"{details} IS DISTINCT FROM previous")
+        .with_earlier_total("1", "earlier_versions")
+        .with_next("valid_from", "valid_to")
+    )
+    return changes.rows.selectExpr(
+        "customer_id",
+        "int(earlier_versions + 1) AS version_no",
+        *TRACKED,
+        "valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
 
 
 def band_migration(history: DataFrame) -> DataFrame:
     """How often a change of score takes customers from one credit band to another, or leaves them in it."""
-    timeline = Window.partitionBy("customer_id").orderBy("valid_from")
     moves = (
-        history.where(present("credit_score"))
-        .withColumn("earlier_score", F.lag("credit_score").over(timeline))
-        .where("earlier_score != credit_score")
+        Timeline.of(history.where(present("credit_score")), ["customer_id"], ["valid_from"])
+        .with_previous("credit_score", "earlier_score")
+        .rows.where("earlier_score != credit_score")
     )
     return (
         moves.groupBy(credit_band("earlier_score").alias("from_band"), credit_band("credit_score").alias("to_band"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
 from ledgerlake.functions.times import month_start, parse_time
 from ledgerlake.functions.values import present
+from ledgerlake.session import shuffle_partitions
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
@@ -19,7 +20,8 @@ def customer_sketches(raw_transactions: DataFrame, precision_bits: int = 14) ->
     # Sketches ignore empty text, so they are given a hash of the id.
     sketch = F.hll_sketch_agg(F.xxhash64(CUSTOMER_REF), precision_bits)
     return (
-        raw_transactions.where(present(CUSTOMER_REF, BRANCH_REF))
+        _in_few_tasks(raw_transactions)
+        .where(present(CUSTOMER_REF, BRANCH_REF))
         .withColumn("transaction_month", month_start(parse_time("timestamp")))
         .where(present("transaction_month"))
         .groupBy(BRANCH_REF, "transaction_month")
@@ -36,7 +38,8 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def amount_percentiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Amount quantiles for each currency and channel, each within n / `accuracy` ranks of the true one."""
     return (
-        transactions.where(present("amount"))
+        _in_few_tasks(transactions)
+        .where(present("amount"))
         .groupBy("currency", "channel")
         .agg(
             F.count("*").alias("transaction_count"),
@@ -54,9 +57,16 @@ def busiest_customers(raw_transactions: DataFrame, share: float = 0.02) -> DataF
     """
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
     return (
-        raw_transactions.where(present(BRANCH_REF, CUSTOMER_REF))
+        _in_few_tasks(raw_transactions)
+        .where(present(BRANCH_REF, CUSTOMER_REF))
         .groupBy(BRANCH_REF)
         .agg(F.expr(f"approx_top_k({CUSTOMER_REF}, {reported}, {tracked}) AS top"), F.count("*").alias("branch_rows"))
         .select(BRANCH_REF, F.inline("top").alias(CUSTOMER_REF, "estimated_rows"), "branch_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("branch_rows"))
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges all of a group's partial sketches, so make one per core or so, not one per input split."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -45,8 +45,8 @@ class Book(Extracts):
     def current_branches(self) -> DataFrame:
         return BRANCH_VERSIONS.current(self.raw(BRANCHES))
 
-    def customer_history(self) -> DataFrame:
-        return history.versions(history.dated_updates(self.raw(CUSTOMERS)))
+    def stored_history(self) -> DataFrame:
+        return materialize(history.versions(materialize(history.dated_updates(self.raw(CUSTOMERS)))))
 
 
 @dataclass(frozen=True)

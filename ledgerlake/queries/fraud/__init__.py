@@ -9,6 +9,7 @@ from ledgerlake.feeds import BRANCH_REF
 from ledgerlake.plans import fraud, risk, screening
 from ledgerlake.plans.flags import as_flags
 from ledgerlake.queries.book import YEAR_END, Book
+from ledgerlake.session import run_together
 
 
 def flag_velocity_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,10 @@ def flag_rapid_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_after_contact_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers and withdrawals within a week of a change of the customer's email or phone."""
     book = Book(spark, data_dir)
-    transactions = book.stored_transactions("transaction_type", "amount", "timestamp")
-    return fraud.after_contact_change(transactions, book.customer_history())
+    transactions, history = run_together(
+        spark, lambda: book.stored_transactions("transaction_type", "amount", "timestamp"), book.stored_history
+    )
+    return fraud.after_contact_change(transactions, history)
 
 
 def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:

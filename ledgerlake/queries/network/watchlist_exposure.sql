@@ -1,9 +1,12 @@
--- uses: listed_customers, customer_links, linked_customer_groups
-WITH RECURSIVE walks (customer_id, hops, source, group_size) AS (
-    SELECT customer_id, 0, customer_id, group_size FROM listed_customers JOIN linked_customer_groups USING (customer_id)
-    UNION
-    SELECT there, hops + 1, source, group_size FROM walks JOIN customer_links ON here = customer_id
-    WHERE hops < group_size
+-- uses: listed_customers, contacts, contact_steps
+WITH exposed AS (
+    SELECT contact AS origin, min(customer_id) AS source
+    FROM contacts JOIN listed_customers USING (customer_id) GROUP BY ALL
+), paths AS (
+    SELECT customer_id, 0 AS hops, customer_id AS source FROM listed_customers
+    UNION ALL
+    SELECT customer_id, steps + 1, source
+    FROM exposed JOIN contact_steps USING (origin) JOIN contacts ON contact = target
 )
 SELECT customer_id, min(hops) AS hops, first(source ORDER BY hops, source) AS nearest_listed_id
-FROM walks GROUP BY customer_id
+FROM paths GROUP BY customer_id

@@ -40,7 +40,7 @@ def join_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between credit bands when their score is updated."""
-    return history.band_migration(Book(spark, data_dir).customer_history())
+    return history.band_migration(Book(spark, data_dir).stored_history())
 
 
 def credit_bands_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

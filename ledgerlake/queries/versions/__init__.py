@@ -56,9 +56,7 @@ def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the customer details that held when it was made."""
     book = Book(spark, data_dir)
     transactions, history = run_together(
-        spark,
-        lambda: book.stored_transactions(BRANCH_REF, "amount", "timestamp"),
-        lambda: materialize(book.customer_history()),
+        spark, lambda: book.stored_transactions(BRANCH_REF, "amount", "timestamp"), book.stored_history
     )
     return enrich_as_of(transactions, history, book.current_branches())
 

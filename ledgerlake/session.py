@@ -23,6 +23,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most aggregations here have nearly as many keys as rows, for which the small first hash map is a detour.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Room for a sketch per branch and month. Beyond the default of 128, a task sorts all its input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM changes case just as well, and loading ICU's tables stalls each new executor for seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
@@ -60,6 +62,10 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -69,9 +69,12 @@ class Table:
     def identifier(self) -> str:
         return f"{self.warehouse.schema_name(self.layer)}.{_identifier(self.name)}"
 
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.identifier)
+
     def create(self, schema: StructType) -> None:
         """Create the table if the catalog lacks it. Files that already lie at its location become its rows."""
-        if self.spark.catalog.tableExists(self.identifier):
+        if self.exists():
             return
         clauses = [f"({schema.toNullable().toDDL()})", f"USING {self.warehouse.file_format}"]
         if self.partition_by:

@@ -88,7 +88,8 @@ class CustomerHistory(MaintainedTable):
 
     def start(self, raw_customers: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
         self.updates.create(self._bucketed(raw_customers).schema)
-        self.table.create(self._bucketed(history.versions(self.updates.read())).schema)
+        if not self.table.exists():
+            self.table.create(self._bucketed(history.versions(self.updates.read().where("false"))).schema)
         return self._for_each_batch(raw_customers, self._apply, pace)
 
     def _apply(self, raw_customers: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,7 @@
 """A small book in which edge cases are the rule. Every value is made up, and corrupted on purpose.
 
 Values are drawn from short lists, so that ties, repeats and exact limits all occur. One customer holds a
-third of the transactions, and one email a third of the customers.
+third of the transactions, another a third of the customer versions, and one email a third of the customers.
 """
 
 from __future__ import annotations
@@ -163,6 +163,10 @@ def _customers(dice: random.Random) -> list[dict]:
     ]
     for row in dice.sample(rows, 40):
         rows.append({**row, **dice.choice([{}, {"last_update": dice.choice(updates)}, {"credit_score": 650}])})
+    for day in range(1, 29):
+        for month in (3, 6, 12):
+            values = {"credit_score": dice.choice([None, 650, 650, 720]), "phone": dice.choice(["55-1", "551", "55"])}
+            rows.append(customer("C2", dice.choice(LOADS), last_update=f"{day:02}-{month:02}-2024 01:00", **values))
     chain = [
         customer(f"L{99 - n}", name=f"Link {n}", email=f"{n // 2}@chain.example", phone=f"555-123-{(n + 1) // 2}")
         for n in range(30)

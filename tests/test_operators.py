@@ -10,15 +10,26 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import graphs, ordered
+from ledgerlake.operators import graphs
 from ledgerlake.operators.fuzzy import within_edit_distance
 from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.ordered import Timeline
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import table
 
 
+def timeline(rows) -> Timeline:
+    sliced = Timeline.of(rows, ["key"], ["time", "id"])
+    assert sliced.has_large_keys
+    return sliced
+
+
+def whole_key():
+    return Window.partitionBy("key").orderBy("time", "id")
+
+
 def earlier():
-    return Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
+    return whole_key().rowsBetween(Window.unboundedPreceding, -1)
 
 
 @pytest.fixture(scope="module")
@@ -40,30 +51,43 @@ def skewed(spark):
 def test_previous_value_equals_the_plain_window(skewed, configure, column, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
     assert_same_rows(
-        ordered.with_previous(skewed, ["key"], ["time", "id"], F.col(column), "previous"),
+        timeline(skewed).with_previous(column, "previous").rows,
         skewed.withColumn("previous", F.last(column, ignorenulls=True).over(earlier())),
     )
 
 
 def test_earlier_total_equals_the_plain_window(skewed):
     assert_same_rows(
-        ordered.with_earlier_total(skewed, ["key"], ["time", "id"], "rare", "total"),
+        timeline(skewed).with_earlier_total("rare", "total").rows,
         skewed.withColumn("total", F.coalesce(F.sum("rare").over(earlier()), F.lit(0))),
     )
 
 
+def test_steps_after_a_filter_that_empties_slices_equal_the_plain_window(skewed):
+    steps = timeline(skewed).with_previous("id", "previous").where("rare IS NOT NULL").with_next("id", "next")
+    plain = skewed.withColumn("previous", F.lag("id").over(whole_key())).where("rare IS NOT NULL")
+    assert_same_rows(steps.rows, plain.withColumn("next", F.lead("id").over(whole_key())))
+
+
+def test_small_keys_need_no_slices(skewed):
+    unsliced = Timeline.of(skewed, ["id"], ["time"])
+    assert not unsliced.has_large_keys
+    moments = unsliced.with_earlier_moments("value").rows.select("earlier_count", "earlier_mean", "earlier_stddev")
+    assert tuples(moments.distinct()) == [(0, None, None)]
+
+
 @pytest.mark.parametrize("column", ["value", "rare"])
 def test_earlier_moments_equal_the_plain_window(skewed, column):
     moments = {"earlier_count": F.count, "earlier_mean": F.avg, "earlier_stddev": F.stddev_samp}
     assert_same_rows(
-        ordered.with_earlier_moments(skewed, ["key"], ["time", "id"], column),
+        timeline(skewed).with_earlier_moments(column).rows,
         skewed.withColumns({name: moment(column).over(earlier()) for name, moment in moments.items()}),
     )
 
 
 def test_earlier_moments_keep_the_spread_of_large_nearly_equal_values(spark):
-    rows = spark.range(2001).selectExpr("id", "'k' AS key", "1e9 + id % 2 * 0.25 AS value")
-    last = ordered.with_earlier_moments(rows, ["key"], ["id"], "value").where("id = 2000").first()
+    rows = spark.range(2001).selectExpr("id", "'k' AS key", "0 AS time", "1e9 + id % 2 * 0.25 AS value")
+    last = timeline(rows).with_earlier_moments("value").rows.where("id = 2000").first()
     assert last.earlier_stddev == pytest.approx(0.125 * (2000 / 1999) ** 0.5, rel=1e-5)
 
 

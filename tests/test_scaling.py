@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.feeds import BRANCHES
 from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import with_previous
+from ledgerlake.operators.ordered import Timeline
 from ledgerlake.queries import estimates, fraud, marts, reports
 from ledgerlake.sources import folders
 from ledgerlake.sources.landing import read_feed, restore_files
@@ -46,7 +46,7 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(configure, hot
 
 def test_a_hot_key_is_spread_over_the_tasks_of_an_ordered_scan(configure, hot_key_rows):
     configure({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False})
-    assert largest_task_share(with_previous(hot_key_rows, ["key"], ["id"], F.col("id"), "previous")) < 0.1
+    assert largest_task_share(Timeline.of(hot_key_rows, ["key"], ["id"]).with_previous("id", "previous").rows) < 0.1
 
 
 @pytest.mark.parametrize(
