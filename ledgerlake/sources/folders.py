@@ -22,6 +22,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def absolute(spark: SparkSession, folder: str) -> str:
+    """The folder's full name, with the scheme of its file system."""
+    system, path = _resolve(spark, folder)
+    return system.makeQualified(path).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """Names of the entries of a folder; none if it doesn't exist."""
     system, path = _resolve(spark, folder)

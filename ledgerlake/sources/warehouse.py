@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlake.session import prepare
-from ledgerlake.sources.folders import make_folder
+from ledgerlake.sources.folders import absolute, make_folder
 
 LAYERS = ("bronze", "silver", "gold")
 WRITE_MODES = ("append", "overwrite")
@@ -42,10 +42,14 @@ class Warehouse:
     def schema_name(self, layer: str) -> str:
         return _identifier(self.catalog, self.prefix + layer)
 
+    def layer_folder(self, layer: str) -> str:
+        # Absolute, because the catalog would put a relative location under its own warehouse folder.
+        return absolute(self.spark, f"{self.location}/{layer}")
+
     def create_layers(self) -> None:
         """Create the layer schemas that are missing."""
         for layer in LAYERS:
-            place = f" LOCATION {_literal(f'{self.location}/{layer}')}" if self.location else ""
+            place = f" LOCATION {_literal(self.layer_folder(layer))}" if self.location else ""
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_name(layer)}{place}")
 
     def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
@@ -80,7 +84,7 @@ class Table:
         if self.partition_by:
             clauses += [f"PARTITIONED BY ({self.partition_by})", "OPTIONS (partitionOverwriteMode 'dynamic')"]
         if self.warehouse.location:
-            folder = f"{self.warehouse.location}/{self.layer}/{self.name}"
+            folder = f"{self.warehouse.layer_folder(self.layer)}/{self.name}"
             make_folder(self.spark, folder)
             clauses.append(f"LOCATION {_literal(folder)}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.identifier} {' '.join(clauses)}")

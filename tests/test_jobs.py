@@ -153,6 +153,13 @@ def test_every_distinct_transaction_is_either_valid_or_quarantined(spark, books,
     assert_same_rows(quarantine.valid_table(box.warehouse).read().union(faulty.drop("reasons")), raw.distinct())
 
 
+def test_a_relative_location_starts_from_the_working_folder(spark, tmp_path):
+    warehouse = Warehouse(spark, location=os.path.relpath(tmp_path), prefix="relative_")
+    warehouse.create_layers()
+    warehouse.table("gold", "numbers").write(spark.range(3))
+    assert spark.read.parquet(f"{tmp_path}/gold/numbers").count() == 3
+
+
 def test_a_table_rejects_other_columns_and_unknown_modes(spark, box):
     bronze.set_up(box.warehouse)
     branches = bronze.table(box.warehouse, BRANCHES)
