@@ -16,7 +16,7 @@ from ledgerlake.operators.joins import union_all
 from ledgerlake.plans.segments import assign_segments, distinct_members
 from ledgerlake.rules import DEFAULT_SEGMENT_RULES, SegmentRules
 from ledgerlake.sources.folders import materialized
-from ledgerlake.sources.merging import MergeTarget
+from ledgerlake.sources.merging import DEFAULT_BUCKETS, MergeTarget, bucket_of
 from ledgerlake.sources.warehouse import Table, Warehouse
 
 
@@ -49,11 +49,12 @@ def merge_flag_cases(warehouse: Warehouse, checkpoints: str, flags: DataFrame, c
     A new flag opens a case, a known one renews it, and a case whose flag is no longer raised is closed. A
     run that is repeated after a later one reopens and closes nothing.
     """
-    table = warehouse.table("gold", "fraud_cases", "flag_id")
-    keys = ["transaction_id", "flag_id"]
+    table = warehouse.table("gold", "fraud_cases", "bucket")
+    keys = ["transaction_id", "flag_id", "bucket"]
     now = clock_time(clock)
     raised = (
         flags.where(present("transaction_id"))
+        .withColumn("bucket", bucket_of("transaction_id", DEFAULT_BUCKETS))
         .select(*keys, "flag_type", "confidence_score")
         .distinct()
         .withColumns({"first_flagged_at": now, "last_flagged_at": now, "is_active": F.lit(True)})

@@ -89,7 +89,7 @@ def fraud_flag_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     at_mid_year = [rows.where(loaded_before(MID_YEAR)) for rows in at_year_end]
     for clock, silver in ((MID_YEAR, at_mid_year), (YEAR_END, at_year_end)):
         cases = upkeep.merge_flag_cases(box.warehouse, box.checkpoints, raise_flags(enrich(*silver), clock), clock)
-    return cases.read().selectExpr("transaction_id", "flag_id", "* EXCEPT (transaction_id, flag_id)")
+    return cases.read().drop("bucket")
 
 
 def segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,11 @@ STARTUP = {
     "spark.ui.showConsoleProgress": "false",
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of each column expression triples the time spent building plans.
+    # Recording the Python call site of each column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the batches of all streams reuse generated code, instead of each stream compiling its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -52,6 +55,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     if runs_on_one_machine(spark):
         # A stateful stream opens one store per shuffle partition, and never coalesces them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A megabyte of shuffled rows is a second of work, for which the other cores would stand idle.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

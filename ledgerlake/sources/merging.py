@@ -34,10 +34,11 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 
 def replacing(keys: Sequence[str]) -> Combine:
-    """The plain upsert: a changed row takes the place of the stored row with the same keys."""
+    """The plain upsert: changed rows take the place of the stored rows with the same keys."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return lookup(stored, changes.select(*keys), keys, "left_anti", match_nulls=True).unionByName(changes)
+        kept = lookup(stored, changes.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
+        return kept.unionByName(changes)
 
     return combine
 

@@ -12,7 +12,8 @@ from ledgerlake.feeds import BRANCH_REF, LOAD_TIME, TRANSACTIONS
 from ledgerlake.functions.times import month_label
 from ledgerlake.plans import history
 from ledgerlake.plans.current import TRANSACTION_VERSIONS, Versioning
-from ledgerlake.sources.merging import DEFAULT_BUCKETS, MergeTarget, bucket_of, sharing
+from ledgerlake.sources.folders import materialized
+from ledgerlake.sources.merging import DEFAULT_BUCKETS, MergeTarget, bucket_of, replacing, sharing
 from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming.runner import BACKLOG, MaintainedTable, Pace
 
@@ -72,8 +73,9 @@ class CurrentRows(MaintainedTable):
 class CustomerHistory(MaintainedTable):
     """The silver table with every version of each customer.
 
-    Updates that change nothing are kept too, in a table of their own: once a late update is slotted in
-    before such a one, it does become a change.
+    A batch is first added to a log of all updates, and the versions of its customers are then derived from the
+    log. Updates that change nothing have to be kept there: once a late update is slotted in before such a
+    one, it does become a change.
     """
 
     buckets: int = DEFAULT_BUCKETS
@@ -84,22 +86,19 @@ class CustomerHistory(MaintainedTable):
 
     @property
     def updates(self) -> Table:
-        return self.warehouse.table("silver", "customer_updates", "bucket")
+        return self.warehouse.table("silver", "customer_updates", "batch_id")
 
     def start(self, raw_customers: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
-        self.updates.create(self._bucketed(raw_customers).schema)
         if not self.table.exists():
-            self.table.create(self._bucketed(history.versions(self.updates.read().where("false"))).schema)
+            nothing = self.warehouse.spark.range(0).to(raw_customers.schema)
+            self.table.create(self._bucketed(history.versions(nothing)).schema)
         return self._for_each_batch(raw_customers, self._apply, pace)
 
     def _apply(self, raw_customers: DataFrame, batch_id: int) -> None:
-        touched = MergeTarget(self.updates, self.checkpoints).merge(
-            self._bucketed(raw_customers),
-            lambda stored, changes: history.dated_updates(stored.unionByName(changes)),
-            batch_id=batch_id,
-        )
-        versions = history.versions(self.updates.read().where(F.col("bucket").isin(touched)))
-        self.table.write(self._bucketed(versions).hint("rebalance", "bucket"))
+        log = self.updates.write(raw_customers.withColumn("batch_id", F.lit(batch_id))).read()
+        with materialized(history.dated_updates(sharing("customer_id")(log, raw_customers))) as updates:
+            versions = self._bucketed(history.versions(updates))
+            self._merge_computed(self.table, versions, batch_id, replacing(["customer_id"]))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", bucket_of("customer_id", self.buckets))
