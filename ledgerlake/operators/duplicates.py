@@ -43,7 +43,9 @@ def _thin_copies(stream: DataFrame, columns: list[str]) -> DataFrame:
             firsts = numbered.group_by(columns, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(first_copies, stream.schema)
+    # A stream's state compares bytes. Adding 0 turns -0.0 into 0.0, which a batch counts as equal too.
+    by_value = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double" and name in columns}
+    return stream.withColumns(by_value).mapInArrow(first_copies, stream.schema)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT 'raw_transactions' AS table_name, *
-    FROM (SELECT COLUMNS(* EXCLUDE (extract_time_utc))::VARCHAR FROM raw_transactions)
+    FROM (SELECT COLUMNS(* EXCLUDE (extract_time_utc))::VARCHAR
+        FROM (SELECT * REPLACE (if(amount = 0, 0, amount) AS amount) FROM raw_transactions))
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'raw_customers', *

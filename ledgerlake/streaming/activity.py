@@ -53,6 +53,7 @@ class RowCounts(MaintainedTable):
         return self.warehouse.table("gold", "stream_row_counts")
 
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
+        # Every row is marked once as read, and each distinct one once more as kept.
         counts = self._count(raw.selectExpr("false AS kept").union(drop_duplicate_rows(raw).selectExpr("true")))
         self.table.create(counts.schema)
         if not self.table.read().inputFiles():
@@ -113,26 +114,26 @@ class CustomerSessions(MaintainedTable):
         return f"INTERVAL {self.gap_minutes} MINUTES"
 
     def _pieces(self, events: DataFrame) -> DataFrame:
+        slot = F.expr(f"floor(unix_seconds(timestamp) / {self.gap_minutes * 60}) AS slot")
         return (
-            events.groupBy(CUSTOMER_REF, F.expr(f"floor(unix_seconds(timestamp) / {self.gap_minutes * 60}) AS slot"))
+            events.groupBy(CUSTOMER_REF, month_label("timestamp").alias("month"), slot)
             .agg(
                 F.min("timestamp").alias("session_start"),
                 F.max("timestamp").alias("session_end"),
                 F.count("*").alias("transaction_count"),
             )
             .drop("slot")
-            .withColumn("month", month_label("session_start"))
         )
 
     def _reaching_into(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
         """Stored sessions that come within the gap of another month, in which their customer has new events."""
-        months = f"sequence(trunc(session_start - {self._gap}, 'month'), trunc(session_end + {self._gap}, 'month')"
+        first, last = f"trunc(session_start - {self._gap}, 'month')", f"trunc(session_end + {self._gap}, 'month')"
         reaching = (
-            stored.withColumn("months", F.expr(f"{months}, INTERVAL 1 MONTH)"))
+            stored.withColumn("months", F.expr(f"sequence({first}, {last}, INTERVAL 1 MONTH)"))
             .where("size(months) > 1")
             .withColumn("reached", F.explode("months"))
         )
-        active = pieces.selectExpr(CUSTOMER_REF, "trunc(session_start, 'month') AS reached")
+        active = pieces.selectExpr(CUSTOMER_REF, "trunc(session_start, 'month') AS reached").distinct()
         return lookup(reaching, active, [CUSTOMER_REF, "reached"], "left_semi")
 
     def _join_up(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:

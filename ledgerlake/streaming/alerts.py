@@ -57,7 +57,7 @@ class HighValueAlerts(MaintainedTable):
     rules: SegmentRules = DEFAULT_SEGMENT_RULES
     buckets: int = DEFAULT_BUCKETS
 
-    needs_whole_loads = True
+    needs_loads_in_order = True
 
     @property
     def table(self) -> Table:
@@ -123,7 +123,7 @@ class PendingSettlements(MaintainedTable):
 
     hours: int = 168
 
-    needs_whole_loads = True
+    needs_loads_in_order = True
 
     @property
     def table(self) -> Table:
@@ -161,7 +161,7 @@ class PendingSettlements(MaintainedTable):
 
     def _settle(self, stored: DataFrame, events: DataFrame, now: str) -> DataFrame:
         deadline = f"pending_at + INTERVAL {self.hours} HOURS"
-        counts = f"coalesce(one.settled_at BETWEEN pending_at AND {deadline}, one.settled_at = {now})"
+        relevant = f"coalesce(one.settled_at BETWEEN pending_at AND {deadline}, one.settled_at = {now})"
         # An id's set has at most two entries per load. The earliest wins, and "completed" sorts before "failed".
         return (
             stored.unionByName(events)
@@ -170,7 +170,7 @@ class PendingSettlements(MaintainedTable):
                 F.min("pending_at").alias("pending_at"),
                 F.expr("collect_set(struct(settled_at, outcome)) FILTER (WHERE settled_at IS NOT NULL) AS seen"),
             )
-            .withColumn("settlement", F.expr(f"array_min(filter(seen, one -> {counts}))"))
+            .withColumn("settlement", F.expr(f"array_min(filter(seen, one -> {relevant}))"))
             .where("pending_at IS NOT NULL OR settlement IS NOT NULL")
             .selectExpr(
                 "transaction_id",

@@ -59,7 +59,7 @@ class MaintainedTable(ABC):
     checkpoints: str
 
     # A size limit can end a batch in the middle of a load, and take the files of two loads out of order.
-    needs_whole_loads: ClassVar[bool] = False
+    needs_loads_in_order: ClassVar[bool] = False
 
     @property
     @abstractmethod
@@ -71,7 +71,7 @@ class MaintainedTable(ABC):
 
     def follow(self, bronze: Table, pace: Pace = BACKLOG) -> StreamingQuery:
         """`start` on the rows of a bronze table."""
-        return self.start(bronze.read_stream(**({} if self.needs_whole_loads else pace.read_options)), pace)
+        return self.start(bronze.read_stream(**({} if self.needs_loads_in_order else pace.read_options)), pace)
 
     def read(self) -> DataFrame:
         """The stored rows, without the column that only serves to partition them."""

@@ -38,6 +38,8 @@ BAD_TIMES = [
     "01-03-24 10:00",
     "01-01-1970 00:00",
     "31-12-1969 23:45",
+    "10-10-1582 12:00",
+    "31-12-9999 23:59",
 ]
 AMOUNTS = [None, 0.0, -20.0, 50.0, 50.0, 50.0, 0.01, 2500.0, 5000.0, 9999.99, 10000.0, 10000.01]
 NAMES = [
@@ -79,7 +81,7 @@ JOIN_DATES = [
     "01-03-2024",
     "01-01-2030",
 ]
-SCORES = [None, 0, 299, 300, 599, 600, 699, 700, 799, 800]
+SCORES = [None, -(2**31), 0, 299, 300, 599, 600, 699, 700, 799, 800, 2**31 - 1]
 
 
 def extracts(seed: int = 0) -> dict[str, list[dict]]:
@@ -140,6 +142,7 @@ def _transactions(dice: random.Random) -> list[dict]:
         rows.append({**again, **dice.choice(changes)})
     rows += [transaction(f"R{number}", timestamp="01-03-2024 12:00") for number in range(40)]
     rows += [transaction("T-copied")] * 100
+    rows += [transaction("T-zero", amount=zero) for zero in (0.0, -0.0)]
     rows += [transaction("T-nan", "C59", amount=float("nan")), transaction("T-inf", "C59", amount=float("inf"))]
     dice.shuffle(rows)
     return rows

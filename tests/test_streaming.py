@@ -63,7 +63,7 @@ def test_disorder_and_a_repeated_batch_change_nothing(spark, books, box, tmp_pat
     job, inbox = kind(box.warehouse, box.checkpoints), Inbox(spark, feed, tmp_path)
     dice, first, second = random.Random(3), [], []
     for row in awkward_book.extracts()[feed.folder]:
-        early = row["extract_time_utc"] < at("2024-07-01") if job.needs_whole_loads else dice.random() < 0.5
+        early = row["extract_time_utc"] < at("2024-07-01") if job.needs_loads_in_order else dice.random() < 0.5
         (first if early else second).append(row)
 
     finish(job.start(inbox.deliver(*first)))
@@ -142,6 +142,14 @@ def test_a_late_event_joins_two_sessions_across_the_turn_of_a_month(box, inbox):
     assert tuples(job.read()) == [("C1", at("2024-02-29 23:40"), at("2024-03-01 00:40"), 3)]
 
 
+def test_sessions_join_when_the_gap_does_not_divide_a_day(box, inbox):
+    job = CustomerSessions(box.warehouse, box.checkpoints, gap_minutes=47)
+    finish(job.start(inbox.deliver(transaction("T1", timestamp="01-03-2024 00:48"))))
+    midnight = [transaction("T2", timestamp="29-02-2024 23:59"), transaction("T3", timestamp="01-03-2024 00:01")]
+    finish(job.start(inbox.deliver(*midnight)))
+    assert tuples(job.read()) == [("C1", at("2024-02-29 23:59"), at("2024-03-01 00:48"), 3)]
+
+
 def test_a_settlement_may_come_in_the_batch_before_its_pending_row(box, inbox):
     job = PendingSettlements(box.warehouse, box.checkpoints)
     finish(job.start(inbox.deliver(transaction("T1", status="failed"), transaction("T2", loaded="2024-03-01"))))
