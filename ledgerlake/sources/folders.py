@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+def write_file(spark: SparkSession, name: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, path = _resolve(spark, name)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     system, path = _resolve(spark, source)
     if not system.rename(path, _resolve(spark, target)[1]):
@@ -62,6 +69,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new `scratch_folder` that is removed at the end of a `with` block."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into scratch space, and read them back.
 
@@ -77,13 +96,8 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
 
     The copy is read through `spark`, if given: a stream's own session has adaptive execution turned off.
     """
-    folder = scratch_folder(rows.sparkSession)
-    try:
+    with temporary_folder(rows.sparkSession) as folder:
         yield _copied(rows, folder, spark)
-    finally:
-        system, path = _resolve(rows.sparkSession, folder)
-        system.delete(path, True)
-        system.cancelDeleteOnExit(path)
 
 
 def _copied(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:

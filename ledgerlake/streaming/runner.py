@@ -32,16 +32,19 @@ class Pace:
     def read_options(self) -> dict[str, str]:
         return {"maxBytesPerTrigger": str(self.batch_bytes)}
 
+    @property
+    def trigger(self) -> dict[str, object]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
 
 BACKLOG = Pace()
 
 
 def _writer(rows: DataFrame, table: Table, checkpoints: str, pace: Pace) -> DataStreamWriter:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         rows.writeStream.queryName(table.identifier.replace("`", ""))
         .option("checkpointLocation", f"{checkpoints}/{table.name}/progress")
-        .trigger(**trigger)
+        .trigger(**pace.trigger)
     )
 
 
