@@ -168,7 +168,7 @@ def _pairs_by_row(corpus: _Corpus, texts: pa.Array) -> tuple[np.ndarray, ...]:
     tokens, rows = _tokens(texts)
     places, distinct = pd.factorize(tokens)
     short = corpus.coded_words.value.get_indexer(distinct)
-    codes, ranks = ranked(np.where(short >= 0, short, distinct))
+    codes, ranks = ranked(np.where(short >= 0, _END + 1 + short, distinct))
     places = ranks[places]
     shape = (len(codes), len(codes), len(texts))
     keys, counts = np.unique(np.ravel_multi_index((np.roll(places, 1), places, rows), shape), return_counts=True)
