@@ -49,9 +49,9 @@ class ToxicityTraining:
 
     sizes: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     bytes_per_label: int = 24 << 20
-    features: int = 4096
+    features: int = 2048
     smoothing: float = 1.0
-    penalty: float = 1e-2
+    penalty: float = 1e-4
     iterations: int = 40
 
 
