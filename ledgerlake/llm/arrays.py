@@ -67,6 +67,15 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(values)), len(values))
 
 
+def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct one of some natural numbers, with its positions in order."""
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    bounds = run_bounds(narrow[order])
+    for start, end in zip(bounds, bounds[1:]):
+        yield int(narrow[order[start]]), order[start:end]
+
+
 def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and each value's place among them. Only the distinct ones are sorted."""
     encoded = pa.array(values).dictionary_encode()

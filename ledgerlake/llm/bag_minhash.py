@@ -11,8 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerlake.llm.arrays import GOLDEN, mix, owners, ranges
-from ledgerlake.llm.parcels import by_destination
+from ledgerlake.llm.arrays import GOLDEN, mix, owners, positions_by_value, ranges
 from ledgerlake.llm.words import shingles, word_hashes
 
 _ELEMENT_BITS = 48
@@ -111,7 +110,7 @@ def similarity_matrix(bags: Bags) -> np.ndarray:
     is_shared = (holders > 1)[columns]
     rows, columns = rows[is_shared], (np.cumsum(holders > 1) - 1)[columns[is_shared]]
     overlap = np.zeros((len(bags.totals),) * 2)
-    for _, chosen in by_destination(columns // _COLUMNS_PER_PRODUCT):
+    for _, chosen in positions_by_value(columns // _COLUMNS_PER_PRODUCT):
         within = columns[chosen] % _COLUMNS_PER_PRODUCT
         holds = np.zeros((len(bags.totals), within.max() + 1), np.float32)
         holds[rows[chosen], within] = 1

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import mix, owners, ranked, run_bounds, sums
-from ledgerlake.llm.parcels import Parcel, gathered, of_kind, opened, parcel, receive, relay, scatter, send, unpack
+from ledgerlake.llm.parcels import Parcel, Route, gathered, of_kind, opened, parcel, receive, relay, send, unpack
 from ledgerlake.llm.runtime import Scratch, constant, equip, stored, texts_of
 from ledgerlake.llm.seating import Restaurant
 from ledgerlake.llm.words import word_hashes
@@ -75,6 +75,10 @@ class _Corpus(NamedTuple):
     bands: int
     coded_words: Broadcast
 
+    @property
+    def tiles(self) -> int:
+        return self.bands**2
+
 
 class _ParentTotals(NamedTuple):
     """The parent restaurant after a sweep. Its dishes' drawn weights add up to `weight`."""
@@ -101,7 +105,9 @@ def score_documents(docs: DataFrame, training: Column, model: PitmanYor = Pitman
     rows = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
     corpus = _measure(rows, model)
     with Scratch() as scratch:
-        tiles = scratch.store(relay(send(rows, partial(_pair_counts, corpus)), partial(_build_tile, corpus, model)))
+        route = Route(corpus.tiles)
+        counts = route.forwarded(send(rows, partial(_pair_counts, corpus, route)))
+        tiles = scratch.store(relay(counts, partial(_build_tile, corpus, model)))
         bands = scratch.store(relay(of_kind(tiles, "contexts", "dishes"), _build_band))
         sweeps, totals = _run_sweeps(scratch, tiles, bands, corpus, model)
 
@@ -110,8 +116,9 @@ def score_documents(docs: DataFrame, training: Column, model: PitmanYor = Pitman
         draws = [of_kind(sweep, "openness", "weights") for sweep in sweeps[model.burn_in - 1 : -1]]
         # A tile with a pair that very many documents use is copied, and the documents are dealt over the copies.
         copies = {row.destination: int(unpack(row.payload)[0][0]) for row in of_kind(tiles, "copies").collect()}
-        known = _copied(union_all([of_kind(tiles, "pairs", "crowded"), words, *draws]), copies, corpus.bands**2)
-        uses = send(rows, partial(_pair_uses, corpus, copies))
+        known = _copied(union_all([of_kind(tiles, "pairs", "crowded"), words, *draws]), copies, corpus.tiles)
+        route = Route(corpus.tiles * max(copies.values(), default=1))
+        uses = route.forwarded(send(rows, partial(_pair_uses, corpus, copies, route)))
         parts = receive(known.unionByName(uses), partial(_score_tile, corpus, model, totals), _PARTIAL_SCORES)
         scores = stored(parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:])))
     return scores.select(
@@ -181,13 +188,13 @@ def _tile_of(corpus: _Corpus, contexts: np.ndarray, words: np.ndarray) -> np.nda
     return contexts % corpus.bands * corpus.bands + words % corpus.bands
 
 
-def _pair_counts(corpus: _Corpus, batch: pa.RecordBatch) -> Iterator[Parcel]:
+def _pair_counts(corpus: _Corpus, route: Route, sender: int, batch: pa.RecordBatch) -> Iterator[Parcel]:
     """Each distinct pair of a batch, with its count in training and the number of rows that use it."""
     contexts, words, rows, counts, bounds = _pairs_by_row(corpus, batch["text"])
     contexts, words = contexts[bounds[:-1]], words[bounds[:-1]]
     in_training = sums(counts * np.asarray(batch["training"])[rows], bounds).astype(np.int32)
     users = np.diff(bounds).astype(np.int32)
-    return scatter("counts", _tile_of(corpus, contexts, words), 0, contexts, words, in_training, users)
+    return route.scatter("counts", _tile_of(corpus, contexts, words), sender, contexts, words, in_training, users)
 
 
 def _total(places: np.ndarray, amounts: np.ndarray | None, size: int) -> np.ndarray:
@@ -232,7 +239,8 @@ def _run_sweeps(
     """The stored outcome of each sweep, and the parent's totals before the first sweep and after each."""
     sweeps, totals = [], [_ParentTotals(corpus.train_words, corpus.train_words, 1.0)]
     for sweep in range(model.burn_in + model.samples):
-        to_tiles = union_all([of_kind(tiles, "crowded"), *(of_kind(last, "openness", "weights") for last in sweeps[-1:])])
+        draws = [of_kind(last, "openness", "weights") for last in sweeps[-1:]]
+        to_tiles = union_all([of_kind(tiles, "crowded"), *draws])
         to_bands = relay(to_tiles, partial(_sweep_tile, corpus, model, sweep, totals[-1])).unionByName(bands)
         sweeps.append(scratch.store(relay(to_bands, partial(_sweep_band, corpus, model, sweep, totals[-1]))))
         of_bands = (unpack(row.payload)[0] for row in sorted(of_kind(sweeps[-1], "totals").collect()))
@@ -306,13 +314,15 @@ def _copied(parcels: DataFrame, copies: dict[int, int], tiles: int) -> DataFrame
     return parcels.withColumn("destination", F.explode(F.sequence("destination", last, F.lit(tiles))))
 
 
-def _pair_uses(corpus: _Corpus, copies: dict[int, int], batch: pa.RecordBatch) -> Iterator[Parcel]:
+def _pair_uses(
+    corpus: _Corpus, copies: dict[int, int], route: Route, sender: int, batch: pa.RecordBatch
+) -> Iterator[Parcel]:
     """Each document's distinct pairs with their counts, addressed to one copy of their tile."""
     contexts, words, rows, counts, _ = _pairs_by_row(corpus, batch["text"])
     tiles, ids = _tile_of(corpus, contexts, words), batch["doc_id"].to_numpy()
     count = np.array([*copies.values(), 1])[pd.Index(list(copies), dtype=np.int64).get_indexer(tiles)]
     copy = mix(ids.view(np.uint64)).view(np.int64)[rows] % count
-    return scatter("uses", tiles + copy * corpus.bands**2, 0, contexts, words, ids[rows], counts.astype(np.int32))
+    return route.scatter("uses", tiles + copy * corpus.tiles, sender, contexts, words, ids[rows], counts.astype("i4"))
 
 
 def _score_tile(
@@ -331,9 +341,9 @@ def _score_tile(
     seatings = []
     for sample, sweep in enumerate(range(model.burn_in, model.burn_in + model.samples)):
         pair_tables = np.minimum(pair_customers, 1)
-        pair_tables[pair_customers > 1] = _draw_tile(model, sweep, totals[sweep], destination % corpus.bands**2, parcels)
-        parent = totals[sweep + 1]
-        by_parent = model.parent.predict(*in_parent[sample :: model.samples], parent.customers, parent.tables, 1 / outcomes)
+        pair_tables[pair_customers > 1] = _draw_tile(model, sweep, totals[sweep], destination % corpus.tiles, parcels)
+        dishes, parent = in_parent[sample :: model.samples], totals[sweep + 1]
+        by_parent = model.parent.predict(*dishes, parent.customers, parent.tables, 1 / outcomes)
         seatings.append((pair_tables, context_tables[sample], by_parent))
 
     contexts, words, parts = pd.Index(contexts), pd.Index(words), []
@@ -342,8 +352,8 @@ def _score_tile(
         pair = np.searchsorted(keys, key := row * len(words) + column)
         pair[keys[pair] != key] = -1
         probability = sum(
-            model.context.predict(pair_customers[pair], pair_tables[pair], customers[row], tables[row], by_parent[column])
-            for pair_tables, tables, by_parent in seatings
+            model.context.predict(pair_customers[pair], of_pair[pair], customers[row], tables[row], by_parent[column])
+            for of_pair, tables, by_parent in seatings
         )
         places, ids = pd.factorize(ids)
         terms = (1, counts[column] > 0, baseline[column], np.log10(probability / len(seatings)))

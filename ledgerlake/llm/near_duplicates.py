@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import BLOCK_ROWS, blocks, list_array
 from ledgerlake.llm.bag_minhash import bags_of, band_keys, signatures, similarity_by_row, similarity_matrix
-from ledgerlake.llm.parcels import Parcel, gathered, receive, scatter, send
+from ledgerlake.llm.parcels import Parcel, Route, gathered, receive, send
 from ledgerlake.llm.runtime import Scratch, equip, map_texts, stored, texts_of
 from ledgerlake.operators.graphs import connected_components
 from ledgerlake.operators.joins import lookup
@@ -146,8 +146,8 @@ def _able_to_link(
     """The members of which enough occurs in other classes: a link needs `threshold` of either document."""
     weights = originals.join(members.select("doc_id", "component").distinct(), "doc_id").groupBy("doc_id", "component")
     weights = scratch.store(weights.agg(F.sum("weight").alias("weight"), F.min("weight").alias("least")))
-    parts = 1 + weights.agg(F.sum("weight")).first()[0] // _SHINGLES_PER_PART
-    held = send(texts.join(weights, "doc_id"), partial(_held_shingles, likeness, parts))
+    route = Route(1 + weights.agg(F.sum("weight")).first()[0] // _SHINGLES_PER_PART)
+    held = route.forwarded(send(texts.join(weights, "doc_id"), partial(_held_shingles, likeness, route)))
     private = receive(held, _private_weights, "doc_id long, private long").groupBy("doc_id").sum("private")
     enclosed = weights.join(private.toDF("doc_id", "private"), "doc_id").where(
         F.try_divide(F.col("weight") - F.col("private"), "least") < likeness.threshold
@@ -155,16 +155,16 @@ def _able_to_link(
     return members.join(enclosed, "doc_id", "left_anti")
 
 
-def _held_shingles(likeness: Likeness, parts: int, batch: pa.RecordBatch) -> Iterable[Parcel]:
+def _held_shingles(likeness: Likeness, route: Route, sender: int, batch: pa.RecordBatch) -> Iterable[Parcel]:
     for first in range(0, len(batch), BLOCK_ROWS):
         docs = batch.slice(first, BLOCK_ROWS)
         bags = bags_of(docs["text"], likeness.shingle_words)
         places, distinct = pd.factorize(bags.elements)
         is_common = np.bincount(places) >= _COMMON_IN_BATCH
-        yield from scatter("common", distinct[is_common] % parts, 0, distinct[is_common])
+        yield from route.scatter("common", distinct[is_common] % route.destinations, sender, distinct[is_common])
         elements, rows, weights = (column[~is_common[places]] for column in (bags.elements, bags.rows, bags.weights))
         holders = (docs[name].to_numpy()[rows] for name in ("doc_id", "component"))
-        yield from scatter("held", elements % parts, 0, elements, weights, *holders)
+        yield from route.scatter("held", elements % route.destinations, sender, elements, weights, *holders)
 
 
 def _private_weights(_: int, parcels: pa.Table) -> pa.Table:

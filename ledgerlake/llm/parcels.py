@@ -1,4 +1,4 @@
-"""Rows that each hold a few compressed arrays.
+"""Rows that each hold a few compressed columns.
 
 Some operators shuffle an entry per token or per few bytes of the corpus. As rows of their own, the entries
 would take several times the corpus's size. So a task packs all that it has for one `destination` into one row,
@@ -7,60 +7,61 @@ and the next step groups by that column.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.arrays import run_bounds
+from ledgerlake.llm.arrays import as_bytes, binary_array, bounds_of, positions_by_value
 
 PARCELS = "kind string, destination long, sender long, payload binary"
+FAN_OUT = 512
+
 _SCHEMA = pa.schema({"kind": pa.string(), "destination": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
+_TEXTS = "texts"
 
 Parcel = tuple[str, int, int, bytes]
+# Numbers, or strings of bytes.
+Values = np.ndarray | pa.Array
 
 
-def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of numbers, compressed. Bytes of equal significance lie together, so unused ones cost nothing."""
-    header = " ".join(f"{array.dtype.str}{len(array)}" for array in arrays).encode() + b"\n"
-    planes = [np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.tobytes() for array in arrays]
-    return zstandard.compress(b"".join([header, *planes]), 1)
+def pack(*columns: Values) -> bytes:
+    """Compress columns. The bytes of equal significance lie together, so that unused ones cost nothing."""
+    fields, planes = [], []
+    for column in columns:
+        if are_texts := isinstance(column, pa.Array):
+            content, bounds = as_bytes(column)
+        for array in (content, np.diff(bounds)) if are_texts else (np.ascontiguousarray(column),):
+            fields.append(f"{array.dtype.str}{len(array)}")
+            planes.append(array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes())
+        fields += [_TEXTS] * are_texts
+    return zstandard.compress(b"".join([" ".join(fields).encode(), b"\n", *planes]), 1)
 
 
-def unpack(payload: bytes) -> list[np.ndarray]:
+def unpack(payload: bytes) -> list[Values]:
     content = zstandard.decompress(payload)
-    offset, arrays = content.index(b"\n") + 1, []
+    offset, columns = content.index(b"\n") + 1, []
     for field in content[:offset].decode().split():
-        array = np.empty(int(field[3:]), field[:3])
+        if field == _TEXTS:
+            columns[-2:] = [binary_array(columns[-2], bounds_of(columns[-1]))]
+            continue
+        array = np.zeros(int(field[3:]), field[:3])
         planes = np.frombuffer(content, np.uint8, array.nbytes, offset).reshape(array.itemsize, -1)
-        for significance, plane in enumerate(planes):
-            array.view(np.uint8)[significance :: array.itemsize] = plane
-        arrays.append(array)
+        for significance in np.flatnonzero(planes.max(axis=1, initial=0)).tolist():
+            array.view(np.uint8)[significance :: array.itemsize] = planes[significance]
+        columns.append(array)
         offset += array.nbytes
-    return arrays
-
-
-def parcel(kind: str, destination: int, sender: int, *arrays: np.ndarray) -> Parcel:
-    return kind, int(destination), int(sender), pack(*arrays)
-
-
-def by_destination(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each destination with the positions of its entries, in their order."""
-    narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    bounds = run_bounds(narrow[order])
-    for start, end in zip(bounds, bounds[1:]):
-        yield int(narrow[order[start]]), order[start:end]
+    return columns
 
 
-def scatter(kind: str, destinations: np.ndarray, sender: int, *columns: np.ndarray) -> Iterator[Parcel]:
-    """One parcel per destination, with its entries of the columns."""
-    for destination, positions in by_destination(destinations):
-        yield parcel(kind, destination, sender, *(column[positions] for column in columns))
+def parcel(kind: str, destination: int, sender: int, *columns: Values) -> Parcel:
+    return kind, int(destination), int(sender), pack(*columns)
 
 
 def parcel_table(parcels: Iterable[Parcel]) -> pa.Table:
@@ -68,36 +69,32 @@ def parcel_table(parcels: Iterable[Parcel]) -> pa.Table:
     return pa.table(dict(zip(_SCHEMA.names, columns)), _SCHEMA) if columns else _SCHEMA.empty_table()
 
 
-def opened(parcels: pa.Table, kind: str) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The sender and the arrays of each parcel of a kind, by sender."""
+def opened(parcels: pa.Table, kind: str) -> Iterator[tuple[int, list[Values]]]:
+    """The sender and the columns of each parcel of a kind, by sender."""
     chosen = np.flatnonzero(pc.equal(parcels["kind"], kind).to_numpy())
     senders, payloads = parcels["sender"].to_numpy(), parcels["payload"]
     for row in chosen[np.argsort(senders[chosen])]:
         yield int(senders[row]), unpack(payloads[row].as_py())
 
 
-def gathered(parcels: pa.Table, kind: str, with_senders: bool = False) -> list[np.ndarray]:
-    """The columns of all parcels of a kind, end to end; no columns if there are no such parcels.
-
-    `with_senders` puts a column in front that names the sender of each entry of the last column.
-    """
-    contents = (
-        [np.full(len(arrays[-1]), sender), *arrays] if with_senders else arrays
-        for sender, arrays in opened(parcels, kind)
-    )
-    return [np.concatenate(parts) for parts in zip(*contents)]
+def gathered(parcels: pa.Table, kind: str) -> list[Values]:
+    """The columns of all parcels of a kind, end to end; no columns if there are no such parcels."""
+    return [
+        pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts)
+        for parts in zip(*(columns for _, columns in opened(parcels, kind)))
+    ]
 
 
 def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.where(F.col("kind").isin(*kinds))
 
 
-def send(rows: DataFrame, make: Callable[[pa.RecordBatch], Iterable[Parcel]]) -> DataFrame:
-    """The parcels that `make` gives for each batch of rows."""
+def send(rows: DataFrame, make: Callable[[int, pa.RecordBatch], Iterable[Parcel]]) -> DataFrame:
+    """The parcels that `make` gives for the number of each partition and each of its batches."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from parcel_table(make(batch)).to_batches()
+            yield from parcel_table(make(TaskContext.get().partitionId(), batch)).to_batches()
 
     return rows.mapInArrow(of_batches, PARCELS)
 
@@ -114,3 +111,44 @@ def receive(parcels: DataFrame, handle: Callable[[int, pa.Table], pa.Table], sch
 def relay(parcels: DataFrame, handle: Callable[[int, pa.Table], Iterable[Parcel]]) -> DataFrame:
     """The parcels that `handle` sends on for each destination and its parcels."""
     return receive(parcels, lambda destination, group: parcel_table(handle(destination, group)), PARCELS)
+
+
+class Route:
+    """Takes entries from every task to any of some `destinations`, in parcels that stay large.
+
+    A task that addressed a million destinations would send a parcel per entry. So it addresses `FAN_OUT` ranges
+    of them at most, and each further shuffle merges the parcels of a few senders and divides their range again.
+    """
+
+    def __init__(self, destinations: int) -> None:
+        shuffles = max(1, math.ceil(math.log(destinations, FAN_OUT)))
+        fan_out = math.ceil(destinations ** (1 / shuffles))
+        self.destinations = destinations
+        self._widths = [fan_out**power for power in reversed(range(shuffles))]
+
+    def scatter(self, kind: str, destinations: np.ndarray, sender: int, *columns: Values) -> Iterator[Parcel]:
+        """Parcels that take each entry of the columns to its destination, once they are `forwarded`."""
+        return _to_ranges(self._widths[0], kind, sender, destinations, columns)
+
+    def forwarded(self, parcels: DataFrame) -> DataFrame:
+        for width, next_width in zip(self._widths, self._widths[1:]):
+            merged = parcels.withColumn("sender", F.col("sender") % width).groupBy("kind", "destination", "sender")
+            parcels = merged.applyInArrow(_divider(next_width), PARCELS)
+        return parcels
+
+
+def _to_ranges(
+    width: int, kind: str, sender: int, destinations: np.ndarray, columns: Sequence[Values]
+) -> Iterator[Parcel]:
+    columns = columns if width == 1 else (destinations, *columns)
+    for address, positions in positions_by_value(destinations // width):
+        yield parcel(kind, address, sender, *(column.take(positions) for column in columns))
+
+
+def _divider(width: int) -> Callable[[pa.Table], pa.Table]:
+    def divided(group: pa.Table) -> pa.Table:
+        kind, sender = group["kind"][0].as_py(), group["sender"][0].as_py()
+        destinations, *columns = gathered(group, kind)
+        return parcel_table(_to_ranges(width, kind, sender, destinations, columns))
+
+    return divided

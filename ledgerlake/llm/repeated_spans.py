@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import arrays
 from ledgerlake.llm.arrays import GOLDEN, binary_array, bounds_of, list_array, ranges, run_bounds, run_starts, sums
-from ledgerlake.llm.parcels import PARCELS, Parcel, by_destination, gathered, parcel, parcel_table, relay, scatter
+from ledgerlake.llm.parcels import PARCELS, Parcel, Route, gathered, parcel_table, relay
 from ledgerlake.llm.runtime import Scratch, equip, stored, texts_of
 from ledgerlake.llm.suffix_array import suffix_array
 
@@ -39,10 +39,15 @@ _LAST_ID = np.iinfo(np.int64).max
 
 class _Layout(NamedTuple):
     length: int
-    parts: int
+    route: Route
     anchor_bits: int
     frequent: int
 
+    @property
+    def parts(self) -> int:
+        """The number of blocks of documents, and of parts of the suffix array."""
+        return self.route.destinations
+
     @property
     def anchor_bytes(self) -> int:
         return max(8, self.length // 16 * 8)
@@ -87,17 +92,18 @@ def remove_repeated_spans(
     spark, texts = equip(docs.sparkSession), texts_of(docs)
     total = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     parts = max(-(-total // block_bytes), min(spark.sparkContext.defaultParallelism, 1 + total // arrays.BLOCK_BYTES))
-    layout = _Layout(length, parts, min(total.bit_length() + 2, 63), frequent)
+    route = Route(parts)
+    layout = _Layout(length, route, min(total.bit_length() + 2, 63), frequent)
     rows = texts.withColumn("destination", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
 
     def anchors_of(block: pa.Table) -> pa.Table:
         return parcel_table(_report_anchors(layout, _Block(block)))
 
     with Scratch() as scratch:
-        anchors = rows.groupBy("destination").applyInArrow(anchors_of, PARCELS)
-        shared = scratch.store(relay(anchors, partial(_find_shared_anchors, layout)))
+        anchors = route.forwarded(rows.groupBy("destination").applyInArrow(anchors_of, PARCELS))
+        shared = scratch.store(route.forwarded(relay(anchors, partial(_find_shared_anchors, layout))))
         segments = _with_parcels(rows, shared, lambda *both: parcel_table(_send_segments(layout, *both)), PARCELS)
-        repeats = stored(relay(segments, partial(_find_repeats, layout)))
+        repeats = stored(route.forwarded(relay(route.forwarded(segments), partial(_find_repeats, layout))))
     return _with_parcels(rows, repeats, partial(_cut_out, layout), _RESULT)
 
 
@@ -110,6 +116,10 @@ class _Block:
         self.doc_ids = rows["doc_id"].combine_chunks()
         self.content, self.bounds = arrays.as_bytes(rows["text"])
 
+    def numbers(self, count: int) -> np.ndarray:
+        """The block's number for each of some entries, by which answers find their way back."""
+        return np.full(count, self.number, np.int32)
+
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
@@ -170,16 +180,17 @@ def _report_anchors(layout: _Layout, block: _Block) -> Iterable[Parcel]:
     bounds = run_bounds(anchors)
     in_several = sums(run_starts(rows) & ~run_starts(anchors), bounds) > 0
     anchors, counts = anchors[bounds[:-1]], np.diff(bounds).astype(np.int32)
-    return scatter("anchors", anchors % layout.parts, block.number, anchors // layout.parts, counts, in_several)
+    columns = (block.numbers(len(anchors)), anchors // layout.parts, counts, in_several)
+    return layout.route.scatter("anchors", anchors % layout.parts, block.number, *columns)
 
 
 def _find_shared_anchors(layout: _Layout, part: int, parcels: pa.Table) -> Iterable[Parcel]:
     """Tell each block which of its anchors stand in more than one row, and which of those are frequent."""
-    blocks, anchors, counts, in_several = gathered(parcels, "anchors", with_senders=True)
+    blocks, anchors, counts, in_several = gathered(parcels, "anchors")
     places, _ = pd.factorize(anchors)
     shared = in_several | (np.bincount(places) > 1)[places]
     is_frequent = (np.bincount(places, counts) > layout.frequent)[places[shared]]
-    return scatter("shared", blocks[shared], part, anchors[shared] * layout.parts + part, is_frequent)
+    return layout.route.scatter("shared", blocks[shared], part, anchors[shared] * layout.parts + part, is_frequent)
 
 
 def _send_segments(layout: _Layout, block: _Block, parcels: pa.Table) -> Iterator[Parcel]:
@@ -187,7 +198,8 @@ def _send_segments(layout: _Layout, block: _Block, parcels: pa.Table) -> Iterato
         return
     shared, is_frequent = gathered(parcels, "shared")
     segments = _segments(layout, block)
-    segments, _, copies = _without_copies(layout, block, segments.where(pd.Series(segments.anchors).isin(shared).values))
+    segments = segments.where(pd.Index(segments.anchors).isin(shared))
+    segments, _, copies = _without_copies(layout, block, segments)
 
     crowded = np.isin(segments.anchors, shared[is_frequent])
     single = _split(segments.where(crowded), 1)
@@ -196,11 +208,9 @@ def _send_segments(layout: _Layout, block: _Block, parcels: pa.Table) -> Iterato
     segments, texts, more_copies = _without_copies(layout, block, segments)
 
     _, starts, windows = map(np.concatenate, zip(copies, more_copies))
-    yield parcel("copies", block.number, block.number, starts, windows)
-    columns = (*segments, block.ids_at(segments.starts))
-    for part, chosen in by_destination(segments.anchors % layout.parts):
-        content, _ = arrays.as_bytes(texts.take(chosen))
-        yield parcel("segments", part, block.number, content, *(column[chosen] for column in columns))
+    yield from layout.route.scatter("copies", block.numbers(len(starts)), block.number, starts, windows)
+    columns = (block.numbers(len(texts)), texts, *segments, block.ids_at(segments.starts))
+    yield from layout.route.scatter("segments", segments.anchors % layout.parts, block.number, *columns)
 
 
 def _window_hashes(layout: _Layout, block: _Block, starts: np.ndarray) -> np.ndarray:
@@ -231,12 +241,11 @@ def _has_earlier(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def _find_repeats(layout: _Layout, part: int, parcels: pa.Table) -> Iterator[Parcel]:
     """Sort the suffixes of a part, a few anchors at a time, and return the runs of repeated windows."""
     if copies := gathered(parcels, "copies"):
-        yield parcel("repeats", part, part, *copies)
-    received = gathered(parcels, "segments", with_senders=True)
+        yield from layout.route.scatter("repeats", np.full(len(copies[0]), part), part, *copies)
+    received = gathered(parcels, "segments")
     if not received:
         return
-    blocks, content, anchors, starts, windows, ids = received
-    texts = binary_array(content, bounds_of(windows + layout.length - 1))
+    blocks, texts, anchors, starts, windows, ids = received
     order = np.argsort(anchors)
     by_anchor, found = run_bounds(anchors[order]), []
     for first, end in arrays.stretches(bounds_of(windows[order] + layout.length - 1)[by_anchor], _SORTED_AT_ONCE):
@@ -246,7 +255,7 @@ def _find_repeats(layout: _Layout, part: int, parcels: pa.Table) -> Iterator[Par
         segment = np.searchsorted(bounds, edges[::2], "right") - 1
         found.append((chosen[segment], edges[::2] - bounds[segment], edges[1::2] - edges[::2]))
     segment, offsets, counts = map(np.concatenate, zip(*found))
-    yield from scatter("repeats", blocks[segment], part, starts[segment] + offsets, counts)
+    yield from layout.route.scatter("repeats", blocks[segment], part, starts[segment] + offsets, counts)
 
 
 def _repeated_windows(content: np.ndarray, bounds: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from ledgerlake.llm.parcels import by_destination
+from ledgerlake.llm.arrays import positions_by_value
 
 # Stirling numbers are tabulated up to so many customers. Beyond, their saddle-point form is as good.
 TABULATED_CUSTOMERS = 128
@@ -39,7 +39,7 @@ class Restaurant:
         """Reseat the customers of each dish. `pull` is the openness times the dish's probability in the parent."""
         tables = np.minimum(customers, 1)
         movable = np.flatnonzero(customers > 1)
-        for count, places in by_destination(np.minimum(customers[movable], TABULATED_CUSTOMERS + 1)):
+        for count, places in positions_by_value(np.minimum(customers[movable], TABULATED_CUSTOMERS + 1)):
             dishes = movable[places]
             positive_pull = np.maximum(pull[dishes], 1e-30)
             if count <= TABULATED_CUSTOMERS:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language_model, queries
+from ledgerlake.llm import language_model, parcels, queries
 from ledgerlake.llm.language_model import PitmanYor, score_documents
 from ledgerlake.llm.seating import Restaurant, log_stirling
 from tests.llm.corpora import ODD_ROWS, frame, prose
@@ -34,6 +34,7 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, pull):
 
 def test_counts_and_baseline_equal_a_plain_count_over_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CODED_WORDS", 50)
+    monkeypatch.setattr(parcels, "FAN_OUT", 5)
     rows = [(n, prose(n, n % 50) + " Of the" * 3) for n in range(200)] + ODD_ROWS
     counts = Counter(token for doc_id, text in rows if doc_id is not None and doc_id % 10 for token in tokens(text))
     expected = defaultdict(list)

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from ledgerlake.llm import parcels
 from ledgerlake.llm.queries import read_table
 from ledgerlake.llm.repeated_spans import remove_repeated_spans
 from ledgerlake.llm.suffix_array import suffix_array
@@ -42,8 +43,9 @@ def assert_equals_listing(docs, rows, length=50, **settings):
     assert in_order(found) == in_order(by_listing_all_strings(rows, length))
 
 
-@pytest.mark.parametrize(("length", "frequent"), [(50, 4096), (50, 3), (8, 40)])
-def test_removed_bytes_equal_a_listing_of_all_strings(spark, length, frequent):
+@pytest.mark.parametrize(("length", "frequent", "fan_out"), [(50, 4096, 512), (50, 3, 3), (8, 40, 512)])
+def test_removed_bytes_equal_a_listing_of_all_strings(spark, monkeypatch, length, frequent, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     passage, digits = prose(1, 60), "".join(map(str, range(100, 140)))
     texts = [
         *(f"{prose(10 + n, n)} {passage[n:]} {prose(90 + n, 9)}" for n in range(60)),
