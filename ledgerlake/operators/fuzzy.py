@@ -7,6 +7,9 @@ is that of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011). Only texts that sha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +22,51 @@ def within_edit_distance(texts: DataFrame, text: str, listed: DataFrame, listed_
 
     Equal texts are collapsed first, so a very common one costs no more than a rare one.
     """
-    pieces = edits + 1
-    segments = (
-        _distinct(listed, listed_text)
-        .select(listed_text, F.length(listed_text).alias("length"), _each(0, edits, "piece"))
-        .select("*", _segment(listed_text, pieces, shift="0"))
+    return (
+        sharing_a_segment(_distinct(texts, text), text, _distinct(listed, listed_text), listed_text, edits)
+        .select(text, listed_text, F.levenshtein(text, listed_text, edits).alias("edit_distance"))
+        .where("edit_distance >= 0")
+        .distinct()
     )
+
+
+def sharing_a_segment(
+    texts: DataFrame, text: str, listed: DataFrame, listed_text: str, edits: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Join rows with equal `keys` whose texts may be within `edits` of each other. A pair can come repeatedly."""
+    pieces = edits + 1
+    segments = listed.select("*", F.length(listed_text).alias("length"), _each(0, edits, "piece"))
     probes = (
-        _distinct(texts, text)
-        .select(text, F.expr(f"inline(array({_alignments(edits)}))"))
+        texts.select("*", F.expr(f"inline(array({_alignments(edits)}))"))
         .withColumn("length", F.length(text) - F.col("longer_by"))
         .where(f"length >= 0 AND piece * length DIV {pieces} + shift >= 0")
-        .select(text, "length", "piece", _segment(text, pieces, shift="shift"))
+        .select(*texts.columns, "length", "piece", _segment(text, pieces, shift="shift"))
     )
-    return (
-        lookup(probes, segments, ["length", "piece", "segment"])
-        .select(text, listed_text, F.levenshtein(text, listed_text, edits).alias("edit_distance"))
-        .where("edit_distance >= 0")
-        .distinct()
+    place = ["length", "piece", "segment"]
+    return lookup(probes, segments.select("*", _segment(listed_text, pieces, shift="0")), [*keys, *place]).drop(*place)
+
+
+def with_slips(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Add the `slips` between two texts: 0, 1, 2, or null if there are more. It takes time linear in their length.
+
+    A slip is a missing, an added or a wrong character. So are two swapped neighbours, if nothing else differs.
+    """
+    same = "zip_with(split(_a, ''), split(_b, ''), (a, b) -> a <=> b)"
+    rests = {name: F.expr(f"reverse(substring({name}, _first_difference))") for name in ("_a", "_b")}
+    cores = pairs.withColumns({"_a": F.col(one), "_b": F.col(other)})
+    for _ in ("common start", "common end"):
+        cores = cores.withColumn("_first_difference", F.expr(f"int(array_position(array_append({same}, false), false))"))
+        cores = cores.withColumns(rests)
+    # What is left differs at both ends, so two slips must be there. Each takes a character from one text or both.
+    at_both_ends = " OR ".join(
+        f"(length(_a) >= {a + c} AND length(_b) >= {b + d} AND "
+        f"substring(_a, {1 + a}, length(_a) - {a + c}) = substring(_b, {1 + b}, length(_b) - {b + d}))"
+        for (a, b), (c, d) in product([(1, 1), (1, 0), (0, 1)], repeat=2)
     )
+    slips = f"""CASE WHEN _a = _b THEN 0
+        WHEN greatest(length(_a), length(_b)) = 1 OR length(_a) = 2 AND _a = reverse(_b) THEN 1
+        WHEN {at_both_ends} THEN 2 END AS slips"""
+    return cores.select(*pairs.columns, F.expr(slips))
 
 
 def _distinct(rows: DataFrame, column: str) -> DataFrame:

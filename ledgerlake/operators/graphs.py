@@ -1,19 +1,22 @@
 """Connected components and nearest sources in an undirected graph, given as edges `(a, b)`.
 
 Both run to their fixed point, however long the paths are. Each iteration is written to scratch space, so
-plans stay short and a lost executor costs one iteration at most.
+plans stay short and a lost executor costs one iteration at most. Only the result stays there.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.session import run_together
-from ledgerlake.sources.folders import materialize
+from ledgerlake.sources.folders import materialize, release
+
+# So many stored frontiers are gathered into one table, which keeps the plan short in a long search.
+_MOST_FRONTIERS = 16
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -37,18 +40,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Keeping a hash for two iterations dissolves a star of any size; a new one breaks up what is left.
         leaders = materialize(_leaders(edges, seed=len(merges) // 2))
         merges.append(leaders)
+        contracted = edges
         for end in ("a", "b"):
-            edges = lookup(edges, leaders.withColumnRenamed("node", end), [end]).drop(end)
-            edges = edges.withColumnRenamed("component", end)
-        edges = materialize(_simple(edges))
+            contracted = lookup(contracted, leaders.withColumnRenamed("node", end), [end]).drop(end)
+            contracted = contracted.withColumnRenamed("component", end)
+        edges = _stored_instead(_simple(contracted), edges)
 
-    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
-    for leaders in reversed(merges):
+    labels = merges[-1] if merges else edges.selectExpr("a AS node", "b AS component")
+    for leaders in reversed(merges[:-1]):
         later = labels.selectExpr("node AS component", "component AS merged_into")
         labels = lookup(leaders, later, ["component"], "left").selectExpr(
             "node", "coalesce(merged_into, component) AS component"
         )
-    return labels
+    return _stored_instead(labels, edges, *merges)
+
+
+def _stored_instead(rows: DataFrame, *used_up: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    release(*used_up)
+    return stored
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -63,40 +73,50 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """`(node, distance, source)` for each node that can be reached from the `(node, source)` rows given.
 
     `distance` counts edges, and of equally near sources the smallest is named. This is a breadth-first
-    search with shortcuts: along unbranched paths the length of the shortcuts doubles in each iteration, so
-    a chain of n nodes takes about log n iterations instead of n.
+    search with shortcuts along each node's two best-connected neighbours, whose length doubles in each iteration.
+    So a chain of n nodes takes about log n iterations, also if leaves or stars hang on it. No graph takes more
+    iterations than its longest distance. An iteration writes only the labels that it improves.
     """
     spark = edges.sparkSession
     arcs = materialize(_both_ways(_simple(edges)))
-    start = sources.groupBy("node").agg(
-        F.expr("struct(0L AS distance, min(source) AS source) AS best"), F.lit(True).alias("changed")
-    )
-    labels, walks, arc_count = run_together(
-        spark, partial(materialize, start), partial(materialize, _single_steps(arcs)), arcs.count
+    start = sources.groupBy("node").agg(F.expr("struct(0L AS distance, min(source) AS source) AS best"))
+    frontier, walks, arc_count = run_together(
+        spark, partial(materialize, start), partial(_single_steps, arcs), arcs.count
     )
+    frontiers, all_walks, length = [frontier], [walks], 1
     moves = arcs.selectExpr("node", "neighbour AS target", "1L AS length")
-    length = 1
-    while not labels.where("changed").isEmpty():
-        relax = partial(materialize, _relaxed(labels, moves))
+    while not frontier.isEmpty():
+        relax = partial(materialize, _improvements(frontier, moves, union_all(frontiers)))
         if length < arc_count:
-            labels, walks = run_together(spark, relax, partial(materialize, _doubled(walks)))
+            frontier, walks = run_together(spark, relax, partial(materialize, _doubled(walks)))
             length *= 2
+            all_walks.append(walks)
             moves = moves.union(walks.selectExpr("node", "target", f"{length}L"))
         else:
-            labels = relax()
-    return labels.select("node", "best.*")
+            frontier = relax()
+        if len(frontiers) == _MOST_FRONTIERS:
+            frontiers = [_stored_instead(_best(union_all(frontiers)), *frontiers)]
+        frontiers.append(frontier)
+    return _stored_instead(_best(union_all(frontiers)).select("node", "best.*"), arcs, *frontiers, *all_walks)
 
 
 def _single_steps(arcs: DataFrame) -> DataFrame:
-    """Walks of one edge: from `node` through `neighbour` to `target`, and `onward` if there is one way on."""
-    passages = (
-        arcs.groupBy(F.col("node").alias("target"))
-        .agg(F.min("neighbour").alias("one"), F.max("neighbour").alias("other"), F.count("*").alias("degree"))
-        .where("degree = 2")
-    )
-    return lookup(arcs.withColumn("target", F.col("neighbour")), passages, ["target"], "left").selectExpr(
-        "node", "neighbour", "target", "IF(node = one, other, one) AS onward"
-    )
+    """Stored walks of one edge: from `node` through `neighbour` to `target`, and `onward` if they can go on.
+
+    A node's two main neighbours are those with the most neighbours that are no leaves. Walks lead from one
+    main neighbour to the other.
+    """
+
+    def with_neighbours(values: DataFrame) -> DataFrame:
+        return lookup(arcs, values.withColumnRenamed("node", "neighbour"), ["neighbour"])
+
+    inner = with_neighbours(arcs.groupBy("node").count()).groupBy("node").agg(F.expr("count_if(count > 1) AS inner"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("inner"), "neighbour"))
+    main = materialize(with_neighbours(inner).withColumn("place", place).where("place <= 2").select("node", "neighbour"))
+    ways = main.groupBy(F.col("node").alias("target")).agg(F.min("neighbour").alias("one"), F.max("neighbour").alias("other"))
+    steps = lookup(main.withColumn("target", F.col("neighbour")), ways.where("one != other"), ["target"], "left")
+    onward = "CASE node WHEN one THEN other WHEN other THEN one END AS onward"
+    return _stored_instead(steps.selectExpr("node", "neighbour", "target", onward), main)
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
@@ -107,15 +127,13 @@ def _doubled(walks: DataFrame) -> DataFrame:
     )
 
 
-def _relaxed(labels: DataFrame, moves: DataFrame) -> DataFrame:
-    offers = lookup(moves, labels.where("changed"), ["node"]).selectExpr(
-        "target AS node", "struct(best.distance + length AS distance, best.source AS source) AS best", "true AS changed"
-    )
-    # False sorts before true, so an offer that only equals the known label doesn't count as a change.
-    return (
-        labels.withColumn("changed", F.lit(False))
-        .unionByName(offers)
-        .groupBy("node")
-        .agg(F.expr("min(struct(best, changed)) AS winner"))
-        .select("node", "winner.*")
+def _best(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(F.min("best").alias("best"))
+
+
+def _improvements(frontier: DataFrame, moves: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels that one move from the frontier gives, where they beat every label that the node has had."""
+    offers = lookup(moves, frontier, ["node"]).selectExpr(
+        "target AS node", "struct(best.distance + length AS distance, best.source AS source) AS best"
     )
+    return _best(offers).join(labels.toDF("labelled", "known"), F.expr("node = labelled AND known <= best"), "left_anti")

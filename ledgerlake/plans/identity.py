@@ -1,36 +1,52 @@
 """Customer records with different ids that belong to one person.
 
-Two ids are one person if, in any delivered version, they have the same email, phone or home address under
-names that differ by no more than one slip of the keyboard. The detail keeps namesakes apart, and the name
-keeps the members of a household apart. Matches are transitive, so a person is followed across a move.
+Two ids are one person if, in any delivered versions, they have the same name and the same email, phone or home
+address. The detail keeps namesakes apart, and the name keeps the members of a household apart.
 
-Nothing is compared pairwise. Each record gives match keys, every one of which is sufficient evidence, and
-the ids under a key are tied to the smallest of them.
+The names may differ the more, the stronger the other *evidence* is: the number of details that agree, less
+the number that both records have and that conflict. Each point of evidence excuses one slip of the keyboard, up
+to two, in one tenth of the name. Matches are transitive, so a person is followed across a move.
+
+Records are never compared pairwise. Those with equal names and details are tied to the smallest id among them,
+and different names meet only if they share their details and a third of their letters.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.contacts import email_contact, phone_contact
 from ledgerlake.functions.text import squeezed, trimmed
 from ledgerlake.functions.values import present
 from ledgerlake.operators.cleaning import normalize_phone
+from ledgerlake.operators.fuzzy import sharing_a_segment, with_slips
 from ledgerlake.operators.graphs import connected_components
 from ledgerlake.operators.joins import lookup
-from ledgerlake.plans.network import email_contact, phone_contact
-from ledgerlake.sources.folders import materialize
+from ledgerlake.sources.folders import materialize, materialized
+
+LETTERS_PER_SLIP = 10
 
-# Below this length one letter is too much of a name to be put down to a slip.
-SHORTEST_FUZZY_NAME = 8
+_MOST_SLIPS = 2
+_DETAILS = ("email", "phone", "address")
+# Each set of details, under a number that has one bit for each of them.
+_DETAIL_SETS = {
+    sum(1 << _DETAILS.index(detail) for detail in chosen): chosen
+    for size in range(1, len(_DETAILS) + 1)
+    for chosen in combinations(_DETAILS, size)
+}
 
 
 def resolve_people(raw_customers: DataFrame) -> DataFrame:
     """`(customer_id, person)` for the ids that match another; ids of one person have the same label."""
-    keys = materialize(_match_keys(raw_customers))
-    smallest = keys.groupBy("key").agg(F.min("customer_id").alias("b"))
-    edges = lookup(keys.withColumnRenamed("customer_id", "a"), smallest, ["key"])
-    return connected_components(edges).selectExpr("node AS customer_id", "component AS person")
+    with materialized(_shared_details(raw_customers)) as held:
+        single = held.where("bit_count(agreeing) = 1")
+        smallest = single.groupBy("details", "name").agg(F.min("customer_id").alias("b"))
+        same_names = lookup(single, smallest, ["details", "name"]).selectExpr("customer_id AS a", "b")
+        people = connected_components(same_names.union(_similar_names(held)))
+    return people.selectExpr("node AS customer_id", "component AS person")
 
 
 def merge_people(customers: DataFrame, people: DataFrame) -> DataFrame:
@@ -61,23 +77,52 @@ def merge_people(customers: DataFrame, people: DataFrame) -> DataFrame:
     return lookup(records.select("customer_id", "person"), merged, ["person"]).drop("person")
 
 
-def _match_keys(raw_customers: DataFrame) -> DataFrame:
-    """A digest of each detail that several ids share, together with each spelling of the name beside it."""
-    details = F.array(email_contact(), phone_contact(), _home_address())
+def _shared_details(raw_customers: DataFrame) -> DataFrame:
+    """A row for each record and each set of its details (`agreeing`) that another id has too.
+
+    `details` is a digest of their values, and `given` the set of all details that the record has.
+    """
+    usable = dict(zip(_DETAILS, (email_contact(), phone_contact(), _home_address())))
+    given = " + ".join(f"IF({detail} IS NULL, 0, {1 << bit})" for bit, detail in enumerate(_DETAILS))
+    sets = ", ".join(
+        f"struct({bits} AS agreeing, unhex(md5(to_json(struct({', '.join(chosen)})))) AS details)"
+        for bits, chosen in _DETAIL_SETS.items()
+    )
     held = (
         normalize_phone(raw_customers)
-        .select("customer_id", squeezed("name").alias("name"), F.explode(details).alias("detail"))
-        .where(present("customer_id", "name", "detail"))
+        .withColumns({"name": squeezed("name"), **usable})
+        .select("customer_id", "name", *_DETAILS)
+        .where(present("customer_id", "name"))
         .distinct()
+        .selectExpr("customer_id", "name", f"{given} AS given", f"inline(array({sets}))")
+        .where("given & agreeing = agreeing")
+    )
+    shared = held.groupBy("details").agg(F.expr("min(customer_id) < max(customer_id) AS shared")).where("shared")
+    return lookup(held, shared.select("details"), ["details"], "left_semi")
+
+
+def _similar_names(held: DataFrame) -> DataFrame:
+    """Edges `(a, b)` between records whose names differ by no more than their evidence excuses.
+
+    Beside one set of agreeing details, all others that both records have count as conflicting. If one of those
+    does agree, the records also meet under the larger set.
+    """
+    spellings = held.groupBy("details", "agreeing", "given", "name").agg(F.min("customer_id").alias("a"))
+    others = spellings.selectExpr("details", "given AS other_given", "name AS other_name", "a AS b")
+    # Joining on what the other record may have keeps the many who merely share one detail from ever meeting.
+    probes = (
+        spellings.withColumn("other_given", F.explode(F.lit(list(_DETAIL_SETS))))
+        .withColumn("evidence", F.expr("2 * bit_count(agreeing) - bit_count(given & other_given)"))
+        .where("other_given & agreeing = agreeing AND evidence > 0")
     )
-    shared = held.groupBy("detail").agg(F.expr("min(customer_id) < max(customer_id) AS shared")).where("shared")
-    # Two names are a slip apart if leaving out at most one character of each makes them equal. That covers
-    # a missing, an added, a wrong and two swapped characters. Position 0 leaves the name whole.
+    pairs = sharing_a_segment(probes, "name", others, "other_name", _MOST_SLIPS, ["details", "other_given"])
+    letters = "greatest(length(name), length(other_name))"
     return (
-        lookup(held, shared.select("detail"), ["detail"], "left_semi")
-        .withColumn("gap", F.expr(f"explode(sequence(0, IF(length(name) < {SHORTEST_FUZZY_NAME}, 0, length(name))))"))
-        .withColumn("spelling", F.expr("concat(left(name, gap - 1), substring(name, gap + 1))"))
-        .select("customer_id", F.expr("unhex(md5(concat(length(detail), ':', detail, spelling))) AS key"))
+        with_slips(pairs.where("a < b"), "name", "other_name")
+        .groupBy("a", "b")
+        .agg(F.expr(f"bool_or(slips <= evidence AND slips * {LETTERS_PER_SLIP} <= evidence * {letters}) AS excused"))
+        .where("excused")
+        .select("a", "b")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.feeds import CUSTOMER_REF
-from ledgerlake.functions.text import folded
+from ledgerlake.functions.contacts import email_contact, phone_contact
 from ledgerlake.functions.values import present
 from ledgerlake.operators.graphs import connected_components, nearest_sources
 from ledgerlake.operators.joins import lookup
@@ -19,18 +19,6 @@ from ledgerlake.plans.risk import verdicts
 from ledgerlake.plans.screening import listed_customers
 from ledgerlake.sources.folders import materialize
 
-SHORTEST_PHONE = 7
-
-
-def email_contact() -> Column:
-    """The folded `email`, unless it is a placeholder such as "n/a"."""
-    return F.when(F.col("email").contains("@"), folded("email"))
-
-
-def phone_contact() -> Column:
-    """The `phone`, already reduced to digits, unless it is too short or one digit repeated."""
-    return F.expr(f"IF(length(phone) >= {SHORTEST_PHONE} AND replace(phone, left(phone, 1)) != '', phone, NULL)")
-
 
 def shared_contacts(customers: DataFrame) -> DataFrame:
     """For each customer who shares a contact, the shared ones as `a` and `b`; equal if there is just one."""

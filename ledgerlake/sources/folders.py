@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -15,6 +16,9 @@ from ledgerlake.session import runs_on_one_machine
 # For files that are read once or twice: building dictionaries is most of the cost of writing Parquet.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
+# The scratch folder behind each result of `materialize`.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no public wrapper."""
@@ -76,9 +80,13 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, path = _resolve(spark, folder)
-        system.delete(path, True)
-        system.cancelDeleteOnExit(path)
+        _remove_scratch(spark, folder)
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+    system.cancelDeleteOnExit(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -87,7 +95,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like `checkpoint()`, but readers can prune columns, and the optimizer sees the
     true size when it decides what to broadcast.
     """
-    return _copied(rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    copy = _copied(rows, folder)
+    _folders[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the scratch space of some results of `materialize`, which nothing may read afterwards."""
+    for copy in copies:
+        _remove_scratch(copy.sparkSession, _folders.pop(copy))
 
 
 @contextmanager

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
+from itertools import combinations
 from statistics import fmean
 
 import pytest
@@ -53,6 +55,18 @@ def people(spark, tmp_path_factory) -> dict:
         customer("B2", name="Osric Fenimore", email=" OSRIC@bank.example"),
         *[customer(f"P{n}", name="Tansy Holloway", email="n/a", phone="0000000", address="PO Box 1") for n in (1, 2)],
         *[customer(f"S{n}", name=name, email="li@a.example") for n, name in enumerate(["Bo Li", "Jo Li", None, None])],
+        customer("maria", name="Maria Quinton", address="7 Oak Rd, Bex", email="maria@a.example", phone="555-010-1"),
+        customer("mario", name="Mario Quinton", address="7 Oak Rd, Bex", email="mario@a.example", phone="555-010-2"),
+        *[
+            customer(f"{key}{n}", name=name, address=f"{key} Ash Rd, Bex", email=f"{key}@a.example", phone=phone)
+            for key, phone, names in (
+                ("D", "555-010-3", ["Ann Lee", "Ann Lea"]),
+                ("E", "555-010-4", ["Osric Fennimore", "Osrik Fenimore"]),
+                ("F", "555-010-5", ["a" + "long" * 50_000 + "z", "b" + "long" * 50_000]),
+                ("couple", "555-010-6", ["Ann Lee", "Tom Lee"]),
+            )
+            for n, name in enumerate(names, 1)
+        ],
     ]
     merged = network.same_person_matching(spark, write_book(tmp_path_factory.mktemp("people"), raw_customers=rows))
     return {row.customer_id: row for row in merged.collect()}
@@ -61,11 +75,11 @@ def people(spark, tmp_path_factory) -> dict:
 def test_a_person_is_followed_across_misspellings_and_a_move(people):
     assert {key: row.person_id for key, row in people.items() if row.record_count > 1} == {
         **dict.fromkeys(["A1", "A2", "A3"], "A1"),
-        **dict.fromkeys(["B1", "B2"], "B1"),
+        **{f"{key}{n}": f"{key}1" for key in "BDEF" for n in (1, 2)},
     }
 
 
-@pytest.mark.parametrize("customer_id", ["spouse", "namesake", "P1", "P2", "S0", "S1", "S2", "S3"])
+@pytest.mark.parametrize("customer_id", ["spouse", "namesake", "mario", "couple2", "P1", "P2", "S0", "S1", "S2", "S3"])
 def test_households_namesakes_placeholders_and_short_names_stay_apart(people, customer_id):
     assert (people[customer_id].person_id, people[customer_id].record_count) == (customer_id, 1)
 
@@ -78,3 +92,40 @@ def test_the_merged_record_has_the_newest_usable_values(people):
         "9 Quay St",
         2019,
     )
+
+
+def test_planted_duplicates_are_found_among_households(spark, tmp_path):
+    dice, rows, planted = random.Random(4), [], set()
+
+    def word() -> str:
+        return "".join(dice.choice("bdklmnrst") + dice.choice("aeiou") for _ in range(dice.randint(2, 4)))
+
+    def slipped(name: str) -> str:
+        place = dice.randrange(len(name) - 1)
+        one, other, stray = name[place], name[place + 1], dice.choice("xyz")
+        return name[:place] + dice.choice([other, stray + other, one + stray + other, other + one]) + name[place + 2 :]
+
+    def details() -> dict:
+        return {"email": f"{word()}@{word()}.example", "phone": str(dice.getrandbits(40)), "address": f"{word()}, {word()}"}
+
+    for household in range(600):
+        surname, home = word(), details()
+        for member in range(dice.randint(1, 4)):
+            key = f"{household}-{member}"
+            shared = {name: home[name] for name in ["address", "phone", "email"][: dice.choice([1, 1, 2, 2, 3])]}
+            rows.append(customer(key, name=f"{word()} {surname}", **details() | shared))
+            if dice.random() < 0.3:
+                name, lost = rows[-1]["name"], dice.choice(list(home))
+                for _ in range(dice.choices([0, 1, 2], [4, 5, 1])[0]):
+                    name = slipped(name)
+                altered = dice.choice([{}, {lost: None}, {lost: details()[lost]}])
+                rows.append({**rows[-1], "customer_id": f"{key} again", "name": name, **altered})
+                planted.add((key, f"{key} again"))
+
+    people = defaultdict(list)
+    for row in network.same_person_matching(spark, write_book(tmp_path, raw_customers=rows)).collect():
+        people[row.person_id].append(row.customer_id)
+    found = {pair for ids in people.values() for pair in combinations(sorted(ids), 2)}
+    precision, recall = len(found & planted) / len(found), len(found & planted) / len(planted)
+    print(f"precision {precision:.3f}, recall {recall:.3f} of {len(planted)} pairs")
+    assert precision >= 0.98 and recall >= 0.9

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import graphs
-from ledgerlake.operators.fuzzy import within_edit_distance
+from ledgerlake.operators.fuzzy import with_slips, within_edit_distance
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import Timeline
 from tests.comparing import assert_same_rows, tuples
@@ -122,6 +123,14 @@ def test_edit_distance_join_misses_no_pair(spark, edits):
     assert sorted(tuples(found)) == sorted(pair for pair in pairs if pair[2] <= edits)
 
 
+def test_slips_are_the_edit_distance_up_to_two_but_a_lone_swap_is_one(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product("aé𝒜", repeat=size)]
+    pairs = table(spark, **dict(zip(("one", "other"), zip(*product(texts, texts)))))
+    for one, other, slips in tuples(with_slips(pairs, "one", "other")):
+        swaps = {one[:n] + one[n + 1] + one[n] + one[n + 2 :] for n in range(len(one) - 1)} - {one}
+        assert slips == (1 if other in swaps else {0: 0, 1: 1, 2: 2}.get(edit_distance(one, other)))
+
+
 def mixed_graph() -> list[tuple[int, int]]:
     """A long chain, a star, a ring, a ladder and random edges, with a repeated edge and a loop."""
     dice = random.Random(2)
@@ -174,3 +183,19 @@ def test_nearest_sources_equal_a_search_in_few_iterations(spark, writes):
     )
     assert tuples(found) == sorted((node, *label) for node, label in search(edges, sources).items())
     assert len(writes) < 40
+
+
+@pytest.mark.parametrize("twig", [1, 2], ids=["leaves", "stars"])
+def test_a_branching_chain_takes_few_iterations_and_leaves_only_its_result(spark, monkeypatch, twig):
+    spine = random.Random(5).sample(range(0, 10_000, 10), 256)
+    edges = [*pairwise(spine), *((node, node + 1) for node in spine)]
+    edges += [(node + 1, node + leaf) for node in spine for leaf in range(2, 7) if twig == 2]
+    iterations, improvements = [], graphs._improvements
+    monkeypatch.setattr(graphs, "_improvements", lambda *given: iterations.append(1) or improvements(*given))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*"))
+
+    source = spine[:1]
+    found = graphs.nearest_sources(table(spark, **dict(zip("ab", zip(*edges)))), table(spark, node=source, source=source))
+    assert tuples(found) == sorted((node, *label) for node, label in search(edges, source).items())
+    assert len(iterations) < 20 and len(set(scratch.glob("*")) - before) == 1
