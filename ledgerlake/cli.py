@@ -4,36 +4,53 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from ledgerlake.feeds import CUSTOMERS, TRANSACTIONS
-from ledgerlake.jobs import bronze, gold, inventory, medallion, silver
+from ledgerlake.feeds import BRANCHES, CUSTOMERS, TRANSACTIONS
+from ledgerlake.jobs import bronze, gold, inventory, medallion, repair, silver
 from ledgerlake.plans.current import CUSTOMER_VERSIONS, TRANSACTION_VERSIONS
 from ledgerlake.queries.catalogue import QUERIES
+from ledgerlake.rules import REPORTING_ZONE, FraudRules, SegmentRules, Settings
 from ledgerlake.session import start_session
 from ledgerlake.sources.landing import create_landing_zone
 from ledgerlake.sources.warehouse import WRITE_MODES, Warehouse
-from ledgerlake.streaming import activity, alerts, upserts
+from ledgerlake.streaming import activity, alerts, holding, upserts
 from ledgerlake.streaming.runner import Pace, finish, running
 
-# The tables that `maintain` can keep up to date, each with the bronze feed that it follows.
+# The tables that `maintain` can keep up to date, each with the bronze feeds that it follows.
 MAINTAINED = {
-    "current_transactions": (TRANSACTIONS, partial(upserts.CurrentRows, versioning=TRANSACTION_VERSIONS)),
-    "current_customers": (CUSTOMERS, partial(upserts.CurrentRows, versioning=CUSTOMER_VERSIONS)),
-    "customer_history": (CUSTOMERS, upserts.CustomerHistory),
-    "branch_daily_totals": (TRANSACTIONS, upserts.BranchDailyTotals),
-    "stream_row_counts": (TRANSACTIONS, activity.RowCounts),
-    "channel_hours": (TRANSACTIONS, activity.ChannelHours),
-    "customer_sessions": (TRANSACTIONS, activity.CustomerSessions),
-    "velocity_alerts": (TRANSACTIONS, alerts.VelocityAlerts),
-    "high_value_alerts": (TRANSACTIONS, alerts.HighValueAlerts),
-    "pending_settlements": (TRANSACTIONS, alerts.PendingSettlements),
+    "current_transactions": (partial(upserts.CurrentRows, versioning=TRANSACTION_VERSIONS), TRANSACTIONS),
+    "current_customers": (partial(upserts.CurrentRows, versioning=CUSTOMER_VERSIONS), CUSTOMERS),
+    "customer_history": (upserts.CustomerHistory, CUSTOMERS),
+    "branch_daily_totals": (upserts.BranchDailyTotals, TRANSACTIONS),
+    "stream_row_counts": (activity.RowCounts, TRANSACTIONS),
+    "channel_hours": (activity.ChannelHours, TRANSACTIONS),
+    "customer_sessions": (activity.CustomerSessions, TRANSACTIONS),
+    "velocity_alerts": (alerts.VelocityAlerts, TRANSACTIONS),
+    "high_value_alerts": (alerts.HighValueAlerts, TRANSACTIONS),
+    "pending_settlements": (alerts.PendingSettlements, TRANSACTIONS),
+    "released_transactions": (holding.ReleasedTransactions, TRANSACTIONS, CUSTOMERS, BRANCHES),
 }
 
+# Each is named after a field of `SegmentRules` or `FraudRules`, whose value holds if the option is left out.
+RULES = {
+    "--high-value-total": {"type": float, "help": "a customer whose amounts add up to more is of high value"},
+    "--new-user-months": {"type": int, "help": "a customer who joined within so many months is new"},
+    "--inactive-months": {"type": int, "help": "a customer without a transaction for so many months is inactive"},
+    "--credit-risk-score": {"type": int, "help": "a customer with a lower score is a credit risk"},
+    "--loyal-days": {"type": int, "help": "a customer who joined more than so many days ago is loyal"},
+    "--amount-limit": {"type": float, "help": "flag larger amounts"},
+    "--velocity-limit": {"type": int, "help": "flag customers with more transactions"},
+    "--usual-location": {"help": "flag transactions at any other location"},
+    "--watched-names": {"nargs": "*", "metavar": "NAME", "help": "flag the transactions of customers so named"},
+    "--suspicious-type": {"help": "flag transactions of this type"},
+}
 OPTIONS = {
+    **RULES,
     "--catalog": {"default": "spark_catalog", "help": "catalog that holds the layer schemas"},
     "--location": {"help": "folder for the tables; needed unless the catalog has a lasting metastore"},
     "--prefix": {"default": "", "help": "put before the names of the layer schemas"},
@@ -41,7 +58,9 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder with raw_customers, raw_transactions and raw_branches"},
     "--checkpoints": {"required": True, "help": "shared folder in which streams keep their progress"},
     "--clock": {"type": datetime.fromisoformat, "help": "time of the run in ISO form, UTC by default; now if left out"},
-    "--memory": {"help": 'forget a load this long after its stamp when removing duplicates, e.g. "2 days"'},
+    "--zone": {"default": REPORTING_ZONE, "help": "time zone in which silver shows load times"},
+    "--archive": {"help": "folder outside the landing zone to which loaded customer and transaction files move"},
+    "--compact": {"action": "store_true", "help": "also discard the superseded rows, which rewrites the tables"},
     "--mode": {"choices": WRITE_MODES, "default": "overwrite", "help": "replace the stored rows, or add to them"},
     "--interval": {"help": 'keep running and look for input this often, e.g. "1 minute"'},
     "--data": {"required": True, "help": "folder of Parquet extracts"},
@@ -64,6 +83,14 @@ def _warehouse(args: Namespace) -> Warehouse:
     return warehouse
 
 
+def _rules(args: Namespace) -> tuple[SegmentRules, FraudRules]:
+    def given(kind: type) -> dict[str, object]:
+        values = {field.name: getattr(args, field.name, None) for field in fields(kind)}
+        return {name: value for name, value in values.items() if value is not None}
+
+    return SegmentRules(**given(SegmentRules)), FraudRules(**given(FraudRules))
+
+
 def _setup(args: Namespace) -> None:
     """Create the landing folders, the layer schemas, and the bronze and silver tables."""
     create_landing_zone(_warehouse(args).spark, args.landing)
@@ -71,40 +98,49 @@ def _setup(args: Namespace) -> None:
 
 def _bronze(args: Namespace) -> None:
     """Load newly landed CSV files into bronze."""
-    bronze.load(_warehouse(args), args.landing, args.checkpoints, args.clock, branch_mode=args.mode)
+    bronze.load(_warehouse(args), args.landing, args.checkpoints, args.clock, args.mode, args.archive)
 
 
 def _silver(args: Namespace) -> None:
     """Clean new bronze rows into silver."""
-    silver.load(_warehouse(args), args.checkpoints, args.memory)
+    silver.load(_warehouse(args), args.checkpoints, args.zone)
 
 
 def _gold(args: Namespace) -> None:
     """Publish the four gold tables from silver."""
-    gold.load(_warehouse(args), args.clock, args.mode)
+    gold.load(_warehouse(args), args.clock, args.mode, *_rules(args))
 
 
 def _run(args: Namespace) -> None:
     """Run bronze, silver and gold in turn, and show the size of every table."""
-    warehouse = _warehouse(args)
-    medallion.run(warehouse, args.landing, args.checkpoints, args.clock, args.memory)
+    warehouse, settings = _warehouse(args), Settings(*_rules(args), args.zone)
+    medallion.run(warehouse, args.landing, args.checkpoints, args.clock, settings, args.archive)
     inventory.row_counts(medallion.tables(warehouse)).show(truncate=False)
 
 
+def _repair(args: Namespace) -> None:
+    """Load the files whose columns are swapped again, by their headers' names, and correct all layers."""
+    settings = Settings(*_rules(args), args.zone)
+    repair.repair_misread_files(_warehouse(args), args.landing, args.checkpoints, args.clock, settings)
+
+
 def _feed(args: Namespace) -> None:
     """Keep transactions flowing from the landing folder to silver, until interrupted."""
-    interval = args.interval or "1 minute"
-    with medallion.transaction_feed(_warehouse(args), args.landing, args.checkpoints, interval) as streams:
+    places = _warehouse(args), args.landing, args.checkpoints
+    with medallion.transaction_feed(*places, args.interval or "1 minute", args.zone, args.archive) as streams:
         finish(*streams)
 
 
 def _maintain(args: Namespace) -> None:
     """Bring merged tables, running totals and alerts up to date with bronze."""
-    warehouse, pace = _warehouse(args), Pace(args.interval)
-    starts = [
-        partial(kind(warehouse, args.checkpoints).follow, bronze.table(warehouse, feed), pace)
-        for feed, kind in map(MAINTAINED.get, args.tables)
-    ]
+    warehouse, starts = _warehouse(args), []
+    for kind, *feeds in map(MAINTAINED.get, args.tables):
+        job = kind(warehouse, args.checkpoints)
+        sources = [bronze.table(warehouse, feed) for feed in feeds]
+        if args.compact:
+            finish(job.follow(*sources))
+            job.compact()
+        starts.append(partial(job.follow, *sources, pace=Pace(args.interval)))
     with running(*starts) as streams:
         finish(*streams)
 
@@ -127,12 +163,13 @@ def _queries(args: Namespace) -> None:
 
 COMMANDS: dict[str, tuple[Callable[[Namespace], None], tuple[str, ...]]] = {
     "setup": (_setup, ("--landing", *WAREHOUSE)),
-    "bronze": (_bronze, ("--landing", "--checkpoints", "--clock", "--mode", *WAREHOUSE)),
-    "silver": (_silver, ("--checkpoints", "--memory", *WAREHOUSE)),
-    "gold": (_gold, ("--clock", "--mode", *WAREHOUSE)),
-    "run": (_run, ("--landing", "--checkpoints", "--clock", "--memory", *WAREHOUSE)),
-    "feed": (_feed, ("--landing", "--checkpoints", "--interval", *WAREHOUSE)),
-    "maintain": (_maintain, ("tables", "--checkpoints", "--interval", *WAREHOUSE)),
+    "bronze": (_bronze, ("--landing", "--checkpoints", "--clock", "--mode", "--archive", *WAREHOUSE)),
+    "silver": (_silver, ("--checkpoints", "--zone", *WAREHOUSE)),
+    "gold": (_gold, ("--clock", "--mode", *RULES, *WAREHOUSE)),
+    "run": (_run, ("--landing", "--checkpoints", "--clock", "--zone", "--archive", *RULES, *WAREHOUSE)),
+    "repair": (_repair, ("--landing", "--checkpoints", "--clock", "--zone", *RULES, *WAREHOUSE)),
+    "feed": (_feed, ("--landing", "--checkpoints", "--interval", "--zone", "--archive", *WAREHOUSE)),
+    "maintain": (_maintain, ("tables", "--checkpoints", "--interval", "--compact", *WAREHOUSE)),
     "query": (_query, ("name", "--data", "--output")),
     "queries": (_queries, ()),
 }

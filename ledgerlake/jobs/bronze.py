@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.feeds import BRANCHES, FEEDS, STREAMED_FEEDS, Feed
 from ledgerlake.functions.times import as_utc
 from ledgerlake.operators.cleaning import stamp_load_time
 from ledgerlake.sources.landing import read_feed, stream_feed
+from ledgerlake.sources.repairs import Repairs
 from ledgerlake.sources.warehouse import Table, Warehouse
-from ledgerlake.streaming.runner import BACKLOG, Pace, append_to, finish, running
+from ledgerlake.streaming.runner import BACKLOG, Pace, append_to, append_to_rewritten, finish, running
 
 
 def table(warehouse: Warehouse, feed: Feed) -> Table:
@@ -33,23 +35,40 @@ def start_feed(
     checkpoints: str,
     clock: datetime | None = None,
     pace: Pace = BACKLOG,
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Append each new file of a feed exactly once. Without a clock, each batch is stamped with its own time."""
-    rows = stream_feed(warehouse.spark, landing, feed, **pace.read_options)
-    return append_to(table(warehouse, feed), stamp_load_time(rows, clock), checkpoints, pace)
+    append = append_to_rewritten if Repairs(warehouse.spark, checkpoints, feed).finished() else append_to
+    rows = stream_feed(warehouse.spark, landing, feed, archive, **pace.read_options)
+    return append(table(warehouse, feed), stamp_load_time(rows, clock), checkpoints, pace)
 
 
-def load_branches(warehouse: Warehouse, landing: str, clock: datetime | None = None, mode: str = "append") -> Table:
-    """Load all branch files, also those that an earlier run has loaded."""
-    return table(warehouse, BRANCHES).write(stamp_load_time(read_feed(warehouse.spark, landing, BRANCHES), clock), mode)
+def load_branches(
+    warehouse: Warehouse,
+    landing: str,
+    clock: datetime | None = None,
+    mode: str = "append",
+    repaired: DataFrame | None = None,
+) -> Table:
+    """Load all branch files, also those that an earlier run has loaded. The `repaired` ones are bound by name."""
+    rows = read_feed(warehouse.spark, landing, BRANCHES, repaired)
+    return table(warehouse, BRANCHES).write(stamp_load_time(rows, clock), mode)
 
 
 def load(
-    warehouse: Warehouse, landing: str, checkpoints: str, clock: datetime | None = None, branch_mode: str = "append"
+    warehouse: Warehouse,
+    landing: str,
+    checkpoints: str,
+    clock: datetime | None = None,
+    branch_mode: str = "append",
+    archive: str | None = None,
 ) -> None:
-    """Load the backlog of all three feeds under one stamp, and stop."""
-    clock = as_utc(clock)
-    starts = [partial(start_feed, warehouse, feed, landing, checkpoints, clock) for feed in STREAMED_FEEDS]
-    with running(*starts) as streams:
-        load_branches(warehouse, landing, clock, branch_mode)
+    """Load the backlog of all three feeds under one stamp, and stop.
+
+    With an `archive` folder, the customer and transaction files of a batch move there once the next one starts.
+    """
+    clock, repaired = as_utc(clock), Repairs(warehouse.spark, checkpoints, BRANCHES).files()
+    start = partial(start_feed, landing=landing, checkpoints=checkpoints, clock=clock, archive=archive)
+    with running(*[partial(start, warehouse, feed) for feed in STREAMED_FEEDS]) as streams:
+        load_branches(warehouse, landing, clock, branch_mode, repaired)
         finish(*streams)

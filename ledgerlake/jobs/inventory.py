@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.values import sum_or_zero
 from ledgerlake.operators.joins import union_all
 from ledgerlake.sources.warehouse import Table
 
@@ -55,3 +56,18 @@ def summary(table: Table, id_column: str) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_distinct(id_column).alias("distinct_ids"),
     )
+
+
+def row_changes(table: Table, before: DataFrame) -> DataFrame:
+    """One row that counts how a table's rows differ from those it had, copies counted and nulls equal."""
+    sides = before.withColumn("_after", F.lit(False)).unionByName(table.read().withColumn("_after", F.lit(True)))
+    copies = sides.groupBy(before.columns).agg(F.expr("count_if(NOT _after) AS old"), F.expr("count_if(_after) AS new"))
+    counts = {
+        "rows_before": "old",
+        "rows_after": "new",
+        "rows_removed": "greatest(old - new, 0)",
+        "rows_added": "greatest(new - old, 0)",
+    }
+    return copies.agg(
+        F.lit(table.name).alias("table_name"), *[sum_or_zero(F.expr(each)).alias(name) for name, each in counts.items()]
+    )

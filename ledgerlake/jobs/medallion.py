@@ -11,6 +11,7 @@ from ledgerlake.feeds import FEEDS, TRANSACTIONS
 from ledgerlake.functions.times import as_utc
 from ledgerlake.jobs import bronze, gold, silver
 from ledgerlake.plans.silver import standardize_transactions
+from ledgerlake.rules import DEFAULT_SETTINGS, REPORTING_ZONE, Settings
 from ledgerlake.sources.warehouse import Table, Warehouse
 from ledgerlake.streaming.redelivery import first_deliveries
 from ledgerlake.streaming.runner import Pace, append_to, running
@@ -23,22 +24,34 @@ def tables(warehouse: Warehouse) -> list[Table]:
 
 
 def run(
-    warehouse: Warehouse, landing: str, checkpoints: str, clock: datetime | None = None, memory: str | None = None
+    warehouse: Warehouse,
+    landing: str,
+    checkpoints: str,
+    clock: datetime | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    archive: str | None = None,
 ) -> None:
     """Take what has landed through bronze and silver to gold.
 
     The streams resume where they stopped, and the branch and gold tables are replaced. So a run that failed
-    at any point is simply started again, and a run without new files leaves the same rows.
+    at any point is simply started again, and a run without new files leaves the same rows. Changed rules apply
+    to all of gold, and a changed zone to the rows that reach silver from now on.
     """
     clock = as_utc(clock)
+    silver.claim_transactions(warehouse, checkpoints, silver.SCHEDULED_RUNS)
     bronze.set_up(warehouse)
-    bronze.load(warehouse, landing, checkpoints, clock, branch_mode="overwrite")
-    silver.load(warehouse, checkpoints, memory)
-    gold.load(warehouse, clock)
+    bronze.load(warehouse, landing, checkpoints, clock, branch_mode="overwrite", archive=archive)
+    silver.load(warehouse, checkpoints, settings.zone)
+    gold.load(warehouse, clock, segment_rules=settings.segments, fraud_rules=settings.fraud)
 
 
 def transaction_feed(
-    warehouse: Warehouse, landing: str, checkpoints: str, interval: str
+    warehouse: Warehouse,
+    landing: str,
+    checkpoints: str,
+    interval: str,
+    zone: str = REPORTING_ZONE,
+    archive: str | None = None,
 ) -> AbstractContextManager[list[StreamingQuery]]:
     """Keep transactions flowing to bronze and on to silver for as long as the `with` block lasts.
 
@@ -46,10 +59,15 @@ def transaction_feed(
     Since that is a different state from the one `run` keeps, a warehouse uses one of the two, not both.
     """
     pace = Pace(interval)
+    silver.claim_transactions(warehouse, checkpoints, silver.CONTINUOUS_FEED)
     bronze.set_up(warehouse)
 
+    def start_bronze() -> StreamingQuery:
+        return bronze.start_feed(warehouse, TRANSACTIONS, landing, checkpoints, pace=pace, archive=archive)
+
     def start_silver() -> StreamingQuery:
         records = first_deliveries(bronze.table(warehouse, TRANSACTIONS).read_stream(**pace.read_options))
-        return append_to(silver.table(warehouse, TRANSACTIONS), standardize_transactions(records), checkpoints, pace)
+        rows = standardize_transactions(records, zone)
+        return append_to(silver.table(warehouse, TRANSACTIONS), rows, checkpoints, pace)
 
-    return running(lambda: bronze.start_feed(warehouse, TRANSACTIONS, landing, checkpoints, pace=pace), start_silver)
+    return running(start_bronze, start_silver)

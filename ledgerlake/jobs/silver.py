@@ -10,9 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.feeds import BRANCHES, CUSTOMERS, FEEDS, STREAMED_FEEDS, TRANSACTIONS, Feed
 from ledgerlake.jobs import bronze
 from ledgerlake.plans.silver import clean_branches, clean_customers, clean_transactions
+from ledgerlake.rules import REPORTING_ZONE
+from ledgerlake.sources.folders import make_folder, names_in
+from ledgerlake.sources.repairs import Repairs
 from ledgerlake.sources.warehouse import Table, Warehouse
 from ledgerlake.streaming.runner import BACKLOG, Pace, append_to, finish, running
 
+# The two jobs that can fill silver's transactions.
+SCHEDULED_RUNS, CONTINUOUS_FEED = "scheduled runs", "the continuous feed"
+
 _CLEANERS = {CUSTOMERS.name: clean_customers, TRANSACTIONS.name: clean_transactions, BRANCHES.name: clean_branches}
 
 
@@ -20,8 +26,8 @@ def table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table("silver", f"silver_{feed.name}")
 
 
-def clean(rows: DataFrame, feed: Feed, memory: str | None = None) -> DataFrame:
-    return _CLEANERS[feed.name](rows, memory)
+def clean(rows: DataFrame, feed: Feed, zone: str = REPORTING_ZONE) -> DataFrame:
+    return _CLEANERS[feed.name](rows, zone)
 
 
 def set_up(warehouse: Warehouse) -> None:
@@ -30,21 +36,34 @@ def set_up(warehouse: Warehouse) -> None:
         table(warehouse, feed).create(clean(bronze.table(warehouse, feed).read(), feed).schema)
 
 
+def claim_transactions(warehouse: Warehouse, checkpoints: str, job: str) -> None:
+    """Note which job fills silver's transactions, and refuse the other, which judges duplicates differently."""
+    claims = f"{checkpoints}/{table(warehouse, TRANSACTIONS).name}/filled_by"
+    if others := names_in(warehouse.spark, claims) - {job}:
+        raise ValueError(
+            f"Silver's transactions are filled by {others.pop()}, from whose progress {job} cannot continue. "
+            "Use another warehouse and checkpoint folder"
+        )
+    make_folder(warehouse.spark, f"{claims}/{job}")
+
+
 def start_feed(
-    warehouse: Warehouse, feed: Feed, checkpoints: str, memory: str | None = None, pace: Pace = BACKLOG
+    warehouse: Warehouse, feed: Feed, checkpoints: str, zone: str = REPORTING_ZONE, pace: Pace = BACKLOG
 ) -> StreamingQuery:
     """Clean the bronze rows that are new since the last run, and append them."""
+    progress = Repairs(warehouse.spark, checkpoints, feed).silver_checkpoints()
     rows = bronze.table(warehouse, feed).read_stream(**pace.read_options)
-    return append_to(table(warehouse, feed), clean(rows, feed, memory), checkpoints, pace)
+    return append_to(table(warehouse, feed), clean(rows, feed, zone), progress, pace)
 
 
-def load_branches(warehouse: Warehouse, mode: str = "overwrite") -> Table:
+def load_branches(warehouse: Warehouse, mode: str = "overwrite", zone: str = REPORTING_ZONE) -> Table:
     """Clean all bronze branches. Appending them on every run would multiply the rows of the gold join."""
-    return table(warehouse, BRANCHES).write(clean_branches(bronze.table(warehouse, BRANCHES).read()), mode)
+    return table(warehouse, BRANCHES).write(clean_branches(bronze.table(warehouse, BRANCHES).read(), zone), mode)
 
 
-def load(warehouse: Warehouse, checkpoints: str, memory: str | None = None) -> None:
-    """Bring all three silver tables up to date with bronze, and stop. For `memory`, see `plans.silver`."""
-    with running(*[partial(start_feed, warehouse, feed, checkpoints, memory) for feed in STREAMED_FEEDS]) as streams:
-        load_branches(warehouse)
+def load(warehouse: Warehouse, checkpoints: str, zone: str = REPORTING_ZONE) -> None:
+    """Bring all three silver tables up to date with bronze, with the new rows' stamps shifted to `zone`, and stop."""
+    claim_transactions(warehouse, checkpoints, SCHEDULED_RUNS)
+    with running(*[partial(start_feed, warehouse, feed, checkpoints, zone) for feed in STREAMED_FEEDS]) as streams:
+        load_branches(warehouse, zone=zone)
         finish(*streams)

@@ -15,8 +15,7 @@ from ledgerlake.operators.cleaning import loaded_before
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans.segments import assign_segments, distinct_members
 from ledgerlake.rules import DEFAULT_SEGMENT_RULES, SegmentRules
-from ledgerlake.sources.folders import materialized
-from ledgerlake.sources.merging import DEFAULT_BUCKETS, MergeTarget, bucket_of
+from ledgerlake.sources.merging import ChangeLog
 from ledgerlake.sources.warehouse import Table, Warehouse
 
 
@@ -43,28 +42,27 @@ def add_to_months(warehouse: Warehouse, silver_transactions: DataFrame) -> Table
     return table.write(missing.hint("rebalance", "transaction_month"), "append")
 
 
-def merge_flag_cases(warehouse: Warehouse, checkpoints: str, flags: DataFrame, clock: datetime) -> Table:
+def merge_flag_cases(warehouse: Warehouse, flags: DataFrame, clock: datetime) -> ChangeLog:
     """Merge all flags of one run into the case table, which has one row for each transaction and flag.
 
     A new flag opens a case, a known one renews it, and a case whose flag is no longer raised is closed. A
     run that is repeated after a later one reopens and closes nothing.
     """
-    table = warehouse.table("gold", "fraud_cases", "bucket")
-    keys = ["transaction_id", "flag_id", "bucket"]
+    keys = ["transaction_id", "flag_id"]
+    cases = ChangeLog(warehouse.table("gold", "fraud_cases"), keys)
     now = clock_time(clock)
     raised = (
         flags.where(present("transaction_id"))
-        .withColumn("bucket", bucket_of("transaction_id", DEFAULT_BUCKETS))
         .select(*keys, "flag_type", "confidence_score")
         .distinct()
         .withColumns({"first_flagged_at": now, "last_flagged_at": now, "is_active": F.lit(True)})
     )
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def revised(stored: DataFrame) -> DataFrame:
         seen_since = F.col("old.last_flagged_at") >= now
         return (
             stored.alias("old")
-            .join(changes.alias("new"), keys, "full")
+            .join(raised.alias("new"), keys, "full")
             .select(
                 *keys,
                 F.expr("coalesce(new.flag_type, old.flag_type) AS flag_type"),
@@ -75,10 +73,10 @@ def merge_flag_cases(warehouse: Warehouse, checkpoints: str, flags: DataFrame, c
             )
         )
 
-    table.create(raised.schema)
-    with materialized(raised) as changes:
-        MergeTarget(table, checkpoints).merge(changes, combine, lambda stored, _: stored.where("is_active"))
-    return table
+    cases.create(raised.schema)
+    run = cases.next_batch()
+    cases.revise(run, cases.before(run), revised)
+    return cases
 
 
 def snapshot_segments(

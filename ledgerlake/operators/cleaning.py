@@ -12,10 +12,10 @@ from ledgerlake.feeds import LOAD_TIME, LOCAL_LOAD_TIME
 from ledgerlake.functions.customers import credit_band, positional_address_parts
 from ledgerlake.functions.text import digits_only
 from ledgerlake.functions.times import clock_time, parse_date, parse_time
+from ledgerlake.rules import REPORTING_ZONE
 
-# What silver stores for missing text, and the zone in which it shows load times.
+# What silver stores for missing text.
 MISSING_TEXT = "Unknown"
-REPORTING_ZONE = "Asia/Kolkata"
 
 
 def stamp_load_time(rows: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -23,9 +23,14 @@ def stamp_load_time(rows: DataFrame, clock: datetime | None = None) -> DataFrame
     return rows.withColumn(LOAD_TIME, clock_time(clock))
 
 
+def shift_to_zone(rows: DataFrame, column: str, zone: str = REPORTING_ZONE, name: str = LOCAL_LOAD_TIME) -> DataFrame:
+    """Replace a column of UTC times by the column `name` of what the clocks in `zone` showed at those moments."""
+    shifted = rows.withColumn(name, F.from_utc_timestamp(column, zone))
+    return shifted if name == column else shifted.drop(column)
+
+
 def localize_load_time(rows: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
-    """Replace the UTC load stamp by what the clocks in `zone` showed at that moment."""
-    return rows.withColumn(LOCAL_LOAD_TIME, F.from_utc_timestamp(LOAD_TIME, zone)).drop(LOAD_TIME)
+    return shift_to_zone(rows, LOAD_TIME, zone)
 
 
 def loaded_before(clock: datetime, zone: str = REPORTING_ZONE) -> Column:

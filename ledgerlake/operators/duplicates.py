@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.values import hash_first
 
+# How a value becomes text without loss, by its type. Adding 0 turns -0.0 into 0.0, which counts as equal.
+_AS_TEXT = {"timestamp": "string(unix_micros({}))", "double": "string({} + 0D)", "float": "string({} + 0D)"}
+
 
 def drop_duplicate_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one of the rows that are equal in `columns` (by default all), with nulls counting as equal.
 
-    A stream remembers every row in its checkpoint: a copy is recognised however late it comes, also after
-    a restart, and no row is dropped for being late.
+    A stream remembers the digest of every row in its checkpoint: a copy is recognised however late it comes,
+    also after a restart, and no row is dropped for being late.
     """
-    columns = list(columns or rows.columns)
-    return (_thin_copies(rows, columns) if rows.isStreaming else rows).dropDuplicates(columns)
+    if rows.isStreaming:
+        return _digested(rows, columns).dropDuplicates(["_digest"]).drop("_digest")
+    return rows.dropDuplicates(list(columns or rows.columns))
 
 
 def drop_recent_duplicates(stream: DataFrame, columns: Sequence[str], event_time: str, memory: str) -> DataFrame:
@@ -27,11 +31,22 @@ def drop_recent_duplicates(stream: DataFrame, columns: Sequence[str], event_time
 
     `event_time` has to be one of `columns`. Rows that arrive later than that are dropped.
     """
-    return _thin_copies(stream, list(columns)).withWatermark(event_time, memory).dropDuplicates(list(columns))
+    recent = _digested(stream, columns).withWatermark(event_time, memory)
+    return recent.dropDuplicates(["_digest", event_time]).drop("_digest")
+
+
+def row_digest(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """The SHA-256 of some flat columns. Each value is preceded by its length, and a null is no empty text."""
+    kinds = rows.select(*columns).dtypes if columns else rows.dtypes
+    if nested := [name for name, kind in kinds if "<" in kind]:
+        raise ValueError(f"The nested columns {nested} have no unambiguous text")
+    texts = [_AS_TEXT.get(kind, "string({})").format(f"`{name}`") for name, kind in kinds]
+    fields = ", ".join(f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
+    return F.expr(f"unhex(sha2(concat({fields}), 256))")
 
 
-def _thin_copies(stream: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop the copies within each Arrow batch, before the shuffle.
+def _digested(stream: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    """Add the `_digest` of the columns, and drop the copies within each Arrow batch, before the shuffle.
 
     On a stream Spark doesn't combine duplicates map-side, so a record that a faulty sender repeats a
     billion times would all be shuffled to one task.
@@ -39,13 +54,12 @@ def _thin_copies(stream: DataFrame, columns: list[str]) -> DataFrame:
 
     def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(columns, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            # Distinct values are numbered in the order in which they first occur.
+            numbers = batch["_digest"].dictionary_encode().indices.to_numpy()
+            yield batch.filter(np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)
 
-    # A stream's state compares bytes. Adding 0 turns -0.0 into 0.0, which a batch counts as equal too.
-    by_value = {name: F.col(name) + 0.0 for name, kind in stream.dtypes if kind == "double" and name in columns}
-    return stream.withColumns(by_value).mapInArrow(first_copies, stream.schema)
+    digested = stream.withColumn("_digest", row_digest(stream, columns))
+    return digested.mapInArrow(first_copies, digested.schema)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

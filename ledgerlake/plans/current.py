@@ -6,7 +6,7 @@ nulls last, so the winner never depends on the order or the batches in which row
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +19,13 @@ from ledgerlake.operators.cleaning import band_credit_score, normalize_phone, pa
 from ledgerlake.operators.duplicates import first_per_key
 
 
-def delivery_order(feed: Feed) -> list[Column]:
-    """The latest load first, then the smallest raw values."""
-    return [F.desc(LOAD_TIME), *[F.asc_nulls_last(column) for column in feed.columns[1:]]]
+def delivery_order(feed: Feed, needed: Sequence[str] = ()) -> list[Column]:
+    """The latest load first, then the smallest raw values.
+
+    If only some columns are `needed`, the ones after the last of them can't change their values, and aren't read.
+    """
+    last = max(map(feed.columns.index, needed or feed.columns))
+    return [F.desc(LOAD_TIME), *[F.asc_nulls_last(column) for column in feed.columns[1 : last + 1]]]
 
 
 @dataclass(frozen=True)
@@ -39,13 +43,15 @@ class Versioning:
     altered: tuple[str, ...] = ()
     version_time: str | None = None
 
-    def winners(self, raw: DataFrame) -> DataFrame:
-        """The winning raw row of each id. Rows without an id are left out."""
+    def winners(self, raw: DataFrame, needed: Sequence[str] = (), then: Sequence[str] = ()) -> DataFrame:
+        """The winning raw row of each id; of equal rows, the first by `then`. Rows without an id are left out."""
         newest = [parse_time(self.version_time).desc_nulls_last()] if self.version_time else []
-        return first_per_key(raw.where(present(self.feed.key)), [self.feed.key], newest + delivery_order(self.feed))
+        order = [*newest, *delivery_order(self.feed, needed), *then]
+        return first_per_key(raw.where(present(self.feed.key)), [self.feed.key], order)
 
-    def current(self, raw: DataFrame) -> DataFrame:
-        return self.clean(self.winners(raw))
+    def current(self, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The cleaned winners: all their columns, or only some of the delivered ones."""
+        return self.clean(self.winners(raw, columns)).select(*columns or "*")
 
 
 def _clean_transactions(winners: DataFrame) -> DataFrame:

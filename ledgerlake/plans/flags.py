@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.times import as_utc, clock_time
 from ledgerlake.functions.values import hash_first, present
+from ledgerlake.operators.joins import lookup
 from ledgerlake.rules import (
     DEFAULT_FRAUD_RULES,
     NEW_LOCATION,
@@ -36,10 +37,12 @@ def raise_flags(
 
 def single_transaction_tests(rules: FraudRules = DEFAULT_FRAUD_RULES) -> dict[Flag, Column]:
     """The four tests that need nothing but the enriched row. Text compares exactly, and null meets none."""
+    names = rules.watched_names
+    is_watched = F.col("_is_watched") if isinstance(names, DataFrame) else F.col("customer_name").isin(*names)
     return {
         UNUSUAL_AMOUNT: F.col("amount") > rules.amount_limit,
         NEW_LOCATION: F.col("location") != rules.usual_location,
-        WATCHLIST: F.col("customer_name").isin(*rules.watched_names),
+        WATCHLIST: is_watched,
         PATTERN: F.col("transaction_type") == rules.suspicious_type,
     }
 
@@ -48,6 +51,9 @@ def single_transaction_flags(
     enriched: DataFrame, clock: datetime | None = None, rules: FraudRules = DEFAULT_FRAUD_RULES
 ) -> DataFrame:
     """One flag for each row and test that it meets, in a single pass over a batch or a stream."""
+    if isinstance(rules.watched_names, DataFrame):
+        watched = rules.watched_names.toDF("customer_name").distinct().withColumn("_is_watched", F.lit(True))
+        enriched = lookup(enriched, watched, ["customer_name"], "left")
     met = F.array(*[F.when(test, _label(flag)) for flag, test in single_transaction_tests(rules).items()])
     return _published(enriched.select("transaction_id", F.explode(met).alias("flag")).where(present("flag")), clock)
 

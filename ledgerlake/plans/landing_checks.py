@@ -12,7 +12,7 @@ from ledgerlake.feeds import FEEDS, Feed
 from ledgerlake.functions.text import is_blank
 from ledgerlake.functions.values import typed
 from ledgerlake.operators.joins import lookup
-from ledgerlake.sources.landing import FILE_KEY, file_headers, with_declared_types
+from ledgerlake.sources.landing import FILE_KEY, fields, file_headers, header_names, records
 
 # A field in double quotes, inside which a backslash escapes the next character.
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
@@ -23,10 +23,6 @@ def _by_feed(value: Callable[[Feed], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("folder") == feed.folder, value(feed)) for feed in FEEDS])
 
 
-def _fields(feed: Feed) -> Column:
-    return F.from_csv("line_text", feed.text_schema.simpleString())
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
     """The data lines of the three feeds, each with the first `reason` to set it aside, or null if it is sound."""
 
@@ -38,7 +34,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         )
         for field in feed.schema:
             if field.dataType != StringType():
-                text = _fields(feed)[field.name]
+                text = fields(feed)[field.name]
                 reason = reason.when(typed(text, field.dataType).isNull() & text.isNotNull(), "bad_number")
         return reason
 
@@ -55,7 +51,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def sound_records(checked: DataFrame, feed: Feed) -> DataFrame:
     """The sound lines of one feed, split into its declared columns."""
     sound = checked.where((F.col("folder") == feed.folder) & F.isnull("reason"))
-    return with_declared_types(sound.select(F.inline(F.array(_fields(feed)))), feed)
+    return records(sound, feed)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -69,7 +65,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         F.expr("greatest(sum(IF(text IS NULL, 0, copies)) - 1, 0) AS data_lines"),
         F.count("text").alias("texts"),
     )
-    names = F.expr("transform(split(header.text, ','), name -> lower(trim(name)))")
+    names = header_names("header.text")
     declared = _by_feed(lambda feed: F.lit(feed.columns))
     status = (
         F.when(F.isnull("header"), "missing")

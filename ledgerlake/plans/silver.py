@@ -3,16 +3,13 @@
 Duplicates are judged on the raw row, load stamp included. So a record that is delivered again in a later
 load stays, and so do two rows that only cleaning makes equal. `plans.current` keeps one row per id instead.
 
-By default a stream remembers every row for good. Since copies share their stamp, it can instead be given a
-`memory` such as "2 days", after which a load is forgotten. That bounds the state and changes no result, as
-long as bronze never gets rows whose stamp is that much older than its newest: those would be dropped.
+A stream remembers a digest of every row for good, so that no row is ever late, in whatever order it comes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.feeds import LOAD_TIME
 from ledgerlake.operators.cleaning import (
     band_credit_score,
     fill_nulls,
@@ -23,45 +20,40 @@ from ledgerlake.operators.cleaning import (
     parse_time_column,
     split_address,
 )
-from ledgerlake.operators.duplicates import drop_duplicate_rows, drop_recent_duplicates
+from ledgerlake.operators.duplicates import drop_duplicate_rows
+from ledgerlake.rules import REPORTING_ZONE
 
 
-def clean_customers(bronze: DataFrame, memory: str | None = None) -> DataFrame:
+def clean_customers(bronze: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Distinct customer rows with filled gaps, address parts, typed dates, a bare phone and a credit band.
 
     Gaps are filled first, so a missing score counts as 0 ("very poor") and a missing phone ends up empty.
     """
     return (
-        _distinct(bronze, memory)
+        drop_duplicate_rows(bronze)
         .transform(split_address)
         .transform(fill_nulls)
         .transform(parse_customer_dates)
         .transform(normalize_phone)
         .transform(band_credit_score)
-        .transform(localize_load_time)
+        .transform(localize_load_time, zone)
     )
 
 
-def clean_transactions(bronze: DataFrame, memory: str | None = None, *, fill: bool = False) -> DataFrame:
+def clean_transactions(bronze: DataFrame, zone: str = REPORTING_ZONE, *, fill: bool = False) -> DataFrame:
     """Distinct transaction rows in silver's form. Nulls stay, unless `fill` replaces them beforehand."""
-    return standardize_transactions(_distinct(fill_nulls(bronze) if fill else bronze, memory))
+    return standardize_transactions(drop_duplicate_rows(fill_nulls(bronze) if fill else bronze), zone)
 
 
-def standardize_transactions(bronze: DataFrame) -> DataFrame:
+def standardize_transactions(bronze: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Parse the event time, lower-case the channel and localize the load stamp."""
     return (
         bronze.transform(parse_time_column, "timestamp")
         .transform(lowercase_column, "channel")
-        .transform(localize_load_time)
+        .transform(localize_load_time, zone)
     )
 
 
-def clean_branches(bronze: DataFrame, memory: str | None = None) -> DataFrame:
+def clean_branches(bronze: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Distinct branch rows with filled gaps."""
-    return _distinct(bronze, memory).transform(fill_nulls).transform(localize_load_time)
-
-
-def _distinct(bronze: DataFrame, memory: str | None) -> DataFrame:
-    if memory and bronze.isStreaming:
-        return drop_recent_duplicates(bronze, bronze.columns, LOAD_TIME, memory)
-    return drop_duplicate_rows(bronze)
+    return drop_duplicate_rows(bronze).transform(fill_nulls).transform(localize_load_time, zone)

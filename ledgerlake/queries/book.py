@@ -32,12 +32,12 @@ class Book(Extracts):
     def enriched(self) -> DataFrame:
         return enrich(self.silver(TRANSACTIONS), self.silver(CUSTOMERS), self.silver(BRANCHES))
 
-    def current_transactions(self) -> DataFrame:
-        return TRANSACTION_VERSIONS.current(self.raw(TRANSACTIONS))
+    def current_transactions(self, *columns: str) -> DataFrame:
+        return TRANSACTION_VERSIONS.current(self.raw(TRANSACTIONS), columns)
 
     def stored_transactions(self, *columns: str) -> DataFrame:
         """The ids and the given columns of the current transactions, stored for a job that scans them often."""
-        return materialize(self.current_transactions().select("transaction_id", CUSTOMER_REF, *columns))
+        return materialize(self.current_transactions("transaction_id", CUSTOMER_REF, *columns))
 
     def current_customers(self) -> DataFrame:
         return CUSTOMER_VERSIONS.current(self.raw(CUSTOMERS))

@@ -7,11 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.feeds import BRANCHES, CUSTOMERS, FEEDS, LOAD_TIME, TRANSACTIONS, Feed
-from ledgerlake.jobs import bronze, gold, inventory, medallion, silver
+from ledgerlake.feeds import BRANCHES, CUSTOMERS, FEEDS, LOAD_TIME, LOCAL_LOAD_TIME, TRANSACTIONS, Feed
+from ledgerlake.jobs import bronze, gold, inventory, medallion, repair, silver
 from ledgerlake.operators.joins import union_all
+from ledgerlake.plans.rule_changes import compare_hits, rule_hits
 from ledgerlake.queries.book import MID_YEAR, YEAR_END, Book, Sandbox
+from ledgerlake.rules import FraudRules, SegmentRules, Settings
 from ledgerlake.session import run_together
+from ledgerlake.sources.folders import materialize
 from ledgerlake.sources.landing import restore_files
 from ledgerlake.streaming.runner import catch_up, finish
 
@@ -86,6 +89,36 @@ def medallion_resumed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(rows.select(F.lit(number).alias("run_no"), "*") for number, rows in enumerate(counts, 1))
 
 
+def medallion_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags and segments that come and go when a second run has other thresholds and the watchlist's names."""
+    book, box, zone = Book(spark, data_dir), Sandbox.create(spark, with_layers=False), "Europe/Berlin"
+    restore_files(book.landing_lines(), box.landing)
+
+    def hits_under(settings: Settings) -> DataFrame:
+        medallion.run(box.warehouse, box.landing, box.checkpoints, YEAR_END, settings)
+        return rule_hits(*[gold.table(box.warehouse, name).read() for name in (gold.FLAGS, gold.SEGMENTS)])
+
+    before = materialize(hits_under(Settings(zone=zone)))
+    segment_rules = SegmentRules(high_value_total=25_000, credit_risk_score=650, loyal_days=1095)
+    names = book.watchlist().select("listed_name")
+    fraud_rules = FraudRules(amount_limit=5000, velocity_limit=20, usual_location="Usual_Location", watched_names=names)
+    after = hits_under(Settings(segment_rules, fraud_rules, zone))
+    loaded_at = silver.table(box.warehouse, TRANSACTIONS).read().select(F.max(LOCAL_LOAD_TIME)).scalar()
+    return compare_hits(before, after).withColumn("loaded_at", loaded_at)
+
+
+def misread_file_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each table loses and gains when the files with swapped columns are loaded by name instead."""
+    box = Sandbox.create(spark, with_layers=False)
+    restore_files(Book(spark, data_dir).landing_lines(), box.landing)
+    medallion.run(box.warehouse, box.landing, box.checkpoints, YEAR_END)
+    # The report's sums can differ in their last digits from one run to the next.
+    tables = [table for table in medallion.tables(box.warehouse) if table.name != gold.REPORT]
+    before = run_together(spark, *[partial(materialize, table.read()) for table in tables])
+    repair.repair_misread_files(box.warehouse, box.landing, box.checkpoints, YEAR_END)
+    return union_all(map(inventory.row_changes, tables, before))
+
+
 def continuous_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver transactions from a feed that keeps polling while three deliveries land, and is restarted once."""
     box = Sandbox.create(spark, with_layers=False)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.feeds import BRANCHES, CUSTOMERS, TRANSACTIONS
+from ledgerlake.feeds import BRANCH_REF, BRANCHES, CUSTOMER_REF, CUSTOMERS, TRANSACTIONS
 from ledgerlake.jobs import gold, silver
 from ledgerlake.plans.silver import clean_transactions
 from ledgerlake.queries.book import YEAR_END, Book, Sandbox
@@ -14,7 +14,8 @@ from ledgerlake.session import run_together
 from ledgerlake.streaming import redelivery
 from ledgerlake.streaming.activity import ChannelHours, CustomerSessions, RowCounts
 from ledgerlake.streaming.alerts import HighValueAlerts, PendingSettlements, VelocityAlerts
-from ledgerlake.streaming.replay import deliveries, replay
+from ledgerlake.streaming.holding import ReleasedTransactions
+from ledgerlake.streaming.replay import deliveries, joint_deliveries, replay
 from ledgerlake.streaming.runner import MaintainedTable, append_to, finish, running
 
 
@@ -91,6 +92,17 @@ def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(Book(spark, data_dir), PendingSettlements)
 
 
+def stream_held_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silver transaction with the load from which its customer and branch were known, if there was one."""
+    book, box = Book(spark, data_dir), Sandbox.create(spark)
+    job = ReleasedTransactions(box.warehouse, box.checkpoints)
+    for streams in joint_deliveries([book.raw(feed) for feed in (TRANSACTIONS, CUSTOMERS, BRANCHES)]):
+        finish(job.start(*streams))
+    return job.outcomes().select(
+        "transaction_id", CUSTOMER_REF, BRANCH_REF, "amount", "timestamp", "arrived_at", "released_at", "outcome"
+    )
+
+
 def _replayed(book: Book, kind: type[MaintainedTable]) -> DataFrame:
     box = Sandbox.create(book.spark)
     job = kind(box.warehouse, box.checkpoints)

@@ -88,8 +88,8 @@ def fraud_flag_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     at_year_end = [book.silver(feed) for feed in (TRANSACTIONS, CUSTOMERS, BRANCHES)]
     at_mid_year = [rows.where(loaded_before(MID_YEAR)) for rows in at_year_end]
     for clock, silver in ((MID_YEAR, at_mid_year), (YEAR_END, at_year_end)):
-        cases = upkeep.merge_flag_cases(box.warehouse, box.checkpoints, raise_flags(enrich(*silver), clock), clock)
-    return cases.read().drop("bucket")
+        cases = upkeep.merge_flag_cases(box.warehouse, raise_flags(enrich(*silver), clock), clock)
+    return cases.read()
 
 
 def segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

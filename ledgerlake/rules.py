@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -48,12 +51,12 @@ class SegmentRules:
 
 @dataclass(frozen=True)
 class FraudRules:
-    """Thresholds and fixed values of the fraud rules."""
+    """Thresholds and fixed values of the fraud rules. Many `watched_names` can be a DataFrame of one column."""
 
     amount_limit: float = 10_000
     velocity_limit: int = 5
     usual_location: str = "usual_location"
-    watched_names: tuple[str, ...] = ("Watchlisted Name 1", "Watchlisted Name 2")
+    watched_names: Sequence[str] | DataFrame = ("Watchlisted Name 1", "Watchlisted Name 2")
     suspicious_type: str = "suspicious"
 
     velocity_hours: int = 24
@@ -66,3 +69,18 @@ class FraudRules:
 
 DEFAULT_SEGMENT_RULES = SegmentRules()
 DEFAULT_FRAUD_RULES = FraudRules()
+
+# The zone in which silver shows load times.
+REPORTING_ZONE = "Asia/Kolkata"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """All that a scheduled run lets its user decide."""
+
+    segments: SegmentRules = DEFAULT_SEGMENT_RULES
+    fraud: FraudRules = DEFAULT_FRAUD_RULES
+    zone: str = REPORTING_ZONE
+
+
+DEFAULT_SETTINGS = Settings()

@@ -6,11 +6,14 @@ Fields bind by position; missing, empty and unreadable ones are null, and extra
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerlake.feeds import FEEDS, Feed
 from ledgerlake.functions.text import is_blank
@@ -22,25 +25,95 @@ from ledgerlake.sources.folders import make_folder
 FILE_KEY = ["folder", "file_name"]
 LINES_PER_PIECE = 1_000_000
 
-_CSV_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
+_FILE = "_metadata.file_path AS file"
 
 
-def read_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    """All files of a feed, as one batch."""
-    fields = spark.read.options(**_CSV_OPTIONS).csv(f"{landing}/{feed.folder}", feed.text_schema)
-    return with_declared_types(fields, feed)
+def read_feed(spark: SparkSession, landing: str, feed: Feed, reordered: DataFrame | None = None) -> DataFrame:
+    """All files of a feed, as one batch. The fields of some `reordered_files` can be bound by name instead."""
+    if reordered is None:
+        return records(_data_lines(_text(spark.read, landing, feed)), feed)
+    return _readings(_text(spark.read, landing, feed), feed, reordered).select("correct.*")
 
 
-def stream_feed(spark: SparkSession, landing: str, feed: Feed, **options: str) -> DataFrame:
-    """The files of a feed as they land."""
+def stream_feed(spark: SparkSession, landing: str, feed: Feed, archive: str | None = None, **options: str) -> DataFrame:
+    """The files of a feed as they land. Loaded ones can be moved to an `archive` folder, to keep listings short."""
+    if archive:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
     # By default a stream skips files that are a week older than the newest, as a late copy may well be.
-    reader = spark.readStream.options(**_CSV_OPTIONS, maxFileAge="36500d", **options)
-    return with_declared_types(reader.csv(f"{landing}/{feed.folder}", feed.text_schema), feed)
+    return records(_data_lines(_text(spark.readStream.options(maxFileAge="36500d", **options), landing, feed)), feed)
 
 
-def with_declared_types(fields: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's columns, with the number fields turned from text into numbers."""
-    return fields.select(*[typed(field.name, field.dataType).alias(field.name) for field in feed.schema])
+def fields(feed: Feed) -> Column:
+    """The fields of `line_text`, as text, under the feed's column names."""
+    return F.from_csv("line_text", feed.text_schema.simpleString())
+
+
+def records(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Data lines as the feed's columns, with the number fields turned from text into numbers."""
+    texts = lines.select(F.inline(F.array(fields(feed))))
+    return texts.select(*[typed(field.name, field.dataType).alias(field.name) for field in feed.schema])
+
+
+def header_names(header: str) -> Column:
+    return F.expr(f"transform(split({header}, ','), name -> lower(trim(name)))")
+
+
+def reordered_files(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
+    """Each `file` whose header has the declared columns in another order, with their `positions` in it."""
+    names, declared = header_names("line_text"), F.lit(feed.columns)
+    beginnings = _text(spark.read, landing, feed).where("_metadata.file_block_start = 0")
+    return (
+        _marked_lines(beginnings, _FILE)
+        .where(F.col("is_header") & (names != declared) & (F.sort_array(names) == F.sort_array(declared)))
+        .select("file", F.transform(declared, lambda name: F.array_position(names, name) - 1).alias("positions"))
+    )
+
+
+def both_readings(spark: SparkSession, landing: str, feed: Feed, reordered: DataFrame) -> DataFrame:
+    """Each data line of some `reordered_files`, `misread` by position and `correct` by name. No other is opened."""
+    names = [name for (name,) in reordered.select("file").collect()]
+    return _readings(_text(spark.read, landing, feed).where(F.col("_metadata.file_path").isin(names)), feed, reordered)
+
+
+def _readings(text: DataFrame, feed: Feed, reordered: DataFrame) -> DataFrame:
+    def record(values: Sequence[Column | str]) -> Column:
+        return F.struct(*[typed(value, field.dataType).alias(field.name) for value, field in zip(values, feed.schema)])
+
+    lines = lookup(_data_lines(text, _FILE), reordered, ["file"], "left")
+    places = [F.coalesce(F.col("positions")[place], F.lit(place)) for place in range(len(feed.columns))]
+    return lines.select("positions", F.inline(F.array(fields(feed)))).select(
+        record(feed.columns).alias("misread"),
+        record([F.array(*feed.columns)[place] for place in places]).alias("correct"),
+    )
+
+
+def _text(reader: DataFrameReader | DataStreamReader, landing: str, feed: Feed) -> DataFrame:
+    """Lines are read as text, because the CSV reader would also skip those that hold nothing but tabs."""
+    return reader.text(f"{landing}/{feed.folder}", recursiveFileLookup=True)
+
+
+def _data_lines(text: DataFrame, *more: str) -> DataFrame:
+    return _marked_lines(text, *more).where("NOT is_header")
+
+
+def _marked_lines(text: DataFrame, *more: str) -> DataFrame:
+    """The lines that aren't blank, and whether each `is_header`.
+
+    Only the order within a task tells which line of a file comes first, and no SQL function sees that order
+    without a shuffle. A long file is still read in parts, of which only the first has a header.
+    """
+
+    def mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros(1, np.int64)
+        for batch in batches:
+            begun = np.append(last, batch["beginning_of"].to_numpy())
+            last = begun[-1:]
+            is_header = (begun[1:] != begun[:-1]) & (begun[1:] != 0)
+            yield batch.drop_columns("beginning_of").append_column("is_header", pa.array(is_header))
+
+    beginning_of = "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), 0) AS beginning_of"
+    lines = text.selectExpr("value AS line_text", *more, beginning_of).where(~is_blank("line_text"))
+    return lines.mapInArrow(mark_headers, lines.drop("beginning_of").schema.add("is_header", "boolean"))
 
 
 def create_landing_zone(spark: SparkSession, landing: str) -> None:

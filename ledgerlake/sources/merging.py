@@ -1,113 +1,118 @@
-"""Merge changes into a partitioned file table by rewriting only the partitions that they touch.
+"""Tables whose rows change, kept as a log of the changes.
 
-Overwriting partitions is not atomic, and a merge reads the very partitions that it replaces. So the new
-rows are staged in the job's checkpoint folder first, and marked as pending until the table has them. The
-next merge completes a pending change before it reads the table, and skips a change that is already done.
-That makes every merge take effect exactly once, additive ones included, wherever a run fails.
+Each batch writes the rows that it adds, alters or removes, and no others, as a partition of its own. The row of
+a key is its latest entry. A batch looks only at the partitions of earlier batches, so running it again after a
+failure gives the same partition again, also where it adds to totals.
 
 A table takes one merging job at a time.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerlake.operators.duplicates import first_per_key
 from ledgerlake.operators.joins import lookup
-from ledgerlake.sources.folders import SHORT_LIVED, make_folder, move_folder, names_in
+from ledgerlake.sources.folders import materialized
 from ledgerlake.sources.warehouse import Table
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+BATCH = "batch_id"
+REMOVED = "is_removed"
 
-DEFAULT_BUCKETS = 8
 
-_PENDING, _DONE, _EMPTIED = "_pending-", "_done-", "_emptied-"
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition value for tables that have no time to be partitioned by."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def replacing(keys: Sequence[str]) -> Combine:
-    """The plain upsert: changed rows take the place of the stored rows with the same keys."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = lookup(stored, changes.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
-        return kept.unionByName(changes)
-
-    return combine
-
-
-def sharing(key: str) -> Combine:
-    """Select the stored rows whose key occurs in the changes."""
-    return lambda stored, changes: lookup(stored, changes.select(key).distinct(), [key], "left_semi")
+def sharing(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that agree with one of the changes in the columns."""
+    return lookup(rows, changes.select(*columns).distinct(), columns, "left_semi", match_nulls=True)
 
 
 @dataclass(frozen=True)
-class MergeTarget:
-    """A partitioned table, and the checkpoint folder of the job that maintains it."""
+class ChangeLog:
+    """The catalog table `<name>_changes`, and the `view` `<name>` of the latest row of each key.
+
+    The view leaves out the `internal` columns, which only the job needs.
+    """
 
-    table: Table
-    checkpoints: str
+    view: Table
+    keys: Sequence[str]
+    internal: Sequence[str] = ()
 
     @property
-    def staging(self) -> str:
-        return f"{self.checkpoints}/{self.table.name}/staged"
-
-    def merge(
-        self, changes: DataFrame, combine: Combine, affected: Combine | None = None, batch_id: int | None = None
-    ) -> list:
-        """Apply one change, and return the values of the partitions that it touches.
-
-        Args:
-            changes: Rows that carry the table's partition column, with values fit for a folder name. They
-                are read more than once, so materialize them if they are costly or come from a stream's state.
-            combine: Makes the new rows of the touched partitions from their stored rows and the changes.
-            affected: Finds the stored rows that the changes may alter although they lie in other partitions.
-            batch_id: The id of a stream's batch, by which a second attempt at it is recognised.
+    def table(self) -> Table:
+        return replace(self.view, name=f"{self.view.name}_changes", partition_by=BATCH)
+
+    def create(self, schema: StructType) -> None:
+        if self.view.exists():
+            return
+        self.table.create(StructType(list(schema)).add(REMOVED, "boolean").add(BATCH, "long"))
+        published = ", ".join(f"`{name}`" for name in schema.names if name not in self.internal)
+        place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {BATCH} DESC)"
+        self.view.spark.sql(f"""
+            CREATE VIEW {self.view.identifier} AS SELECT {published}
+            FROM (SELECT *, {place} AS _place FROM {self.table.identifier}) WHERE _place = 1 AND NOT {REMOVED}
+        """)
+
+    def read(self) -> DataFrame:
+        return self.latest(self.table.read()).drop(*self.internal)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The entries of all earlier batches. Narrow them down to some keys, and take their `latest`."""
+        return self.table.read().where(F.col(BATCH) < batch_id)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that a batch has added or altered."""
+        return self.table.read().where((F.col(BATCH) == batch_id) & ~F.col(REMOVED)).drop(BATCH, REMOVED)
+
+    def latest(self, entries: DataFrame) -> DataFrame:
+        """The rows that some entries leave."""
+        return self._standing(entries).drop(BATCH, REMOVED)
+
+    def next_batch(self) -> int:
+        """An id for a change that doesn't come from a stream."""
+        return max(self._batches(), default=-1) + 1
+
+    def write(self, batch_id: int, entries: DataFrame) -> None:
+        """Store all entries of a batch: rows that say whether their key `is_removed`."""
+        self.table.write(entries.withColumn(BATCH, F.lit(batch_id)))
+        # A stream writes through a session of its own, of which the warehouse's session would know nothing.
+        self.view.spark.catalog.refreshTable(self.table.identifier)
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Let rows take the place of those with the same keys."""
+        self.write(batch_id, rows.withColumn(REMOVED, F.lit(False)))
+
+    def revise(self, batch_id: int, entries: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows that some entries leave by what `revised` makes of them, writing only the difference."""
+        with materialized(self.latest(entries)) as stored:
+            old, new = (
+                rows.select(F.struct(*self.keys).alias("key"), F.struct(*stored.columns).alias(name))
+                for name, rows in (("old", stored), ("new", revised(stored)))
+            )
+            different = old.join(new, "key", "full").where("old IS DISTINCT FROM new")
+            changes = different.selectExpr("coalesce(new, old) AS row", f"new IS NULL AS {REMOVED}")
+            self.write(batch_id, changes.select("row.*", REMOVED))
+
+    def compact(self) -> None:
+        """Discard superseded entries, which rewrites the table. Run it now and then, while the job is at rest.
+
+        The newest batch may yet be run again, so the older ones are gathered in the one before it. They are
+        then emptied from the oldest on, so that readers see the same rows wherever this fails.
         """
-        change_id = uuid.uuid4().hex if batch_id is None else str(batch_id)
-        self._publish_pending()
-        stored = self.table.read()
-        touched = self._touched_partitions(stored, changes, affected)
-        if touched and _DONE + change_id not in names_in(self.table.spark, self.staging):
-            rows = combine(stored.where(F.col(self.table.partition_by).isin(touched)), changes)
-            self._stage(rows, touched, change_id)
-            self._publish_pending()
-        return touched
-
-    def _touched_partitions(self, stored: DataFrame, changes: DataFrame, affected: Combine | None) -> list:
-        values = changes.select(self.table.partition_by)
-        if affected:
-            values = affected(stored, changes).select(self.table.partition_by).union(values)
-        return [row[0] for row in values.distinct().collect()]
-
-    def _stage(self, rows: DataFrame, touched: list, change_id: str) -> None:
-        spark, column = self.table.spark, self.table.partition_by
-        # The rebalance hint gathers small partitions into few files and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", column).write.options(**SHORT_LIVED, partitionOverwriteMode="static")
-        writer.parquet(self.staging, mode="overwrite", partitionBy=column)
-        staged = names_in(spark, self.staging)
-        for value in touched:
-            if f"{column}={value}" not in staged:
-                make_folder(spark, f"{self.staging}/{_EMPTIED}{value}")
-        make_folder(spark, f"{self.staging}/{_PENDING}{change_id}")
-
-    def _publish_pending(self) -> None:
-        spark = self.table.spark
-        staged = names_in(spark, self.staging)
-
-        def marked(prefix: str) -> list[str]:
-            return [name.removeprefix(prefix) for name in staged if name.startswith(prefix)]
-
-        for change_id in marked(_PENDING):
-            if marked(f"{self.table.partition_by}="):
-                self.table.write(spark.read.schema(self.table.read().schema).parquet(self.staging))
-            for value in marked(_EMPTIED):
-                self.table.empty_partition(value)
-            move_folder(spark, f"{self.staging}/{_PENDING}{change_id}", f"{self.staging}/{_DONE}{change_id}")
+        target = self.next_batch() - 2
+        older = sorted(batch for (batch,) in self.before(target).select(BATCH).distinct().collect())
+        if older:
+            moved = self._standing(self.before(target + 1)).where(F.col(BATCH) < target)
+            self.table.write(moved.withColumn(BATCH, F.lit(target)), "append")
+        for batch in older:
+            self.table.empty_partition(batch)
+
+    def _standing(self, entries: DataFrame) -> DataFrame:
+        return first_per_key(entries, self.keys, [F.desc(BATCH)]).where(~F.col(REMOVED))
+
+    def _batches(self) -> list[int]:
+        partitions = self.view.spark.sql(f"SHOW PARTITIONS {self.table.identifier}").collect()
+        return [int(name.removeprefix(f"{BATCH}=")) for (name,) in partitions]

@@ -73,6 +73,12 @@ class Table:
     def identifier(self) -> str:
         return f"{self.warehouse.schema_name(self.layer)}.{_identifier(self.name)}"
 
+    @property
+    def folder(self) -> str:
+        """Where the catalog says that the table's files lie."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
+        return next(row.data_type for row in reversed(described) if row.col_name == "Location")
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.feeds import CUSTOMER_REF
-from ledgerlake.functions.times import month_label, parse_time
+from ledgerlake.functions.times import parse_time
 from ledgerlake.functions.values import present
 from ledgerlake.operators.cleaning import parse_time_column
 from ledgerlake.operators.duplicates import drop_duplicate_rows
-from ledgerlake.operators.joins import lookup
-from ledgerlake.sources.merging import replacing
+from ledgerlake.sources.folders import materialized
+from ledgerlake.sources.merging import ChangeLog, sharing
 from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming.redelivery import first_deliveries
-from ledgerlake.streaming.runner import BACKLOG, MaintainedTable, Pace
+from ledgerlake.streaming.runner import BACKLOG, MaintainedTable, MergedTable, Pace
 
 
 def customer_events(raw: DataFrame) -> DataFrame:
@@ -30,18 +30,13 @@ def customer_events(raw: DataFrame) -> DataFrame:
     return drop_duplicate_rows(events.where(present(*events.columns)))
 
 
-class WindowTable(MaintainedTable):
-    """A table of time windows, partitioned by the `month` of their `window_start`."""
+class WindowTable(MergedTable):
+    """A table of time windows."""
 
-    def _upsert_windows(self, windows: DataFrame, keys: list[str], pace: Pace) -> StreamingQuery:
+    def _upsert_windows(self, windows: DataFrame, pace: Pace) -> StreamingQuery:
         """Publish each change of a streaming aggregate in place of the window's earlier row."""
-        rows = windows.withColumn("month", month_label("window_start"))
-        self.table.create(rows.schema)
-
-        def upsert(changes: DataFrame, batch_id: int) -> None:
-            self._merge_computed(self.table, changes, batch_id, replacing(["window_start", *keys]))
-
-        return self._for_each_batch(rows, upsert, pace, "update")
+        self.log.create(windows.schema)
+        return self._for_each_batch(windows, lambda rows, batch_id: self.log.upsert(batch_id, rows), pace, "update")
 
 
 @dataclass(frozen=True)
@@ -72,8 +67,8 @@ class ChannelHours(WindowTable):
     """The gold table of hourly counts and amounts per channel and status. A redelivery counts once."""
 
     @property
-    def table(self) -> Table:
-        return self.warehouse.table("gold", "channel_hours", "month")
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.warehouse.table("gold", "channel_hours"), ["window_start", "channel", "status"])
 
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
         hour = F.date_trunc("hour", "timestamp").alias("window_start")
@@ -83,11 +78,11 @@ class ChannelHours(WindowTable):
             .groupBy(hour, F.lower("channel").alias("channel"), "status")
             .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount"))
         )
-        return self._upsert_windows(hours, ["channel", "status"], pace)
+        return self._upsert_windows(hours, pace)
 
 
 @dataclass(frozen=True)
-class CustomerSessions(MaintainedTable):
+class CustomerSessions(MergedTable):
     """The gold table of bursts of activity: a customer's events with at most `gap_minutes` between them.
 
     Spark's own session windows need a watermark, and put all events of a customer into one task. Here a
@@ -98,25 +93,23 @@ class CustomerSessions(MaintainedTable):
     gap_minutes: int = 30
 
     @property
-    def table(self) -> Table:
-        return self.warehouse.table("gold", "customer_sessions", "month")
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.warehouse.table("gold", "customer_sessions"), [CUSTOMER_REF, "session_start"])
 
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
         events = customer_events(raw)
-        self.table.create(self._pieces(events).schema)
+        self.log.create(self._pieces(events).schema)
         return self._for_each_batch(events, self._apply, pace)
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        self._merge_computed(self.table, self._pieces(events), batch_id, self._join_up, self._reaching_into)
-
-    @property
-    def _gap(self) -> str:
-        return f"INTERVAL {self.gap_minutes} MINUTES"
+        with materialized(self._pieces(events), self.warehouse.spark) as pieces:
+            affected = sharing(self.log.before(batch_id), pieces, [CUSTOMER_REF])
+            self.log.revise(batch_id, affected, lambda stored: self._joined_up(stored.unionByName(pieces)))
 
     def _pieces(self, events: DataFrame) -> DataFrame:
         slot = F.expr(f"floor(unix_seconds(timestamp) / {self.gap_minutes * 60}) AS slot")
         return (
-            events.groupBy(CUSTOMER_REF, month_label("timestamp").alias("month"), slot)
+            events.groupBy(CUSTOMER_REF, slot)
             .agg(
                 F.min("timestamp").alias("session_start"),
                 F.max("timestamp").alias("session_end"),
@@ -125,26 +118,13 @@ class CustomerSessions(MaintainedTable):
             .drop("slot")
         )
 
-    def _reaching_into(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        """Stored sessions that come within the gap of another month, in which their customer has new events."""
-        first, last = f"trunc(session_start - {self._gap}, 'month')", f"trunc(session_end + {self._gap}, 'month')"
-        reaching = (
-            stored.withColumn("months", F.expr(f"sequence({first}, {last}, INTERVAL 1 MONTH)"))
-            .where("size(months) > 1")
-            .withColumn("reached", F.explode("months"))
-        )
-        active = pieces.selectExpr(CUSTOMER_REF, "trunc(session_start, 'month') AS reached").distinct()
-        return lookup(reaching, active, [CUSTOMER_REF, "reached"], "left_semi")
-
-    def _join_up(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    def _joined_up(self, pieces: DataFrame) -> DataFrame:
         timeline = Window.partitionBy(CUSTOMER_REF).orderBy("session_start")
         busy_until = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        opening = F.expr(f"IF(session_start <= busy_until + {self._gap}, NULL, session_start)")
+        opening = F.expr(f"IF(session_start <= busy_until + INTERVAL {self.gap_minutes} MINUTES, NULL, session_start)")
         return (
-            stored.unionByName(pieces)
-            .withColumn("busy_until", busy_until)
+            pieces.withColumn("busy_until", busy_until)
             .withColumn("session_start", F.max(opening).over(timeline))
             .groupBy(CUSTOMER_REF, "session_start")
             .agg(F.max("session_end").alias("session_end"), F.sum("transaction_count").alias("transaction_count"))
-            .withColumn("month", month_label("session_start"))
         )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlake.feeds import CUSTOMER_REF, LOAD_TIME
-from ledgerlake.functions.times import month_label
 from ledgerlake.functions.values import present, sum_or_zero, to_cents
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, DEFAULT_SEGMENT_RULES, FraudRules, SegmentRules
-from ledgerlake.sources.merging import DEFAULT_BUCKETS, MergeTarget, bucket_of, sharing
-from ledgerlake.sources.warehouse import Table
+from ledgerlake.sources.merging import ChangeLog, sharing
 from ledgerlake.streaming.activity import WindowTable, customer_events
-from ledgerlake.streaming.runner import BACKLOG, MaintainedTable, Pace
+from ledgerlake.streaming.runner import BACKLOG, MergedTable, Pace
 
 
 @dataclass(frozen=True)
@@ -31,8 +28,8 @@ class VelocityAlerts(WindowTable):
     slide_hours: int = 6
 
     @property
-    def table(self) -> Table:
-        return self.warehouse.table("gold", "velocity_alerts", "month")
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.warehouse.table("gold", "velocity_alerts"), [CUSTOMER_REF, "window_start"])
 
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
         window = F.window("timestamp", f"{self.rules.velocity_hours} hours", f"{self.slide_hours} hours")
@@ -43,11 +40,11 @@ class VelocityAlerts(WindowTable):
             .where(F.col("transaction_count") > self.rules.velocity_limit)
             .selectExpr(CUSTOMER_REF, "window.start AS window_start", "window.end AS window_end", "transaction_count")
         )
-        return self._upsert_windows(alerts, [CUSTOMER_REF], pace)
+        return self._upsert_windows(alerts, pace)
 
 
 @dataclass(frozen=True)
-class HighValueAlerts(MaintainedTable):
+class HighValueAlerts(MergedTable):
     """The gold table that announces each customer once, at the load that takes their total over the threshold.
 
     Batches must hold whole loads, in order. Copies of a row share their load, so they are removed within
@@ -55,40 +52,44 @@ class HighValueAlerts(MaintainedTable):
     """
 
     rules: SegmentRules = DEFAULT_SEGMENT_RULES
-    buckets: int = DEFAULT_BUCKETS
 
     needs_loads_in_order = True
 
     @property
-    def table(self) -> Table:
-        return self.warehouse.table("gold", "high_value_alerts")
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.warehouse.table("gold", "high_value_alerts"), [CUSTOMER_REF], ["raised_by"])
 
     @property
-    def totals(self) -> Table:
-        return self.warehouse.table("silver", "customer_running_totals", "bucket")
+    def totals(self) -> ChangeLog:
+        return ChangeLog(self.warehouse.table("silver", "customer_running_totals"), [CUSTOMER_REF])
+
+    @property
+    def logs(self) -> list[ChangeLog]:
+        return [self.log, self.totals]
 
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
         loads = self._loads(raw)
         self.totals.create(loads.schema)
-        self.table.create(loads.select(CUSTOMER_REF, "alert.*").schema)
+        self.log.create(loads.select(CUSTOMER_REF, "alert.*").schema)
         return self._for_each_batch(raw, self._apply, pace)
 
     def _apply(self, raw: DataFrame, batch_id: int) -> None:
-        self._merge_computed(self.totals, self._loads(raw), batch_id, self._accumulate)
-        raised = self.totals.read().where(present("alert")).select(CUSTOMER_REF, "alert.*")
-        self.table.write(raised.join(self.table.read(), CUSTOMER_REF, "left_anti"), "append")
+        affected = sharing(self.totals.before(batch_id), raw, [CUSTOMER_REF])
+        self.totals.revise(batch_id, affected, lambda stored: self._accumulate(stored, self._loads(raw), batch_id))
+        raised = self.totals.written_by(batch_id).select(CUSTOMER_REF, "alert.*")
+        self.log.upsert(batch_id, raised.where(F.col("raised_by") == batch_id))
 
     def _loads(self, raw: DataFrame) -> DataFrame:
-        no_alert = F.lit(None).cast("struct<reached_at: timestamp, total_amount: double, row_count: bigint>")
+        alert = "struct<reached_at: timestamp, total_amount: double, row_count: bigint, raised_by: bigint>"
         return (
             raw.where(present(CUSTOMER_REF))
             .distinct()
             .groupBy(CUSTOMER_REF, LOAD_TIME)
             .agg(sum_or_zero("amount").alias("amount"), F.count("*").alias("rows"))
-            .withColumns({"alert": no_alert, "bucket": bucket_of(CUSTOMER_REF, self.buckets)})
+            .withColumn("alert", F.lit(None).cast(alert))
         )
 
-    def _accumulate(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
+    def _accumulate(self, stored: DataFrame, loads: DataFrame, batch_id: int) -> DataFrame:
         """A customer's stored total stands for all their earlier loads, so the window has a row per new load."""
         so_far = Window.partitionBy(CUSTOMER_REF).orderBy(LOAD_TIME)
         total = to_cents(F.sum("amount").over(so_far))
@@ -96,11 +97,12 @@ class HighValueAlerts(MaintainedTable):
             F.col(LOAD_TIME).alias("reached_at"),
             total.alias("total_amount"),
             F.sum("rows").over(so_far).alias("row_count"),
+            F.lit(batch_id).cast("bigint").alias("raised_by"),
         )
         return (
             stored.unionByName(loads)
             .withColumn("alert", F.coalesce("alert", F.when(total > self.rules.high_value_total, standing)))
-            .groupBy(CUSTOMER_REF, "bucket")
+            .groupBy(CUSTOMER_REF)
             .agg(
                 F.max(LOAD_TIME).alias(LOAD_TIME),
                 F.sum("amount").alias("amount"),
@@ -111,7 +113,7 @@ class HighValueAlerts(MaintainedTable):
 
 
 @dataclass(frozen=True)
-class PendingSettlements(MaintainedTable):
+class PendingSettlements(MergedTable):
     """The gold table that follows each pending transaction to its outcome.
 
     The outcome is "completed" or "failed" if such a row is loaded within `hours` of the first pending one.
@@ -126,38 +128,40 @@ class PendingSettlements(MaintainedTable):
     needs_loads_in_order = True
 
     @property
-    def table(self) -> Table:
-        return self.warehouse.table("gold", "pending_settlements", "month")
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.warehouse.table("gold", "pending_settlements"), ["transaction_id"])
 
     def read(self) -> DataFrame:
         return super().read().where(present("pending_at"))
 
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
-        columns = "transaction_id string, pending_at timestamp, outcome string, settled_at timestamp, month string"
-        self.table.create(StructType.fromDDL(columns))
+        columns = "transaction_id string, pending_at timestamp, outcome string, settled_at timestamp"
+        self.log.create(StructType.fromDDL(columns))
         return self._for_each_batch(raw, self._apply, pace)
 
     def _apply(self, raw: DataFrame, batch_id: int) -> None:
         newest = raw.agg(F.unix_micros(F.max(LOAD_TIME))).first()[0]
         if newest is None:
             return
-        events = (
-            raw.where("transaction_id IS NOT NULL AND status IN ('pending', 'completed', 'failed')")
-            .selectExpr(
-                "transaction_id",
-                f"IF(status = 'pending', {LOAD_TIME}, NULL) AS pending_at",
-                "status AS outcome",
-                f"IF(status = 'pending', NULL, {LOAD_TIME}) AS settled_at",
-            )
-            .withColumn("month", month_label("pending_at"))
+        events = raw.where("transaction_id IS NOT NULL AND status IN ('pending', 'completed', 'failed')").selectExpr(
+            "transaction_id",
+            f"IF(status = 'pending', {LOAD_TIME}, NULL) AS pending_at",
+            "status AS outcome",
+            f"IF(status = 'pending', NULL, {LOAD_TIME}) AS settled_at",
+        )
+        entries = self.log.before(batch_id)
+        ids = self._perhaps_open(entries).select("transaction_id").union(events.select("transaction_id"))
+        self.log.revise(
+            batch_id,
+            sharing(entries, ids, self.log.keys),
+            lambda stored: self._settle(stored, events, now=f"timestamp_micros({newest})"),
         )
-        settle = partial(self._settle, now=f"timestamp_micros({newest})")
-        MergeTarget(self.table, self.checkpoints).merge(events, settle, self._still_open, batch_id)
 
-    @staticmethod
-    def _still_open(stored: DataFrame, events: DataFrame) -> DataFrame:
-        undecided = stored.where("outcome = 'waiting' OR pending_at IS NULL")
-        return undecided.union(sharing("transaction_id")(stored, events))
+    def _perhaps_open(self, entries: DataFrame) -> DataFrame:
+        """The undecided entries, but for those so old that an earlier batch must have decided them."""
+        entered = F.coalesce("pending_at", "settled_at")
+        oldest = entries.select(F.max(entered) - F.expr(f"INTERVAL {self.hours} HOURS")).scalar()
+        return entries.where(F.expr("outcome = 'waiting' OR pending_at IS NULL") & (entered >= oldest))
 
     def _settle(self, stored: DataFrame, events: DataFrame, now: str) -> DataFrame:
         deadline = f"pending_at + INTERVAL {self.hours} HOURS"
@@ -178,5 +182,4 @@ class PendingSettlements(MaintainedTable):
                 f"coalesce(settlement.outcome, IF({now} > {deadline}, 'overdue', 'waiting')) AS outcome",
                 "settlement.settled_at",
             )
-            .withColumn("month", month_label("pending_at"))
         )

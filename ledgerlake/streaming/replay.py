@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,21 +26,33 @@ def replay(raw: DataFrame, start: Callable[[DataFrame], StreamingQuery], parts:
 
 def deliveries(raw: DataFrame, parts: int = DELIVERIES) -> Iterator[DataFrame]:
     """Deliver raw rows to a stream in parts made of whole loads, and yield the stream after each."""
-    spark = raw.sparkSession
-    held, inbox = scratch_folder(spark), scratch_folder(spark)
-    writers = [rows.write.options(**SHORT_LIVED) for rows in split_by_load(raw, parts)]
-    run_together(spark, *[partial(writer.parquet, f"{held}/{number}") for number, writer in enumerate(writers)])
-    for number in range(len(writers)):
-        move_folder(spark, f"{held}/{number}", f"{inbox}/{number}")
-        yield spark.readStream.schema(raw.schema).parquet(inbox, recursiveFileLookup=True)
-
-
-def split_by_load(raw: DataFrame, parts: int) -> list[DataFrame]:
-    """Divide rows into up to `parts` consecutive ranges of their load stamp, of about equal size."""
+    return (stream for (stream,) in joint_deliveries([raw], parts))
+
+
+def joint_deliveries(feeds: Sequence[DataFrame], parts: int = DELIVERIES) -> Iterator[list[DataFrame]]:
+    """`deliveries` of several feeds, all of which are divided at the stamps that divide the first."""
+    spark, spans = feeds[0].sparkSession, _load_spans(feeds[0], parts)
+    held, inboxes = scratch_folder(spark), [scratch_folder(spark) for _ in feeds]
+    writes = [
+        partial(raw.where(span).write.options(**SHORT_LIVED).parquet, f"{held}/{feed}-{part}")
+        for feed, raw in enumerate(feeds)
+        for part, span in enumerate(spans)
+    ]
+    run_together(spark, *writes)
+    for part in range(len(spans)):
+        for feed, inbox in enumerate(inboxes):
+            move_folder(spark, f"{held}/{feed}-{part}", f"{inbox}/{part}")
+        yield [
+            spark.readStream.schema(raw.schema).parquet(inbox, recursiveFileLookup=True)
+            for raw, inbox in zip(feeds, inboxes)
+        ]
+
+
+def _load_spans(raw: DataFrame, parts: int) -> list[Column]:
+    """Up to `parts` consecutive ranges of load stamps, which hold about as many rows each."""
     stamp = F.unix_micros(LOAD_TIME)
     shares = [part / parts for part in range(1, parts)]
     cuts = sorted(set(raw.agg(F.percentile_approx(stamp, shares, 100)).first()[0] or [])) if shares else []
     if not cuts:
-        return [raw]
-    between = [raw.where((stamp > low) & (stamp <= high)) for low, high in pairwise(cuts)]
-    return [raw.where(stamp <= cuts[0]), *between, raw.where(stamp > cuts[-1])]
+        return [F.lit(True)]
+    return [stamp <= cuts[0], *[(stamp > low) & (stamp <= high) for low, high in pairwise(cuts)], stamp > cuts[-1]]

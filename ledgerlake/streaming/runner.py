@@ -11,8 +11,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerlake.sources.folders import materialized
-from ledgerlake.sources.merging import Combine, MergeTarget
+from ledgerlake.sources.folders import make_folder, move_folder, names_in
+from ledgerlake.sources.merging import ChangeLog
 from ledgerlake.sources.warehouse import Table, Warehouse
 
 
@@ -54,6 +54,25 @@ def append_to(table: Table, rows: DataFrame, checkpoints: str, pace: Pace = BACK
     return _writer(rows, table, checkpoints, pace).toTable(table.identifier, table.warehouse.file_format, "append")
 
 
+def append_to_rewritten(table: Table, rows: DataFrame, checkpoints: str, pace: Pace = BACKLOG) -> StreamingQuery:
+    """Continue `append_to` after the table was overwritten, which ends the log that Spark's own sink keeps.
+
+    Each batch is written to a hidden folder of the table, marked as complete, and then moved into view.
+    """
+    spark, folder = table.spark, table.folder
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        hidden = f"{folder}/_batches/{batch_id}"
+        if "_complete" not in names_in(spark, hidden):
+            batch.write.save(hidden, table.warehouse.file_format, "overwrite")
+            make_folder(spark, f"{hidden}/_complete")
+        for name in names_in(spark, hidden):
+            if name.startswith("part-"):
+                move_folder(spark, f"{hidden}/{name}", f"{folder}/{name}")
+
+    return _writer(rows, table, checkpoints, pace).foreachBatch(publish).start()
+
+
 @dataclass(frozen=True)
 class MaintainedTable(ABC):
     """A table that a stream of bronze rows keeps up to date, one batch at a time."""
@@ -68,13 +87,23 @@ class MaintainedTable(ABC):
     @abstractmethod
     def table(self) -> Table: ...
 
+    @property
+    def logs(self) -> list[ChangeLog]:
+        """The job's tables that grow with every change."""
+        return []
+
     @abstractmethod
-    def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
-        """Create the table if it is missing, and take up the stream where the checkpoint left it."""
+    def start(self, *raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
+        """Create the table if it is missing, and take up the job's streams where the checkpoint left them."""
 
-    def follow(self, bronze: Table, pace: Pace = BACKLOG) -> StreamingQuery:
-        """`start` on the rows of a bronze table."""
-        return self.start(bronze.read_stream(**({} if self.needs_loads_in_order else pace.read_options)), pace)
+    def follow(self, *bronze: Table, pace: Pace = BACKLOG) -> StreamingQuery:
+        """`start` on the rows of bronze tables."""
+        options = {} if self.needs_loads_in_order else pace.read_options
+        return self.start(*[table.read_stream(**options) for table in bronze], pace=pace)
+
+    def compact(self) -> None:
+        for log in self.logs:
+            log.compact()
 
     def read(self) -> DataFrame:
         """The stored rows, without the column that only serves to partition them."""
@@ -87,12 +116,25 @@ class MaintainedTable(ABC):
         """Call `apply` with each batch and its id. After a failure the last batch is given again."""
         return _writer(rows, self.table, self.checkpoints, pace).outputMode(output_mode).foreachBatch(apply).start()
 
-    def _merge_computed(
-        self, table: Table, changes: DataFrame, batch_id: int, combine: Combine, affected: Combine | None = None
-    ) -> None:
-        """Compute a batch's changes exactly once, which also commits the stream's state, and merge them."""
-        with materialized(changes, table.spark) as computed:
-            MergeTarget(table, self.checkpoints).merge(computed, combine, affected, batch_id)
+
+@dataclass(frozen=True)
+class MergedTable(MaintainedTable):
+    """A maintained table whose rows can change."""
+
+    @property
+    @abstractmethod
+    def log(self) -> ChangeLog: ...
+
+    @property
+    def table(self) -> Table:
+        return self.log.table
+
+    @property
+    def logs(self) -> list[ChangeLog]:
+        return [self.log]
+
+    def read(self) -> DataFrame:
+        return self.log.read()
 
 
 @contextmanager

@@ -9,51 +9,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.feeds import BRANCH_REF, LOAD_TIME, TRANSACTIONS
-from ledgerlake.functions.times import month_label
 from ledgerlake.plans import history
 from ledgerlake.plans.current import TRANSACTION_VERSIONS, Versioning
 from ledgerlake.sources.folders import materialized
-from ledgerlake.sources.merging import DEFAULT_BUCKETS, MergeTarget, bucket_of, replacing, sharing
+from ledgerlake.sources.merging import BATCH, ChangeLog, sharing
 from ledgerlake.sources.warehouse import Table
-from ledgerlake.streaming.runner import BACKLOG, MaintainedTable, Pace
+from ledgerlake.streaming.runner import BACKLOG, MergedTable, Pace
+
+_DAY_KEYS = (BRANCH_REF, "transaction_date")
+# Amounts are summed apart by magnitude, in bands of so many powers of ten. Band 0 runs from 0.001 to 1e11.
+_BAND_DIGITS = 14
+_BAND_UNIT = f"pow(10, {_BAND_DIGITS} * band)"
 
 
 @dataclass(frozen=True)
-class CurrentRows(MaintainedTable):
+class CurrentRows(MergedTable):
     """The silver table with the latest version of each id of one feed.
 
-    It is partitioned by the `period` of the winning load, so a merge rewrites the newest period and those that
-    hold a superseded row; give a very large table "yyyy-MM-dd". Beside a cleaned value it keeps the delivered
-    one, on which later ties are decided.
+    Beside a cleaned value it keeps the delivered one, on which later ties are decided.
     """
 
     versioning: Versioning
     name: str | None = None
-    period: str = "yyyy-MM"
 
     @property
-    def table(self) -> Table:
-        return self.warehouse.table("silver", self.name or f"current_{self.versioning.feed.name}", "load_period")
-
-    def read(self) -> DataFrame:
-        return super().read().drop(*self._delivered_names.values())
+    def log(self) -> ChangeLog:
+        view = self.warehouse.table("silver", self.name or f"current_{self.versioning.feed.name}")
+        return ChangeLog(view, [self.versioning.feed.key], list(self._delivered_names.values()))
 
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
         self.create(raw)
         return self._for_each_batch(raw, self.merge, pace)
 
     def create(self, raw: DataFrame) -> None:
-        self.table.create(self._as_stored(raw).schema)
+        self.log.create(self._as_stored(raw).schema)
 
     def merge(self, raw: DataFrame, batch_id: int | None = None) -> None:
-        """Insert new ids and replace the rows that `raw` supersedes. An older row changes nothing."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            rivals = self._as_delivered(stored).unionByName(changes.drop("load_period"))
-            return self._as_stored(self.versioning.winners(rivals))
-
-        changes = raw.withColumn("load_period", F.date_format(LOAD_TIME, self.period))
-        MergeTarget(self.table, self.checkpoints).merge(changes, combine, sharing(self.versioning.feed.key), batch_id)
+        """Insert new ids and replace the rows that `raw` supersedes. An older or repeated row writes nothing."""
+        batch_id = self.log.next_batch() if batch_id is None else batch_id
+        stored = self._as_delivered(self.log.before(batch_id))
+        if not self.versioning.version_time:
+            # Only a row of the same or a later load can hold its place, so loads that come in order read nothing.
+            stored = stored.where(F.col(LOAD_TIME) >= raw.select(F.min(LOAD_TIME)).scalar())
+        rivals = sharing(stored, raw, self.log.keys).withColumn("is_new", F.lit(False))
+        winners = self.versioning.winners(rivals.unionByName(raw.withColumn("is_new", F.lit(True))), then=["is_new"])
+        self.log.upsert(batch_id, self._as_stored(winners.where("is_new").drop("is_new")))
 
     def _as_delivered(self, stored: DataFrame) -> DataFrame:
         """The raw rows from which stored rows were made."""
@@ -62,7 +62,7 @@ class CurrentRows(MaintainedTable):
 
     def _as_stored(self, winners: DataFrame) -> DataFrame:
         kept = winners.selectExpr("*", *[f"`{name}` AS {copy}" for name, copy in self._delivered_names.items()])
-        return self.versioning.clean(kept).withColumn("load_period", F.date_format(LOAD_TIME, self.period))
+        return self.versioning.clean(kept)
 
     @property
     def _delivered_names(self) -> dict[str, str]:
@@ -70,95 +70,102 @@ class CurrentRows(MaintainedTable):
 
 
 @dataclass(frozen=True)
-class CustomerHistory(MaintainedTable):
+class CustomerHistory(MergedTable):
     """The silver table with every version of each customer.
 
-    A batch is first added to a log of all updates, and the versions of its customers are then derived from the
-    log. Updates that change nothing have to be kept there: once a late update is slotted in before such a
+    A batch is first added to a record of all updates, and the versions of its customers are then derived from
+    that. Updates that change nothing have to be kept there: once a late update is slotted in before such a
     one, it does become a change.
     """
 
-    buckets: int = DEFAULT_BUCKETS
-
     @property
-    def table(self) -> Table:
-        return self.warehouse.table("silver", "customer_history", "bucket")
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.warehouse.table("silver", "customer_history"), ["customer_id", "version_no"])
 
     @property
     def updates(self) -> Table:
-        return self.warehouse.table("silver", "customer_updates", "batch_id")
+        return self.warehouse.table("silver", "customer_updates", BATCH)
 
     def start(self, raw_customers: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
-        if not self.table.exists():
-            nothing = self.warehouse.spark.range(0).to(raw_customers.schema)
-            self.table.create(self._bucketed(history.versions(nothing)).schema)
+        if not self.log.view.exists():
+            self.log.create(history.versions(self.warehouse.spark.range(0).to(raw_customers.schema)).schema)
         return self._for_each_batch(raw_customers, self._apply, pace)
 
     def _apply(self, raw_customers: DataFrame, batch_id: int) -> None:
-        log = self.updates.write(raw_customers.withColumn("batch_id", F.lit(batch_id))).read()
-        with materialized(history.dated_updates(sharing("customer_id")(log, raw_customers))) as updates:
-            versions = self._bucketed(history.versions(updates))
-            self._merge_computed(self.table, versions, batch_id, replacing(["customer_id"]))
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", bucket_of("customer_id", self.buckets))
+        delivered = self.updates.write(raw_customers.withColumn(BATCH, F.lit(batch_id))).read()
+        with materialized(history.dated_updates(sharing(delivered, raw_customers, ["customer_id"]))) as updates:
+            affected = sharing(self.log.before(batch_id), updates, ["customer_id"])
+            self.log.revise(batch_id, affected, lambda _: history.versions(updates))
 
 
 @dataclass(frozen=True)
-class BranchDailyTotals(MaintainedTable):
+class BranchDailyTotals(MergedTable):
     """The gold table of daily counts and amounts per branch, over the current version of each transaction.
 
-    Each batch adds the versions that it makes current and takes back those that it supersedes. Amounts are
-    held as decimals, so that taking one back leaves no trace. The job keeps its own record of the versions
-    that it has counted.
+    Each batch adds the versions that it makes current and takes back those that it supersedes. A total keeps a
+    decimal part for each magnitude of its amounts, so that any finite amount fits, and taking one back leaves no
+    trace. The job keeps its own record of the versions that it has counted.
     """
 
     @property
-    def table(self) -> Table:
-        return self.warehouse.table("gold", "branch_daily_totals", "month")
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.warehouse.table("gold", "branch_daily_totals"), _DAY_KEYS, ["parts"])
 
     @property
     def counted(self) -> CurrentRows:
         return CurrentRows(self.warehouse, self.checkpoints, Versioning(TRANSACTIONS), "totalled_transactions")
 
-    def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
-            BRANCH_REF, "transaction_date", "transaction_count", "IF(amounts > 0, double(amount), NULL) AS total_amount"
-        )
+    @property
+    def logs(self) -> list[ChangeLog]:
+        return [self.log, self.counted.log]
 
     def start(self, raw_transactions: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
         self.counted.create(raw_transactions)
-        self.table.create(_add_up(_contributions(raw_transactions, 1)).schema)
+        self.log.create(_totals(_parts(raw_transactions, 1)).schema)
         return self._for_each_batch(raw_transactions, self._apply, pace)
 
     def _apply(self, raw: DataFrame, batch_id: int) -> None:
-        before = sharing("transaction_id")(self.counted.read(), raw)
-        after = TRANSACTION_VERSIONS.winners(before.unionByName(raw))
-        effect = _add_up(_contributions(after, 1).unionByName(_contributions(before, -1)))
-        # The totals go first: by the time the counted versions change, the totals of this batch are staged.
-        self._merge_computed(self.table, effect, batch_id, _adjusted)
         self.counted.merge(raw, batch_id)
-
-
-def _contributions(raw: DataFrame, sign: int) -> DataFrame:
+        versions = self.counted.log
+        added = versions.written_by(batch_id)
+        superseded = versions.latest(sharing(versions.before(batch_id), added, versions.keys))
+        with materialized(_added_up(_parts(added, 1).unionByName(_parts(superseded, -1)))) as effect:
+            self.log.revise(
+                batch_id,
+                sharing(self.log.before(batch_id), effect, _DAY_KEYS),
+                lambda stored: _totals(stored.select(*_DAY_KEYS, F.inline("parts")).unionByName(effect)),
+            )
+
+
+def _parts(raw: DataFrame, sign: int) -> DataFrame:
+    band = f"coalesce(int(floor((log10(abs(amount)) + 3) / {_BAND_DIGITS})), 0)"
     return (
         TRANSACTION_VERSIONS.clean(raw)
+        .withColumn("band", F.expr(band))
         .selectExpr(
             BRANCH_REF,
             "date(timestamp) AS transaction_date",
-            f"{sign} AS transaction_count",
+            "band",
+            f"{sign} AS transactions",
             f"IF(amount IS NULL, 0, {sign}) AS amounts",
-            f"CAST({sign} * amount AS DECIMAL(38, 12)) AS amount",
+            f"CAST({sign} * amount / {_BAND_UNIT} AS DECIMAL(38, 15)) AS units",
         )
-        .withColumn("month", month_label("transaction_date"))
     )
 
 
-def _add_up(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(BRANCH_REF, "transaction_date", "month").agg(
-        *[F.sum(measure).alias(measure) for measure in ("transaction_count", "amounts", "amount")]
-    )
+def _added_up(parts: DataFrame) -> DataFrame:
+    measures = [F.sum(measure).alias(measure) for measure in ("transactions", "amounts", "units")]
+    return parts.groupBy(*_DAY_KEYS, "band").agg(*measures)
 
 
-def _adjusted(stored: DataFrame, effect: DataFrame) -> DataFrame:
-    return _add_up(stored.unionByName(effect)).where("transaction_count > 0")
+def _totals(parts: DataFrame) -> DataFrame:
+    return (
+        _added_up(parts)
+        .where("transactions > 0")
+        .groupBy(*_DAY_KEYS)
+        .agg(
+            F.sum("transactions").alias("transaction_count"),
+            F.expr(f"sum(double(units) * {_BAND_UNIT}) FILTER (WHERE amounts > 0) AS total_amount"),
+            F.expr("sort_array(collect_list(struct(band, transactions, amounts, units))) AS parts"),
+        )
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerlake.feeds import FEEDS, Feed
+from ledgerlake.sources.warehouse import Table
 
 TIME = pa.timestamp("us")
 SCHEMAS = {
@@ -24,6 +25,12 @@ SCHEMAS = {
     ),
     "watchlist": pa.schema({"entry_id": pa.int64(), "listed_name": pa.string(), "list_name": pa.string()}),
     "fx_rates": pa.schema({"currency": pa.string(), "rate_date": pa.date32(), "usd_rate": pa.float64()}),
+    "opening_balances": pa.schema(
+        {"balance_id": "int64", "customer_id": "string", "currency": "string", "opening_balance": "double"}
+    ),
+    "contact_updates": pa.schema(
+        {"update_id": "int64", "customer_id": "string", "email": "string", "phone": "string", "updated_at": TIME}
+    ),
 }
 
 at = datetime.fromisoformat
@@ -88,6 +95,14 @@ def write_book(folder: Path, **extracts: list[dict]) -> str:
     return str(folder)
 
 
+def lose_last_commit(checkpoints: str, table: Table) -> None:
+    """Leave a checkpoint as if the job had died after writing its last batch, but before recording that."""
+    commits = Path(checkpoints) / table.name / "progress" / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for path in (commits / str(last), commits / f".{last}.crc"):
+        path.unlink(missing_ok=True)
+
+
 class Inbox:
     """A stream of bronze rows to which a test delivers."""
 
@@ -100,5 +115,5 @@ class Inbox:
         pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[self.feed.folder]), self.folder / name)
         return self.stream()
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.feed.bronze_schema).parquet(str(self.folder))
+    def stream(self, **options: str) -> DataFrame:
+        return self.spark.readStream.options(**options).schema(self.feed.bronze_schema).parquet(str(self.folder))

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from ledgerlake import cli
 from ledgerlake.feeds import BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS
-from ledgerlake.jobs import bronze, gold, inventory, medallion, quarantine, silver, upkeep
+from ledgerlake.jobs import bronze, gold, inventory, medallion, quarantine, repair, silver, upkeep
+from ledgerlake.operators.cleaning import shift_to_zone
 from ledgerlake.plans.flags import as_flags
 from ledgerlake.queries.book import Book
 from ledgerlake.queries.statements import statement
 from ledgerlake.rules import VELOCITY
-from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.sources.landing import read_feed
+from ledgerlake.sources.warehouse import Table, Warehouse
+from ledgerlake.streaming.runner import catch_up, finish
 from tests.comparing import assert_same_rows, connect, tuples
-from tests.rows import at, customer, frame, table, transaction
+from tests.rows import at, customer, frame, lose_last_commit, table, transaction
 
 CLOCK = at("2024-03-31 06:00")
 
@@ -83,6 +87,102 @@ def test_commands_pick_up_each_others_tables_from_the_location(spark, tmp_path):
     assert tuples(spark.table("cli_maintain_gold.high_value_alerts")) == [("C1", CLOCK, 20000, 1)]
 
 
+def test_a_run_takes_its_rules_and_zone_from_the_command_line(spark, box, tmp_path):
+    land(box.landing, **RECORDS)
+    places = [f"--landing={box.landing}", f"--checkpoints={box.checkpoints}", f"--location={tmp_path}", "--prefix=own_"]
+    rules = ["--amount-limit=20000", "--watched-names", "Ada Sample", "Bo Other", "--credit-risk-score=550"]
+    cli.main(["run", *places, *rules, "--zone=Europe/Berlin", "--clock=2024-03-31T06:00"])
+    assert tuples(spark.table("own_gold.gold_fraud_flags").select("flag_type")) == [("watchlist_match",)]
+    assert tuples(spark.table("own_gold.gold_customer_segments").select("segment_name")) == [("High_Value",)]
+    assert tuples(spark.table("own_silver.silver_branches").select("extract_time_ist")) == [(at("2024-03-31 08:00"),)]
+
+
+def test_any_time_can_be_shifted_to_any_zone(spark):
+    shifted = shift_to_zone(spark.sql("SELECT TIMESTAMP '2024-07-01 02:00' AS seen"), "seen", "America/New_York", "local")
+    assert (shifted.columns, tuples(shifted)) == (["local"], [(at("2024-06-30 22:00"),)])
+
+
+def test_a_run_that_died_in_the_middle_of_all_four_streams_loses_and_repeats_nothing(box):
+    land(box.landing, **RECORDS)
+    medallion.run(box.warehouse, box.landing, box.checkpoints, CLOCK)
+    land(box.landing, "second.csv", **{feed: record.replace("1,", "2,") for feed, record in RECORDS.items()})
+    bronze.load(box.warehouse, box.landing, box.checkpoints, CLOCK)
+    silver.load(box.warehouse, box.checkpoints)
+    for layer, feed in product((bronze, silver), (CUSTOMERS, TRANSACTIONS)):
+        lose_last_commit(box.checkpoints, layer.table(box.warehouse, feed))
+    medallion.run(box.warehouse, box.landing, box.checkpoints, CLOCK)
+    assert sizes(box.warehouse) == [2, 2, 2, 2, 2, 2, 2, 4, 2, 2]
+
+
+def test_the_feed_repeats_nothing_after_lost_commits_and_does_not_mix_with_runs(spark, box):
+    first = RECORDS["transactions"]
+    for number, lines in enumerate((first, f"{first}\n{first.replace('T1', 'T2')}")):
+        land(box.landing, f"{number}.csv", transactions=lines)
+        with medallion.transaction_feed(box.warehouse, box.landing, box.checkpoints, "100 milliseconds") as streams:
+            catch_up(*streams)
+        for layer in (bronze, silver):
+            lose_last_commit(box.checkpoints, layer.table(box.warehouse, TRANSACTIONS))
+    assert [layer.table(box.warehouse, TRANSACTIONS).read().count() for layer in (bronze, silver)] == [3, 2]
+    with pytest.raises(ValueError, match="filled by the continuous feed"):
+        medallion.run(box.warehouse, box.landing, box.checkpoints, CLOCK)
+
+
+def test_loaded_files_can_move_to_an_archive(box, configure, tmp_path):
+    configure({"spark.sql.streaming.fileSource.cleaner.numThreads": 0})
+    for name in ("first.csv", "second.csv"):
+        land(box.landing, name, transactions=RECORDS["transactions"])
+        finish(bronze.start_feed(box.warehouse, TRANSACTIONS, box.landing, box.checkpoints, archive=str(tmp_path)))
+    assert bronze.table(box.warehouse, TRANSACTIONS).read().count() == 2
+    assert list(tmp_path.rglob("first.csv")) and not list(Path(box.landing).rglob("first.csv"))
+
+
+def test_a_file_that_is_read_in_parts_has_one_header_and_keeps_lines_of_tabs(spark, box, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    lines = [f"B{number}" for number in range(200)] + ["\t", " \t "]
+    for name in ("a.csv", "b.csv"):
+        land(box.landing, name, branches="\n".join([*lines, "", "  "]))
+    assert sorted(row.branch_id for row in read_feed(spark, box.landing, BRANCHES).collect()) == sorted(lines * 2)
+
+
+def test_a_repair_survives_a_failure_its_repetition_and_later_runs(box, monkeypatch):
+    def write(feed, name, columns, *lines):
+        (Path(box.landing) / feed.folder / name).write_text("\n".join([",".join(columns), *lines]))
+
+    def stored(layer):
+        return tuples(layer.table(box.warehouse, TRANSACTIONS).read().select("transaction_id", "customer_id_trans"))
+
+    places, columns = (box.warehouse, box.landing, box.checkpoints), TRANSACTIONS.columns
+    land(box.landing, **RECORDS)
+    write(TRANSACTIONS, "sound.csv", columns, "T2,B1,C1")
+    write(TRANSACTIONS, "swapped.csv", [columns[0], columns[2], columns[1], *columns[3:]], "T2,B1,C1", "T2,B1,C1")
+    write(BRANCHES, "swapped.csv", reversed(BRANCHES.columns), "UTC,Bex,Quay,B2")
+    medallion.run(*places, CLOCK)
+    landed = {path: path.read_bytes() for path in Path(box.landing).rglob("*.csv")}
+
+    def failing(table, rows, mode="overwrite", write=Table.write):
+        if table.name != "bronze_transactions":
+            return write(table, rows, mode)
+        write(table, rows.limit(0), mode)
+        raise OSError("lost between removing the table's files and moving the new ones in")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "write", failing)
+        repair.repair_misread_files(*places)
+    with pytest.raises(RuntimeError, match="interrupted"):
+        medallion.run(*places)
+    repair.repair_misread_files(*places)
+    assert tuples(bronze.table(box.warehouse, TRANSACTIONS).read().select("extract_time_utc").distinct()) == [(CLOCK,)]
+
+    write(TRANSACTIONS, "later.csv", columns, "T3,C1,B2")
+    medallion.run(*places)
+    lose_last_commit(box.checkpoints, bronze.table(box.warehouse, TRANSACTIONS))
+    repair.repair_misread_files(*places)
+    assert stored(bronze) == [("T1", "C1"), ("T2", "B1"), ("T2", "C1"), ("T2", "C1"), ("T3", "C1")]
+    assert stored(silver) == [("T1", "C1"), ("T2", "B1"), ("T2", "C1"), ("T3", "C1")]
+    assert tuples(gold.table(box.warehouse, gold.REPORT).read().select("branch_name").distinct()) == [("Central",), ("Quay",)]
+    assert all(path.read_bytes() == content for path, content in landed.items())
+
+
 def test_the_query_command_stores_a_result(spark, books, tmp_path):
     cli.main(["query", "channel_metrics", f"--data={books['typical']}", f"--output={tmp_path}/result"])
     expected = connect(books["typical"]).sql(statement("channel_metrics")).to_arrow_table()
@@ -109,7 +209,7 @@ def test_repeating_any_run_leaves_the_cases_unchanged(spark, box):
 
     def merge(clock, *ids):
         flags = as_flags(table(spark, transaction_id=ids), VELOCITY, clock)
-        cases = upkeep.merge_flag_cases(box.warehouse, box.checkpoints, flags, clock).read()
+        cases = upkeep.merge_flag_cases(box.warehouse, flags, clock).read()
         return tuples(cases.select("transaction_id", "first_flagged_at", "last_flagged_at", "is_active"))
 
     merge(first, "closed", "renewed", "renewed", None)

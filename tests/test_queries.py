@@ -8,10 +8,15 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.feeds import TRANSACTIONS
+from ledgerlake.queries.book import Book
 from ledgerlake.queries.catalogue import QUERIES
 from ledgerlake.queries.statements import has_statement, statement
+from ledgerlake.sources.folders import materialize
+from ledgerlake.streaming.runner import append_to, finish
 from tests.comparing import as_arrow, assert_same_rows, connect, plan_of, tuples
 
 STATED = [name for name in QUERIES if has_statement(name)]
@@ -23,6 +28,8 @@ ROWS_OF_AN_EMPTY_BOOK = {
     "load_to_silver": 6,
     "load_to_gold": 4,
     "medallion_resumed_runs": 30,
+    "medallion_rule_change": 10,
+    "misread_file_repair": 9,
     "segment_snapshots": 20,
     "column_profile": 21,
     "flag_rule_precision": 5,
@@ -35,15 +42,44 @@ class Result(NamedTuple):
     plan: str
 
 
+def assert_scalable(plan: str) -> None:
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
 @pytest.fixture(scope="module")
-def runs(request, spark, books) -> Iterator[dict[tuple[str, str], Future]]:
+def checked_writes() -> Iterator[None]:
+    """Fail a query that writes a frame, or runs a stream, whose plan doesn't scale. Its result is just a scan."""
+    make_writer, wait, stop = DataFrameWriter.__init__, StreamingQuery.awaitTermination, StreamingQuery.stop
+
+    def checked_writer(writer, rows):
+        assert_scalable(rows._jdf.queryExecution().sparkPlan().toString())
+        make_writer(writer, rows)
+
+    def then_checked(action):
+        def act(query, **arguments):
+            outcome = action(query, **arguments)
+            assert_scalable(query._jsq.explainInternal(False))
+            return outcome
+
+        return act
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked_writer)
+        patch.setattr(StreamingQuery, "awaitTermination", then_checked(wait))
+        patch.setattr(StreamingQuery, "stop", then_checked(stop))
+        yield
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, books, checked_writes) -> Iterator[dict[tuple[str, str], Future]]:
     """The runs that the selected tests need, a few at a time: on so few rows each is mostly waiting."""
 
     def run(name: str, book: str) -> Result:
         rows = QUERIES[name](spark, books[book])
         return Result(as_arrow(rows), plan_of(rows))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {key: pool.submit(run, *key) for key in dict.fromkeys((case["name"], case["book"]) for case in cases)}
         pool.shutdown(cancel_futures=True)
@@ -68,8 +104,15 @@ def test_query_equals_its_statement(result, books, name, book):
 @pytest.mark.parametrize("book", ["awkward"])
 def test_query_finds_rows_without_a_cross_join_or_row_wise_python(result, name, book):
     assert result.rows.num_rows > 0
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in result.plan
+    assert_scalable(result.plan)
+
+
+def test_the_plan_check_sees_what_is_written_and_streamed(spark, books, box, checked_writes):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).toDF("one").crossJoin(spark.range(2)))
+    paired = Book(spark, books["awkward"]).raw_stream(TRANSACTIONS).crossJoin(spark.range(2))
+    with pytest.raises(AssertionError):
+        finish(append_to(box.warehouse.table("silver", "paired"), paired, box.checkpoints))
 
 
 @pytest.mark.parametrize("name", QUERIES)

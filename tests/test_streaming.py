@@ -5,12 +5,12 @@ from __future__ import annotations
 import random
 from functools import partial
 from itertools import count
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerlake.feeds import CUSTOMERS, TRANSACTIONS
+from ledgerlake.feeds import BRANCHES, CUSTOMERS, TRANSACTIONS
+from ledgerlake.jobs import gold, silver
 from ledgerlake.plans.current import CUSTOMER_VERSIONS, TRANSACTION_VERSIONS
 from ledgerlake.plans.silver import clean_transactions
 from ledgerlake.queries.statements import statement
@@ -18,11 +18,12 @@ from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming import redelivery
 from ledgerlake.streaming.activity import ChannelHours, CustomerSessions, RowCounts
 from ledgerlake.streaming.alerts import HighValueAlerts, PendingSettlements, VelocityAlerts
-from ledgerlake.streaming.runner import append_to, finish, running
+from ledgerlake.streaming.holding import ReleasedTransactions
+from ledgerlake.streaming.runner import Pace, append_to, finish, running
 from ledgerlake.streaming.upserts import BranchDailyTotals, CurrentRows, CustomerHistory
 from tests import awkward_book
 from tests.comparing import assert_same_rows, connect, tuples
-from tests.rows import Inbox, at, customer, transaction
+from tests.rows import Inbox, at, branch, customer, frame, lose_last_commit, transaction
 
 JOBS = {
     "current_transactions": (TRANSACTIONS, partial(CurrentRows, versioning=TRANSACTION_VERSIONS)),
@@ -43,14 +44,6 @@ def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, TRANSACTIONS, tmp_path)
 
 
-def lose_last_commit(checkpoints: str, table: Table) -> None:
-    """Leave a checkpoint as if the job had died after writing its last batch, but before recording that."""
-    commits = Path(checkpoints) / table.name / "progress" / "commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for path in (commits / str(last), commits / f".{last}.crc"):
-        path.unlink(missing_ok=True)
-
-
 def forgotten(query) -> int:
     """Wait for a stream, and count the rows that it removed from its state."""
     finish(query)
@@ -87,18 +80,89 @@ def test_silver_recognises_a_copy_after_a_restart_and_appends_no_batch_twice(box
     assert tuples(table.read().select("transaction_id")) == [("T0",), ("T1",), (None,)]
 
 
-def test_silver_with_a_memory_forgets_old_loads_but_not_the_current_one(box, inbox):
+def test_silver_drops_no_row_as_late_however_small_and_disordered_its_batches(spark, box, inbox):
+    rows, table = awkward_book.extracts()[TRANSACTIONS.folder], box.warehouse.table("silver", "cleaned")
+    files = [rows[0::3], rows[1::3], rows[2::3], [transaction("backfilled", loaded="1999-01-01")]]
+    for file in files:
+        inbox.deliver(*file)
+    query = append_to(table, clean_transactions(inbox.stream(**Pace(batch_bytes=1).read_options)), box.checkpoints)
+    finish(query)
+    assert len(query.recentProgress) >= len(files)
+    assert table.read().count() == frame(spark, TRANSACTIONS, rows).distinct().count() + 1
+    assert clean_transactions(frame(spark, TRANSACTIONS, rows + files[-1])).exceptAll(table.read()).isEmpty()
+
+
+def test_rows_that_look_alike_as_text_have_different_digests(box, inbox):
+    pairs = [(None, ""), ("", None), ("", ""), (None, None), ("-", None), ("ab", "c"), ("a", "bc"), ("1:a", "")]
+    rows = [transaction(*pair) for pair in pairs] + [transaction(loaded=f"2024-03-02 01:00:00.00000{n}") for n in (1, 2)]
     table = box.warehouse.table("silver", "cleaned")
+    finish(append_to(table, clean_transactions(inbox.deliver(*rows, *rows)), box.checkpoints))
+    assert table.read().count() == len(rows)
+
+
+@pytest.mark.parametrize(
+    ("clean", "copy"),
+    [
+        (redelivery.first_deliveries, transaction("T1", amount=None, loaded="2024-05-01")),
+        (partial(clean_transactions, fill=True), transaction("T1", amount=0.0)),
+    ],
+    ids=["across loads", "filled"],
+)
+def test_a_copy_in_a_second_delivery_is_dropped_also_if_its_batch_is_repeated(box, inbox, clean, copy):
+    table = box.warehouse.table("silver", "kept")
+    for rows in ([transaction("T1", amount=None)], [copy, transaction("T2")]):
+        finish(append_to(table, clean(inbox.deliver(*rows)), box.checkpoints))
+    lose_last_commit(box.checkpoints, table)
+    finish(append_to(table, clean(inbox.deliver(transaction("T3"))), box.checkpoints))
+    assert tuples(table.read().select("transaction_id")) == [("T1",), ("T2",), ("T3",)]
+
+
+def test_live_flags_are_raised_once_across_deliveries_and_a_repeated_batch(spark, box, inbox):
+    for feed, row in ((CUSTOMERS, customer()), (BRANCHES, branch())):
+        silver.table(box.warehouse, feed).write(silver.clean(frame(spark, feed, [row]), feed))
+    flags = gold.table(box.warehouse, gold.LIVE_FLAGS)
+    for name in ("T1", "T2"):
+        delivered = inbox.deliver(transaction(name, amount=20_000.0), transaction(f"small {name}"))
+        finish(append_to(silver.table(box.warehouse, TRANSACTIONS), clean_transactions(delivered), box.checkpoints))
+        finish(gold.start_flagging(box.warehouse, box.checkpoints))
+    lose_last_commit(box.checkpoints, flags)
+    finish(gold.start_flagging(box.warehouse, box.checkpoints))
+    assert tuples(flags.read().select("transaction_id", "flag_id")) == [("T1", "F1001"), ("T2", "F1001")]
+
+
+def test_a_held_transaction_is_released_once_by_the_batch_that_frees_it(spark, box, tmp_path_factory):
+    job = ReleasedTransactions(box.warehouse, box.checkpoints)
+    inboxes = [Inbox(spark, feed, tmp_path_factory.mktemp(feed.name)) for feed in (TRANSACTIONS, CUSTOMERS, BRANCHES)]
+
+    def run(day, *deliveries):
+        stamped = [[{**row, "extract_time_utc": at(day)} for row in rows] for rows in deliveries]
+        finish(job.start(*[inbox.deliver(*rows) for inbox, rows in zip(inboxes, stamped)]))
+        lose_last_commit(box.checkpoints, job.table)
+
+    waiting = [transaction("T2", "C2", "B2"), transaction("T2", "C2", "B2"), transaction("T3", None)]
+    run("2024-01-01", [transaction("T1"), *waiting], [customer("C1"), customer(None)], [branch("B1")])
+    run("2024-01-02", [], [customer("C2")], [])
+    run("2024-01-03", [], [customer("C1"), customer("C2")], [branch("B2")])
+    finish(job.start(*[inbox.stream() for inbox in inboxes]))
+    assert tuples(job.table.read().select("transaction_id", "batch_id")) == [("T1", 0), ("T2", 2)]
+    assert tuples(job.outcomes().select("transaction_id", "released_at", "outcome")) == [
+        ("T1", at("2024-01-01"), "direct"),
+        ("T2", at("2024-01-03"), "released"),
+        ("T3", None, "held"),
+    ]
 
-    def run(*rows):
-        return forgotten(append_to(table, clean_transactions(inbox.deliver(*rows), "2 days"), box.checkpoints))
 
-    assert run(transaction("T1")) == run(transaction("T1"), transaction("T2")) == 0
-    assert run(transaction("T1", loaded="2024-03-09")) == 2
-    assert tuples(table.read().select("transaction_id")) == [("T1",), ("T1",), ("T2",)]
+def test_totals_take_any_finite_amount_and_take_it_back_without_a_trace(box, inbox):
+    job, day = BranchDailyTotals(box.warehouse, box.checkpoints), at("2024-03-01").date()
+    finish(job.start(inbox.deliver(*[transaction(f"T{n}", amount=a) for n, a in enumerate((0.07, 1e30, -1.7e308))])))
+    assert tuples(job.read()) == [("B1", day, 3, pytest.approx(-1.7e308))]
+    finish(job.start(inbox.deliver(transaction("T2", amount=None, loaded="2024-03-03"))))
+    assert tuples(job.read()) == [("B1", day, 3, pytest.approx(1e30))]
+    finish(job.start(inbox.deliver(transaction("T1", branch="B2", amount=1e-20, loaded="2024-03-04"))))
+    assert tuples(job.read()) == [("B1", day, 2, 0.07), ("B2", day, 1, pytest.approx(1e-20, abs=1e-30))]
 
 
-@pytest.mark.parametrize("failing_write", [0, 1], ids=["totals", "counted versions"])
+@pytest.mark.parametrize("failing_write", [0, 1], ids=["counted versions", "totals"])
 def test_totals_survive_a_failure_in_the_middle_of_an_overwrite(box, inbox, monkeypatch, failing_write):
     job = BranchDailyTotals(box.warehouse, box.checkpoints)
     finish(job.start(inbox.deliver(transaction("T1"), transaction("T2", amount=1e15, timestamp="01-01-2024 10:00"))))
@@ -107,8 +171,8 @@ def test_totals_survive_a_failure_in_the_middle_of_an_overwrite(box, inbox, monk
 
     def failing(table, rows, mode="overwrite"):
         if next(calls) == failing_write:
-            table.empty_partition("2024-03")
-            raise OSError("lost between removing a partition and moving its new files in")
+            write(table, rows.limit(1), mode)
+            raise OSError("lost when only some of a partition's files had been moved in")
         return write(table, rows, mode)
 
     monkeypatch.setattr(Table, "write", failing)
