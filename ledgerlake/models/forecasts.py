@@ -17,7 +17,7 @@ from ledgerlake.functions.values import present
 from ledgerlake.models.linear import fit_linear, fit_logistic
 from ledgerlake.sources.folders import materialize
 
-BACKTEST_QUARTERS = 3
+TRAINING_QUARTERS = 3
 
 # Keeps a forecast finite: e to this power is just below the largest double.
 _LARGEST_LOG = 709
@@ -45,18 +45,24 @@ SPEND_FEATURES = {
 }
 
 
-def inactivity(transactions: DataFrame, as_of: date) -> DataFrame:
-    """For each customer who was active in the last quarter, the probability of no transaction in the next."""
-    active = _standings(transactions, as_of).where("quarter_count > 0")
+def inactivity(transactions: DataFrame, as_of: date, training_quarters: int = TRAINING_QUARTERS) -> DataFrame:
+    """For each customer who was active in the last quarter, the probability of no transaction in the next.
+
+    The model learns from what happened in each of the last `training_quarters`, given all history before it.
+    """
+    active = _standings(transactions, as_of, training_quarters).where("quarter_count > 0")
     model = fit_logistic(active.where("quarters_back > 0"), ACTIVITY_FEATURES, "next_count = 0")
     return active.where("quarters_back = 0").select(
         CUSTOMER_REF, F.expr("next_count = 0 AS went_inactive"), model.probability.alias("inactive_probability")
     )
 
 
-def spend(transactions: DataFrame, as_of: date) -> DataFrame:
-    """Each customer's spend (the sum of positive amounts) in the next quarter, learned on a log scale."""
-    standings = _standings(transactions, as_of)
+def spend(transactions: DataFrame, as_of: date, training_quarters: int = TRAINING_QUARTERS) -> DataFrame:
+    """Each customer's spend (the sum of positive amounts) in the next quarter, learned on a log scale.
+
+    The model learns from what happened in each of the last `training_quarters`, given all history before it.
+    """
+    standings = _standings(transactions, as_of, training_quarters)
     model = fit_linear(standings.where("quarters_back > 0"), SPEND_FEATURES, "log1p(next_spend)")
     log_spend = F.least(F.greatest(model.prediction, F.lit(0)), F.lit(_LARGEST_LOG))
     return standings.where("quarters_back = 0").select(
@@ -67,7 +73,7 @@ def spend(transactions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _standings(transactions: DataFrame, as_of: date) -> DataFrame:
+def _standings(transactions: DataFrame, as_of: date, training_quarters: int) -> DataFrame:
     """One row for each customer and each start of a quarter, `quarters_back` from `as_of`, that they precede."""
     if as_of.day != 1:
         raise ValueError(f"Forecasts start on the first of a month, not on {as_of}")
@@ -100,7 +106,7 @@ def _standings(transactions: DataFrame, as_of: date) -> DataFrame:
         "next_spend": total("spend", "BETWEEN -2 AND 0"),
     }
     return materialize(
-        months.selectExpr("*", f"explode(sequence(0, {BACKTEST_QUARTERS})) AS quarters_back")
+        months.selectExpr("*", f"explode(sequence(0, {training_quarters})) AS quarters_back")
         .withColumn("ago", F.expr("months_back - 3 * quarters_back"))
         .groupBy(CUSTOMER_REF, "quarters_back")
         .agg(*[F.expr(f"{figure} AS {name}") for name, figure in figures.items()])

@@ -19,20 +19,23 @@ def cube(transactions: DataFrame) -> DataFrame:
     """Transactions, customers and revenue by branch, channel and month with all subtotals, per currency.
 
     `rollup_level` tells a subtotal from a null value: it adds 4 if branches are summed over, 2 for channels
-    and 1 for months.
+    and 1 for months. A customer's finest totals, whose number branches and months bound, are brought together
+    and rolled up there, so the eightfold rows are never shuffled.
     """
     weights = {BRANCH_REF: 4, "channel": 2, "transaction_month": 1}
-    sets = [["currency", *[name for name, weight in weights.items() if not level & weight]] for level in range(8)]
+    cell = ["currency", "rollup_level", *weights]
+    count, revenue = F.sum("transaction_count").alias("transaction_count"), F.sum("revenue").alias("revenue")
     return (
         transactions.withColumn("transaction_month", month_start("timestamp"))
-        .groupingSets(sets, "currency", *weights)
-        .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
-            F.count("*").alias("transaction_count"),
-            F.count_distinct(CUSTOMER_REF).alias("customer_count"),
-            F.sum("amount").alias("revenue"),
-        )
-        .select("currency", "rollup_level", *weights, "transaction_count", "customer_count", "revenue")
+        .groupBy(CUSTOMER_REF, "currency", *weights)
+        .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("revenue"))
+        .repartition(CUSTOMER_REF)
+        .withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
+        .withColumns({name: F.expr(f"IF(rollup_level & {weight} = 0, {name}, NULL)") for name, weight in weights.items()})
+        .groupBy(CUSTOMER_REF, *cell)
+        .agg(count, revenue)
+        .groupBy(cell)
+        .agg(count, F.count(CUSTOMER_REF).alias("customer_count"), revenue)
     )
 
 

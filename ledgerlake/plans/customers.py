@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.customers import CREDIT_BANDS, tidy_address_parts
-from ledgerlake.functions.text import folded, labels_seen
+from ledgerlake.functions.text import folded, labels_seen, trimmed
 from ledgerlake.functions.times import as_utc, month_start
 from ledgerlake.functions.values import currency_code, present, sum_or_zero, to_cents
 from ledgerlake.operators.joins import lookup
@@ -20,6 +20,7 @@ from ledgerlake.sources.folders import materialize
 
 GRADES = 5
 CREDIT_TYPES = ("deposit", "refund")
+DEBIT_TYPES = ("payment", "withdrawal", "transfer")
 
 
 def tidy_addresses(customers: DataFrame) -> DataFrame:
@@ -104,25 +105,35 @@ def rfm_scores(transactions: DataFrame, clock: datetime | None = None) -> DataFr
     return measures.withColumns(grades)
 
 
-def running_balances(transactions: DataFrame) -> DataFrame:
-    """Statement lines: each completed transaction with the customer's `balance` in its currency after it.
+def running_balances(transactions: DataFrame, opening_balances: DataFrame) -> DataFrame:
+    """Statement lines: each completed transaction of a customer, with the `balance` in its currency after it.
 
-    Deposits and refunds add to a balance and all other types take from it, whatever sign they were delivered
-    with. The feeds have no opening balances, so each balance starts at 0.
+    A balance starts from the last opening balance recorded, or from 0. Ids and currencies are trimmed and
+    upper-cased, and the transactions without a currency have a balance of their own. Those without a readable
+    time come last. The type gives the `direction`, whatever sign the amount was delivered with; a line whose
+    direction is "unknown", or that has no amount, has no `change` and leaves the balance as it is.
     """
-    sign = F.when(folded("transaction_type").isin(*CREDIT_TYPES), 1).otherwise(-1)
+    kind = folded("transaction_type")
+    direction = F.when(kind.isin(*CREDIT_TYPES), "credit").when(kind.isin(*DEBIT_TYPES), "debit").otherwise("unknown")
+    account = {CUSTOMER_REF: F.upper(trimmed(CUSTOMER_REF)), "currency": currency_code("currency")}
     entries = (
         transactions.where(folded("status") == "completed")
-        .withColumns({"currency": currency_code("currency"), "change": sign * F.abs("amount")})
-        .select("transaction_id", CUSTOMER_REF, "currency", "timestamp", "change")
+        .withColumns({**account, "direction": direction})
+        .where(present(CUSTOMER_REF))
+        .select("transaction_id", *account, "timestamp", "amount", "direction")
+        .withColumn("change", F.expr("CASE direction WHEN 'credit' THEN abs(amount) WHEN 'debit' THEN -abs(amount) END"))
     )
-    complete = entries.where(present(*entries.columns))
-    return (
-        Timeline.of(complete, [CUSTOMER_REF, "currency"], ["timestamp", "transaction_id"])
-        .with_earlier_total("change", "before")
-        .rows.withColumn("balance", to_cents(F.expr("before + change")))
-        .drop("before")
+    openings = (
+        opening_balances.where(present("opening_balance"))
+        .withColumnRenamed("customer_id", CUSTOMER_REF)
+        .withColumns(account)
+        .groupBy(*account)
+        .agg(F.max_by("opening_balance", "balance_id").alias("opening"))
     )
+    timeline = Timeline.of(entries, list(account), [F.isnull("timestamp"), "timestamp", "transaction_id"])
+    lines = lookup(timeline.with_earlier_total("change", "before").rows, openings, list(account), "left")
+    balance = to_cents(F.expr("coalesce(opening, 0) + before + coalesce(change, 0)"))
+    return lines.select(*entries.columns, balance.alias("balance"))
 
 
 def cohort_retention(customers: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -42,8 +42,7 @@ def enrich(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -
 
     A transaction without a match drops out, and one whose customer or branch has several rows is repeated.
     """
-    located = lookup(transactions, as_branch_details(branches), [BRANCH_REF])
-    return lookup(located, as_customer_details(customers), [CUSTOMER_REF]).select(
+    return with_customer_and_branch(transactions, customers, branches).select(
         *TRANSACTIONS.columns,
         F.col(LOCAL_LOAD_TIME).alias("transaction_extract_time_ist"),
         *_CUSTOMER_DETAILS,
@@ -51,6 +50,12 @@ def enrich(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -
     )
 
 
+def with_customer_and_branch(transactions: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """The join of `enrich`, with whatever columns the three tables have."""
+    located = lookup(transactions, as_branch_details(branches), [BRANCH_REF])
+    return lookup(located, as_customer_details(customers), [CUSTOMER_REF])
+
+
 def enrich_as_of(transactions: DataFrame, history: DataFrame, branches: DataFrame) -> DataFrame:
     """Give each current transaction, exactly once, the customer version that held at its time."""
     versions = as_customer_details(history)

@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
-from ledgerlake.functions.text import digits_only, folded, labels_where, trimmed
+from ledgerlake.functions.contacts import email_contact, phone_contact
+from ledgerlake.functions.text import folded, labels_seen
 from ledgerlake.functions.times import minutes_between, month_start
 from ledgerlake.functions.values import hash_first, present, to_cents
+from ledgerlake.operators.cleaning import normalize_phone
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import Timeline, as_of
 from ledgerlake.plans.enrichment import as_branch_details, as_customer_details
 from ledgerlake.plans.screening import listed_customers
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, DEFAULT_SEGMENT_RULES, FraudRules, SegmentRules
+from ledgerlake.sources.folders import materialize
 
 _WINDOWS_PER_PERIOD = 16
 
@@ -139,21 +142,40 @@ def reactivations(transactions: DataFrame, rules: SegmentRules = DEFAULT_SEGMENT
     )
 
 
-def after_contact_change(
-    transactions: DataFrame, history: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RULES
-) -> DataFrame:
-    """Transfers and withdrawals soon after the customer's email or phone changed, as in an account takeover.
+def contact_changes(history: DataFrame, saves: DataFrame) -> DataFrame:
+    """When a customer's email or phone changed (`changed_at`), and which of the two (`changed`).
 
-    A change of case or punctuation is none, and neither is a value that was or becomes missing.
+    Values come from the customer history and from what customers saved online. Each is compared with the last
+    usable one, so a gap or a placeholder neither is a change nor hides one; nor are case and punctuation.
     """
-    contacts = {"email": folded("email"), "phone": trimmed(digits_only("phone"))}
-    changed = labels_where({name: F.expr(f"{name} != previous.{name}") for name in contacts})
-    changes = (
-        Timeline.of(history.withColumns(contacts), ["customer_id"], ["valid_from"])
-        .with_previous("struct(email, phone)", "previous")
-        .rows.withColumns({"changed_at": F.col("valid_from"), "changed": changed})
-        .where("changed != ''")
-        .selectExpr(f"customer_id AS {CUSTOMER_REF}", "changed_at AS timestamp", "(changed_at, changed) AS change")
+    contacts = {"email": email_contact(), "phone": phone_contact()}
+
+    def usable(rows: DataFrame) -> DataFrame:
+        tidy = normalize_phone(rows).withColumns({"customer_id": F.upper(F.trim("customer_id")), **contacts})
+        values = tidy.unpivot(["customer_id", "changed_at", "update_id"], list(contacts), "kind", "value")
+        return values.where(present("customer_id", "changed_at", "value"))
+
+    def with_previous(values: DataFrame) -> DataFrame:
+        timeline = Timeline.of(values, ["customer_id", "kind"], ["changed_at", "update_id", "value"])
+        return timeline.with_previous("value", "previous").rows
+
+    # The feed never learns of a save, so a version that merely repeats its old value doesn't undo one.
+    versions = usable(history.selectExpr("*", "valid_from AS changed_at", "bigint(NULL) AS update_id"))
+    delivered = with_previous(versions).where("value IS DISTINCT FROM previous").drop("previous")
+    return (
+        with_previous(materialize(delivered.unionByName(usable(saves.withColumnRenamed("updated_at", "changed_at")))))
+        .where("value != previous")
+        .groupBy("customer_id", "changed_at")
+        .agg(labels_seen("kind", contacts).alias("changed"))
+    )
+
+
+def after_contact_change(
+    transactions: DataFrame, changes: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RULES
+) -> DataFrame:
+    """Transfers and withdrawals soon after one of the `contact_changes`, as in an account takeover."""
+    changes = changes.selectExpr(
+        f"customer_id AS {CUSTOMER_REF}", "changed_at AS timestamp", "(changed_at, changed) AS change"
     )
     outgoing = transactions.where(folded("transaction_type").isin("transfer", "withdrawal"))
     return (

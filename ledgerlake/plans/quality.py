@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF, LOAD_TIME, LOCAL_LOAD_TIME, TRANSACTIONS, Feed
 from ledgerlake.functions.text import is_blank, labels_where
-from ledgerlake.functions.times import minutes_between, parse_time
+from ledgerlake.functions.times import as_utc, minutes_between, parse_time
 from ledgerlake.functions.values import finite, present
 from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.plans.enrichment import as_branch_details, as_customer_details
@@ -147,14 +149,15 @@ def lateness(raw_transactions: DataFrame, late_minutes: int = LATE_MINUTES) -> D
     )
 
 
-def load_volumes(raw: DataFrame, weeks: int = 4, factor: float = 2) -> DataFrame:
-    """The rows loaded on every day from the first load to the last, to notice a missed or doubled load.
+def load_volumes(raw: DataFrame, clock: datetime | None = None, weeks: int = 4, factor: float = 1.5) -> DataFrame:
+    """The rows loaded on every day from the first load up to the clock, to notice a missed or doubled load.
 
-    `usual_rows` is the median of the same weekday in the `weeks` before. A day's `verdict` is "missing"
-    without any rows, "low" or "high" if it is more than `factor` times off the usual, and else "ok".
+    `usual_rows` is the median of the loads on the same weekday in the `weeks` before. A day's `verdict` is
+    "missing" without any rows, "low" or "high" if it is more than `factor` times off the usual, and else "ok".
     """
     loaded = raw.groupBy(F.to_date(LOAD_TIME).alias("load_date")).agg(F.count("*").alias("row_count"))
-    calendar = loaded.selectExpr("explode(sequence(min(load_date), max(load_date))) AS load_date")
+    last_day = F.greatest(F.max("load_date"), F.lit(as_utc(clock).date()))
+    calendar = loaded.select(F.explode(F.sequence(F.min("load_date"), last_day)).alias("load_date"))
     earlier = Window.partitionBy(F.weekday("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
     verdict = f"""
         CASE WHEN row_count = 0 THEN 'missing' WHEN row_count * {factor} < usual_rows THEN 'low'
@@ -163,7 +166,7 @@ def load_volumes(raw: DataFrame, weeks: int = 4, factor: float = 2) -> DataFrame
     return (
         calendar.join(loaded, "load_date", "left")
         .fillna(0)
-        .withColumn("usual_rows", F.percentile("row_count", 0.5).over(earlier))
+        .withColumn("usual_rows", F.percentile(F.nullifzero("row_count"), 0.5).over(earlier))
         .withColumn("verdict", F.expr(verdict))
     )
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import rules
-from ledgerlake.feeds import BRANCH_REF
+from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
 from ledgerlake.plans import fraud, risk, screening
 from ledgerlake.plans.flags import as_flags
 from ledgerlake.queries.book import YEAR_END, Book
 from ledgerlake.session import run_together
+from ledgerlake.sources.folders import materialize
 
 
 def flag_velocity_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def flag_unusual_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_watchlist_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags on the transactions of customers who are on the maintained watchlist."""
     book = Book(spark, data_dir)
-    listed = fraud.by_listed_customers(book.current_transactions(), book.current_customers(), book.watchlist())
+    transactions = book.current_transactions("transaction_id", CUSTOMER_REF)
+    listed = fraud.by_listed_customers(transactions, book.current_customers(), book.watchlist())
     return as_flags(listed, rules.WATCHLIST, YEAR_END)
 
 
@@ -58,10 +60,12 @@ def flag_rapid_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_after_contact_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers and withdrawals within a week of a change of the customer's email or phone."""
     book = Book(spark, data_dir)
-    transactions, history = run_together(
-        spark, lambda: book.stored_transactions("transaction_type", "amount", "timestamp"), book.stored_history
+    transactions, changes = run_together(
+        spark,
+        lambda: book.stored_transactions("transaction_type", "amount", "timestamp"),
+        lambda: materialize(fraud.contact_changes(book.stored_history(), book.contact_updates())),
     )
-    return fraud.after_contact_change(transactions, history)
+    return fraud.after_contact_change(transactions, changes)
 
 
 def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.feeds import CUSTOMERS
+from ledgerlake.feeds import CUSTOMER_REF, CUSTOMERS
 from ledgerlake.plans import identity, network
 from ledgerlake.queries.book import Book
 
@@ -23,7 +23,8 @@ def watchlist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk spread from customers with confirmed fraud to those who share contact details with them."""
     book = Book(spark, data_dir)
-    marked = network.with_confirmed_fraud(book.current_customers(), book.current_transactions(), book.fraud_reviews())
+    transactions = book.current_transactions("transaction_id", CUSTOMER_REF)
+    marked = network.with_confirmed_fraud(book.current_customers(), transactions, book.fraud_reviews())
     return network.spread_risk(marked)
 
 

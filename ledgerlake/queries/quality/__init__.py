@@ -8,7 +8,7 @@ from ledgerlake.feeds import BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS
 from ledgerlake.jobs import quarantine
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans import landing_checks, quality
-from ledgerlake.queries.book import Book, Sandbox
+from ledgerlake.queries.book import YEAR_END, Book, Sandbox
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's loaded transactions against the usual for its weekday: missing, low, high or ok."""
-    return quality.load_volumes(Book(spark, data_dir).raw(TRANSACTIONS))
+    return quality.load_volumes(Book(spark, data_dir).raw(TRANSACTIONS), YEAR_END)
 
 
 def transaction_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

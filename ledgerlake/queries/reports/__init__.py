@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.feeds import BRANCHES, CUSTOMERS, TRANSACTIONS
+from ledgerlake.feeds import BRANCH_REF, BRANCHES, CUSTOMER_REF, CUSTOMERS, TRANSACTIONS
 from ledgerlake.plans import branches, currency, customers, history, segments
-from ledgerlake.plans.enrichment import enrich
+from ledgerlake.plans.enrichment import with_customer_and_branch
 from ledgerlake.plans.flags import raise_flags
 from ledgerlake.queries.book import YEAR_END, Book
+from ledgerlake.session import run_together
+from ledgerlake.sources.folders import materialize
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per customer: details, activity, main channel, segments and fraud flags."""
     book = Book(spark, data_dir)
-    silver_transactions, silver_customers = book.silver(TRANSACTIONS), book.silver(CUSTOMERS)
-    members = segments.assign_segments(silver_transactions, silver_customers, YEAR_END)
-    flags = raise_flags(enrich(silver_transactions, silver_customers, book.silver(BRANCHES)), YEAR_END)
-    return customers.profiles(book.current_customers(), book.current_transactions(), members, flags)
+    ruled_on = ("transaction_id", CUSTOMER_REF, BRANCH_REF, "transaction_type", "amount", "timestamp")
+    silver, current = run_together(
+        spark,
+        lambda: materialize(book.silver(TRANSACTIONS).select(*ruled_on)),
+        lambda: book.stored_transactions("channel", "amount", "timestamp"),
+    )
+    members = segments.assign_segments(silver, book.silver(CUSTOMERS), YEAR_END)
+    flags = raise_flags(with_customer_and_branch(silver, book.silver(CUSTOMERS), book.silver(BRANCHES)), YEAR_END)
+    return customers.profiles(book.current_customers(), current, members, flags)
 
 
 def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +63,8 @@ def customer_spend_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completed transaction with the customer's balance in its currency after it."""
-    columns = ("transaction_type", "amount", "currency", "timestamp", "status")
-    return customers.running_balances(Book(spark, data_dir).stored_transactions(*columns))
+    book, columns = Book(spark, data_dir), ("transaction_type", "amount", "currency", "timestamp", "status")
+    return customers.running_balances(book.stored_transactions(*columns), book.opening_balances())
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +75,8 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who move most money at each branch."""
     book = Book(spark, data_dir)
-    return branches.top_customers(book.current_transactions(), book.current_customers(), book.current_branches())
+    transactions = book.current_transactions(CUSTOMER_REF, BRANCH_REF, "amount")
+    return branches.top_customers(transactions, book.current_customers(), book.current_branches())
 
 
 def branch_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

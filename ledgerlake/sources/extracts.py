@@ -14,6 +14,8 @@ LANDING_LINES = "line_id bigint, folder string, file_name string, line_text stri
 FRAUD_REVIEWS = "review_id bigint, transaction_id string, is_fraud boolean, reviewed_at timestamp"
 WATCHLIST = "entry_id bigint, listed_name string, list_name string"
 FX_RATES = "currency string, rate_date date, usd_rate double"
+OPENING_BALANCES = "balance_id bigint, customer_id string, currency string, opening_balance double"
+CONTACT_UPDATES = "update_id bigint, customer_id string, email string, phone string, updated_at timestamp"
 
 
 class Extracts:
@@ -50,3 +52,11 @@ class Extracts:
     def fx_rates(self) -> DataFrame:
         """Dollars per unit of a currency, by day."""
         return self._read("fx_rates", FX_RATES)
+
+    def opening_balances(self) -> DataFrame:
+        """What customers held, per currency, before their first transaction. A greater id was recorded later."""
+        return self._read("opening_balances", OPENING_BALANCES)
+
+    def contact_updates(self) -> DataFrame:
+        """Emails and phones that customers saved online, which the customer feed doesn't carry."""
+        return self._read("contact_updates", CONTACT_UPDATES)

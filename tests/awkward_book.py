@@ -113,6 +113,25 @@ def extracts(seed: int = 0) -> dict[str, list[dict]]:
             for currency in ("EUR", " eur", "JPY", "USD")
             for day in (date(2024, 2, 29), date(2024, 3, 31), date(2024, 7, 1), date(2024, 11, 30))
         ],
+        "opening_balances": [
+            {
+                "balance_id": number,
+                "customer_id": dice.choice([None, " c1", *[f"C{dice.randrange(30)}"] * 4]),
+                "currency": dice.choice([None, "USD", "usd ", "EUR"]),
+                "opening_balance": dice.choice(AMOUNTS),
+            }
+            for number in range(120)
+        ],
+        "contact_updates": [
+            {
+                "update_id": number,
+                "customer_id": dice.choice([None, " c1", *[f"C{dice.randrange(30)}"] * 4]),
+                "email": dice.choice([None, "", "n/a", "HUB@bank.example", f"{dice.randrange(9)}@a.example"]),
+                "phone": dice.choice([None, "000-000-0000", f"1555010-20{dice.randrange(9)}-7"]),
+                "updated_at": dice.choice([None, *map(at, LOADS)]),
+            }
+            for number in range(120)
+        ],
     }
 
 
@@ -211,10 +230,11 @@ def _landing_lines(dice: random.Random, records: dict[str, list[dict]]) -> list[
             cells = ["a"] * len(feed.columns)
             numbers = ["N/A", "$45.00", '"1,204.50"', "12d", "7.5", "99999999999", '"12"', '""', "-3"]
             lines += [",".join(cells[:5] + [number] + cells[6:]) for number in numbers]
-            lines += ["", "  ", first, "cut,off", "#note", "," * (len(cells) - 1), "," * len(cells)]
+            lines += ["", "  ", "\t", " \t\x0b", first, "cut,off", "#note", "," * (len(cells) - 1), "," * len(cells)]
             dice.shuffle(lines)
             files[feed.folder, f"{day:%Y%m%d}_{feed.name} [a].csv"] = ["", " ", first, *lines]
         files[feed.folder, "20240201_header_only.csv"] = [header]
+        files[feed.folder, "20240301_tab_for_header.csv"] = [" ", "\t", header]
         files[feed.folder, "20240801_blank.csv"] = ["", "  "]
     # Ids of different files interleave, have gaps and start below zero.
     lines = [

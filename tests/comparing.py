@@ -17,6 +17,8 @@ EXTRACTS = (
     "fraud_reviews",
     "watchlist",
     "fx_rates",
+    "opening_balances",
+    "contact_updates",
 )
 
 

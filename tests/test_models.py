@@ -111,6 +111,13 @@ def test_anomaly_score_finds_frauds_without_labels(spark, medium):
     assert area_under_roc(judged.anomaly_score, judged.is_fraud) >= 0.75
 
 
+def test_anomaly_scores_do_not_depend_on_the_verdicts(spark, medium, current):
+    reviews = Book(spark, medium).fraud_reviews()
+    others = reviews.where("review_id % 2 = 0").withColumn("is_fraud", ~F.col("is_fraud"))
+    one, other = (by_key(transactions.anomaly_scores(current, given), "anomaly_score") for given in (reviews, others))
+    pd.testing.assert_series_equal(one, other, rtol=0, atol=1e-9)
+
+
 def test_behaviour_segments_are_tight_and_settled(spark, medium, current):
     segments = estimates.behaviour_segments(spark, medium).toPandas().set_index("customer_id_trans")
     rows = current.toPandas()
