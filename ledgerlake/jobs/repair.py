@@ -39,7 +39,8 @@ def repair_misread_files(
     silver.claim_transactions(warehouse, checkpoints, silver.SCHEDULED_RUNS)
     bronze.set_up(warehouse)
     # Only what is listed before the backlog is loaded is sure to be in bronze.
-    misread = run_together(warehouse.spark, *[partial(_to_repair, warehouse, landing, checkpoints, one) for one in FEEDS])
+    listings = [partial(_to_repair, warehouse, landing, checkpoints, feed) for feed in FEEDS]
+    misread = run_together(warehouse.spark, *listings)
     bronze.load(warehouse, landing, checkpoints, clock, branch_mode="overwrite")
     repairs = [
         partial(_repair, warehouse, landing, Repairs(warehouse.spark, checkpoints, feed), files)
@@ -55,7 +56,7 @@ def _to_repair(warehouse: Warehouse, landing: str, checkpoints: str, feed: Feed)
     repairs = Repairs(warehouse.spark, checkpoints, feed)
     _apply_staged(warehouse, repairs)
     files = landing_zone.reordered_files(warehouse.spark, landing, feed)
-    if repaired := repairs.files():
+    if (repaired := repairs.files()) is not None:
         files = files.join(repaired, "file", "left_anti")
     return warehouse.spark.createDataFrame(files.toArrow())
 

@@ -52,11 +52,11 @@ def with_slips(pairs: DataFrame, one: str, other: str) -> DataFrame:
     A slip is a missing, an added or a wrong character. So are two swapped neighbours, if nothing else differs.
     """
     same = "zip_with(split(_a, ''), split(_b, ''), (a, b) -> a <=> b)"
+    first_difference = F.expr(f"int(array_position(array_append({same}, false), false))")
     rests = {name: F.expr(f"reverse(substring({name}, _first_difference))") for name in ("_a", "_b")}
     cores = pairs.withColumns({"_a": F.col(one), "_b": F.col(other)})
     for _ in ("common start", "common end"):
-        cores = cores.withColumn("_first_difference", F.expr(f"int(array_position(array_append({same}, false), false))"))
-        cores = cores.withColumns(rests)
+        cores = cores.withColumn("_first_difference", first_difference).withColumns(rests)
     # What is left differs at both ends, so two slips must be there. Each takes a character from one text or both.
     at_both_ends = " OR ".join(
         f"(length(_a) >= {a + c} AND length(_b) >= {b + d} AND "

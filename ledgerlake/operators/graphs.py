@@ -112,8 +112,8 @@ def _single_steps(arcs: DataFrame) -> DataFrame:
 
     inner = with_neighbours(arcs.groupBy("node").count()).groupBy("node").agg(F.expr("count_if(count > 1) AS inner"))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("inner"), "neighbour"))
-    main = materialize(with_neighbours(inner).withColumn("place", place).where("place <= 2").select("node", "neighbour"))
-    ways = main.groupBy(F.col("node").alias("target")).agg(F.min("neighbour").alias("one"), F.max("neighbour").alias("other"))
+    main = materialize(with_neighbours(inner).select("node", "neighbour", place.alias("place")).where("place <= 2"))
+    ways = main.groupBy("node").agg(F.min("neighbour"), F.max("neighbour")).toDF("target", "one", "other")
     steps = lookup(main.withColumn("target", F.col("neighbour")), ways.where("one != other"), ["target"], "left")
     onward = "CASE node WHEN one THEN other WHEN other THEN one END AS onward"
     return _stored_instead(steps.selectExpr("node", "neighbour", "target", onward), main)
@@ -136,4 +136,5 @@ def _improvements(frontier: DataFrame, moves: DataFrame, labels: DataFrame) -> D
     offers = lookup(moves, frontier, ["node"]).selectExpr(
         "target AS node", "struct(best.distance + length AS distance, best.source AS source) AS best"
     )
-    return _best(offers).join(labels.toDF("labelled", "known"), F.expr("node = labelled AND known <= best"), "left_anti")
+    is_no_better = F.expr("node = labelled AND known <= best")
+    return _best(offers).join(labels.toDF("labelled", "known"), is_no_better, "left_anti")

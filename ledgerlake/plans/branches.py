@@ -24,6 +24,7 @@ def cube(transactions: DataFrame) -> DataFrame:
     """
     weights = {BRANCH_REF: 4, "channel": 2, "transaction_month": 1}
     cell = ["currency", "rollup_level", *weights]
+    rolled_up = {name: F.expr(f"IF(rollup_level & {weight} = 0, {name}, NULL)") for name, weight in weights.items()}
     count, revenue = F.sum("transaction_count").alias("transaction_count"), F.sum("revenue").alias("revenue")
     return (
         transactions.withColumn("transaction_month", month_start("timestamp"))
@@ -31,7 +32,7 @@ def cube(transactions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("revenue"))
         .repartition(CUSTOMER_REF)
         .withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
-        .withColumns({name: F.expr(f"IF(rollup_level & {weight} = 0, {name}, NULL)") for name, weight in weights.items()})
+        .withColumns(rolled_up)
         .groupBy(CUSTOMER_REF, *cell)
         .agg(count, revenue)
         .groupBy(cell)

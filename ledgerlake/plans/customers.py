@@ -121,7 +121,7 @@ def running_balances(transactions: DataFrame, opening_balances: DataFrame) -> Da
         .withColumns({**account, "direction": direction})
         .where(present(CUSTOMER_REF))
         .select("transaction_id", *account, "timestamp", "amount", "direction")
-        .withColumn("change", F.expr("CASE direction WHEN 'credit' THEN abs(amount) WHEN 'debit' THEN -abs(amount) END"))
+        .withColumn("change", F.expr("abs(amount) * CASE direction WHEN 'credit' THEN 1 WHEN 'debit' THEN -1 END"))
     )
     openings = (
         opening_balances.where(present("opening_balance"))

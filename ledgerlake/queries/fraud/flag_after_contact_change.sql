@@ -17,7 +17,8 @@ WITH given AS (
     SELECT customer_id, changed_at, string_agg(DISTINCT kind, ',' ORDER BY kind) AS changed
     FROM (
         FROM news
-        QUALIFY value <> lag(value) OVER (PARTITION BY customer_id, kind ORDER BY changed_at, update_id NULLS FIRST, value))
+        QUALIFY value <> lag(value) OVER (
+            PARTITION BY customer_id, kind ORDER BY changed_at, update_id NULLS FIRST, value))
     GROUP BY ALL
 )
 SELECT transaction_id, customer_id_trans, timestamp, amount, changed_at, changed

@@ -54,15 +54,15 @@ class ReleasedTransactions(MaintainedTable):
         self.held.create(arrivals.schema)
         self.table.create(arrivals.drop("digest").schema.add("released_at", "timestamp").add(BATCH, "long"))
         self.known_ids.create(StructType.fromDDL(f"reference string, id string, known_from timestamp, {BATCH} long"))
-        for reference, raw in zip(_REFERENCES, (customers, branches)):
-            ids = raw.select(F.lit(reference).alias("reference"), raw[_REFERENCES[reference].key].alias("id"), LOAD_TIME)
+        for (reference, feed), raw in zip(_REFERENCES.items(), (customers, branches)):
+            ids = raw.select(F.lit(reference).alias("reference"), F.col(feed.key).alias("id"), LOAD_TIME)
             transactions = transactions.unionByName(ids, allowMissingColumns=True)
         return self._for_each_batch(transactions, self._apply, pace)
 
     def outcomes(self) -> DataFrame:
         """The released and the held rows, each with its `outcome`: "direct", "released" or "held"."""
-        outcome = "CASE WHEN released_at IS NULL THEN 'held' WHEN released_at > arrived_at THEN 'released' ELSE 'direct' END"
-        return self.read().unionByName(self.held.read(), allowMissingColumns=True).withColumn("outcome", F.expr(outcome))
+        outcome = F.expr("IF(released_at IS NULL, 'held', IF(released_at > arrived_at, 'released', 'direct'))")
+        return self.read().unionByName(self.held.read(), allowMissingColumns=True).withColumn("outcome", outcome)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         ids = batch.where("id IS NOT NULL").groupBy("reference", "id").agg(F.min(LOAD_TIME).alias("known_from"))
@@ -71,14 +71,16 @@ class ReleasedTransactions(MaintainedTable):
 
         # A held row is looked at again only by the batch that makes one of its ids known.
         woken = _with_known_times(self.held.before(batch_id), known.where(F.col(BATCH) == batch_id))
-        woken = self.held.latest(woken.where("size(known_from) > 0").drop("known_from")).withColumn(REMOVED, F.lit(True))
-        arrived = _arrivals(batch.where("reference IS NULL")).withColumn(REMOVED, F.lit(False))
+        woken = self.held.latest(woken.where("size(known_from) > 0").drop("known_from"))
+        arrived = _arrivals(batch.where("reference IS NULL"))
+        due = woken.withColumn("was_held", F.lit(True)).unionByName(arrived.withColumn("was_held", F.lit(False)))
         released_at = f"IF(size(known_from) = {len(_REFERENCES)}, greatest(arrived_at, array_max(known_from)), NULL)"
-        judged = _with_known_times(woken.unionByName(arrived), known).withColumn("released_at", F.expr(released_at))
+        judged = _with_known_times(due, known).withColumn("released_at", F.expr(released_at))
         with materialized(judged.drop("known_from")) as rows:
             is_free = F.isnotnull("released_at")
-            self.table.write(rows.where(is_free).drop("digest", REMOVED).withColumn(BATCH, F.lit(batch_id)))
-            self.held.write(batch_id, rows.where(is_free == F.col(REMOVED)).drop("released_at"))
+            self.table.write(rows.where(is_free).drop("digest", "was_held").withColumn(BATCH, F.lit(batch_id)))
+            freed_or_newly_held = rows.where(is_free == F.col("was_held")).drop("released_at")
+            self.held.write(batch_id, freed_or_newly_held.withColumnRenamed("was_held", REMOVED))
 
 
 def _arrivals(raw: DataFrame) -> DataFrame:

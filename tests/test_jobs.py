@@ -98,7 +98,8 @@ def test_a_run_takes_its_rules_and_zone_from_the_command_line(spark, box, tmp_pa
 
 
 def test_any_time_can_be_shifted_to_any_zone(spark):
-    shifted = shift_to_zone(spark.sql("SELECT TIMESTAMP '2024-07-01 02:00' AS seen"), "seen", "America/New_York", "local")
+    rows = spark.sql("SELECT TIMESTAMP '2024-07-01 02:00' AS seen")
+    shifted = shift_to_zone(rows, "seen", "America/New_York", "local")
     assert (shifted.columns, tuples(shifted)) == (["local"], [(at("2024-06-30 22:00"),)])
 
 
@@ -179,7 +180,7 @@ def test_a_repair_survives_a_failure_its_repetition_and_later_runs(box, monkeypa
     repair.repair_misread_files(*places)
     assert stored(bronze) == [("T1", "C1"), ("T2", "B1"), ("T2", "C1"), ("T2", "C1"), ("T3", "C1")]
     assert stored(silver) == [("T1", "C1"), ("T2", "B1"), ("T2", "C1"), ("T3", "C1")]
-    assert tuples(gold.table(box.warehouse, gold.REPORT).read().select("branch_name").distinct()) == [("Central",), ("Quay",)]
+    assert tuples(gold.table(box.warehouse, gold.REPORT).read().select("branch_name")) == [("Central",), ("Quay",)]
     assert all(path.read_bytes() == content for path, content in landed.items())
 
 

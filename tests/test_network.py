@@ -106,7 +106,8 @@ def test_planted_duplicates_are_found_among_households(spark, tmp_path):
         return name[:place] + dice.choice([other, stray + other, one + stray + other, other + one]) + name[place + 2 :]
 
     def details() -> dict:
-        return {"email": f"{word()}@{word()}.example", "phone": str(dice.getrandbits(40)), "address": f"{word()}, {word()}"}
+        phone = str(dice.getrandbits(40))
+        return {"email": f"{word()}@{word()}.example", "phone": phone, "address": f"{word()}, {word()}"}
 
     for household in range(600):
         surname, home = word(), details()

@@ -195,7 +195,7 @@ def test_a_branching_chain_takes_few_iterations_and_leaves_only_its_result(spark
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.glob("*"))
 
-    source = spine[:1]
-    found = graphs.nearest_sources(table(spark, **dict(zip("ab", zip(*edges)))), table(spark, node=source, source=source))
+    graph, source = table(spark, **dict(zip("ab", zip(*edges)))), spine[:1]
+    found = graphs.nearest_sources(graph, table(spark, node=source, source=source))
     assert tuples(found) == sorted((node, *label) for node, label in search(edges, source).items())
     assert len(iterations) < 20 and len(set(scratch.glob("*")) - before) == 1

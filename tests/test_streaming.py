@@ -94,7 +94,8 @@ def test_silver_drops_no_row_as_late_however_small_and_disordered_its_batches(sp
 
 def test_rows_that_look_alike_as_text_have_different_digests(box, inbox):
     pairs = [(None, ""), ("", None), ("", ""), (None, None), ("-", None), ("ab", "c"), ("a", "bc"), ("1:a", "")]
-    rows = [transaction(*pair) for pair in pairs] + [transaction(loaded=f"2024-03-02 01:00:00.00000{n}") for n in (1, 2)]
+    rows = [transaction(*pair) for pair in pairs]
+    rows += [transaction(loaded=f"2024-03-02 01:00:00.00000{n}") for n in (1, 2)]
     table = box.warehouse.table("silver", "cleaned")
     finish(append_to(table, clean_transactions(inbox.deliver(*rows, *rows)), box.checkpoints))
     assert table.read().count() == len(rows)

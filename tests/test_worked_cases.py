@@ -26,6 +26,10 @@ def numbered(*changes: dict) -> dict[str, list[dict]]:
     return {"raw_transactions": [transaction(f"T{number}", **values) for number, values in enumerate(changes)]}
 
 
+def timed(*times: str) -> dict[str, list[dict]]:
+    return numbered(*[{"timestamp": time} for time in times])
+
+
 def extract(name: str, *rows: tuple) -> dict[str, list[dict]]:
     return {name: [dict(zip(SCHEMAS[name].names, row, strict=True)) for row in rows]}
 
@@ -46,6 +50,9 @@ BRANCH_FILE = extract(
 )
 # Wednesdays: two usual loads, one delivered twice, a usual one, a short one, and then the feed stops.
 WEEKLY_ROWS = {"11-20": 10, "11-27": 10, "12-04": 20, "12-11": 10, "12-18": 6}
+MARCH_RATES = [(1, 1.1), (1, 1.2), (4, 0.0), (6, 9.0)]
+VERDICTS = [("T0", True), ("T1", True), ("T1", False), ("T2", True)]
+SAVES = [(1, "c3 ", None, "555-0199", at("2024-03-01")), (2, "C4", None, "555-0199", at("2024-01-09"))]
 FLAGGED = {
     **numbered({"amount": 10_000.0}, {"amount": 10_000.01}, {"amount": 20_000.0, "customer": "C2", "branch": "B2"}),
     "raw_customers": [customer("C1"), customer("C2", name="Bo Lark")],
@@ -56,9 +63,11 @@ CASES = {
     "landing_quarantine": Case(
         BRANCH_FILE,
         "line_id reason",
-        [(3, "too_few_fields"), (4, "too_few_fields"), (5, "too_many_fields"), (6, "repeated_header"), (7, "too_few_fields")],
+        [*enumerate(["too_few_fields", "too_few_fields", "too_many_fields", "repeated_header", "too_few_fields"], 3)],
+    ),
+    "landing_file_audit": Case(
+        BRANCH_FILE, "header_status data_lines blank_lines repeated_lines", [("reordered", 6, 1, 1)]
     ),
-    "landing_file_audit": Case(BRANCH_FILE, "header_status data_lines blank_lines repeated_lines", [("reordered", 6, 1, 1)]),
     "transaction_validation": Case(
         numbered(
             {"timestamp": "02-03-2024 01:00", "amount": 0.0},
@@ -89,7 +98,7 @@ CASES = {
         where="column_name = 'channel'",
     ),
     "load_lateness": Case(
-        numbered(*[{"timestamp": t} for t in ("02-03-2024 01:01", "02-03-2024 01:00", "29-02-2024 01:00", "29-02-2024 00:59", "")]),
+        timed("02-03-2024 01:01", "02-03-2024 01:00", "29-02-2024 01:00", "29-02-2024 00:59", ""),
         "row_count unreadable_rows future_rows late_rows median_delay p99_delay",
         [(5, 1, 1, 1, 2880, 2881)],
     ),
@@ -129,13 +138,15 @@ CASES = {
         ],
     ),
     "customer_rfm_scores": Case(
-        numbered({"timestamp": "31-12-2024 23:59"}, {"amount": None}, {"customer": "C2"}, {"customer": "C3", "amount": 9.0}),
+        numbered(
+            {"timestamp": "31-12-2024 23:59"}, {"amount": None}, {"customer": "C2"}, {"customer": "C3", "amount": 9.0}
+        ),
         "customer_id_trans recency_days recency_score frequency_score monetary_score",
         [("C1", 1, 4, 4, 2), ("C2", 306, 1, 1, 2), ("C3", 306, 1, 1, 1)],
     ),
     "join_cohort_retention": Case(
         {"raw_customers": [customer("C1", join_date="31-01-2024"), customer("C2", join_date="01-01-2024")]}
-        | numbered(*[{"timestamp": t} for t in ("31-12-2023 23:59", "01-01-2024 00:00", "01-02-2024 00:00", "29-02-2024 23:59")]),
+        | timed("31-12-2023 23:59", "01-01-2024 00:00", "01-02-2024 00:00", "29-02-2024 23:59"),
         "months_since_join cohort_size active_customers retention total_amount",
         [(0, 2, 1, 0.5, 10.0), (1, 2, 1, 0.5, 20.0)],
     ),
@@ -155,7 +166,7 @@ CASES = {
         [("AV", 3, 1, 1, 1, 299.5)],
     ),
     "customer_spend_usd": Case(
-        extract("fx_rates", *[("EUR", date(2024, 3, day), rate) for day, rate in ((1, 1.1), (1, 1.2), (4, 0.0), (6, 9.0))])
+        extract("fx_rates", *[("EUR", date(2024, 3, day), rate) for day, rate in MARCH_RATES])
         | numbered(
             {"currency": " eur", "timestamp": "05-03-2024 23:59"},
             {"currency": "EUR", "timestamp": "29-02-2024 23:59"},
@@ -192,13 +203,17 @@ CASES = {
         where="spend_rank IN (1, 4, 10, 11)",
     ),
     "branch_daily_trend": Case(
-        numbered(*[{"timestamp": f"{day}-2024 00:00", "amount": a} for day, a in (("23-02", 7.0), ("24-02", 14.0), ("01-03", 28.0))]),
+        numbered(
+            {"timestamp": "23-02-2024 23:59", "amount": 7.0},
+            {"timestamp": "24-02-2024 00:00", "amount": 14.0},
+            {"timestamp": "01-03-2024 00:00", "amount": 28.0},
+        ),
         "transaction_date average_7_days month_to_date week_before",
         [(date(2024, 2, 23), 1, 7, 0), (date(2024, 2, 24), 3, 21, 0), (date(2024, 3, 1), 6, 28, 7)],
     ),
     "branch_local_hours": Case(
         {"raw_branches": [branch(timezone="Europe/Berlin")]}
-        | numbered(*[{"timestamp": f"31-03-2024 {time}"} for time in ("00:59", "01:00", "22:00", "24:00")]),
+        | timed(*[f"31-03-2024 {time}" for time in ("00:59", "01:00", "22:00", "24:00")]),
         "local_weekday local_hour",
         [(1, 0), (7, 1), (7, 3), (None, None)],
     ),
@@ -206,14 +221,12 @@ CASES = {
         FLAGGED, "transaction_id flag_ids risk_score", [("T1", "F1001", 0.75), ("T2", "F1001,F1004", 1 - 0.25 * 0.05)]
     ),
     "branch_flag_rates": Case(
-        FLAGGED, "branch_id_trans flag_rate flagged_amount rate_rank", [("B1", 0.5, 10_000.01, 2), ("B2", 1.0, 20_000.0, 1)]
+        FLAGGED,
+        "branch_id_trans flag_rate flagged_amount rate_rank",
+        [("B1", 0.5, 10_000.01, 2), ("B2", 1.0, 20_000.0, 1)],
     ),
     "flag_rule_precision": Case(
-        FLAGGED
-        | extract(
-            "fraud_reviews",
-            *[(n, *review, at("2024-04-01")) for n, review in enumerate([("T0", True), ("T1", True), ("T1", False), ("T2", True)])],
-        ),
+        FLAGGED | extract("fraud_reviews", *[(n, *verdict, at("2024-04-01")) for n, verdict in enumerate(VERDICTS)]),
         "flag_id reviewed_flags missed_frauds precision_rate recall_rate",
         [("F1001", 2, 1, 0.5, 0.5), ("F1002", 0, 2, None, 0.0)],
         where="flag_id <= 'F1002'",
@@ -227,7 +240,7 @@ CASES = {
                 *versions("C4", "phone", "555-0100", None, "555 0100"),
             ]
         }
-        | extract("contact_updates", (1, "c3 ", None, "555-0199", at("2024-03-01")), (2, "C4", None, "555-0199", at("2024-01-09")))
+        | extract("contact_updates", *SAVES)
         | numbered(
             *[{"transaction_type": "transfer", "timestamp": f"08-03-2024 00:0{minute}"} for minute in (0, 1)],
             *[{"transaction_type": "withdrawal", "customer": key} for key in ("C2", "C3", "C4")],
