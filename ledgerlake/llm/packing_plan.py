@@ -23,8 +23,7 @@ def plan_sequences(pieces_by_length: Mapping[int, int], capacity: int) -> list[P
     """Patterns that hold exactly the given pieces, none longer than `capacity` in all.
 
     From the longest down, each piece is completed by one, two or three others that fill its gap exactly. What
-    has no exact complement is then packed best-fit, longest first. Exact fits can use up the short pieces that
-    would have filled many gaps nearly, so best-fit alone is taken where it needs fewer sequences.
+    has no exact complement is then packed best-fit, longest first.
     """
     if not all(0 < length <= capacity for length in pieces_by_length):
         raise ValueError(f"Every length must lie between 1 and {capacity}")
@@ -33,8 +32,7 @@ def plan_sequences(pieces_by_length: Mapping[int, int], capacity: int) -> list[P
         while stock.counts[length] and (lengths := stock.completed(length)):
             exact.append(Pattern(lengths, stock.take(lengths)))
     left = {length: int(count) for length, count in enumerate(stock.counts) if count}
-    plans = exact + _best_fit(left, capacity), _best_fit(pieces_by_length, capacity)
-    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+    return exact + _best_fit(left, capacity)
 
 
 class _Stock:
