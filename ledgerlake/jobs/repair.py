@@ -15,7 +15,7 @@ from ledgerlake.operators.joins import lookup
 from ledgerlake.rules import DEFAULT_SETTINGS, Settings
 from ledgerlake.session import run_together
 from ledgerlake.sources import landing as landing_zone
-from ledgerlake.sources.folders import materialized
+from ledgerlake.sources.folders import appearing_whole, make_folder, materialized
 from ledgerlake.sources.repairs import APPLIED, STAGED, Repairs
 from ledgerlake.sources.warehouse import Warehouse
 
@@ -62,15 +62,14 @@ def _to_repair(warehouse: Warehouse, landing: str, checkpoints: str, feed: Feed)
 
 
 def _repair(warehouse: Warehouse, landing: str, repairs: Repairs, files: DataFrame) -> None:
-    feed, number = repairs.feed, repairs.finished()
-    files.write.parquet(f"{repairs.folder(number)}/files", mode="overwrite")
-    # Branches are loaded anew by every run, for which the list of their repaired files is enough.
-    if feed in STREAMED_FEEDS:
-        readings = landing_zone.both_readings(warehouse.spark, landing, feed, files)
-        with materialized(readings.groupBy("misread", "correct").count()) as fixes:
-            rows = _corrected(bronze.table(warehouse, feed).read(), fixes, feed)
-            rows.write.parquet(f"{repairs.folder(number)}/rows", mode="overwrite")
-    repairs.mark(STAGED, number)
+    feed, spark = repairs.feed, warehouse.spark
+    with appearing_whole(spark, repairs.folder(STAGED, repairs.finished())) as staged:
+        files.write.parquet(f"{staged}/files")
+        # Branches are loaded anew by every run, for which the list of their repaired files is enough.
+        if feed in STREAMED_FEEDS:
+            readings = landing_zone.both_readings(spark, landing, feed, files)
+            with materialized(readings.groupBy("misread", "correct").count()) as fixes:
+                _corrected(bronze.table(warehouse, feed).read(), fixes, feed).write.parquet(f"{staged}/rows")
     _apply_staged(warehouse, repairs)
 
 
@@ -78,10 +77,10 @@ def _apply_staged(warehouse: Warehouse, repairs: Repairs) -> None:
     feed, spark = repairs.feed, warehouse.spark
     for number in range(repairs.count(APPLIED), repairs.count(STAGED)):
         if feed in STREAMED_FEEDS:
-            rows = spark.read.schema(feed.bronze_schema).parquet(f"{repairs.folder(number)}/rows")
+            rows = spark.read.schema(feed.bronze_schema).parquet(f"{repairs.folder(STAGED, number)}/rows")
             bronze.table(warehouse, feed).write(rows)
             silver.table(warehouse, feed).write(silver.clean(rows, feed).limit(0))
-        repairs.mark(APPLIED, number)
+        make_folder(spark, repairs.folder(APPLIED, number))
 
 
 def _corrected(rows: DataFrame, fixes: DataFrame, feed: Feed) -> DataFrame:

@@ -56,6 +56,15 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+@contextmanager
+def appearing_whole(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new folder to write to, which gets the given name once the `with` block has succeeded."""
+    attempt = f"{folder.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    make_folder(spark, attempt)
+    yield attempt
+    move_folder(spark, attempt, folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder under `spark.checkpoint.dir`, which is removed when the application ends.
 

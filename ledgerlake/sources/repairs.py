@@ -1,7 +1,7 @@
 """The record of the repairs of a feed, which later runs have to respect.
 
-Repair n keeps its files in the folder `n`. It is *staged* once the corrected bronze rows lie there, and
-*applied* once bronze has them and silver has been emptied.
+A repair is *staged* once a folder holds the list of its `files` and the corrected bronze `rows`. It is *applied*
+once bronze has those rows and silver has been emptied; from then on the staged `rows` are no longer needed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.feeds import Feed
-from ledgerlake.sources.folders import make_folder, names_in
+from ledgerlake.sources.folders import names_in
 
 STAGED, APPLIED = "staged", "applied"
 
@@ -22,14 +22,16 @@ class Repairs:
     checkpoints: str
     feed: Feed
 
-    def folder(self, name: int | str = "") -> str:
-        return f"{self.checkpoints}/repairs/{self.feed.name}/{name}"
+    @property
+    def _root(self) -> str:
+        return f"{self.checkpoints}/repairs/{self.feed.name}"
 
-    def count(self, state: str) -> int:
-        return sum(name.startswith(state) for name in names_in(self.spark, self.folder()))
+    def folder(self, state: str, number: int) -> str:
+        """The folder that exists once the repair of that number, from 0, has reached the state."""
+        return f"{self._root}/{state}-{number}"
 
-    def mark(self, state: str, number: int) -> None:
-        make_folder(self.spark, self.folder(f"{state}-{number}"))
+    def count(self, state: str) -> int:
+        return sum(name.startswith(state) for name in names_in(self.spark, self._root))
 
     def finished(self) -> int:
         """The number of repairs. Nothing may be loaded while one is half done."""
@@ -39,9 +41,9 @@ class Repairs:
 
     def files(self) -> DataFrame | None:
         """The repaired files, as `landing.reordered_files` lists them; None if there are none."""
-        folders = [f"{self.folder(number)}/files" for number in range(self.finished())]
+        folders = [f"{self.folder(STAGED, number)}/files" for number in range(self.finished())]
         return self.spark.read.parquet(*folders) if folders else None
 
     def silver_checkpoints(self) -> str:
         """Where silver's stream keeps its progress. After a repair it starts afresh."""
-        return self.folder(done - 1) if (done := self.finished()) else self.checkpoints
+        return self.folder(APPLIED, done - 1) if (done := self.finished()) else self.checkpoints

@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerlake.sources.folders import make_folder, move_folder, names_in
+from ledgerlake.sources.folders import appearing_whole, move_folder, names_in
 from ledgerlake.sources.merging import ChangeLog
 from ledgerlake.sources.warehouse import Table, Warehouse
 
@@ -57,15 +57,15 @@ def append_to(table: Table, rows: DataFrame, checkpoints: str, pace: Pace = BACK
 def append_to_rewritten(table: Table, rows: DataFrame, checkpoints: str, pace: Pace = BACKLOG) -> StreamingQuery:
     """Continue `append_to` after the table was overwritten, which ends the log that Spark's own sink keeps.
 
-    Each batch is written to a hidden folder of the table, marked as complete, and then moved into view.
+    Each batch is written to a hidden folder of the table, and its files are then moved into view.
     """
     spark, folder = table.spark, table.folder
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         hidden = f"{folder}/_batches/{batch_id}"
-        if "_complete" not in names_in(spark, hidden):
-            batch.write.save(hidden, table.warehouse.file_format, "overwrite")
-            make_folder(spark, f"{hidden}/_complete")
+        if str(batch_id) not in names_in(spark, f"{folder}/_batches"):
+            with appearing_whole(spark, hidden) as attempt:
+                batch.write.save(attempt, table.warehouse.file_format, "append")
         for name in names_in(spark, hidden):
             if name.startswith("part-"):
                 move_folder(spark, f"{hidden}/{name}", f"{folder}/{name}")

@@ -180,7 +180,8 @@ def test_a_repair_survives_a_failure_its_repetition_and_later_runs(box, monkeypa
     repair.repair_misread_files(*places)
     assert stored(bronze) == [("T1", "C1"), ("T2", "B1"), ("T2", "C1"), ("T2", "C1"), ("T3", "C1")]
     assert stored(silver) == [("T1", "C1"), ("T2", "B1"), ("T2", "C1"), ("T3", "C1")]
-    assert tuples(gold.table(box.warehouse, gold.REPORT).read().select("branch_name")) == [("Central",), ("Quay",)]
+    report = gold.table(box.warehouse, gold.REPORT).read()
+    assert tuples(report.select("branch_name", "channel")) == [("Central", "web"), ("Central", None), ("Quay", None)]
     assert all(path.read_bytes() == content for path, content in landed.items())
 
 
