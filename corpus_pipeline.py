@@ -15,7 +15,7 @@ from ledgerlake.llm.runtime import Scratch, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those for which no language is likelier than all others together."""
+    """Drop documents without a letter, and those that no known language explains with a probability of a half."""
     return learn_languages(docs).keep_identified(docs)
 
 

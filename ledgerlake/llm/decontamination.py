@@ -158,8 +158,8 @@ class BenchmarkIndex:
         rows, items, similarities, first_words = map(np.concatenate, zip(*found))
         order = np.lexsort((first_words, -similarities))
         best = order[np.unique((rows * len(self._ids) + items)[order], return_index=True)[1]]
-        fields = {"item_id": self._ids.take(items[best]), "similarity": similarities[best], "first_word": first_words[best]}
-        matches = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+        fields = [self._ids.take(items[best]), similarities[best], first_words[best]]
+        matches = pa.StructArray.from_arrays(fields, names=["item_id", "similarity", "first_word"])
         return list_array(matches, np.searchsorted(rows[best], np.arange(len(texts) + 1)))
 
     def _matching_windows(self, words: np.ndarray, word_bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

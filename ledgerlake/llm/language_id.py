@@ -57,9 +57,9 @@ class ContextTree:
                 in_shorter = shorter.counts[np.searchsorted(shorter.grams, _last_digits(own, depth))]
             else:
                 in_shorter = np.ones(len(own))
-            by_context = (own[bounds[:-1]] >> _DIGIT, sums(own_counts, bounds), np.diff(bounds), sums(in_shorter, bounds))
-            ended = (np.append(column, np.iinfo(np.int64).max) for column in (own, own_counts, *by_context))
-            self._levels.append(_Level(*ended))
+            contexts, totals = own[bounds[:-1]] >> _DIGIT, sums(own_counts, bounds)
+            columns = (own, own_counts, contexts, totals, np.diff(bounds), sums(in_shorter, bounds))
+            self._levels.append(_Level(*(np.append(column, np.iinfo(np.int64).max) for column in columns)))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's last byte, given the ones before it."""
@@ -86,11 +86,12 @@ class LanguageModels:
     trees: dict[str, ContextTree]
 
     def with_languages(self, docs: DataFrame) -> DataFrame:
-        """Add `lang_pred`, its probability among the languages (`score`), and its code's `bits_per_byte`.
+        """Add `lang_pred`, its probability (`score`), and its code's `bits_per_byte`.
 
-        They depend on the text alone, so ids may be missing or repeated. Of equally good languages the first
-        by name is taken. A text that is null or has no letter gets `UNDETERMINED`, a score of 0 and no bits, as
-        does every text if no language was learned.
+        The rivals of a language are the other languages and plain bytes, so a text in none of them scores low.
+        All depends on the text alone, so ids may be missing or repeated. Of equally good languages the first by
+        name is taken. A text that is null or has no letter gets `UNDETERMINED`, a score of 0 and no bits, as does
+        every text if no language was learned.
         """
         # The trees have at most one node per depth for each byte of the bounded training sample.
         models = equip(docs.sparkSession).sparkContext.broadcast(self)
@@ -121,11 +122,12 @@ class LanguageModels:
 
     def _best(self, texts: pa.Array) -> pa.Array:
         bits = self.code_lengths(texts)
-        fewest = bits.min(axis=1)
+        fewest, size = bits.min(axis=1), pc.binary_length(texts).to_numpy()
+        rivals = np.column_stack([bits, 8.0 * size])
         columns = {
             "lang": pa.array(list(self.trees)).take(bits.argmin(axis=1)),
-            "score": 1 / np.exp2(fewest[:, None] - bits).sum(axis=1),
-            "bits_per_byte": fewest / np.maximum(pc.binary_length(texts).to_numpy(), 1),
+            "score": np.exp2(-np.logaddexp2.reduce(fewest[:, None] - rivals, axis=1)),
+            "bits_per_byte": fewest / np.maximum(size, 1),
         }
         return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
 

@@ -59,10 +59,10 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = ROW_OVERHEAD
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     """Write documents with unique ids to a new folder, one partition per shard, each file in the order of slots."""
-    placed = lookup(docs.drop("shard", "slot"), assignment.select("doc_id", "shard", "slot"), ["doc_id"], match_nulls=True)
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(
-        folder, partitionBy="shard"
-    )
+    places = assignment.select("doc_id", "shard", "slot")
+    placed = lookup(docs.drop("shard", "slot"), places, ["doc_id"], match_nulls=True)
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")
 
 
 class _Stretch(NamedTuple):

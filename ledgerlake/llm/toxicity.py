@@ -136,6 +136,18 @@ class _Words:
                 within = np.flatnonzero(word[: len(last)] == word[size - 1 :])
                 yield word[within], (hashes[within] >> (64 - _FEATURE_BITS)).view(np.int64)
 
+    def frequencies(self, sizes: tuple[int, ...], column_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, column and frequency of the n-grams whose hash has a column, in order of text and column."""
+        word, hashed = map(np.concatenate, zip(*self.ngrams(sizes)))
+        column = column_of[hashed]
+        word, column = np.divmod(np.sort((word << _FEATURE_BITS | column)[column >= 0]), 1 << _FEATURE_BITS)
+        of_word = np.searchsorted(word, np.arange(self.distinct + 1))
+        lengths = np.diff(of_word)[self.numbers]
+        row, column = np.repeat(owners(self.bounds), lengths), column[ranges(of_word[self.numbers], lengths)]
+        cells, counts = np.unique(row << _FEATURE_BITS | column, return_counts=True)
+        row, column = np.divmod(cells, 1 << _FEATURE_BITS)
+        return row, column, counts * self.scales[row]
+
 
 def _ngram_counts(sizes: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each n-gram occurs in clean and in toxic texts. A word counts once per text."""
@@ -175,27 +187,16 @@ def _vectors(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Each text's scaled frequencies of the kept features, as a sparse vector of Spark ML."""
-    column_of = np.zeros(1 << _FEATURE_BITS, np.int32)
-    column_of[features] = np.arange(1, len(features) + 1)
+    column_of = np.full(1 << _FEATURE_BITS, -1, np.int32)
+    column_of[features] = np.arange(len(features))
+
+    def of_block(texts: pa.Array) -> pa.Array:
+        row, column, frequency = _Words(texts).frequencies(sizes, column_of)
+        bounds = np.searchsorted(row, np.arange(len(texts) + 1))
+        is_dense, size = np.zeros(len(texts), np.int8), np.full(len(texts), len(features))
+        parts = [is_dense, size, list_array(column, bounds), list_array(frequency * ratios[column], bounds)]
+        return pa.StructArray.from_arrays(parts, names=vector.names).cast(vector)
+
     for batch in batches:
-        first = 0
-        for texts in blocks(batch["text"], 1 << 20):
-            words = _Words(texts)
-            word, column = map(np.concatenate, zip(*((word, column_of[hashed]) for word, hashed in words.ngrams(sizes))))
-            word, column = np.divmod(np.sort((word * len(features) + column - 1)[column > 0]), len(features))
-            of_word = np.searchsorted(word, np.arange(words.distinct + 1))
-            lengths = np.diff(of_word)[words.numbers]
-            cells = np.repeat(owners(words.bounds), lengths) * len(features)
-            cells, counts = np.unique(cells + column[ranges(of_word[words.numbers], lengths)], return_counts=True)
-            row, column = np.divmod(cells, len(features))
-            bounds = np.searchsorted(row, np.arange(len(texts) + 1))
-            parts = [
-                np.zeros(len(texts), np.int8),
-                np.full(len(texts), len(features), np.int32),
-                list_array(column.astype(np.int32), bounds),
-                list_array(counts * words.scales[row] * ratios[column], bounds),
-            ]
-            vectors = pa.StructArray.from_arrays(parts, names=vector.names).cast(vector)
-            rows = batch.slice(first, len(texts))
-            yield pa.record_batch({"label": rows["label"].cast("double"), "features": vectors, "order": rows["order"]})
-            first += len(texts)
+        vectors = pa.concat_arrays([of_block(texts) for texts in blocks(batch["text"], 1 << 20)])
+        yield pa.record_batch({"label": batch["label"].cast("double"), "features": vectors, "order": batch["order"]})

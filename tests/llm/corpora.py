@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.queries import read_table
+
 Row = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
@@ -51,10 +54,15 @@ ODD_ROWS: list[Row] = [
 def frame(spark: SparkSession, rows: Iterable[Row], partitions: int = 3) -> DataFrame:
     """Documents with `doc_id`, `text`, and a further column of every clashing name."""
     rows = list(rows)
-    columns = {"doc_id": pa.array([row[0] for row in rows], "int64"), "text": pa.array([row[1] for row in rows], "string")}
-    docs = spark.createDataFrame(pa.table(columns)).repartition(partitions)
+    ids, texts = pa.array([row[0] for row in rows], "int64"), pa.array([row[1] for row in rows], "string")
+    docs = spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).repartition(partitions)
     return docs.withColumns({name: F.lit("other") for name in CLASHING_NAMES})
 
 
+def beside(table: str, query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, folder: Path) -> DataFrame:
+    """A query's result, joined to one of the tables that it reads."""
+    return query(spark, str(folder)).join(read_table(spark, str(folder), table), "doc_id")
+
+
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)

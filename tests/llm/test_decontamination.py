@@ -10,7 +10,7 @@ import pytest
 from ledgerlake.llm import queries
 from ledgerlake.llm.decontamination import Overlap, drop_contaminated, with_benchmark_matches
 from ledgerlake.llm.hamming import HammingIndex
-from tests.llm.corpora import ODD_ROWS, edited, frame, in_order, prose
+from tests.llm.corpora import ODD_ROWS, beside, edited, frame, in_order, prose
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(0, 1), (3, 4), (17, 6), (23, 8)])
@@ -23,8 +23,12 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, bloc
     assert np.array_equal(HammingIndex(indexed, radius, blocks).near(probes), expected)
 
 
+def words_of(text):
+    return re.findall(rf"[^\x20\x09-\x0d{re.escape(string.punctuation)}]+", (text or "").lower())
+
+
 def best_window(text, item, overlap):
-    words, wanted = (re.findall(rf"[^\x20\x09-\x0d{re.escape(string.punctuation)}]+", (t or "").lower()) for t in (text, item))
+    words, wanted = words_of(text), words_of(item)
     width = min(overlap.shingle_words, len(wanted))
 
     def bag(run):
@@ -62,10 +66,8 @@ def test_matches_equal_a_comparison_of_all_windows(spark, overlap):
 
 
 def test_the_given_documents_are_flagged_if_they_hold_an_item(spark, data_root):
-    folder = str(data_root / "sf0.1")
-    items = [row.text for row in queries.read_table(spark, folder, "benchmark").collect()]
-    flags = queries.benchmark_contamination(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")
-    for row in flags.collect():
+    items = [row.text for row in queries.read_table(spark, str(data_root / "sf0.1"), "benchmark").collect()]
+    for row in beside("documents", queries.benchmark_contamination, spark, data_root / "sf0.1").collect():
         if any(item in row.text for item in items):
             assert row.contaminated
         elif row.contaminated:
@@ -74,5 +76,6 @@ def test_the_given_documents_are_flagged_if_they_hold_an_item(spark, data_root):
 
 def test_empty_tables(spark):
     docs, nothing = frame(spark, ODD_ROWS), frame(spark, [])
-    assert in_order(drop_contaminated(docs, nothing.withColumnRenamed("doc_id", "item_id")).collect()) == in_order(docs.collect())
+    kept = drop_contaminated(docs, nothing.withColumnRenamed("doc_id", "item_id"))
+    assert in_order(kept.collect()) == in_order(docs.collect())
     assert drop_contaminated(nothing, docs.withColumnRenamed("doc_id", "item_id")).collect() == []

@@ -23,7 +23,8 @@ def decisions(seen):
 
 def test_the_given_documents_equal_the_sql(spark, data_root):
     folder = str(data_root / "sf0.01")
-    assert_same_rows(queries.exact_duplicates(spark, folder), by_sql(queries.read_table(spark, folder, "documents").toArrow()))
+    documents = queries.read_table(spark, folder, "documents").toArrow()
+    assert_same_rows(queries.exact_duplicates(spark, folder), by_sql(documents))
 
 
 def test_odd_rows_equal_the_sql(spark, tmp_path):
@@ -33,7 +34,7 @@ def test_odd_rows_equal_the_sql(spark, tmp_path):
 
 
 def test_texts_are_remembered_across_restarts_and_a_lost_commit(spark, tmp_path):
-    seen = SeenTexts(spark, str(tmp_path / "source"), str(tmp_path / "seen"))
+    seen = SeenTexts(spark, f"{tmp_path}/source", f"{tmp_path}/seen")
     for rows in ([(5, "one"), (6, "two")], [(1, "one"), (7, "t w o"), (8, "three")]):
         frame(spark, rows).write.parquet(seen.source, mode="append")
         finish(seen.start())
@@ -45,7 +46,7 @@ def test_texts_are_remembered_across_restarts_and_a_lost_commit(spark, tmp_path)
 
 
 def test_texts_with_the_same_digest_are_told_apart_by_their_bytes(spark, tmp_path):
-    seen = SeenTexts(spark, str(tmp_path / "source"), str(tmp_path / "seen"), digest=lambda text: F.substring(text, 1, 1))
+    seen = SeenTexts(spark, f"{tmp_path}/source", f"{tmp_path}/seen", digest=lambda text: F.substring(text, 1, 1))
     for rows in ([(3, "ab"), (4, "ac")], [(1, "ac"), (2, "ad"), (5, "a b")]):
         frame(spark, rows).write.parquet(seen.source, mode="append")
         finish(seen.start())

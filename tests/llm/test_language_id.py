@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import queries
 from ledgerlake.llm.language_id import fit_languages
-from tests.llm.corpora import ODD_ROWS, frame, prose
+from tests.llm.corpora import ODD_ROWS, beside, frame, prose
 
 ORDER = 3
 TRAINING = {"even": [prose(n, 30) for n in range(10)], "odd": [prose(n, 30, "sch ung ka ü ei") for n in range(10)]}
@@ -60,14 +60,16 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(models, context):
     assert np.exp2(bits[0] - bits[1:]).sum(axis=0) == pytest.approx(1)
 
 
-def test_texts_without_a_letter_are_undetermined_and_dropped(spark, models):
-    docs = frame(spark, ODD_ROWS)
+def test_texts_without_a_letter_or_in_no_known_language_are_dropped(spark, models):
+    docs = frame(spark, [*ODD_ROWS, (1, "совсем другой язык")])
     judged = {row.doc_id: row for row in models.with_languages(docs).collect()}
     undetermined = {doc_id for doc_id, row in judged.items() if (row.lang_pred, row.score) == ("und", 0.0)}
     assert undetermined == {-5, 1001, 1002, 1004}
-    assert judged[1005].lang_pred == judged[None].lang_pred == "even" and 0.5 <= judged[2**62].score <= 1
+    assert judged[1005].lang_pred == judged[None].lang_pred == "even" and judged[1].score < 0.01
     kept = models.keep_identified(docs)
-    assert kept.dtypes == docs.dtypes and kept.count() == len(ODD_ROWS) - len(undetermined)
+    ids = Counter(row.doc_id for row in kept.collect())
+    assert kept.dtypes == docs.dtypes and ids >= Counter([1005, 1007, 1007, 1008, None])
+    assert not ids.keys() & {*undetermined, 1}
 
 
 def test_without_a_learned_language_all_is_undetermined(spark, models):
@@ -77,6 +79,5 @@ def test_without_a_learned_language_all_is_undetermined(spark, models):
 
 
 def test_held_out_languages_are_predicted(spark, data_root):
-    folder = str(data_root / "sf0.01")
-    judged = queries.languages(spark, folder).where("held_out").join(queries.read_table(spark, folder, "documents"), "doc_id")
+    judged = beside("documents", queries.languages, spark, data_root / "sf0.01").where("held_out")
     assert judged.agg(F.expr("avg(int(lang = lang_pred))")).first()[0] >= 0.98

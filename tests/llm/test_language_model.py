@@ -20,14 +20,15 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), None]
 
 
-@pytest.mark.parametrize(("customers", "pull"), [(2, 0.3), (9, 2.0), (128, 30.0), (400, 0.5), (400, 40.0), (400, 900.0)])
+@pytest.mark.parametrize(("customers", "pull"), [(2, 0.3), (9, 2), (128, 30), (400, 0.5), (400, 40), (400, 900)])
 def test_tables_are_drawn_from_their_conditional_distribution(customers, pull):
     choices = np.arange(1, customers + 1)
     log_weights = log_stirling(0.8, 400)[customers, choices] + choices * math.log(pull)
     weights = np.exp(log_weights - log_weights.max())
     mean = np.average(choices, weights=weights)
     deviation = np.average((choices - mean) ** 2, weights=weights) ** 0.5
-    drawn = Restaurant(0.8, 1.0).draw_tables(np.full(20_000, customers), np.full(20_000, pull), np.random.default_rng(1))
+    dishes = np.full(20_000, customers), np.full(20_000, pull)
+    drawn = Restaurant(0.8, 1.0).draw_tables(*dishes, np.random.default_rng(1))
     assert drawn.mean() == pytest.approx(mean, rel=0.02)
     assert drawn.std() == pytest.approx(deviation, rel=0.05)
 
@@ -41,7 +42,8 @@ def test_counts_and_baseline_equal_a_plain_count_over_many_tiles(spark, monkeypa
     for doc_id, text in rows:
         expected[doc_id] += [counts[token] for token in tokens(text)]
 
-    scores = score_documents(frame(spark, rows), F.col("doc_id") % 10 != 0, PitmanYor(tile_tokens=8000, **BRIEF)).collect()
+    model = PitmanYor(tile_tokens=8000, **BRIEF)
+    scores = score_documents(frame(spark, rows), F.col("doc_id") % 10 != 0, model).collect()
     assert len(scores) == len(expected)
     for row in scores:
         own = expected[row.doc_id]

@@ -34,7 +34,7 @@ def classes_of_all_pairs(rows):
 
 @pytest.mark.parametrize(
     "texts",
-    [("a " * 5 + "b", "a b " * 2), ("a " * 1000 + "b " * 37, "a " * 611 + "c"), (prose(1, 900), prose(2, 700)), ("a", "b")],
+    [("a a a a a b", "a b a b"), ("a " * 1000 + "b " * 37, "a " * 611), (prose(1, 900), prose(2, 700)), ("a", "b")],
 )
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(texts):
     expected = similarity(*(bag(text, 1) for text in texts))

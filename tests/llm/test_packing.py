@@ -27,7 +27,8 @@ def test_ids_equal_the_library_s_while_fragments_are_remembered_and_forgotten(na
     encode = token_encoder(vocabulary_file(name).read_text(encoding="utf-8"))
     for _ in range(5):
         texts = ["".join(draw.choices(TRICKY, k=draw.randrange(25))) for _ in range(1000)]
-        assert encode(pa.array(texts)).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encode(pa.array(texts)).to_pylist() == expected
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -56,11 +57,12 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark):
     library, expected = Tokenizer.from_file(str(vocabulary_file(PACKING_VOCABULARY))), []
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
-        cuts = [0, *reversed(range(len(ids), 0, -capacity))]
-        expected += [(doc_id, piece, start, ids[start:end]) for piece, (start, end) in enumerate(itertools.pairwise(cuts))]
+        pieces = itertools.pairwise([0, *reversed(range(len(ids), 0, -capacity))])
+        expected += [(doc_id, piece, start, ids[start:end]) for piece, (start, end) in enumerate(pieces)]
 
     packed = pack_pieces(cut_into_pieces(frame(spark, rows), vocabulary_file(PACKING_VOCABULARY), capacity), capacity)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     unpacked = [
         (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset : row.offset + row.length])
         for row in packed.collect()

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from ledgerlake.llm import queries
 from ledgerlake.llm.fragments import vocabulary_file
 from ledgerlake.llm.token_counts import prefix_counter, token_count, tokens_in_prefix, truncated_to, with_prefix_counts
-from tests.llm.corpora import ODD_ROWS, frame
+from tests.llm.corpora import ODD_ROWS, beside, frame
 
 TRICKY = [*" \n\t\r.=-1aeé▁漢́\x00🧪", "   ", " " * 17, "ing", "the", "tion", "====", "<s>", "</s>", "<0x0A>", "при"]
 
@@ -44,11 +44,11 @@ def test_budgets_are_answered_from_the_stored_counts(spark, model_file, count):
 
 
 def test_the_given_documents_have_the_library_s_counts(spark, data_root, count):
-    folder = str(data_root / "sf0.001")
-    rows = queries.token_counts(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id").collect()
+    rows = beside("documents", queries.token_counts, spark, data_root / "sf0.001").collect()
     assert any(row.over_limit for row in rows)
     for row in rows:
-        assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(row.text.encode()), count(row.text), row.n_tokens > 4096)
+        assert (row.n_bytes, row.n_tokens) == (len(row.text.encode()), count(row.text))
+        assert row.over_limit == (row.n_tokens > 4096)
         assert count(row.text[: row.chars_within_limit]) == min(row.n_tokens, 4096)
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import queries
 from ledgerlake.llm.sampling import sample_per_label
 from ledgerlake.llm.toxicity import fit_toxicity
-from tests.llm.corpora import ODD_ROWS, frame, prose
+from tests.llm.corpora import ODD_ROWS, beside, frame, prose
 
 
 def test_held_out_labels_are_predicted(spark, data_root):
-    folder = str(data_root / "sf0.1")
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    scored = beside("labels", queries.toxicity_scores, spark, data_root / "sf0.1").where("held_out")
     flagged = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.95 and flagged[0] <= 0.01
 
@@ -28,7 +27,9 @@ def test_variants_of_an_insult_are_caught_and_odd_rows_are_scored(spark):
     assert len({row.score for row in scored if not (row.text or "").strip()}) == 1
 
 
-@pytest.mark.parametrize(("rows", "predicted"), [([], 0), ([(0, "kind")], 0), ([(1, "rude")], 1), ([(0, ""), (1, None)], 0)])
+@pytest.mark.parametrize(
+    ("rows", "predicted"), [([], 0), ([(0, "kind")], 0), ([(1, "rude")], 1), ([(0, ""), (1, None)], 0)]
+)
 def test_without_examples_of_both_labels_all_texts_score_alike(spark, rows, predicted):
     model = fit_toxicity(frame(spark, rows), F.col("doc_id") == 1)
     assert {row.predicted for row in model.with_scores(frame(spark, [(1, "any"), (2, None)])).collect()} == {predicted}
