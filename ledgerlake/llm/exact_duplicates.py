@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerlake.llm.runtime import Scratch, freeing_shuffles, stored, texts_of
+from ledgerlake.llm.runtime import Scratch, configured, freeing_shuffles, stored, texts_of
 from ledgerlake.llm.words import WHITESPACE
 from ledgerlake.operators.joins import lookup
 from ledgerlake.session import prepare
@@ -25,6 +25,11 @@ from ledgerlake.sources.folders import SHORT_LIVED, make_folder, temporary_folde
 from ledgerlake.streaming.runner import BACKLOG, Pace, finish
 
 _LEDGER = "file string, position long, doc_id long, characters int, digest binary, variant binary"
+# Otherwise RocksDB reserves megabytes of disk for each partition, and holds them long after its last batch.
+_LEAN_STATE = {
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def without_whitespace(text: Column) -> Column:
@@ -73,13 +78,9 @@ class SeenTexts:
             .groupBy("digest", "new_file")
             .agg(F.min("arrival").alias("first"), F.count("*").alias("rows"))
         )
-        return (
-            entries.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/state")
-            .trigger(**pace.trigger)
-            .foreachBatch(lambda changed, _: self._verify(changed))
-            .start()
-        )
+        writer = entries.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/state")
+        with configured(self.spark, _LEAN_STATE):
+            return writer.trigger(**pace.trigger).foreachBatch(lambda changed, _: self._verify(changed)).start()
 
     def decisions(self) -> DataFrame:
         """One row for each row taken in so far, saying whether it stays.

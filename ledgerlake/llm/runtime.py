@@ -6,8 +6,8 @@ import io
 import json
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -70,14 +70,21 @@ def constant(value: object, of_type: str) -> Column:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Shuffle files are of no use once their result is stored, but would stay until a garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a `with` block, but for those that the session has a value of its own for."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Shuffle files are of no use once their result is stored, but would stay until a garbage collection."""
+    return configured(spark, {_FREE_SHUFFLES: "true"})
 
 
 def stored(rows: DataFrame) -> DataFrame:
