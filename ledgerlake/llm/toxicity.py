@@ -1,7 +1,7 @@
 """A linear toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-Each n-gram's frequency in a text is multiplied by the logarithm of how much more often toxic texts have it than
-others, and a logistic regression is fitted on the products (Wang and Manning, 2012). Its penalty then holds
+A text that holds an n-gram has, as that feature, the logarithm of how much more often toxic texts hold it than
+others, and a logistic regression is fitted on these (Wang and Manning, 2012). Its penalty then holds
 back the n-grams that naive Bayes finds uninformative. N-grams lie within a lower-cased word and its two ends,
 so that misspelt and inflected insults share most of their features with the plain ones.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgerlake.llm.arrays import GOLDEN, as_bytes, binary_array, blocks, bounds_of, list_array, owners, ranges, sums
+from ledgerlake.llm.arrays import GOLDEN, as_bytes, binary_array, blocks, bounds_of, list_array, owners, sums
 from ledgerlake.llm.runtime import Scratch, equip, map_texts
 from ledgerlake.llm.sampling import sample_per_label
 from ledgerlake.llm.words import WHITESPACE
@@ -29,8 +29,6 @@ _FEATURE_BITS = 22
 # Other symbols stay within their words, where they often stand in for letters.
 _SEPARATORS = WHITESPACE + b'.,;:!?"()[]|'
 _SPACED = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)), np.uint8)
-# Frequencies are per hundred words, with so many words added that one word can't decide a very short text.
-_ADDED_WORDS = 30
 _FITTING_PARTITIONS = 8
 
 
@@ -74,11 +72,8 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        table = np.zeros(1 << _FEATURE_BITS, np.float32)
-        table[self.features] = self.weights
-        words = _Words(texts)
-        of_words = sum(np.bincount(word, table[feature], words.distinct) for word, feature in words.ngrams(self.sizes))
-        log_odds = self.intercept + sums(of_words[words.numbers], words.bounds) * words.scales
+        held = _held_features(texts, self.sizes, self.features)
+        log_odds = self.intercept + sums(self.weights[held.values.to_numpy()], held.offsets.to_numpy())
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
 
@@ -121,7 +116,6 @@ class _Words:
         self._words = numbered.dictionary.cast(pa.string())
         self.numbers, self.bounds = numbered.indices.to_numpy(), split.offsets.to_numpy()
         self.distinct = len(self._words)
-        self.scales = 100 / (np.diff(self.bounds) + _ADDED_WORDS)
 
     def ngrams(self, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each size, the word and the hash of every n-gram of the distinct words."""
@@ -136,17 +130,22 @@ class _Words:
                 within = np.flatnonzero(word[: len(last)] == word[size - 1 :])
                 yield word[within], (hashes[within] >> (64 - _FEATURE_BITS)).view(np.int64)
 
-    def frequencies(self, sizes: tuple[int, ...], column_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, column and frequency of the n-grams whose hash has a column, in order of text and column."""
-        word, hashed = map(np.concatenate, zip(*self.ngrams(sizes)))
-        column = column_of[hashed]
-        word, column = np.divmod(np.sort((word << _FEATURE_BITS | column)[column >= 0]), 1 << _FEATURE_BITS)
-        of_word = np.searchsorted(word, np.arange(self.distinct + 1))
-        lengths = np.diff(of_word)[self.numbers]
-        row, column = np.repeat(owners(self.bounds), lengths), column[ranges(of_word[self.numbers], lengths)]
-        cells, counts = np.unique(row << _FEATURE_BITS | column, return_counts=True)
-        row, column = np.divmod(cells, 1 << _FEATURE_BITS)
-        return row, column, counts * self.scales[row]
+
+def _held_features(texts: pa.Array, sizes: tuple[int, ...], features: np.ndarray) -> pa.ListArray:
+    """For each text, the numbers of those of the features that it holds, in order."""
+    number_of, lists = np.full(1 << _FEATURE_BITS, -1, np.int32), []
+    number_of[features] = np.arange(len(features))
+    for block in blocks(texts, 4 << 20):
+        words, pairs = _Words(block), []
+        for word, hashed in words.ngrams(sizes):
+            number = number_of[hashed]
+            pairs.append(word[number >= 0] << _FEATURE_BITS | number[number >= 0])
+        word, number = np.divmod(np.sort(np.concatenate(pairs)), 1 << _FEATURE_BITS)
+        used = list_array(number, np.searchsorted(word, np.arange(words.distinct + 1))).take(words.numbers)
+        holds = np.zeros((len(block), len(features)), bool)
+        holds[owners(used.offsets.to_numpy()[words.bounds]), used.values.to_numpy()] = True
+        lists.append(list_array(np.nonzero(holds)[1].astype(np.int32), bounds_of(holds.sum(axis=1))))
+    return pa.concat_arrays(lists)
 
 
 def _ngram_counts(sizes: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,17 +185,10 @@ def _vectors(
     vector: pa.StructType,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's scaled frequencies of the kept features, as a sparse vector of Spark ML."""
-    column_of = np.full(1 << _FEATURE_BITS, -1, np.int32)
-    column_of[features] = np.arange(len(features))
-
-    def of_block(texts: pa.Array) -> pa.Array:
-        row, column, frequency = _Words(texts).frequencies(sizes, column_of)
-        bounds = np.searchsorted(row, np.arange(len(texts) + 1))
-        is_dense, size = np.zeros(len(texts), np.int8), np.full(len(texts), len(features))
-        parts = [is_dense, size, list_array(column, bounds), list_array(frequency * ratios[column], bounds)]
-        return pa.StructArray.from_arrays(parts, names=vector.names).cast(vector)
-
+    """The ratios of the features that each text holds, as a sparse vector of Spark ML."""
     for batch in batches:
-        vectors = pa.concat_arrays([of_block(texts) for texts in blocks(batch["text"], 1 << 20)])
+        held = _held_features(batch["text"], sizes, features)
+        is_dense, size = np.zeros(len(batch), np.int8), np.full(len(batch), len(features))
+        values = list_array(ratios[held.values.to_numpy()], held.offsets.to_numpy())
+        vectors = pa.StructArray.from_arrays([is_dense, size, held, values], names=vector.names).cast(vector)
         yield pa.record_batch({"label": batch["label"].cast("double"), "features": vectors, "order": batch["order"]})
