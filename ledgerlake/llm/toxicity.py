@@ -1,9 +1,9 @@
 """A linear toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-A text that holds an n-gram has, as that feature, the logarithm of how much more often toxic texts hold it than
-others, and a logistic regression is fitted on these (Wang and Manning, 2012). Its penalty then holds
-back the n-grams that naive Bayes finds uninformative. N-grams lie within a lower-cased word and its two ends,
-so that misspelt and inflected insults share most of their features with the plain ones.
+The square root of each n-gram's frequency in a text is multiplied by the logarithm of how much more often toxic
+texts have it than others, and a logistic regression is fitted on the products (Wang and Manning, 2012). Its
+penalty then holds back the n-grams that naive Bayes finds uninformative. N-grams lie within a lower-cased word
+and its two ends, so that misspelt and inflected insults share most of their features with the plain ones.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ _FEATURE_BITS = 22
 # Other symbols stay within their words, where they often stand in for letters.
 _SEPARATORS = WHITESPACE + b'.,;:!?"()[]|'
 _SPACED = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)), np.uint8)
+# Frequencies are per hundred words, with so many words added that one word can't decide a very short text.
+_ADDED_WORDS = 30
 _FITTING_PARTITIONS = 8
 
 
@@ -49,7 +51,7 @@ class ToxicityTraining:
     bytes_per_label: int = 24 << 20
     features: int = 2048
     smoothing: float = 1.0
-    penalty: float = 1e-4
+    penalty: float = 1e-3
     iterations: int = 40
 
 
@@ -72,8 +74,8 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        held = _held_features(texts, self.sizes, self.features)
-        log_odds = self.intercept + sums(self.weights[held.values.to_numpy()], held.offsets.to_numpy())
+        numbers, values, bounds = _root_frequencies(texts, self.sizes, self.features)
+        log_odds = self.intercept + sums(self.weights[numbers] * values, bounds)
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
 
@@ -131,9 +133,9 @@ class _Words:
                 yield word[within], (hashes[within] >> (64 - _FEATURE_BITS)).view(np.int64)
 
 
-def _held_features(texts: pa.Array, sizes: tuple[int, ...], features: np.ndarray) -> pa.ListArray:
-    """For each text, the numbers of those of the features that it holds, in order."""
-    number_of, lists = np.full(1 << _FEATURE_BITS, -1, np.int32), []
+def _root_frequencies(texts: pa.Array, sizes: tuple[int, ...], features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The numbers of the features that each text holds, in order, the roots of their frequencies, and the bounds."""
+    number_of, found = np.full(1 << _FEATURE_BITS, -1, np.int32), []
     number_of[features] = np.arange(len(features))
     for block in blocks(texts, 4 << 20):
         words, pairs = _Words(block), []
@@ -142,10 +144,13 @@ def _held_features(texts: pa.Array, sizes: tuple[int, ...], features: np.ndarray
             pairs.append(word[number >= 0] << _FEATURE_BITS | number[number >= 0])
         word, number = np.divmod(np.sort(np.concatenate(pairs)), 1 << _FEATURE_BITS)
         used = list_array(number, np.searchsorted(word, np.arange(words.distinct + 1))).take(words.numbers)
-        holds = np.zeros((len(block), len(features)), bool)
-        holds[owners(used.offsets.to_numpy()[words.bounds]), used.values.to_numpy()] = True
-        lists.append(list_array(np.nonzero(holds)[1].astype(np.int32), bounds_of(holds.sum(axis=1))))
-    return pa.concat_arrays(lists)
+        cells = owners(used.offsets.to_numpy()[words.bounds]) << _FEATURE_BITS | used.values.to_numpy()
+        cells, counts = np.unique(cells, return_counts=True)
+        row, number = np.divmod(cells, 1 << _FEATURE_BITS)
+        frequency = 100 * counts / (np.diff(words.bounds)[row] + _ADDED_WORDS)
+        found.append((number, np.sqrt(frequency), np.bincount(row, minlength=len(block))))
+    numbers, values, lengths = map(np.concatenate, zip(*found))
+    return numbers, values, bounds_of(lengths)
 
 
 def _ngram_counts(sizes: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,10 +190,10 @@ def _vectors(
     vector: pa.StructType,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The ratios of the features that each text holds, as a sparse vector of Spark ML."""
+    """Each text's scaled features, as a sparse vector of Spark ML."""
     for batch in batches:
-        held = _held_features(batch["text"], sizes, features)
+        numbers, values, bounds = _root_frequencies(batch["text"], sizes, features)
         is_dense, size = np.zeros(len(batch), np.int8), np.full(len(batch), len(features))
-        values = list_array(ratios[held.values.to_numpy()], held.offsets.to_numpy())
-        vectors = pa.StructArray.from_arrays([is_dense, size, held, values], names=vector.names).cast(vector)
+        parts = [is_dense, size, list_array(numbers, bounds), list_array(values * ratios[numbers], bounds)]
+        vectors = pa.StructArray.from_arrays(parts, names=vector.names).cast(vector)
         yield pa.record_batch({"label": batch["label"].cast("double"), "features": vectors, "order": batch["order"]})
