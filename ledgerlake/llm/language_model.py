@@ -37,7 +37,9 @@ CODED_WORDS = 1 << 19
 # The token that ends a document, and is the context of its first word.
 _END = 0
 _NO_ID = -(1 << 63)
-_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+# Logarithms are rounded to so many binary places. Their sums then compress, and don't depend on their order.
+_BASELINE_PLACES, _MODEL_PLACES = 36, 20
 
 
 @dataclass(frozen=True)
@@ -119,8 +121,9 @@ def score_documents(docs: DataFrame, training: Column, model: PitmanYor = Pitman
         known = _copied(union_all([of_kind(tiles, "pairs", "crowded"), words, *draws]), copies, corpus.tiles)
         route = Route(corpus.tiles * max(copies.values(), default=1))
         uses = route.forwarded(send(rows, partial(_pair_uses, corpus, copies, route)))
-        parts = receive(known.unionByName(uses), partial(_score_tile, corpus, model, totals), _PARTIAL_SCORES)
-        scores = stored(parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:])))
+        home = Route(corpus.tiles)
+        parts = home.forwarded(relay(known.unionByName(uses), partial(_score_tile, corpus, model, totals, home)))
+        scores = stored(receive(parts, _add_up_scores, _SCORES))
     return scores.select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
         "n_tokens",
@@ -326,8 +329,8 @@ def _pair_uses(
 
 
 def _score_tile(
-    corpus: _Corpus, model: PitmanYor, totals: list[_ParentTotals], destination: int, parcels: pa.Table
-) -> pa.Table:
+    corpus: _Corpus, model: PitmanYor, totals: list[_ParentTotals], home: Route, destination: int, parcels: pa.Table
+) -> Iterator[Parcel]:
     """Each document's sums over the tokens that fall into a tile."""
     contexts, words, in_row, in_column, pair_customers = gathered(parcels, "pairs")
     customers, *context_tables = gathered(parcels, "contexts")
@@ -336,7 +339,7 @@ def _score_tile(
     keys = np.append(in_row.astype(np.int64) * len(words) + in_column, np.iinfo(np.int64).max)
     pair_customers = np.append(pair_customers, 0)
     outcomes = corpus.train_words + 1
-    baseline = np.log10((counts + model.smoothing) / (corpus.train_tokens + model.smoothing * outcomes))
+    baseline = _log10((counts + model.smoothing) / (corpus.train_tokens + model.smoothing * outcomes), _BASELINE_PLACES)
 
     seatings = []
     for sample, sweep in enumerate(range(model.burn_in, model.burn_in + model.samples)):
@@ -356,9 +359,21 @@ def _score_tile(
             for of_pair, tables, by_parent in seatings
         )
         places, ids = pd.factorize(ids)
-        terms = (1, counts[column] > 0, baseline[column], np.log10(probability / len(seatings)))
+        terms = (1, counts[column] == 0, baseline[column], _log10(probability / len(seatings), _MODEL_PLACES))
         parts.append([ids, *(np.bincount(places, times * term) for term in terms)])
-    schema = pa.schema(zip(("doc_id", "n_tokens", "n_known", "base_score", "score"), ["int64"] * 3 + ["double"] * 2))
-    if not parts:
-        return schema.empty_table()
-    return pa.table([np.concatenate(column) for column in zip(*parts)], names=schema.names).cast(schema)
+    if parts:
+        ids, tokens, unknown, *logarithms = map(np.concatenate, zip(*parts))
+        columns = (ids, tokens.astype(np.int64), unknown.astype(np.int64), *logarithms)
+        yield from home.scatter("sums", mix(ids.view(np.uint64)) % home.destinations, destination, *columns)
+
+
+def _log10(probabilities: np.ndarray, binary_places: int) -> np.ndarray:
+    return np.rint(np.log10(probabilities) * 2.0**binary_places) / 2.0**binary_places
+
+
+def _add_up_scores(_: int, parcels: pa.Table) -> pa.Table:
+    ids, *columns = gathered(parcels, "sums")
+    places, ids = pd.factorize(ids)
+    tokens, unknown, base_score, score = (np.bincount(places, column) for column in columns)
+    counts = {"n_tokens": tokens.astype(np.int64), "n_known": (tokens - unknown).astype(np.int64)}
+    return pa.table({"doc_id": ids, **counts, "base_score": base_score, "score": score})
