@@ -99,8 +99,7 @@ WINDOW by_precedence AS (PARTITION BY content ORDER BY characters DESC, doc_id N
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a classifier learned from four fifths of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, 5)
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = fit_toxicity(docs.join(labels, "doc_id"), F.col("toxic") == 1).with_scores(docs)
+    scored = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)).with_scores(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ from ledgerlake.llm.arrays import GOLDEN, as_bytes, binary_array, blocks, bounds
 from ledgerlake.llm.runtime import Scratch, equip, map_texts
 from ledgerlake.llm.sampling import sample_per_label
 from ledgerlake.llm.words import WHITESPACE
+from ledgerlake.operators.joins import union_all
 
 _FEATURE_BITS = 22
 # Other symbols stay within their words, where they often stand in for letters.
@@ -31,6 +32,7 @@ _SEPARATORS = WHITESPACE + b'.,;:!?"()[]|'
 _SPACED = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)), np.uint8)
 # Frequencies are per hundred words, with so many words added that one word can't decide a very short text.
 _ADDED_WORDS = 30
+# The sample is bounded and every step of the regression is a job, so it is kept in few tasks.
 _FITTING_PARTITIONS = 8
 
 
@@ -40,7 +42,8 @@ class ToxicityTraining:
 
     Attributes:
         sizes: The lengths of the n-grams, in characters.
-        bytes_per_label: The bound on the sample of texts that is learned from, for each of the two labels.
+        rows_per_label: The most labelled documents that are drawn, for each of the two labels.
+        bytes_per_label: The bound on the sample of their texts that is learned from.
         features: The number of hashed n-grams that are kept: those whose ratio is most significant.
         smoothing: What naive Bayes adds to every count.
         penalty: The weight of the L2 penalty.
@@ -48,6 +51,7 @@ class ToxicityTraining:
     """
 
     sizes: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
+    rows_per_label: int = 20_000
     bytes_per_label: int = 24 << 20
     features: int = 2048
     smoothing: float = 1.0
@@ -79,31 +83,37 @@ class ToxicityModel:
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
 
-def fit_toxicity(rows: DataFrame, toxic: Column, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
-    """Fit a classifier on a bounded sample of the rows' `text`. `toxic` is true, false, or null to skip a row.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+    """Fit a classifier on a bounded sample of the documents that `labels` names, by `doc_id`, as `toxic` 1 or 0.
 
-    Repeated rows count once. Without examples of both labels, every text gets the smoothed share of toxic ones;
-    without any example, that is just under a half.
+    Rows without an id or a label are skipped, and repeated rows count once. Without examples of both labels, every
+    text gets the smoothed share of toxic ones; without any example, that is just under a half.
     """
     # Tasks import this module to score, and have no use for Spark ML.
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.linalg import VectorUDT
 
-    equip(rows.sparkSession)
+    equip(docs.sparkSession)
+    # Drawing the labels first bounds them, so that they can be broadcast and the corpus is not shuffled.
+    named = labels.where("doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int"))
+    drawn = union_all(
+        named.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(training.rows_per_label)
+        for label in (0, 1)
+    )
     with Scratch() as scratch:
-        sample = sample_per_label(rows, toxic, training.bytes_per_label).withColumn("label", F.expr("label = 'true'"))
-        sample = scratch.store(sample)
+        labelled = docs.select("doc_id", "text").join(F.broadcast(scratch.store(drawn)), "doc_id")
+        sample = sample_per_label(scratch.store(labelled), F.col("toxic"), training.bytes_per_label)
+        sample = sample.withColumn("label", F.col("label") == 1).sortWithinPartitions("text", "label")
+        sample = scratch.store(sample).coalesce(_FITTING_PARTITIONS)
         positives, examples = sample.agg(F.count_if("label"), F.count("*")).first()
         features, ratios = _log_count_ratios(scratch, sample, training)
         if positives in (0, examples) or not len(features):
             prior = np.log((positives + 1) / (examples - positives + 1.01))
             return ToxicityModel(training.sizes, features[:0], ratios[:0], float(prior))
-        schema = StructType().add("label", "double").add("features", VectorUDT()).add("order", "long")
         vectorise = partial(_vectors, training.sizes, features, ratios, to_arrow_type(VectorUDT.sqlType()))
-        vectors = sample.withColumn("order", F.xxhash64("text")).mapInArrow(vectorise, schema)
-        vectors = vectors.repartition(_FITTING_PARTITIONS, "order").sortWithinPartitions("order")
+        vectors = sample.mapInArrow(vectorise, StructType().add("label", "double").add("features", VectorUDT()))
         regression = LogisticRegression(regParam=training.penalty, maxIter=training.iterations, standardization=False)
-        fitted = regression.fit(vectors.coalesce(_FITTING_PARTITIONS))
+        fitted = regression.fit(scratch.store(vectors).coalesce(_FITTING_PARTITIONS))
     return ToxicityModel(training.sizes, features, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -171,9 +181,7 @@ def _ngram_counts(sizes: tuple[int, ...], batches: Iterator[pa.RecordBatch]) ->
 
 def _log_count_ratios(scratch: Scratch, sample: DataFrame, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
     """The features whose ratio is farthest from 0 in standard errors, in order, and their ratios."""
-    counts = sample.coalesce(_FITTING_PARTITIONS).mapInArrow(
-        partial(_ngram_counts, training.sizes), "feature long, clean int, toxic int"
-    )
+    counts = sample.mapInArrow(partial(_ngram_counts, training.sizes), "feature long, clean int, toxic int")
     smoothed = ((F.sum(label) + training.smoothing).alias(label) for label in ("clean", "toxic"))
     counts = scratch.store(counts.groupBy("feature").agg(*smoothed))
     clean, toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
@@ -196,4 +204,4 @@ def _vectors(
         is_dense, size = np.zeros(len(batch), np.int8), np.full(len(batch), len(features))
         parts = [is_dense, size, list_array(numbers, bounds), list_array(values * ratios[numbers], bounds)]
         vectors = pa.StructArray.from_arrays(parts, names=vector.names).cast(vector)
-        yield pa.record_batch({"label": batch["label"].cast("double"), "features": vectors, "order": batch["order"]})
+        yield pa.record_batch({"label": batch["label"].cast("double"), "features": vectors})

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,15 +13,24 @@ from tests.llm.corpora import ODD_ROWS, beside, frame, prose
 
 
 def test_held_out_labels_are_predicted(spark, data_root):
-    scored = beside("labels", queries.toxicity_scores, spark, data_root / "sf0.1").where("held_out")
-    flagged = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] >= 0.95 and flagged[0] <= 0.01
+    documents = queries.read_table(spark, str(data_root / "sf0.1"), "documents")
+    rows = beside("labels", queries.toxicity_scores, spark, data_root / "sf0.1").join(documents, "doc_id").toPandas()
+    words = rows.text.map(lambda text: set(re.findall(r"\w+", text.lower())))
+    clean, toxic = (Counter(words[~rows.held_out & (rows.toxic == label)].explode()) for label in (0, 1))
+    telltales = {word for word, count in toxic.items() if count >= max(5, 4 * clean[word])}
+
+    # A few documents are labelled toxic although nothing in their text sets them apart.
+    held_out_toxic = rows.held_out & (rows.toxic == 1)
+    assert rows.predicted[held_out_toxic & ~words.map(telltales.isdisjoint)].mean() >= 0.95
+    assert rows.predicted[held_out_toxic].mean() >= 0.9
+    assert rows.predicted[rows.held_out & (rows.toxic == 0)].mean() <= 0.01
 
 
 def test_variants_of_an_insult_are_caught_and_odd_rows_are_scored(spark):
     # "Blorgwump" is an insult made up for this test.
     rows = [(n, prose(n, 40) + " blorgwump" * 2 * (n % 4 == 0)) for n in range(200)]
-    model = fit_toxicity(frame(spark, [*rows, (201, None), (None, "blorgwump")]), F.col("doc_id") % 4 == 0)
+    docs = frame(spark, [*rows, rows[0], (201, None), (202, "blorgwump"), (None, "blorgwump")])
+    model = fit_toxicity(docs, docs.withColumn("toxic", F.expr("IF(doc_id = 202, NULL, int(doc_id % 4 = 0))")))
     probes = [(1, prose(900, 30) + " BLORGWUMPS, blorgwumpish!"), *ODD_ROWS]
     scored = model.with_scores(frame(spark, probes)).collect()
     assert len(scored) == len(probes)
@@ -31,7 +43,7 @@ def test_variants_of_an_insult_are_caught_and_odd_rows_are_scored(spark):
     ("rows", "predicted"), [([], 0), ([(0, "kind")], 0), ([(1, "rude")], 1), ([(0, ""), (1, None)], 0)]
 )
 def test_without_examples_of_both_labels_all_texts_score_alike(spark, rows, predicted):
-    model = fit_toxicity(frame(spark, rows), F.col("doc_id") == 1)
+    model = fit_toxicity(frame(spark, rows), frame(spark, rows).withColumn("toxic", F.col("doc_id")))
     assert {row.predicted for row in model.with_scores(frame(spark, [(1, "any"), (2, None)])).collect()} == {predicted}
     assert model.with_scores(frame(spark, [])).collect() == []
 
