@@ -7,14 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerlake.llm import queries
 from ledgerlake.llm.bag_minhash import bags_of, signatures, similarity_by_row, similarity_matrix
 from ledgerlake.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpora import ODD_ROWS, edited, frame, in_order, prose
+from tests.llm.corpora import ODD_ROWS, beside, edited, frame, in_order, prose
 
 
 def bag(text, width=5):
     words = (text or "").lower().encode().split()
-    return Counter(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
+    return Counter(b" ".join(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words))))
 
 
 def similarity(one, other):
@@ -70,6 +71,12 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert in_order(found) == in_order((doc_id, label, doc_id == label) for doc_id, label in expected.items())
 
 
+def test_the_given_documents_get_the_classes_of_all_pairs(spark, data_root):
+    rows = beside("documents", queries.near_duplicates, spark, data_root / "sf0.01").collect()
+    assert {row.doc_id: row.class_id for row in rows} == classes_of_all_pairs((row.doc_id, row.text) for row in rows)
+    assert sum(row.kept for row in rows) < len({row.text for row in rows})
+
+
 def test_a_link_is_found_behind_a_pivot_that_resembles_neither_end(spark):
     passage = prose(1, 300)
     rows = [(n, f"{passage} {prose(10 + n, 100)}") for n in range(30)] + [(30, f"{passage} a"), (31, f"{passage} b")]
