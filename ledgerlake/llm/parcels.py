@@ -131,8 +131,13 @@ class Route:
         return _to_ranges(self._widths[0], kind, sender, destinations, columns)
 
     def forwarded(self, parcels: DataFrame) -> DataFrame:
+        """Parcels addressed to single destinations.
+
+        All that one sender has for a destination takes the same way, whatever its kind. A task that is run again
+        may divide its entries differently among the kinds, and a destination must not get a mix of two attempts.
+        """
         for width, next_width in zip(self._widths, self._widths[1:]):
-            merged = parcels.withColumn("sender", F.col("sender") % width).groupBy("kind", "destination", "sender")
+            merged = parcels.withColumn("sender", F.col("sender") % width).groupBy("destination", "sender")
             parcels = merged.applyInArrow(_divider(next_width), PARCELS)
         return parcels
 
@@ -147,8 +152,10 @@ def _to_ranges(
 
 def _divider(width: int) -> Callable[[pa.Table], pa.Table]:
     def divided(group: pa.Table) -> pa.Table:
-        kind, sender = group["kind"][0].as_py(), group["sender"][0].as_py()
-        destinations, *columns = gathered(group, kind)
-        return parcel_table(_to_ranges(width, kind, sender, destinations, columns))
+        sender, parcels = group["sender"][0].as_py(), []
+        for kind in group["kind"].unique().to_pylist():
+            destinations, *columns = gathered(group, kind)
+            parcels += _to_ranges(width, kind, sender, destinations, columns)
+        return parcel_table(parcels)
 
     return divided
