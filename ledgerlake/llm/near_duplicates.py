@@ -6,9 +6,11 @@ every pair of every bucket would give, but the pairs are never listed:
 
 1. Identical texts are represented by one of them.
 2. Each member of a bucket is verified against the bucket's first. That settles nearly all buckets.
-3. In the others, a document is set aside if too few of its shingles occur outside its own class for any
-   further link. That empties the buckets that only come from a shared passage.
-4. What is left is compared in tiles of bounded size, except within a bucket's largest class. A tile returns
+3. In the others, each document's *private* shingles are counted: those that no other class holds. They bound
+   its similarity to the rest of the bucket, and it is set aside if that bound is below the threshold.
+4. The rest is verified against the member with the fewest private shingles. Steps 3 and 4 settle, in linear
+   time, the large buckets that come from a shared passage, a template, or many edits of one text.
+5. What is left is compared in tiles of bounded size, except within a bucket's largest class. A tile returns
    one link per document at most.
 """
 
@@ -21,7 +23,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.arrays import BLOCK_ROWS, blocks, list_array
@@ -75,15 +77,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         originals = named.join(firsts, ["digest", "doc_id"], "left_semi")
         members = scratch.store(_shared_buckets(originals))
         candidates = scratch.store(texts.join(members.select("doc_id").distinct(), "doc_id").distinct())
-
-        classes = scratch.store(connected_components(_links_to_pivots(members, candidates, likeness)))
-        links = classes.toDF("a", "b")
-        unsettled = scratch.store(_in_mixed_buckets(scratch.store(_classified(members, classes))))
-        if not unsettled.isEmpty():
-            unsettled = scratch.store(_able_to_link(scratch, unsettled, originals, candidates, likeness))
-            further = scratch.store(_links_in_tiles(unsettled, candidates, likeness))
-            if not further.isEmpty():
-                classes = scratch.store(connected_components(links.union(further)))
+        classes = _linked_classes(scratch, members, named, candidates, likeness)
 
         smallest = classes.groupBy("component").agg(F.min("node").alias("class_id"))
         classes = lookup(classes, smallest, ["component"])
@@ -116,6 +110,30 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return lookup(members, buckets.where("pivot < last").drop("last"), ["bucket"])
 
 
+def _linked_classes(
+    scratch: Scratch, members: DataFrame, signed: DataFrame, texts: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """`(node, component)` for each document that is linked to another one in any of its buckets."""
+    classes = scratch.adopt(connected_components(_links_to_pivots(members, texts, likeness)))
+    members = scratch.store(_in_mixed_buckets(scratch.store(_classified(members, classes))))
+    if members.isEmpty():
+        return classes
+    weights = scratch.store(_weighed(scratch, members, signed, texts, likeness))
+    members = scratch.store(_able_to_link(members, weights, likeness))
+    if members.isEmpty():
+        return classes
+    outsiders = members.where("component != pivot_component")
+    classes = _merged(scratch, classes, _links_to_pivots(outsiders, texts, likeness))
+    members = scratch.store(_classified(members, classes))
+    return _merged(scratch, classes, _links_in_tiles(members, texts, likeness))
+
+
+def _merged(scratch: Scratch, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after some further links."""
+    links = scratch.store(links)
+    return classes if links.isEmpty() else scratch.adopt(connected_components(classes.toDF("a", "b").union(links)))
+
+
 def _links_to_pivots(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +149,8 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, likeness: Likeness) -
 
 def _classified(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members other than the pivots, each with its `component` so far."""
-    rows = lookup(members.where("doc_id != pivot"), classes.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
+    others = members.where("doc_id != pivot").select("doc_id", "bucket")
+    rows = lookup(others, classes.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     return rows.selectExpr("doc_id", "bucket", "coalesce(component, doc_id) AS component")
 
 
@@ -140,19 +159,42 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return lookup(members, buckets.where("mixed"), ["bucket"], "left_semi")
 
 
-def _able_to_link(
-    scratch: Scratch, members: DataFrame, originals: DataFrame, texts: DataFrame, likeness: Likeness
+def _weighed(
+    scratch: Scratch, members: DataFrame, signed: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """The members of which enough occurs in other classes: a link needs `threshold` of either document."""
-    weights = originals.join(members.select("doc_id", "component").distinct(), "doc_id").groupBy("doc_id", "component")
-    weights = scratch.store(weights.agg(F.sum("weight").alias("weight"), F.min("weight").alias("least")))
-    route = Route(1 + weights.agg(F.sum("weight")).first()[0] // _SHINGLES_PER_PART)
+    """Bounds for any text of each member: its least `weight`, its least `private` one, and its most `shared` one."""
+    weights = signed.select("doc_id", "digest", "weight").join(members.drop("bucket").distinct(), "doc_id").distinct()
+    weights = weights.groupBy("doc_id", "component").agg(
+        F.sum("weight").alias("total"), F.min("weight").alias("weight")
+    )
+    weights = scratch.store(weights)
+    route = Route(1 + weights.agg(F.sum("total")).first()[0] // _SHINGLES_PER_PART)
     held = route.forwarded(send(texts.join(weights, "doc_id"), partial(_held_shingles, likeness, route)))
     private = receive(held, _private_weights, "doc_id long, private long").groupBy("doc_id").sum("private")
-    enclosed = weights.join(private.toDF("doc_id", "private"), "doc_id").where(
-        F.try_divide(F.col("weight") - F.col("private"), "least") < likeness.threshold
+    weights = weights.join(private.toDF("doc_id", "private"), "doc_id", "left").fillna({"private": 0})
+    return weights.selectExpr(
+        "doc_id", "weight", "IF(weight = total, private, 0) AS private", "total - private AS shared"
+    )
+
+
+def _able_to_link(members: DataFrame, weights: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that may yet be linked to another class, with their bucket's most typical member as `pivot`.
+
+    A member has at most its shared weight in common with a partner of another class. Their union holds its whole
+    weight and the partner's private one, which is no less than that of the most typical member.
+    """
+
+    def within_reach(private_of_partner: Column) -> Column:
+        bound = F.try_divide("shared", F.col("weight") + private_of_partner)
+        return F.coalesce(bound, F.lit(1.0)) >= likeness.threshold
+
+    members = members.join(weights.where(within_reach(F.lit(0))), "doc_id")
+    typical = members.groupBy("bucket").agg(F.min(F.struct("private", "doc_id", "component")).alias("typical"))
+    return (
+        lookup(members, typical, ["bucket"])
+        .where(within_reach(F.col("typical.private")))
+        .selectExpr("doc_id", "bucket", "component", "typical.doc_id AS pivot", "typical.component AS pivot_component")
     )
-    return members.join(enclosed, "doc_id", "left_anti")
 
 
 def _held_shingles(likeness: Likeness, route: Route, sender: int, batch: pa.RecordBatch) -> Iterable[Parcel]:

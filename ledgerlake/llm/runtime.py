@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.session import prepare
-from ledgerlake.sources.folders import materialize, materialized, scratch_folder, write_file
+from ledgerlake.sources.folders import materialize, materialized, release, scratch_folder, write_file
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -100,3 +100,8 @@ class Scratch(ExitStack):
         """Compute rows, and read them back through their own session or the one given."""
         with freeing_shuffles(rows.sparkSession):
             return self.enter_context(materialized(rows, spark))
+
+    def adopt(self, table: DataFrame) -> DataFrame:
+        """Take over a table that another operator has stored, so that it is released with the others."""
+        self.callback(release, table)
+        return table

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerlake.llm import queries
+from ledgerlake.llm import near_duplicates, queries
 from ledgerlake.llm.bag_minhash import bags_of, signatures, similarity_by_row, similarity_matrix
 from ledgerlake.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import ODD_ROWS, beside, edited, frame, in_order, prose
@@ -86,5 +86,41 @@ def test_a_link_is_found_behind_a_pivot_that_resembles_neither_end(spark):
     assert {row.doc_id for row in kept.collect()} == {*range(31), None}
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """The ids of the documents that are left to be compared in tiles."""
+    ids, links_in_tiles = set(), near_duplicates._links_in_tiles
+
+    def noted(members, *more):
+        ids.update(row.doc_id for row in near_duplicates._in_mixed_buckets(members).collect())
+        return links_in_tiles(members, *more)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", noted)
+    return ids
+
+
+def own_words(owner, count):
+    return " ".join(f"w{owner}x{place}" for place in range(count))
+
+
+def test_a_crowd_of_filled_in_templates_is_settled_without_tiles(spark, tiled):
+    # The template has 200 shingles, so two texts are linked if they add 50 words at most between them.
+    added = {n: 45 - n % 26 for n in range(2000)}
+    rows = [(n, f"{own_words('template', 204)} {own_words(n, count)}") for n, count in added.items()]
+    found = {row.doc_id: row.class_id for row in near_duplicate_classes(frame(spark, rows)).collect()}
+    assert found == {n: 15 if count <= 30 else n for n, count in added.items()}
+    assert not tiled
+
+
+def test_links_that_no_pivot_reveals_are_found_in_tiles(spark, tiled):
+    # Every text is a choice of stock paragraphs, so hardly any shingle is private.
+    paragraphs = [own_words(n, 15 + 9 * n) for n in range(9)]
+    texts = [" ".join([own_words("template", 250), *chosen]) for chosen in itertools.combinations(paragraphs, 2)]
+    rows = list(enumerate(reversed(texts)))
+    found = near_duplicate_classes(frame(spark, rows), Likeness(tile_documents=4)).collect()
+    assert {row.doc_id: row.class_id for row in found} == classes_of_all_pairs(rows)
+    assert tiled and 1 < sum(row.kept for row in found) < len(rows)
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(frame(spark, [])).collect() == []
