@@ -1,17 +1,22 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`. All but the last return the documents that they keep, unchanged.
+As a program, `corpus_pipeline.py DATA OUT` writes what each stage keeps and the finished sequences.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm.decontamination import drop_contaminated
 from ledgerlake.llm.exact_duplicates import drop_exact_duplicates
 from ledgerlake.llm.near_duplicates import drop_near_duplicates
-from ledgerlake.llm.queries import learn_languages, packed_pieces, read_table
-from ledgerlake.llm.runtime import Scratch, stored
+from ledgerlake.llm.queries import learn_languages, packed_pieces, read_table, training_sequences
+from ledgerlake.llm.runtime import Scratch, freeing_shuffles, stored
+from ledgerlake.session import start_session
+from ledgerlake.sources.folders import appearing_whole, names_in
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +61,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in filters:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write the documents that each filtering stage keeps, and the token ids of the `sequences`, to `out_dir`.
+
+    Each result is a folder of its name, which appears only once it is complete and is never replaced. So a run
+    that failed continues after its last finished stage, and other documents need another `out_dir`.
+
+    Returns:
+        The written tables by name, in order.
+    """
+    steps = [*STAGES[:-1], ("sequences", lambda spark, docs, sf_dir: training_sequences(docs))]
+    finished, tables, docs = names_in(spark, out_dir), {}, read_table(spark, sf_dir, "documents")
+    for name, step in steps:
+        if name not in finished:
+            rows = step(spark, docs, sf_dir)
+            with appearing_whole(spark, f"{out_dir}/{name}") as attempt, freeing_shuffles(spark):
+                rows.write.parquet(attempt, mode="append")
+        docs = tables[name] = spark.read.parquet(f"{out_dir}/{name}")
+    return tables
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="the folder for the results; name it again to continue a run that failed")
+    arguments = parser.parse_args()
+    for name, table in write_corpus(start_session("corpus"), arguments.data, arguments.out).items():
+        print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

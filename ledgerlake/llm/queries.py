@@ -14,7 +14,7 @@ from ledgerlake.llm.fragments import vocabulary_file
 from ledgerlake.llm.language_id import LanguageModels, fit_languages
 from ledgerlake.llm.language_model import score_documents
 from ledgerlake.llm.near_duplicates import near_duplicate_classes
-from ledgerlake.llm.packing import cut_into_pieces, pack_pieces
+from ledgerlake.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from ledgerlake.llm.repeated_spans import remove_repeated_spans
 from ledgerlake.llm.sharding import assign_shards
 from ledgerlake.llm.token_counts import characters_within, token_count, with_prefix_counts
@@ -48,6 +48,11 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that `packed_pieces` lays out, each with its token ids."""
+    return assemble_sequences(pack_pieces(cut_into_pieces(docs, vocabulary_file(PACKING_VOCABULARY))))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few training sequences as can be found."""
     return packed_pieces(read_table(spark, data_dir, "documents"))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -38,3 +39,28 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest_unchanged(spark, tmp_
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert "sequence_id" in packed.columns and packed.collect() == []
+
+
+def test_a_failed_run_continues_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    question = prose(50, 25)
+    rows = [(1, prose(1, 900)), (2, prose(2, 200)), (3, prose(2, 200)), (4, "1234"), (5, f"{prose(5, 80)} {question}")]
+    data, out = write_tables(spark, tmp_path, rows, [(1, question)]), str(tmp_path / "out")
+    stages = corpus_pipeline.STAGES
+
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("a failure made up for the test").cast("string"))
+
+    def break_stages(*names):
+        broken = [(name, failing if name in names else stage) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", broken)
+
+    break_stages("near_dedup")
+    with pytest.raises(Exception, match="made up for the test"):
+        corpus_pipeline.write_corpus(spark, data, out)
+    break_stages("language_id", "exact_dedup")
+    *kept, sequences = corpus_pipeline.write_corpus(spark, data, out).values()
+
+    assert [table.count() for table in kept] == [4, 3, 3, 2]
+    sequences = sequences.collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == {1, 2}
+    assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 2048 for row in sequences)
