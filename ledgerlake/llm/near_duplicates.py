@@ -114,46 +114,47 @@ def _linked_classes(
     scratch: Scratch, members: DataFrame, signed: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """`(node, component)` for each document that is linked to another one in any of its buckets."""
-    classes = scratch.adopt(connected_components(_links_to_pivots(members, texts, likeness)))
+    pairs = members.selectExpr("doc_id", "pivot", "doc_id AS a", "pivot AS b")
+    classes = scratch.adopt(connected_components(_links_to_pivots(pairs, texts, likeness)))
     members = scratch.store(_in_mixed_buckets(scratch.store(_classified(members, classes))))
     if members.isEmpty():
         return classes
+
     weights = scratch.store(_weighed(scratch, members, signed, texts, likeness))
     members = scratch.store(_able_to_link(members, weights, likeness))
-    if members.isEmpty():
-        return classes
-    outsiders = members.where("component != pivot_component")
-    classes = _merged(scratch, classes, _links_to_pivots(outsiders, texts, likeness))
-    members = scratch.store(_classified(members, classes))
-    return _merged(scratch, classes, _links_in_tiles(members, texts, likeness))
+    pairs = members.selectExpr("doc_id", "pivot", "component AS a", "pivot_component AS b")
+    links = scratch.store(_links_to_pivots(pairs, texts, likeness))
+    links = links.union(scratch.store(_links_in_tiles(scratch.store(_relabelled(members, links)), texts, likeness)))
+    return classes if links.isEmpty() else scratch.adopt(connected_components(links.union(classes)))
 
 
-def _merged(scratch: Scratch, classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The classes after some further links."""
-    links = scratch.store(links)
-    return classes if links.isEmpty() else scratch.adopt(connected_components(classes.toDF("a", "b").union(links)))
+def _links_to_pivots(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The link `(a, b)` between the classes of each `doc_id` and its `pivot`, where their texts are similar enough."""
 
-
-def _links_to_pivots(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), BLOCK_ROWS):
-                pairs = batch.slice(first, BLOCK_ROWS)
-                bags = (bags_of(pairs[side], likeness.shingle_words) for side in ("text", "pivot_text"))
-                linked = pairs.select(["doc_id", "pivot"]).filter(similarity_by_row(*bags) >= likeness.threshold)
-                yield linked.rename_columns(["a", "b"])
+                block = batch.slice(first, BLOCK_ROWS)
+                bags = (bags_of(block[side], likeness.shingle_words) for side in ("text", "pivot_text"))
+                yield block.select(["a", "b"]).filter(similarity_by_row(*bags) >= likeness.threshold)
 
-    pairs = members.where("doc_id != pivot").select("doc_id", "pivot").distinct().join(texts, "doc_id")
+    pairs = pairs.where("a != b").distinct().join(texts, "doc_id")
     return lookup(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"]).mapInArrow(verified, "a long, b long")
 
 
 def _classified(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members other than the pivots, each with its `component` so far."""
-    others = members.where("doc_id != pivot").select("doc_id", "bucket")
-    rows = lookup(others, classes.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
+    rows = lookup(members.where("doc_id != pivot"), classes.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     return rows.selectExpr("doc_id", "bucket", "coalesce(component, doc_id) AS component")
 
 
+def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members other than the pivots. A class that has been linked to the pivot's takes its `component`."""
+    joined = links.distinct().selectExpr("a AS component", "b AS pivot_component", "b AS joined")
+    rows = lookup(members.where("doc_id != pivot"), joined, ["component", "pivot_component"], "left")
+    return rows.selectExpr("doc_id", "bucket", "coalesce(joined, component) AS component")
+
+
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
     return lookup(members, buckets.where("mixed"), ["bucket"], "left_semi")
