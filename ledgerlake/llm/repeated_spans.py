@@ -9,7 +9,8 @@ Consecutive windows mostly share their anchor and travel together, as one *segme
    difference-cover algorithm and compares the windows of neighbours in that order.
 3. The windows that also stand in an earlier document return to their blocks, which cut them out.
 
-Against floods, a block sends each distinct segment once, and the windows of a very frequent anchor are
+Against floods, a block sends each distinct segment once. Its copies in later documents are repeats for certain,
+and those in the same document, its *echoes*, share its fate. The windows of a very frequent anchor are
 distributed by their own hash. Hashes only choose where suffixes meet; every removal rests on equal bytes.
 """
 
@@ -35,6 +36,8 @@ from ledgerlake.llm.suffix_array import suffix_array
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 _SORTED_AT_ONCE = 1 << 16
 _LAST_ID = np.iinfo(np.int64).max
+# In the order in which they are resolved: a segment's windows may themselves be echoes.
+_ECHOES = ("window echoes", "segment echoes")
 
 
 class _Layout(NamedTuple):
@@ -199,16 +202,16 @@ def _send_segments(layout: _Layout, block: _Block, parcels: pa.Table) -> Iterato
     shared, is_frequent = gathered(parcels, "shared")
     segments = _segments(layout, block)
     segments = segments.where(pd.Index(segments.anchors).isin(shared))
-    segments, _, copies = _without_copies(layout, block, segments)
+    segments, _, kept_back = _without_copies(layout, block, segments, "segment echoes")
+    yield from kept_back
 
     crowded = np.isin(segments.anchors, shared[is_frequent])
     single = _split(segments.where(crowded), 1)
     single = single._replace(anchors=_window_hashes(layout, block, single.starts))
     segments = _Segments(*map(np.concatenate, zip(segments.where(~crowded), single)))
-    segments, texts, more_copies = _without_copies(layout, block, segments)
+    segments, texts, kept_back = _without_copies(layout, block, segments, "window echoes")
+    yield from kept_back
 
-    _, starts, windows = map(np.concatenate, zip(copies, more_copies))
-    yield from layout.route.scatter("copies", block.numbers(len(starts)), block.number, starts, windows)
     columns = (block.numbers(len(texts)), texts, *segments, block.ids_at(segments.starts))
     yield from layout.route.scatter("segments", segments.anchors % layout.parts, block.number, *columns)
 
@@ -221,27 +224,41 @@ def _window_hashes(layout: _Layout, block: _Block, starts: np.ndarray) -> np.nda
     return (hashes >> 1).view(np.int64)
 
 
-def _without_copies(layout: _Layout, block: _Block, segments: _Segments) -> tuple[_Segments, pa.Array, _Segments]:
-    """The segments that no earlier document of the block has as well, their bytes, and the others."""
+def _without_copies(
+    layout: _Layout, block: _Block, segments: _Segments, echoes: str
+) -> tuple[_Segments, pa.Array, list[Parcel]]:
+    """The first of each distinct segment, its bytes, and parcels by which the block remembers the others."""
     lengths, widest = segments.windows + layout.length - 1, layout.most_windows + layout.length - 1
     padded = sliding_window_view(np.append(block.content, np.zeros(widest, np.uint8)), widest)
     is_within = np.tri(widest, dtype=bool)[lengths - 1]
     texts = binary_array(padded[segments.starts][is_within], bounds_of(lengths))
-    is_copy = _has_earlier(texts.dictionary_encode().indices.to_numpy(), block.ids_at(segments.starts))
-    return segments.where(~is_copy), texts.filter(~is_copy), segments.where(is_copy)
+    _, starts, windows = segments
+    origins = _smallest_in_group(texts.dictionary_encode().indices.to_numpy(), starts)
+    is_first, is_repeat = starts == origins, block.ids_at(starts) > block.ids_at(origins)
+    is_echo = ~is_first & ~is_repeat
+    kept_back = [
+        *_to_itself(layout, block.number, "repeats", starts[is_repeat], windows[is_repeat]),
+        *_to_itself(layout, block.number, echoes, starts[is_echo], windows[is_echo], origins[is_echo]),
+    ]
+    return segments.where(is_first), texts.filter(is_first), kept_back
 
 
-def _has_earlier(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Whether an entry's group, numbered from 0, has an entry with a smaller id."""
+def _to_itself(layout: _Layout, number: int, kind: str, *columns: np.ndarray) -> Iterable[Parcel]:
+    return layout.route.scatter(kind, np.full(len(columns[0]), number), number, *columns)
+
+
+def _smallest_in_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each entry, the smallest value of its group. Groups are numbered from 0."""
     smallest = np.full(len(groups), _LAST_ID)
-    np.minimum.at(smallest, groups, ids)
-    return ids > smallest[groups]
+    np.minimum.at(smallest, groups, values)
+    return smallest[groups]
 
 
 def _find_repeats(layout: _Layout, part: int, parcels: pa.Table) -> Iterator[Parcel]:
     """Sort the suffixes of a part, a few anchors at a time, and return the runs of repeated windows."""
-    if copies := gathered(parcels, "copies"):
-        yield from layout.route.scatter("repeats", np.full(len(copies[0]), part), part, *copies)
+    for kind in ("repeats", *_ECHOES):
+        if kept_back := gathered(parcels, kind):
+            yield from _to_itself(layout, part, kind, *kept_back)
     received = gathered(parcels, "segments")
     if not received:
         return
@@ -266,15 +283,31 @@ def _repeated_windows(content: np.ndarray, bounds: np.ndarray, ids: np.ndarray,
     suffixes = suffix_array(content.astype(np.int16) + 1)
     suffixes = suffixes.compress(starts_window[suffixes])
     prefixes = np.ndarray(len(content) - length + 1, f"S{length}", content, strides=(1,))[suffixes]
-    is_repeated = np.zeros(len(content), bool)
-    is_repeated[suffixes] = _has_earlier(np.cumsum(run_starts(prefixes)) - 1, np.repeat(ids, sizes)[suffixes])
+    is_repeated, ids = np.zeros(len(content), bool), np.repeat(ids, sizes)[suffixes]
+    is_repeated[suffixes] = ids > _smallest_in_group(np.cumsum(run_starts(prefixes)) - 1, ids)
     return is_repeated
 
 
-def _cut_out(layout: _Layout, block: _Block, parcels: pa.Table) -> pa.Table:
-    starts, windows = gathered(parcels, "repeats") or [np.zeros(0, np.int64)] * 2
+def _repeated_runs(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte and the number of windows of each run of repeats in a block, in order, echoes included."""
+    starts, windows = _by_start(*gathered(parcels, "repeats") or [np.zeros(0, np.int64)] * 2)
+    for kind in _ECHOES:
+        if echoes := gathered(parcels, kind):
+            echo_starts, echo_windows, origins = echoes
+            first, end = np.searchsorted(starts, [origins, origins + echo_windows])
+            runs, shifts = ranges(first, end - first), np.repeat(echo_starts - origins, end - first)
+            starts, windows = _by_start(np.append(starts, starts[runs] + shifts), np.append(windows, windows[runs]))
+    return starts, windows
+
+
+def _by_start(starts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(starts)
-    starts, ends = starts[order], (starts + windows + layout.length - 1)[order]
+    return starts[order], windows[order]
+
+
+def _cut_out(layout: _Layout, block: _Block, parcels: pa.Table) -> pa.Table:
+    starts, windows = _repeated_runs(parcels)
+    ends = starts + windows + layout.length - 1
     # Runs of windows don't overlap each other, so their ends are in order as well.
     is_first = run_starts(block.rows_at(starts)) | (starts > np.roll(ends, 1))
     starts, ends = starts[is_first], ends[np.roll(is_first, -1)]

@@ -5,9 +5,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerlake.llm import parcels
+from ledgerlake.llm import parcels, repeated_spans
 from ledgerlake.llm.queries import read_table
 from ledgerlake.llm.repeated_spans import remove_repeated_spans
 from ledgerlake.llm.suffix_array import suffix_array
@@ -57,6 +58,27 @@ def test_removed_bytes_equal_a_listing_of_all_strings(spark, monkeypatch, length
     assert_equals_listing(frame(spark, rows), rows, length, block_bytes=50_000, frequent=frequent)
 
 
+@pytest.mark.parametrize(("frequent", "fan_out"), [(4096, 512), (2, 3)])
+def test_a_passage_that_a_document_repeats_is_removed_everywhere_or_nowhere(spark, monkeypatch, frequent, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    draw = random.Random(2)
+    refrains = [prose(n // 4, 30)[draw.randrange(40) : draw.randrange(70, 160)] for n in range(40)]
+    texts = [*(refrain * draw.randint(1, 9) for refrain in refrains), "a" * 55, "a" * 300_000, "ha " * 90, "ha " * 9000]
+    rows = list(zip(draw.sample(range(1000), len(texts)), texts))
+    assert_equals_listing(frame(spark, rows), rows, block_bytes=30_000, frequent=frequent)
+
+
+@pytest.mark.parametrize("is_frequent", [False, True])
+def test_a_long_periodic_text_sends_few_suffixes_to_be_sorted(is_frequent):
+    layout = repeated_spans._Layout(50, parcels.Route(4), anchor_bits=30, frequent=4096)
+    block = repeated_spans._Block(pa.table({"doc_id": [1], "text": ["ha " * 300_000], "destination": [0]}))
+    anchors = np.unique(repeated_spans._segments(layout, block).anchors)
+    shared = parcels.parcel_table([parcels.parcel("shared", 0, 0, anchors, np.full(len(anchors), is_frequent))])
+    sent = parcels.parcel_table(repeated_spans._send_segments(layout, block, shared))
+    _, texts, *_ = parcels.gathered(sent, "segments")
+    assert 0 < len(texts) < 30
+
+
 def test_the_given_documents_equal_the_listing(spark, data_root):
     docs = read_table(spark, str(data_root / "sf0.001"), "documents")
     assert_equals_listing(docs, docs.select("doc_id", "text").collect())
