@@ -30,6 +30,8 @@ from ledgerlake.llm.words import WHITESPACE_AND_PUNCTUATION, shingles, word_hash
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long>>"
 _FILTER_BITS = 23
 _SHINGLES_AT_ONCE = 1 << 18
+# Beyond ASCII, whatever is no letter, digit or accent: typographic quotes, dashes, bullets and spaces.
+_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,10 @@ class Overlap:
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Add `matches`: by `item_id`, each item found, with the `similarity` and `first_word` of its best window.
 
-    The benchmark has an integer `item_id` and a `text`. Case and ASCII punctuation are ignored. Of equally good
-    windows the first is named. A text or item without a word, null included, matches nothing, and a repeated
-    item counts once. Every row is searched on its own, so ids may be missing or repeated.
+    The benchmark has an integer `item_id` and a `text`. Case is ignored, and punctuation, symbols and spaces of
+    any script only part words. Of equally good windows the first is named. A text or item without a word, null
+    included, matches nothing, and a repeated item counts once. Every row is searched on its own, so ids may be
+    missing or repeated.
     """
     spark = equip(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
@@ -86,7 +89,8 @@ def _search(index: Broadcast, texts: pa.Array) -> pa.Array:
 
 
 def _words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(pc.utf8_lower(texts), WHITESPACE_AND_PUNCTUATION)
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
+    return word_hashes(plain, WHITESPACE_AND_PUNCTUATION)
 
 
 def _filter_slots(hashes: np.ndarray) -> np.ndarray:

@@ -65,6 +65,17 @@ def test_matches_equal_a_comparison_of_all_windows(spark, overlap):
     assert any(0 < match.similarity < 1 for row in found for match in row.matches)
 
 
+def test_an_item_is_found_in_any_typography_but_not_in_other_letters(spark):
+    question = "Which élève's name - short or long - isn't here?"
+    rows = [
+        (1, "She asked: “Which élève’s name—short or long—isn’t here?”"),
+        (2, "«" + question.upper().replace(" ", "\N{NO-BREAK SPACE}") + "»…"),
+        (3, question.replace("élève", "ölüve")),
+    ]
+    benchmark = frame(spark, [(1, question)]).withColumnRenamed("doc_id", "item_id")
+    assert [row.doc_id for row in drop_contaminated(frame(spark, rows), benchmark).collect()] == [3]
+
+
 def test_the_given_documents_are_flagged_if_they_hold_an_item(spark, data_root):
     items = [row.text for row in queries.read_table(spark, str(data_root / "sf0.1"), "benchmark").collect()]
     for row in beside("documents", queries.benchmark_contamination, spark, data_root / "sf0.1").collect():
