@@ -36,6 +36,8 @@ from ledgerlake.operators.joins import lookup
 _SHINGLES_PER_PART = 1 << 20
 # A shingle that so many documents of one batch hold is taken to be shared, and is shuffled only once.
 _COMMON_IN_BATCH = 16
+# In a tile, a document takes a further place for every so many of its shingles.
+_SHINGLES_PER_PLACE = 2048
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Likeness:
         threshold: The least weighted Jaccard similarity of a link.
         bands: Bands per signature.
         band_rows: Values per band. With the defaults, a pair right at the threshold is missed once in 20,000.
-        tile_documents: A tile compares about twice so many documents. It doesn't affect the result.
+        tile_documents: A tile compares about twice so many documents, or fewer long ones. It doesn't affect the result.
     """
 
     shingle_words: int = 5
@@ -152,7 +154,7 @@ def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members other than the pivots. A class that has been linked to the pivot's takes its `component`."""
     joined = links.distinct().selectExpr("a AS component", "b AS pivot_component", "b AS joined")
     rows = lookup(members.where("doc_id != pivot"), joined, ["component", "pivot_component"], "left")
-    return rows.selectExpr("doc_id", "bucket", "coalesce(joined, component) AS component")
+    return rows.selectExpr("doc_id", "weight", "bucket", "coalesce(joined, component) AS component")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -194,7 +196,8 @@ def _able_to_link(members: DataFrame, weights: DataFrame, likeness: Likeness) ->
     return (
         lookup(members, typical, ["bucket"])
         .where(within_reach(F.col("typical.private")))
-        .selectExpr("doc_id", "bucket", "component", "typical.doc_id AS pivot", "typical.component AS pivot_component")
+        .withColumns({"pivot": F.col("typical.doc_id"), "pivot_component": F.col("typical.component")})
+        .select("doc_id", "weight", "bucket", "component", "pivot", "pivot_component")
     )
 
 
@@ -223,10 +226,11 @@ def _private_weights(_: int, parcels: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "private": np.bincount(rows, weights * ~is_shared[places]).astype(np.int64)})
 
 
-def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between classes. A bucket is dealt into blocks, those of its largest class last, and a tile is two."""
+def _tiled(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each member's tiles. A bucket is dealt into blocks, those of its largest class last, and a tile is two."""
     by_class = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.expr("bit_xor(DISTINCT xxhash64(doc_id)) AS roster")
+        F.expr(f"sum(1 + weight DIV {_SHINGLES_PER_PLACE}) AS size"),
+        F.expr("bit_xor(DISTINCT xxhash64(doc_id)) AS roster"),
     )
     buckets = by_class.groupBy("bucket").agg(
         F.expr("max(struct(size, component)).component AS largest"),
@@ -239,13 +243,17 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     block = """IF(component = largest,
         loose_blocks + pmod(xxhash64(doc_id), largest_blocks), pmod(xxhash64(doc_id), loose_blocks))"""
     partners = "sequence(0, loose_blocks + IF(component = largest, 0, largest_blocks) - 1)"
-    tiled = (
+    return (
         lookup(members, buckets, ["bucket"])
         .selectExpr("doc_id", "component", "bucket", f"{block} AS block", f"explode({partners}) AS partner")
         .where("block != partner")
         .selectExpr("doc_id", "component", "bucket", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
+
+def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between classes, from comparing all members of each tile."""
+
     def spanning_links(tile: pa.Table) -> pa.Table:
         linked = similarity_matrix(bags_of(tile["text"], likeness.shingle_words)) >= likeness.threshold
         leaders = np.arange(len(tile))
@@ -254,4 +262,5 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         components = tile["component"].to_numpy()
         return pa.table({"a": components, "b": components[leaders]}).filter(components != components[leaders])
 
-    return tiled.join(texts, "doc_id").groupBy("bucket", "low", "high").applyInArrow(spanning_links, "a long, b long")
+    tiles = _tiled(members, likeness).join(texts, "doc_id").groupBy("bucket", "low", "high")
+    return tiles.applyInArrow(spanning_links, "a long, b long")

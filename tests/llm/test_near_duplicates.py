@@ -124,3 +124,11 @@ def test_links_that_no_pivot_reveals_are_found_in_tiles(spark, tiled):
 
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(frame(spark, [])).collect() == []
+
+
+def test_long_documents_get_smaller_tiles_in_which_all_pairs_still_meet(spark):
+    members = spark.range(200).selectExpr("id AS doc_id", "50000L AS weight", "1L AS bucket", "id AS component")
+    tiles = near_duplicates._tiled(members, Likeness()).groupBy("low", "high").agg({"doc_id": "collect_list"})
+    tiles = [ids for _, _, ids in tiles.collect()]
+    assert max(map(len, tiles)) < 45
+    assert len({(a, b) for ids in tiles for a in ids for b in ids}) == 200**2
