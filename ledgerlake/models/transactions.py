@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.feeds import BRANCH_REF, CUSTOMER_REF
 from ledgerlake.functions.times import as_utc, month_start
-from ledgerlake.functions.values import present
+from ledgerlake.functions.values import hash_first, present
 from ledgerlake.models.linear import Features, fit_logistic
 from ledgerlake.operators.joins import lookup
 from ledgerlake.plans.risk import verdicts
@@ -21,6 +21,8 @@ from ledgerlake.sources.folders import materialize
 PRIOR_TRANSACTIONS = 20
 PRIOR_DAYS = 60
 
+_SIZE = "log1p(abs(amount))"
+
 
 def with_departures(transactions: DataFrame) -> DataFrame:
     """Add three measures of how far a transaction departs from its customer's habits; 0 where unknown.
@@ -31,33 +33,49 @@ def with_departures(transactions: DataFrame) -> DataFrame:
 
     Habits are weighed by days rather than by transactions, so that one burst doesn't pass for a habit.
     """
-    rows = transactions.selectExpr("*", "log1p(abs(amount)) AS size", "date(timestamp) AS day")
-    visits = materialize(
-        rows.where(present(CUSTOMER_REF))
-        .groupBy(CUSTOMER_REF, BRANCH_REF, "day")
-        .agg(F.count("*").alias("rows"), F.avg("size").alias("size"))
+    pace = f"all_rows / (30 * active_months + {PRIOR_DAYS})"
+    return lookup(transactions, _habits(transactions), [CUSTOMER_REF], "left").selectExpr(
+        *[f"`{column}`" for column in transactions.columns],
+        f"coalesce(({_SIZE} - usual_size) / size_spread, 0) AS amount_excess",
+        f"coalesce(ln(all_visits / try_element_at(branch_visits, {BRANCH_REF})), 0) AS branch_rarity",
+        f"greatest(ln(try_element_at(day_rows, date(timestamp)) / (1 + {pace})), 0) AS burst",
     )
-    habits = visits.groupBy(CUSTOMER_REF).agg(
+
+
+def _habits(transactions: DataFrame) -> DataFrame:
+    """One row for each customer, so that a single join brings a transaction all that it is compared with.
+
+    Transactions are first tallied by branch and day, whose numbers bound what one customer puts into a task.
+    """
+
+    def by(key: str, value: str, condition: str = "true") -> Column:
+        entries = f"collect_set(struct({key}, {value})) FILTER (WHERE {key} IS NOT NULL AND {condition})"
+        return F.expr(f"map_from_entries(sort_array({entries})) AS {value}")
+
+    visits = (
+        transactions.where(present(CUSTOMER_REF))
+        .groupBy(CUSTOMER_REF, BRANCH_REF, F.to_date("timestamp").alias("day"))
+        .agg(F.count("*").alias("rows"), F.expr(f"avg({_SIZE}) AS size"))
+        .repartition(CUSTOMER_REF)
+        .withColumn("branch_visits", F.count("*").over(Window.partitionBy(*hash_first(CUSTOMER_REF, BRANCH_REF))))
+        .withColumn("day_rows", F.sum("rows").over(Window.partitionBy(*hash_first(CUSTOMER_REF), "day")))
+    )
+    return visits.groupBy(CUSTOMER_REF).agg(
         F.count("*").alias("all_visits"),
         F.avg("size").alias("usual_size"),
         F.expr(
             f"sqrt((count(size) * var_pop(size) + {PRIOR_TRANSACTIONS}) / (count(size) + {PRIOR_TRANSACTIONS}))"
         ).alias("size_spread"),
-        F.count_distinct(month_start("day")).alias("active_months"),
+        F.size(F.collect_set(month_start("day"))).alias("active_months"),
         F.sum("rows").alias("all_rows"),
+        by(BRANCH_REF, "branch_visits"),
+        by("day", "day_rows", "day_rows > 1"),
     )
-    branch_visits = visits.groupBy(CUSTOMER_REF, BRANCH_REF).agg(F.count("*").alias("branch_visits"))
-    at_branch = lookup(branch_visits, habits, [CUSTOMER_REF])
-    on_day = visits.groupBy(CUSTOMER_REF, "day").agg(F.sum("rows").alias("day_rows")).where("day_rows > 1")
 
-    described = lookup(rows, at_branch, [CUSTOMER_REF, BRANCH_REF], "left", match_nulls=True)
-    pace = f"all_rows / (30 * active_months + {PRIOR_DAYS})"
-    return lookup(described, on_day, [CUSTOMER_REF, "day"], "left").selectExpr(
-        *[f"`{column}`" for column in transactions.columns],
-        "coalesce((size - usual_size) / size_spread, 0) AS amount_excess",
-        f"IF({BRANCH_REF} IS NULL, 0, coalesce(ln(all_visits / branch_visits), 0)) AS branch_rarity",
-        f"greatest(ln(day_rows / (1 + {pace})), 0) AS burst",
-    )
+
+def _with_verdicts(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add `is_fraud`, and store the rows. Current transactions are still partitioned by id, as this join needs."""
+    return materialize(transactions.join(verdicts(reviews), "transaction_id", "left"))
 
 
 def anomaly_scores(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -96,8 +114,7 @@ def fraud_probabilities(
     """Learn from the verdicts on transactions made before `train_before`, and score every transaction."""
     early = F.coalesce(F.col("timestamp") < F.lit(as_utc(train_before)), F.lit(False))
     described = materialize(
-        with_departures(transactions)
-        .join(verdicts(reviews), "transaction_id", "left")
+        with_departures(_with_verdicts(transactions, reviews))
         .withColumn("is_training", early & present("is_fraud"))
         .drop(CUSTOMER_REF, BRANCH_REF)
     )

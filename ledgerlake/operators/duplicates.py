@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.values import hash_first
-
 # How a value becomes text without loss, by its type. Adding 0 turns -0.0 into 0.0, which counts as equal.
 _AS_TEXT = {"timestamp": "string(unix_micros({}))", "double": "string({} + 0D)", "float": "string({} + 0D)"}
 
@@ -66,7 +64,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """The first row of each key in the given order.
 
     Spark plans this filter as a group limit on both sides of the shuffle, so a key sends one row per map
-    task however many it has.
+    task however many it has. The rows come out partitioned and sorted by the bare keys, so they compress well,
+    and a join on those keys needs no further shuffle.
     """
-    window = Window.partitionBy(*hash_first(*keys)).orderBy(*order)
+    window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")

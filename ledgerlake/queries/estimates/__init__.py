@@ -43,8 +43,8 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud probability for every transaction, learned from the investigators' earlier verdicts."""
-    book = Book(spark, data_dir)
-    current = book.stored_transactions(BRANCH_REF, "channel", "transaction_type", "amount", "timestamp", "status")
+    book, columns = Book(spark, data_dir), ("channel", "transaction_type", "amount", "timestamp", "status")
+    current = book.current_transactions("transaction_id", CUSTOMER_REF, BRANCH_REF, *columns)
     return transactions.fraud_probabilities(current, book.fraud_reviews(), TRAIN_BEFORE)
 
 

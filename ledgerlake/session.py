@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Applied only where the session has no value of its own.
 DEFAULTS = {
     # Duplicate removal remembers every row, so its state has to live on disk instead of the heap.
@@ -57,10 +59,15 @@ def prepare(spark: SparkSession) -> SparkSession:
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A megabyte of shuffled rows is a second of work, for which the other cores would stand idle.
         defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
-    for key, value in defaults.items():
+    fill_in(spark, defaults)
+    return spark
+
+
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings for which the session has no value of its own."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -68,7 +75,8 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions with which a batch shuffle starts."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

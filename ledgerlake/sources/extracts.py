@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.feeds import Feed
 from ledgerlake.session import prepare
+from ledgerlake.sources.sizing import size_tasks_for
 
 LANDING_LINES = "line_id bigint, folder string, file_name string, line_text string"
 FRAUD_REVIEWS = "review_id bigint, transaction_id string, is_fraud boolean, reviewed_at timestamp"
@@ -26,7 +27,9 @@ class Extracts:
         self.folder = str(folder).rstrip("/")
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        size_tasks_for(self.spark, path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed as bronze holds it: the delivered columns and the load stamp."""

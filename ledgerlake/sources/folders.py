@@ -38,6 +38,12 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in system.listStatus(path)} if system.exists(path) else set()
 
 
+def bytes_in(spark: SparkSession, name: str) -> int:
+    """The size of a file or folder, or of all that a pattern matches; 0 if there is none."""
+    system, path = _resolve(spark, name)
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(path) or [])
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = _resolve(spark, folder)
     system.mkdirs(path)
