@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.feeds import LOCAL_LOAD_TIME
 from ledgerlake.functions.times import as_utc, clock_time, month_label
-from ledgerlake.functions.values import present
+from ledgerlake.functions.values import hash_first, present
 from ledgerlake.operators.cleaning import loaded_before
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans.segments import assign_segments, distinct_members
 from ledgerlake.rules import DEFAULT_SEGMENT_RULES, SegmentRules
-from ledgerlake.sources.merging import ChangeLog
+from ledgerlake.sources.merging import BATCH, ChangeLog
 from ledgerlake.sources.warehouse import Table, Warehouse
 
 
@@ -51,31 +51,31 @@ def merge_flag_cases(warehouse: Warehouse, flags: DataFrame, clock: datetime) ->
     keys = ["transaction_id", "flag_id"]
     cases = ChangeLog(warehouse.table("gold", "fraud_cases"), keys)
     now = clock_time(clock)
-    raised = (
-        flags.where(present("transaction_id"))
-        .select(*keys, "flag_type", "confidence_score")
-        .distinct()
-        .withColumns({"first_flagged_at": now, "last_flagged_at": now, "is_active": F.lit(True)})
-    )
-
-    def revised(stored: DataFrame) -> DataFrame:
-        seen_since = F.col("old.last_flagged_at") >= now
-        return (
-            stored.alias("old")
-            .join(raised.alias("new"), keys, "full")
-            .select(
-                *keys,
-                F.expr("coalesce(new.flag_type, old.flag_type) AS flag_type"),
-                F.expr("coalesce(new.confidence_score, old.confidence_score) AS confidence_score"),
-                F.expr("least(new.first_flagged_at, old.first_flagged_at) AS first_flagged_at"),
-                F.expr("greatest(new.last_flagged_at, old.last_flagged_at) AS last_flagged_at"),
-                F.when(seen_since, F.col("old.is_active")).otherwise(F.isnotnull("new.is_active")).alias("is_active"),
-            )
-        )
-
-    cases.create(raised.schema)
+    raised = flags.where(present("transaction_id")).select(*keys, "flag_type", "confidence_score")
+    cases.create(raised.withColumns({"first_flagged_at": now, "last_flagged_at": now, "is_active": F.lit(True)}).schema)
     run = cases.next_batch()
-    cases.revise(run, cases.before(run), revised)
+
+    # One shuffle brings together a case's entries, the newest first, and after them this run's flags.
+    case = Window.partitionBy(*hash_first(*keys)).orderBy(F.desc_nulls_last(BATCH))
+    whole_case = case.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flag = F.when(F.isnull(BATCH), F.struct("flag_type", "confidence_score"))
+    standing = (
+        cases.before(run)
+        .unionByName(raised, allowMissingColumns=True)
+        .repartition(*keys)
+        .withColumns({"place": F.row_number().over(case), "flag": F.last(flag).over(whole_case)})
+        .where("place = 1")
+    )
+    is_raised = F.isnotnull("flag")
+    revised = {
+        "flag_type": F.coalesce("flag.flag_type", "flag_type"),
+        "confidence_score": F.coalesce("flag.confidence_score", "confidence_score"),
+        "first_flagged_at": F.least("first_flagged_at", F.when(is_raised, now)),
+        "last_flagged_at": F.greatest("last_flagged_at", F.when(is_raised, now)),
+        "is_active": F.when(F.col("last_flagged_at") >= now, F.col("is_active")).otherwise(is_raised),
+    }
+    is_unchanged = F.struct(*revised).eqNullSafe(F.struct(*[value.alias(name) for name, value in revised.items()]))
+    cases.upsert(run, standing.where(~is_unchanged).withColumns(revised).select(*keys, *revised))
     return cases
 
 

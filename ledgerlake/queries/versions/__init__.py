@@ -85,7 +85,7 @@ def monthly_folder_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_flag_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case table after merging the flags of the mid-year run and then those of the year-end run."""
     book, box = Book(spark, data_dir), Sandbox.create(spark)
-    at_year_end = [book.silver(feed) for feed in (TRANSACTIONS, CUSTOMERS, BRANCHES)]
+    at_year_end = [materialize(book.silver(feed)) for feed in (TRANSACTIONS, CUSTOMERS, BRANCHES)]
     at_mid_year = [rows.where(loaded_before(MID_YEAR)) for rows in at_year_end]
     for clock, silver in ((MID_YEAR, at_mid_year), (YEAR_END, at_year_end)):
         cases = upkeep.merge_flag_cases(box.warehouse, raise_flags(enrich(*silver), clock), clock)

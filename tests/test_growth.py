@@ -8,13 +8,17 @@ from pathlib import Path
 import pytest
 
 from ledgerlake.feeds import TRANSACTIONS
+from ledgerlake.jobs import upkeep
 from ledgerlake.models.transactions import with_departures
 from ledgerlake.plans.current import TRANSACTION_VERSIONS
+from ledgerlake.plans.flags import as_flags
 from ledgerlake.queries.catalogue import QUERIES
+from ledgerlake.rules import VELOCITY
 from ledgerlake.session import INITIAL_PARTITIONS
 from ledgerlake.sources import sizing
+from ledgerlake.sources.warehouse import Table
 from tests.comparing import plan_of, tuples
-from tests.rows import frame, transaction
+from tests.rows import at, frame, table, transaction
 
 SIZED_QUERIES = [
     "fraud_model_scores",
@@ -62,3 +66,23 @@ def test_one_join_compares_a_transaction_with_all_its_customers_habits(spark):
         ("T5", 0, burst),
         ("T6", 0, 0),
     ]
+
+
+def test_flags_are_merged_in_one_shuffle_and_only_changed_cases_are_written(spark, box, monkeypatch):
+    plans, write = [], Table.write
+
+    def recording(stored, rows):
+        plans.append(plan_of(rows))
+        return write(stored, rows)
+
+    monkeypatch.setattr(Table, "write", recording)
+    for day, ids in (("2024-01-01", ["T1", "T2", "T2"]), ("2024-02-01", ["T2"]), ("2024-02-01", ["T2"])):
+        flags = as_flags(table(spark, transaction_id=ids), VELOCITY, at(day))
+        cases = upkeep.merge_flag_cases(box.warehouse, flags, at(day))
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 1]
+    assert tuples(cases.table.read().select("batch_id", "transaction_id", "is_active")) == [
+        (0, "T1", True),
+        (0, "T2", True),
+        (1, "T1", False),
+        (1, "T2", True),
+    ]
