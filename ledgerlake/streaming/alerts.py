@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -10,18 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlake.feeds import CUSTOMER_REF, LOAD_TIME
-from ledgerlake.functions.values import present, sum_or_zero, to_cents
+from ledgerlake.functions.values import hash_first, present, sum_or_zero, to_cents
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, DEFAULT_SEGMENT_RULES, FraudRules, SegmentRules
-from ledgerlake.sources.merging import ChangeLog, sharing
-from ledgerlake.streaming.activity import WindowTable, customer_events
+from ledgerlake.sources.merging import BATCH, ChangeLog, sharing
+from ledgerlake.sources.warehouse import Table
+from ledgerlake.streaming.activity import customer_events
 from ledgerlake.streaming.runner import BACKLOG, MergedTable, Pace
 
 
 @dataclass(frozen=True)
-class VelocityAlerts(WindowTable):
+class VelocityAlerts(MergedTable):
     """The gold table of sliding windows in which a customer has more events than the velocity limit.
 
     An alert is published by the batch that takes a window over the limit, and later events raise its count.
+    Each event is counted once, in a slot of time. Windows are summed from the slots, and only alerts are stored.
     """
 
     rules: FraudRules = DEFAULT_FRAUD_RULES
@@ -31,16 +34,43 @@ class VelocityAlerts(WindowTable):
     def log(self) -> ChangeLog:
         return ChangeLog(self.warehouse.table("gold", "velocity_alerts"), [CUSTOMER_REF, "window_start"])
 
+    @property
+    def slots(self) -> Table:
+        """How many new events each batch brought for a customer and slot, which is named by its first second."""
+        return self.warehouse.table("silver", "velocity_slots", BATCH)
+
     def start(self, raw: DataFrame, pace: Pace = BACKLOG) -> StreamingQuery:
-        window = F.window("timestamp", f"{self.rules.velocity_hours} hours", f"{self.slide_hours} hours")
-        alerts = (
-            customer_events(raw)
+        events = customer_events(raw)
+        self.slots.create(self._counted(events, 0).schema)
+        self.log.create(self._alerts(0).schema)
+        return self._for_each_batch(events, self._apply, pace)
+
+    def _apply(self, events: DataFrame, batch_id: int) -> None:
+        self.slots.write(self._counted(events, batch_id))
+        self.log.upsert(batch_id, self._alerts(batch_id))
+
+    def _counted(self, events: DataFrame, batch_id: int) -> DataFrame:
+        second, length = F.unix_seconds("timestamp"), 3600 * math.gcd(self.rules.velocity_hours, self.slide_hours)
+        counts = events.groupBy(CUSTOMER_REF, (second - F.pmod(second, length)).alias("slot")).count()
+        return counts.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+
+    def _alerts(self, batch_id: int) -> DataFrame:
+        """The windows over the limit to which a batch has added events."""
+        slots, is_new = self.slots.read().where(F.col(BATCH) <= batch_id), F.col(BATCH) == batch_id
+        active = slots.join(slots.where(is_new).select(CUSTOMER_REF).distinct(), CUSTOMER_REF, "left_semi")
+        # All windows of a slot lie within this reach. If even that is within the limit, the slot is in no alert.
+        reach = 3600 * self.rules.velocity_hours - 1
+        around = Window.partitionBy(*hash_first(CUSTOMER_REF)).orderBy("slot").rangeBetween(-reach, reach)
+        window = F.window("time", f"{self.rules.velocity_hours} hours", f"{self.slide_hours} hours")
+        return (
+            active.repartition(CUSTOMER_REF)
+            .withColumns({"nearby": F.sum("count").over(around), "time": F.timestamp_seconds("slot")})
+            .where(F.col("nearby") > self.rules.velocity_limit)
             .groupBy(CUSTOMER_REF, window)
-            .agg(F.count("*").alias("transaction_count"))
-            .where(F.col("transaction_count") > self.rules.velocity_limit)
+            .agg(F.sum("count").alias("transaction_count"), F.max(BATCH).alias(BATCH))
+            .where(is_new & (F.col("transaction_count") > self.rules.velocity_limit))
             .selectExpr(CUSTOMER_REF, "window.start AS window_start", "window.end AS window_end", "transaction_count")
         )
-        return self._upsert_windows(alerts, pace)
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,10 @@ from ledgerlake.rules import VELOCITY
 from ledgerlake.session import INITIAL_PARTITIONS
 from ledgerlake.sources import sizing
 from ledgerlake.sources.warehouse import Table
+from ledgerlake.streaming.alerts import VelocityAlerts
+from ledgerlake.streaming.runner import finish
 from tests.comparing import plan_of, tuples
-from tests.rows import at, frame, table, transaction
+from tests.rows import Inbox, at, frame, table, transaction
 
 SIZED_QUERIES = [
     "fraud_model_scores",
@@ -86,3 +88,13 @@ def test_flags_are_merged_in_one_shuffle_and_only_changed_cases_are_written(spar
         (1, "T1", False),
         (1, "T2", True),
     ]
+
+
+def test_velocity_alerts_span_batches_without_state_for_each_window(spark, box, tmp_path):
+    job, inbox = VelocityAlerts(box.warehouse, box.checkpoints), Inbox(spark, TRANSACTIONS, tmp_path)
+    finish(job.start(inbox.deliver(*[transaction(f"T{n}", timestamp="31-12-1969 06:00") for n in range(5)])))
+    finish(job.start(inbox.deliver(transaction("T5", timestamp="01-01-1970 05:59"))))
+    finish(query := job.start(inbox.deliver(transaction("T6", timestamp="01-01-1970 06:00"))))
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
+    assert tuples(job.read()) == [("C1", at("1969-12-31 06:00"), at("1970-01-01 06:00"), 6)]
+    assert tuples(job.table.read().select("batch_id")) == [(1,)]
