@@ -10,6 +10,7 @@ from ledgerlake.functions.times import month_start
 from ledgerlake.functions.values import present, sum_or_zero, to_cents
 from ledgerlake.operators.joins import lookup
 from ledgerlake.plans.enrichment import as_branch_details, as_customer_details
+from ledgerlake.session import shuffle_partitions
 
 # IANA zone names that Spark accepts although the JVM doesn't list them.
 _FIXED_OFFSET_ZONES = ["EST", "MST", "HST", "GMT+0", "GMT-0"]
@@ -20,7 +21,8 @@ def cube(transactions: DataFrame) -> DataFrame:
 
     `rollup_level` tells a subtotal from a null value: it adds 4 if branches are summed over, 2 for channels
     and 1 for months. A customer's finest totals, whose number branches and months bound, are brought together
-    and rolled up there, so the eightfold rows are never shuffled.
+    and rolled up there, so the eightfold rows are never shuffled. The number of these partitions is given, as
+    Spark would merge them by their size before the rows multiply.
     """
     weights = {BRANCH_REF: 4, "channel": 2, "transaction_month": 1}
     cell = ["currency", "rollup_level", *weights]
@@ -30,7 +32,7 @@ def cube(transactions: DataFrame) -> DataFrame:
         transactions.withColumn("transaction_month", month_start("timestamp"))
         .groupBy(CUSTOMER_REF, "currency", *weights)
         .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("revenue"))
-        .repartition(CUSTOMER_REF)
+        .repartition(shuffle_partitions(transactions.sparkSession), CUSTOMER_REF)
         .withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
         .withColumns(rolled_up)
         .groupBy(CUSTOMER_REF, *cell)

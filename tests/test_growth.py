@@ -98,3 +98,8 @@ def test_velocity_alerts_span_batches_without_state_for_each_window(spark, box,
     assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
     assert tuples(job.read()) == [("C1", at("1969-12-31 06:00"), at("1970-01-01 06:00"), 6)]
     assert tuples(job.table.read().select("batch_id")) == [(1,)]
+
+
+def test_the_partitions_in_which_the_cube_multiplies_rows_are_not_merged(spark, books):
+    plan = plan_of(QUERIES["revenue_cube"](spark, books["typical"]))
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
