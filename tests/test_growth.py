@@ -13,13 +13,14 @@ from ledgerlake.models.transactions import with_departures
 from ledgerlake.plans.current import TRANSACTION_VERSIONS
 from ledgerlake.plans.flags import as_flags
 from ledgerlake.queries.catalogue import QUERIES
+from ledgerlake.queries.statements import statement
 from ledgerlake.rules import VELOCITY
 from ledgerlake.session import INITIAL_PARTITIONS
 from ledgerlake.sources import sizing
 from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming.alerts import VelocityAlerts
 from ledgerlake.streaming.runner import finish
-from tests.comparing import plan_of, tuples
+from tests.comparing import connect, plan_of, tuples
 from tests.rows import Inbox, at, frame, table, transaction
 
 SIZED_QUERIES = [
@@ -103,3 +104,8 @@ def test_velocity_alerts_span_batches_without_state_for_each_window(spark, box,
 def test_the_partitions_in_which_the_cube_multiplies_rows_are_not_merged(spark, books):
     plan = plan_of(QUERIES["revenue_cube"](spark, books["typical"]))
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_the_repairs_statement_gives_both_zeros_the_same_text(books):
+    rows = connect(books["awkward"]).sql(statement("rows_after_full_run")).to_arrow_table()["content"].to_pylist()
+    assert any('"amount":0.0,' in row for row in rows) and not any('"amount":-0.0,' in row for row in rows)
