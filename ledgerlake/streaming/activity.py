@@ -87,7 +87,7 @@ class CustomerSessions(MergedTable):
 
     Spark's own session windows need a watermark, and put all events of a customer into one task. Here a
     batch's events are first aggregated within slots as long as the gap, which can never hold two sessions.
-    Only those pieces, whose number the calendar bounds, are merged with the customer's stored sessions.
+    Only those pieces, whose number the calendar bounds, are merged with the stored sessions near them.
     """
 
     gap_minutes: int = 30
@@ -103,9 +103,20 @@ class CustomerSessions(MergedTable):
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
         with materialized(self._pieces(events), self.warehouse.spark) as pieces:
-            affected = sharing(self.log.before(batch_id), pieces, [CUSTOMER_REF])
+            affected = self._near(self.log.before(batch_id), pieces)
             self.log.revise(batch_id, affected, lambda stored: self._joined_up(stored.unionByName(pieces)))
 
+    def _near(self, entries: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The entries that a piece could touch, judged by the day on which it starts.
+
+        A session only ever grows, so if any of its entries is among these, its latest one is too.
+        """
+        gap = f"INTERVAL {self.gap_minutes} MINUTES"
+        first, last = f"unix_date(date(session_start - 2 * {gap}))", f"unix_date(date(session_end + {gap}))"
+        days = F.expr(f"explode(sequence({first}, {last}))")
+        starts = pieces.withColumn("day", F.unix_date(F.to_date("session_start")))
+        return sharing(entries.withColumn("day", days), starts, ["day", CUSTOMER_REF]).drop("day")
+
     def _pieces(self, events: DataFrame) -> DataFrame:
         slot = F.expr(f"floor(unix_seconds(timestamp) / {self.gap_minutes * 60}) AS slot")
         return (

@@ -17,7 +17,9 @@ from ledgerlake.queries.statements import statement
 from ledgerlake.rules import VELOCITY
 from ledgerlake.session import INITIAL_PARTITIONS
 from ledgerlake.sources import sizing
+from ledgerlake.sources.merging import ChangeLog
 from ledgerlake.sources.warehouse import Table
+from ledgerlake.streaming.activity import CustomerSessions
 from ledgerlake.streaming.alerts import VelocityAlerts
 from ledgerlake.streaming.runner import finish
 from tests.comparing import connect, plan_of, tuples
@@ -109,3 +111,21 @@ def test_the_partitions_in_which_the_cube_multiplies_rows_are_not_merged(spark,
 def test_the_repairs_statement_gives_both_zeros_the_same_text(books):
     rows = connect(books["awkward"]).sql(statement("rows_after_full_run")).to_arrow_table()["content"].to_pylist()
     assert any('"amount":0.0,' in row for row in rows) and not any('"amount":-0.0,' in row for row in rows)
+
+
+def test_a_batch_merges_only_the_sessions_near_its_events(spark, box, tmp_path, monkeypatch):
+    job, inbox = CustomerSessions(box.warehouse, box.checkpoints), Inbox(spark, TRANSACTIONS, tmp_path)
+    finish(job.start(inbox.deliver(transaction("T1"), transaction("T2", timestamp="09-03-2024 23:45"))))
+    merged, revise = [], ChangeLog.revise
+
+    def recording(changes, batch_id, entries, revised):
+        merged.extend(tuples(entries.select("session_start")))
+        revise(changes, batch_id, entries, revised)
+
+    monkeypatch.setattr(ChangeLog, "revise", recording)
+    finish(job.start(inbox.deliver(transaction("T3", timestamp="10-03-2024 00:15"))))
+    assert merged == [(at("2024-03-09 23:45"),)]
+    assert tuples(job.read().select("session_end", "transaction_count")) == [
+        (at("2024-03-01 12:00"), 1),
+        (at("2024-03-10 00:15"), 2),
+    ]
