@@ -16,10 +16,10 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Applied only where the session has no value of its own.
 DEFAULTS = {
     # Duplicate removal remembers every row, so its state has to live on disk instead of the heap.
+    # Its change logs stay off: from them, each scheduled run would insert all earlier keys again.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Split a hot join key even if the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

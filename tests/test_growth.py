@@ -12,6 +12,7 @@ from ledgerlake.jobs import upkeep
 from ledgerlake.models.transactions import with_departures
 from ledgerlake.plans.current import TRANSACTION_VERSIONS
 from ledgerlake.plans.flags import as_flags
+from ledgerlake.plans.silver import clean_transactions
 from ledgerlake.queries.catalogue import QUERIES
 from ledgerlake.queries.statements import statement
 from ledgerlake.rules import VELOCITY
@@ -21,7 +22,7 @@ from ledgerlake.sources.merging import ChangeLog
 from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming.activity import CustomerSessions
 from ledgerlake.streaming.alerts import VelocityAlerts
-from ledgerlake.streaming.runner import finish
+from ledgerlake.streaming.runner import append_to, finish
 from tests.comparing import connect, plan_of, tuples
 from tests.rows import Inbox, at, frame, table, transaction
 
@@ -129,3 +130,11 @@ def test_a_batch_merges_only_the_sessions_near_its_events(spark, box, tmp_path,
         (at("2024-03-01 12:00"), 1),
         (at("2024-03-10 00:15"), 2),
     ]
+
+
+def test_a_restarted_stream_finds_its_state_whole_and_has_no_log_to_replay(spark, box, tmp_path):
+    inbox, cleaned = Inbox(spark, TRANSACTIONS, tmp_path), box.warehouse.table("silver", "cleaned")
+    for _ in range(2):
+        finish(append_to(cleaned, clean_transactions(inbox.deliver(transaction())), box.checkpoints))
+    assert cleaned.read().count() == 1
+    assert list(Path(box.checkpoints).rglob("2.zip")) and not list(Path(box.checkpoints).rglob("*.changelog"))
