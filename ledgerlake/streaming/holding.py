@@ -50,7 +50,7 @@ class ReleasedTransactions(MaintainedTable):
     def start(
         self, transactions: DataFrame, customers: DataFrame, branches: DataFrame, pace: Pace = BACKLOG
     ) -> StreamingQuery:
-        arrivals = _arrivals(transactions)
+        arrivals = _as_silver(_distinct(transactions).withColumn("released_at", F.lit(None))).drop("released_at")
         self.held.create(arrivals.schema)
         self.table.create(arrivals.drop("digest").schema.add("released_at", "timestamp").add(BATCH, "long"))
         self.known_ids.create(StructType.fromDDL(f"reference string, id string, known_from timestamp, {BATCH} long"))
@@ -72,21 +72,31 @@ class ReleasedTransactions(MaintainedTable):
         # A held row is looked at again only by the batch that makes one of its ids known.
         woken = _with_known_times(self.held.before(batch_id), known.where(F.col(BATCH) == batch_id))
         woken = self.held.latest(woken.where("size(known_from) > 0").drop("known_from"))
-        arrived = _arrivals(batch.where("reference IS NULL"))
-        due = woken.withColumn("was_held", F.lit(True)).unionByName(arrived.withColumn("was_held", F.lit(False)))
-        released_at = f"IF(size(known_from) = {len(_REFERENCES)}, greatest(arrived_at, array_max(known_from)), NULL)"
-        judged = _with_known_times(due, known).withColumn("released_at", F.expr(released_at))
-        with materialized(judged.drop("known_from")) as rows:
+        arrived = _as_silver(_judged(_distinct(batch.where("reference IS NULL")), known))
+        due = _judged(woken, known).withColumn("was_held", F.lit(True))
+        with materialized(due.unionByName(arrived.withColumn("was_held", F.lit(False)))) as rows:
             is_free = F.isnotnull("released_at")
             self.table.write(rows.where(is_free).drop("digest", "was_held").withColumn(BATCH, F.lit(batch_id)))
             freed_or_newly_held = rows.where(is_free == F.col("was_held")).drop("released_at")
             self.held.write(batch_id, freed_or_newly_held.withColumnRenamed("was_held", REMOVED))
 
 
-def _arrivals(raw: DataFrame) -> DataFrame:
-    """The silver rows of whole loads, within which all copies of a row lie."""
-    rows = raw.select(*TRANSACTIONS.bronze_schema.names).distinct()
-    return standardize_transactions(rows.withColumns({"digest": row_digest(rows), "arrived_at": F.col(LOAD_TIME)}))
+def _distinct(raw: DataFrame) -> DataFrame:
+    """The distinct rows of whole loads, within which all copies of a row lie, with their stamp as `arrived_at`."""
+    return raw.select(*TRANSACTIONS.columns, F.col(LOAD_TIME).alias("arrived_at")).distinct()
+
+
+def _as_silver(judged: DataFrame) -> DataFrame:
+    """Raw rows in silver's form. Only those that have to wait get a `digest`, which is larger than a stored row."""
+    digest = F.when(F.isnull("released_at"), row_digest(judged, [*TRANSACTIONS.columns, "arrived_at"]))
+    rows = judged.select(*TRANSACTIONS.columns, digest.alias("digest"), "arrived_at", "released_at")
+    return standardize_transactions(rows.withColumn(LOAD_TIME, F.col("arrived_at")))
+
+
+def _judged(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add `released_at`, which is null as long as one of the row's ids is unknown."""
+    released_at = f"IF(size(known_from) = {len(_REFERENCES)}, greatest(arrived_at, array_max(known_from)), NULL)"
+    return _with_known_times(rows, known).withColumn("released_at", F.expr(released_at)).drop("known_from")
 
 
 def _with_known_times(rows: DataFrame, known: DataFrame) -> DataFrame:

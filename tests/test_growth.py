@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerlake.feeds import TRANSACTIONS
+from ledgerlake.feeds import BRANCHES, CUSTOMERS, TRANSACTIONS
 from ledgerlake.jobs import upkeep
 from ledgerlake.models.transactions import with_departures
 from ledgerlake.plans.current import TRANSACTION_VERSIONS
@@ -20,11 +20,12 @@ from ledgerlake.session import INITIAL_PARTITIONS
 from ledgerlake.sources import sizing
 from ledgerlake.sources.merging import ChangeLog
 from ledgerlake.sources.warehouse import Table
+from ledgerlake.streaming import holding
 from ledgerlake.streaming.activity import CustomerSessions
 from ledgerlake.streaming.alerts import VelocityAlerts
 from ledgerlake.streaming.runner import append_to, finish
 from tests.comparing import connect, plan_of, tuples
-from tests.rows import Inbox, at, frame, table, transaction
+from tests.rows import Inbox, at, branch, customer, frame, table, transaction
 
 SIZED_QUERIES = [
     "fraud_model_scores",
@@ -138,3 +139,19 @@ def test_a_restarted_stream_finds_its_state_whole_and_has_no_log_to_replay(spark
         finish(append_to(cleaned, clean_transactions(inbox.deliver(transaction())), box.checkpoints))
     assert cleaned.read().count() == 1
     assert list(Path(box.checkpoints).rglob("2.zip")) and not list(Path(box.checkpoints).rglob("*.changelog"))
+
+
+def test_only_a_transaction_that_has_to_wait_gets_a_digest(spark, box, tmp_path_factory, monkeypatch):
+    digested, materialized = [], holding.materialized
+
+    def recording(rows):
+        digested.extend(tuples(rows.where("digest IS NOT NULL").select("transaction_id")))
+        return materialized(rows)
+
+    monkeypatch.setattr(holding, "materialized", recording)
+    inboxes = [Inbox(spark, feed, tmp_path_factory.mktemp(feed.name)) for feed in (TRANSACTIONS, CUSTOMERS, BRANCHES)]
+    deliveries = [transaction("T1"), transaction("T2", "C2")], [customer()], [branch()]
+    job = holding.ReleasedTransactions(box.warehouse, box.checkpoints)
+    finish(job.start(*[inbox.deliver(*rows) for inbox, rows in zip(inboxes, deliveries)]))
+    assert digested == [("T2",)]
+    assert tuples(job.outcomes().select("transaction_id", "outcome")) == [("T1", "direct"), ("T2", "held")]
