@@ -30,6 +30,7 @@ from tests.rows import Inbox, at, branch, customer, frame, table, transaction
 SIZED_QUERIES = [
     "fraud_model_scores",
     "approx_amount_percentiles",
+    "monthly_folder_refresh",
 ]
 
 
