@@ -85,8 +85,8 @@ def anomaly_scores(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     all three together. A strange branch counts least, as it is common enough on its own.
     """
     surprise = "pow(greatest(amount_excess, 0), 2) / 2 + 2 * burst + branch_rarity / 2"
-    scored = with_departures(transactions).selectExpr("transaction_id", f"{surprise} AS anomaly_score")
-    return scored.join(verdicts(reviews), "transaction_id", "left")
+    described = with_departures(_with_verdicts(transactions, reviews))
+    return described.selectExpr("transaction_id", f"{surprise} AS anomaly_score", "is_fraud")
 
 
 def fraud_features(rules: FraudRules = DEFAULT_FRAUD_RULES) -> Features:

@@ -51,7 +51,7 @@ def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each transaction departs from its customer's amounts, branches and pace."""
     book = Book(spark, data_dir)
-    current = book.stored_transactions(BRANCH_REF, "amount", "timestamp")
+    current = book.current_transactions("transaction_id", CUSTOMER_REF, BRANCH_REF, "amount", "timestamp")
     return transactions.anomaly_scores(current, book.fraud_reviews())
 
 

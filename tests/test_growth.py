@@ -157,3 +157,8 @@ def test_only_a_transaction_that_has_to_wait_gets_a_digest(spark, box, tmp_path_
     finish(job.start(*[inbox.deliver(*rows) for inbox, rows in zip(inboxes, deliveries)]))
     assert digested == [("T2",)]
     assert tuples(job.outcomes().select("transaction_id", "outcome")) == [("T1", "direct"), ("T2", "held")]
+
+
+def test_anomaly_scores_are_not_shuffled_again_to_meet_their_verdicts(spark, books, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert "hashpartitioning(transaction_id" not in plan_of(QUERIES["pattern_anomaly_scores"](spark, books["typical"]))
