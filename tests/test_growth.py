@@ -31,6 +31,7 @@ SIZED_QUERIES = [
     "fraud_model_scores",
     "approx_amount_percentiles",
     "monthly_folder_refresh",
+    "drop_duplicate_rows",
 ]
 
 
