@@ -32,6 +32,7 @@ SIZED_QUERIES = [
     "approx_amount_percentiles",
     "monthly_folder_refresh",
     "drop_duplicate_rows",
+    "customer_profile",
 ]
 
 
