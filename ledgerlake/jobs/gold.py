@@ -16,6 +16,7 @@ from ledgerlake.plans.metrics import combined_report
 from ledgerlake.plans.segments import assign_segments
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, DEFAULT_SEGMENT_RULES, FraudRules, SegmentRules
 from ledgerlake.session import run_together
+from ledgerlake.sources.sizing import size_tasks_for
 from ledgerlake.sources.warehouse import Table, Warehouse
 from ledgerlake.streaming.runner import BACKLOG, Pace, append_to
 
@@ -45,6 +46,7 @@ def load(
     """Publish all four tables with one clock, in place of their rows ("overwrite") or after them ("append")."""
     spark, clock = warehouse.spark, as_utc(clock)
     transactions = silver.table(warehouse, TRANSACTIONS).read()
+    size_tasks_for(spark, silver.table(warehouse, TRANSACTIONS).folder)
 
     def publish(name: str, rows: DataFrame) -> Table:
         return table(warehouse, name).write(rows, mode)

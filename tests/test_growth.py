@@ -33,6 +33,7 @@ SIZED_QUERIES = [
     "monthly_folder_refresh",
     "drop_duplicate_rows",
     "customer_profile",
+    "load_to_gold",
 ]
 
 
