@@ -34,6 +34,7 @@ SIZED_QUERIES = [
     "drop_duplicate_rows",
     "customer_profile",
     "load_to_gold",
+    "transaction_validation",
 ]
 
 
