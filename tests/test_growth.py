@@ -35,6 +35,7 @@ SIZED_QUERIES = [
     "customer_profile",
     "load_to_gold",
     "transaction_validation",
+    "audit_sample",
 ]
 
 
