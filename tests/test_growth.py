@@ -36,6 +36,7 @@ SIZED_QUERIES = [
     "load_to_gold",
     "transaction_validation",
     "audit_sample",
+    "flag_after_contact_change",
 ]
 
 
