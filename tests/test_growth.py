@@ -38,6 +38,7 @@ SIZED_QUERIES = [
     "audit_sample",
     "flag_after_contact_change",
     "flag_amount_outlier",
+    "flag_double_charges",
 ]
 
 
