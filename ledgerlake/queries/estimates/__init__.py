@@ -26,7 +26,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount percentiles per currency and channel, by which to tune the unusual-amount limit."""
-    return sketches.amount_percentiles(Book(spark, data_dir).current_transactions())
+    return sketches.amount_percentiles(Book(spark, data_dir).current_transactions("currency", "channel", "amount"))
 
 
 def approx_busiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ledgerlake.sources.folders import bytes_in
 # Rows take some fifteen times their Parquet size in a sort or a hash table, and joins and cubes multiply them.
 INPUT_BYTES_PER_PARTITION = 4 << 20
 
-# Applied only where the session has no value of its own.
+# Applied where the session has no value of its own.
 LARGE_INPUT_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
@@ -22,6 +22,11 @@ LARGE_INPUT_DEFAULTS = {
     "parquet.compression.codec.zstd.level": "1",
 }
 
+# The defaults that also replace a larger value, since a task sorts or hashes all the rows that it is given.
+TASK_SIZE_LIMITS = (
+    "spark.sql.files.maxPartitionBytes",
+)
+
 
 def size_tasks_for(spark: SparkSession, path: str) -> None:
     """Raise the session's number of tasks to what a file or folder needs. A small one changes nothing.
@@ -31,5 +36,13 @@ def size_tasks_for(spark: SparkSession, path: str) -> None:
     partitions = math.ceil(bytes_in(spark, path) / INPUT_BYTES_PER_PARTITION)
     if partitions > spark.sparkContext.defaultParallelism:
         fill_in(spark, LARGE_INPUT_DEFAULTS)
+        for key in TASK_SIZE_LIMITS:
+            spark.conf.set(key, min(spark.conf.get(key), LARGE_INPUT_DEFAULTS[key], key=_as_bytes))
     if partitions > shuffle_partitions(spark):
         spark.conf.set(INITIAL_PARTITIONS, partitions)
+
+
+def _as_bytes(size: str) -> int:
+    """The value of a size setting such as "4096", "64k" or "128MB"."""
+    text = size.strip().lower().removesuffix("b")
+    return int(text.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(text[-1]) + 1)
