@@ -25,6 +25,7 @@ LARGE_INPUT_DEFAULTS = {
 # The defaults that also replace a larger value, since a task sorts or hashes all the rows that it is given.
 TASK_SIZE_LIMITS = (
     "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
 
 

@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pytest
 
+from ledgerlake.feeds import LOCAL_LOAD_TIME
+from ledgerlake.jobs import upkeep
 from ledgerlake.queries.catalogue import QUERIES
 from ledgerlake.session import INITIAL_PARTITIONS
 from ledgerlake.sources import sizing
@@ -17,6 +19,7 @@ SKEWED = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
 SCANNING_QUERIES = [
     "approx_amount_percentiles",
+    "monthly_folder_refresh",
 ]
 
 
@@ -55,3 +58,11 @@ def test_the_smaller_split_size_holds_in_any_unit(spark, large_input, configure,
 def test_percentiles_sort_no_column_that_cannot_change_them(spark, books):
     plan = plan_of(QUERIES["approx_amount_percentiles"](spark, books["typical"]))
     assert "currency#" in plan and "timestamp#" not in plan and "status#" not in plan
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, box, large_input, monkeypatch):
+    monkeypatch.setitem(sizing.LARGE_INPUT_DEFAULTS, MERGED, "16k")
+    sizing.size_tasks_for(spark, str(large_input))
+    times = [f"TIMESTAMP '2024-03-01' AS {column}" for column in ("timestamp", LOCAL_LOAD_TIME)]
+    stored = upkeep.add_to_months(box.warehouse, spark.range(0, 40_000, 1, 4).selectExpr("id", *times)).read()
+    assert stored.count() == 40_000 and len(stored.inputFiles()) == 4
