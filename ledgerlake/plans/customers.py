@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.feeds import CUSTOMER_REF
 from ledgerlake.functions.customers import CREDIT_BANDS, tidy_address_parts
-from ledgerlake.functions.text import folded, labels_seen, trimmed
+from ledgerlake.functions.text import folded, labels_seen, labels_where, trimmed
 from ledgerlake.functions.times import as_utc, month_start
 from ledgerlake.functions.values import currency_code, present, sum_or_zero, to_cents
 from ledgerlake.operators.joins import lookup
@@ -29,15 +29,24 @@ def tidy_addresses(customers: DataFrame) -> DataFrame:
 
 
 def profiles(customers: DataFrame, transactions: DataFrame, segments: DataFrame, flags: DataFrame) -> DataFrame:
-    """One wide row per customer: details, activity, main channel, segments and fraud flags."""
-    own = transactions.withColumnRenamed(CUSTOMER_REF, "customer_id")
+    """One wide row per customer: details, activity, main channel, segments and fraud flags.
+
+    A transaction's flags become the bits of one number. Current transactions are still partitioned by id when
+    it is attached, and it reaches the customer in the same shuffle as their activity.
+    """
+    bits = {name: 1 << place for place, name in enumerate(sorted(flag.flag_type for flag in FLAGS))}
+    bit = F.coalesce(*[F.when(F.col("flag_type") == name, value) for name, value in bits.items()])
+    raised = flags.groupBy("transaction_id").agg(F.bit_or(bit).alias("flag_bits"))
     activity = (
-        own.groupBy("customer_id", "channel")
+        transactions.withColumnRenamed(CUSTOMER_REF, "customer_id")
+        .join(raised, "transaction_id", "left")
+        .groupBy("customer_id", "channel")
         .agg(
             F.count("*").alias("uses"),
             F.sum("amount").alias("amount"),
             F.min("timestamp").alias("earliest"),
             F.max("timestamp").alias("latest"),
+            F.bit_or("flag_bits").alias("flag_bits"),
         )
         .groupBy("customer_id")
         .agg(
@@ -46,22 +55,20 @@ def profiles(customers: DataFrame, transactions: DataFrame, segments: DataFrame,
             F.min("earliest").alias("first_transaction"),
             F.max("latest").alias("last_transaction"),
             F.expr("min_by(channel, struct(-uses, channel)) FILTER (WHERE channel IS NOT NULL) AS main_channel"),
+            F.bit_or("flag_bits").alias("flag_bits"),
         )
     )
     segment_names = segments.groupBy("customer_id").agg(
         labels_seen("segment_name", [segment.name for segment in SEGMENTS]).alias("segments")
     )
-    flag_types = (
-        lookup(flags, own.select("transaction_id", "customer_id"), ["transaction_id"])
-        .groupBy("customer_id")
-        .agg(labels_seen("flag_type", [flag.flag_type for flag in FLAGS]).alias("flag_types"))
-    )
+    flag_types = labels_where({name: F.col("flag_bits").bitwiseAND(value) != 0 for name, value in bits.items()})
     return (
         customers.select("customer_id", "name", "credit_score_category")
         .join(activity, "customer_id", "left")
         .join(segment_names, "customer_id", "left")
-        .join(flag_types, "customer_id", "left")
-        .fillna({"transaction_count": 0, "segments": "", "flag_types": ""})
+        .withColumn("flag_types", flag_types)
+        .drop("flag_bits")
+        .fillna({"transaction_count": 0, "segments": ""})
     )
 
 

@@ -9,7 +9,6 @@ from ledgerlake.plans import branches, currency, customers, history, segments
 from ledgerlake.plans.enrichment import with_customer_and_branch
 from ledgerlake.plans.flags import raise_flags
 from ledgerlake.queries.book import YEAR_END, Book
-from ledgerlake.session import run_together
 from ledgerlake.sources.folders import materialize
 
 
@@ -17,11 +16,8 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per customer: details, activity, main channel, segments and fraud flags."""
     book = Book(spark, data_dir)
     ruled_on = ("transaction_id", CUSTOMER_REF, BRANCH_REF, "transaction_type", "amount", "timestamp")
-    silver, current = run_together(
-        spark,
-        lambda: materialize(book.silver(TRANSACTIONS).select(*ruled_on)),
-        lambda: book.stored_transactions("channel", "amount", "timestamp"),
-    )
+    silver = materialize(book.silver(TRANSACTIONS).select(*ruled_on))
+    current = book.current_transactions("transaction_id", CUSTOMER_REF, "channel", "amount", "timestamp")
     members = segments.assign_segments(silver, book.silver(CUSTOMERS), YEAR_END)
     flags = raise_flags(with_customer_and_branch(silver, book.silver(CUSTOMERS), book.silver(BRANCHES)), YEAR_END)
     return customers.profiles(book.current_customers(), current, members, flags)

@@ -26,6 +26,7 @@ LARGE_INPUT_DEFAULTS = {
 TASK_SIZE_LIMITS = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
 )
 
 

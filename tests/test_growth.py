@@ -25,7 +25,7 @@ from ledgerlake.streaming.activity import CustomerSessions
 from ledgerlake.streaming.alerts import VelocityAlerts
 from ledgerlake.streaming.runner import append_to, finish
 from tests.comparing import connect, plan_of, tuples
-from tests.rows import Inbox, at, branch, customer, frame, table, transaction
+from tests.rows import Inbox, at, branch, customer, frame, table, transaction, write_book
 
 SIZED_QUERIES = [
     "fraud_model_scores",
@@ -171,3 +171,23 @@ def test_only_a_transaction_that_has_to_wait_gets_a_digest(spark, box, tmp_path_
 def test_anomaly_scores_are_not_shuffled_again_to_meet_their_verdicts(spark, books, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert "hashpartitioning(transaction_id" not in plan_of(QUERIES["pattern_anomaly_scores"](spark, books["typical"]))
+
+
+def test_a_profile_gets_its_flags_without_storing_or_reshuffling_current_transactions(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # The first delivery of T1 raises two flags, which follow its id to the customer of the second.
+    rows = [transaction("T1", amount=20_000.0, transaction_type="suspicious"), transaction("T2")]
+    rows += [transaction("T1", "C2", loaded="2024-03-03 01:00"), transaction("T3", "C2", "B2", channel="ATM")]
+    people, branches = [customer(name) for name in ("C1", "C2", "C3")], [branch(), branch("B2", location="Away")]
+    book = write_book(tmp_path, raw_transactions=rows, raw_customers=people, raw_branches=branches)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*"))
+    profiles = QUERIES["customer_profile"](spark, book)
+    assert len(set(scratch.glob("*")) - before) == 1
+    shuffles = [line for line in plan_of(profiles).splitlines() if "Exchange" in line]
+    assert sum("transaction_id" in line for line in shuffles) == 2
+    assert tuples(profiles.select("customer_id", "transaction_count", "total_spent", "flag_types")) == [
+        ("C1", 1, 10.0, ""),
+        ("C2", 2, 20.0, "new_geolocation,pattern_anomaly,unusual_amount"),
+        ("C3", 0, None, ""),
+    ]

@@ -67,3 +67,8 @@ def test_a_large_month_is_written_by_several_tasks(spark, box, large_input, monk
     times = [f"TIMESTAMP '2024-03-01' AS {column}" for column in ("timestamp", LOCAL_LOAD_TIME)]
     stored = upkeep.add_to_months(box.warehouse, spark.range(0, 40_000, 1, 4).selectExpr("id", *times)).read()
     assert stored.count() == 40_000 and len(stored.inputFiles()) == 4
+
+
+def test_a_busy_customers_join_is_split_before_it_reaches_the_sessions_limit(spark, large_input):
+    sizing.size_tasks_for(spark, str(large_input))
+    assert spark.conf.get(SKEWED) == "48m"
