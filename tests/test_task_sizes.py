@@ -22,6 +22,7 @@ SCANNING_QUERIES = [
     "monthly_folder_refresh",
     "drop_duplicate_rows",
     "transaction_validation",
+    "audit_sample",
 ]
 
 
