@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,9 @@ TASK_SIZE_LIMITS = (
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
 )
 
+# Inputs are opened from several threads, and a smaller one must not undo the partitions of a larger one.
+_resizing = threading.Lock()
+
 
 def size_tasks_for(spark: SparkSession, path: str) -> None:
     """Raise the session's number of tasks to what a file or folder needs. A small one changes nothing.
@@ -40,8 +44,9 @@ def size_tasks_for(spark: SparkSession, path: str) -> None:
         fill_in(spark, LARGE_INPUT_DEFAULTS)
         for key in TASK_SIZE_LIMITS:
             spark.conf.set(key, min(spark.conf.get(key), LARGE_INPUT_DEFAULTS[key], key=_as_bytes))
-    if partitions > shuffle_partitions(spark):
-        spark.conf.set(INITIAL_PARTITIONS, partitions)
+    with _resizing:
+        if partitions > shuffle_partitions(spark):
+            spark.conf.set(INITIAL_PARTITIONS, partitions)
 
 
 def _as_bytes(size: str) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from ledgerlake.feeds import LOCAL_LOAD_TIME
 from ledgerlake.jobs import upkeep
 from ledgerlake.queries.catalogue import QUERIES
-from ledgerlake.session import INITIAL_PARTITIONS
+from ledgerlake.session import INITIAL_PARTITIONS, run_together, shuffle_partitions
 from ledgerlake.sources import sizing
 from tests.comparing import plan_of
 
@@ -23,6 +24,7 @@ SCANNING_QUERIES = [
     "drop_duplicate_rows",
     "transaction_validation",
     "audit_sample",
+    "flag_after_contact_change",
 ]
 
 
@@ -74,3 +76,25 @@ def test_a_large_month_is_written_by_several_tasks(spark, box, large_input, monk
 def test_a_busy_customers_join_is_split_before_it_reaches_the_sessions_limit(spark, large_input):
     sizing.size_tasks_for(spark, str(large_input))
     assert spark.conf.get(SKEWED) == "48m"
+
+
+def test_inputs_opened_together_get_the_partitions_of_the_larger(spark, large_input, monkeypatch):
+    smaller_has_looked, larger_is_sized = threading.Event(), threading.Event()
+
+    def slow_first_look(session):
+        partitions = shuffle_partitions(session)
+        if not smaller_has_looked.is_set():
+            smaller_has_looked.set()
+            larger_is_sized.wait(1)
+        return partitions
+
+    def open_larger():
+        smaller_has_looked.wait(10)
+        sizing.size_tasks_for(spark, "larger")
+        larger_is_sized.set()
+
+    sizes = {"smaller": 20, "larger": 120}
+    monkeypatch.setattr(sizing, "bytes_in", lambda _, path: sizes[path] * sizing.INPUT_BYTES_PER_PARTITION)
+    monkeypatch.setattr(sizing, "shuffle_partitions", slow_first_look)
+    run_together(spark, lambda: sizing.size_tasks_for(spark, "smaller"), open_larger)
+    assert shuffle_partitions(spark) == 120
