@@ -27,7 +27,7 @@ class Book(Extracts):
     """The extracts, and the rows that a warehouse loaded from them would hold, derived in one batch."""
 
     def silver(self, feed: Feed) -> DataFrame:
-        return silver.clean(self.raw(feed), feed)
+        return silver.clean(self.raw_divided(feed), feed)
 
     def enriched(self) -> DataFrame:
         return enrich(self.silver(TRANSACTIONS), self.silver(CUSTOMERS), self.silver(BRANCHES))

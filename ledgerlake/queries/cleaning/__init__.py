@@ -75,7 +75,7 @@ def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw transactions."""
-    return duplicates.drop_duplicate_rows(Book(spark, data_dir).raw(TRANSACTIONS))
+    return duplicates.drop_duplicate_rows(Book(spark, data_dir).raw_divided(TRANSACTIONS))
 
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

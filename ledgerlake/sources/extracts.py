@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.feeds import Feed
 from ledgerlake.session import prepare
-from ledgerlake.sources.sizing import size_tasks_for
+from ledgerlake.sources.sizing import in_bounded_tasks, size_tasks_for
 
 LANDING_LINES = "line_id bigint, folder string, file_name string, line_text string"
 FRAUD_REVIEWS = "review_id bigint, transaction_id string, is_fraud boolean, reviewed_at timestamp"
@@ -26,8 +26,11 @@ class Extracts:
         self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
+        path = self._path(name)
         size_tasks_for(self.spark, path)
         return self.spark.read.schema(schema).parquet(path)
 
@@ -35,6 +38,10 @@ class Extracts:
         """A feed as bronze holds it: the delivered columns and the load stamp."""
         return self._read(feed.folder, feed.bronze_schema)
 
+    def raw_divided(self, feed: Feed) -> DataFrame:
+        """The rows of `raw`, for a step that sorts or hashes them: no task has many, however the files are laid out."""
+        return in_bounded_tasks(self.raw(feed), self._path(feed.folder))
+
     def raw_stream(self, feed: Feed) -> DataFrame:
         # A file stream rejects the path of a single file, but accepts a pattern that matches just that file.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.session import INITIAL_PARTITIONS, fill_in, shuffle_partitions
 from ledgerlake.sources.folders import bytes_in
@@ -13,6 +14,12 @@ from ledgerlake.sources.folders import bytes_in
 # Rows take some fifteen times their Parquet size in a sort or a hash table, and joins and cubes multiply them.
 INPUT_BYTES_PER_PARTITION = 4 << 20
 
+# So many transactions take about 400 MB in a hash table.
+MOST_ROWS_PER_TASK = 1_500_000
+
+# Rows are dealt out in runs, since a hash for each row would not compress. So many runs keep the tasks nearly even.
+RUNS_PER_TASK = 100
+
 # Applied where the session has no value of its own.
 LARGE_INPUT_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "16m",
@@ -49,6 +56,24 @@ def size_tasks_for(spark: SparkSession, path: str) -> None:
             spark.conf.set(INITIAL_PARTITIONS, partitions)
 
 
+def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:
+    """The rows of a plain scan of the Parquet data at `path`, dealt out anew if one of its tasks has too many.
+
+    Spark sorts or hashes all rows of a task to thin them before a shuffle, and no split size divides a row group.
+    Rows are dealt by their place in their file, so a hot key is spread too, and a retried task deals the same way.
+    """
+    if bytes_in(scan.sparkSession, path) <= _as_bytes(LARGE_INPUT_DEFAULTS["spark.sql.files.maxPartitionBytes"]):
+        return scan
+    # Counting reads the files' footers and no column.
+    tasks = scan.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    largest, total = tasks.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= MOST_ROWS_PER_TASK:
+        return scan
+    share = MOST_ROWS_PER_TASK // 4
+    run = F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index DIV {math.ceil(share / RUNS_PER_TASK)})")
+    return scan.withColumn("_run", run).repartition(math.ceil(total / share), "_run").drop("_run")
+
+
 def _as_bytes(size: str) -> int:
     """The value of a size setting such as "4096", "64k" or "128MB"."""
     text = size.strip().lower().removesuffix("b")
