@@ -23,7 +23,7 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that are kept from silver, each with every check that it fails."""
-    raw = Book(spark, data_dir).raw(TRANSACTIONS)
+    raw = Book(spark, data_dir).raw_divided(TRANSACTIONS)
     return quarantine.sort_transactions(Sandbox.create(spark).warehouse, raw).read()
 
 
@@ -36,7 +36,7 @@ def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every load's rows and amounts, accounted for from bronze to gold."""
     book = Book(spark, data_dir)
-    return quality.reconcile(book.raw(TRANSACTIONS), book.silver(CUSTOMERS), book.silver(BRANCHES))
+    return quality.reconcile(book.raw_divided(TRANSACTIONS), book.silver(CUSTOMERS), book.silver(BRANCHES))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the event each load's transactions arrived."""
-    return quality.lateness(Book(spark, data_dir).raw(TRANSACTIONS))
+    return quality.lateness(Book(spark, data_dir).raw_divided(TRANSACTIONS))
 
 
 def load_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,14 @@ def test_copies_at_both_ends_of_a_row_group_count_once(run_divided, tmp_path, na
     found = run_divided(name, copied + ordinary() + copied)
     assert found.num_rows > 0
     assert_same_rows(found, connect(tmp_path).sql(statement(name)).to_arrow_table())
+
+
+def test_a_faulty_row_at_both_ends_of_a_row_group_is_quarantined_once(run_divided):
+    faulty = [transaction(None, currency="usd")]
+    found = run_divided("transaction_validation", faulty + ordinary() + faulty)
+    assert found["reasons"].to_pylist() == ["missing_id,bad_currency"]
+
+
+@pytest.mark.parametrize(("name", "column"), [("layer_reconciliation", "silver_rows"), ("load_lateness", "row_count")])
+def test_load_reports_count_the_distinct_rows_of_a_row_group(run_divided, name, column):
+    assert run_divided(name, ordinary() * 2)[column].to_pylist() == [len(ordinary())]
