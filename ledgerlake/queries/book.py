@@ -33,20 +33,20 @@ class Book(Extracts):
         return enrich(self.silver(TRANSACTIONS), self.silver(CUSTOMERS), self.silver(BRANCHES))
 
     def current_transactions(self, *columns: str) -> DataFrame:
-        return TRANSACTION_VERSIONS.current(self.raw(TRANSACTIONS), columns)
+        return TRANSACTION_VERSIONS.current(self.raw_divided(TRANSACTIONS), columns)
 
     def stored_transactions(self, *columns: str) -> DataFrame:
         """The ids and the given columns of the current transactions, stored for a job that scans them often."""
         return materialize(self.current_transactions("transaction_id", CUSTOMER_REF, *columns))
 
     def current_customers(self) -> DataFrame:
-        return CUSTOMER_VERSIONS.current(self.raw(CUSTOMERS))
+        return CUSTOMER_VERSIONS.current(self.raw_divided(CUSTOMERS))
 
     def current_branches(self) -> DataFrame:
-        return BRANCH_VERSIONS.current(self.raw(BRANCHES))
+        return BRANCH_VERSIONS.current(self.raw_divided(BRANCHES))
 
     def stored_history(self) -> DataFrame:
-        return materialize(history.versions(materialize(history.dated_updates(self.raw(CUSTOMERS)))))
+        return materialize(history.versions(materialize(history.dated_updates(self.raw_divided(CUSTOMERS)))))
 
 
 @dataclass(frozen=True)

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ledgerlake.feeds import TRANSACTIONS
+from ledgerlake.feeds import LOAD_TIME, TRANSACTIONS
 from ledgerlake.queries.book import Book
 from ledgerlake.queries.catalogue import QUERIES
 from ledgerlake.queries.statements import statement
 from ledgerlake.sources import sizing
 from tests.comparing import as_arrow, assert_same_rows, connect, plan_of
-from tests.rows import transaction, write_book
+from tests.rows import at, transaction, write_book
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 MOST_ROWS = 1000
@@ -95,3 +95,9 @@ def test_a_faulty_row_at_both_ends_of_a_row_group_is_quarantined_once(run_divide
 @pytest.mark.parametrize(("name", "column"), [("layer_reconciliation", "silver_rows"), ("load_lateness", "row_count")])
 def test_load_reports_count_the_distinct_rows_of_a_row_group(run_divided, name, column):
     assert run_divided(name, ordinary() * 2)[column].to_pylist() == [len(ordinary())]
+
+
+def test_a_sample_of_a_row_group_is_drawn_from_the_latest_versions(run_divided):
+    corrected = [{**row, "amount": 20.0, LOAD_TIME: at("2024-03-03 01:00")} for row in ordinary(1500)]
+    drawn = run_divided("audit_sample", ordinary(1500) + corrected)
+    assert drawn.select(["amount", "sample_weight"]).to_pylist() == [{"amount": 20.0, "sample_weight": 100.0}] * 15
