@@ -101,3 +101,10 @@ def test_a_sample_of_a_row_group_is_drawn_from_the_latest_versions(run_divided):
     corrected = [{**row, "amount": 20.0, LOAD_TIME: at("2024-03-03 01:00")} for row in ordinary(1500)]
     drawn = run_divided("audit_sample", ordinary(1500) + corrected)
     assert drawn.select(["amount", "sample_weight"]).to_pylist() == [{"amount": 20.0, "sample_weight": 100.0}] * 15
+
+
+def test_an_outlier_is_judged_by_a_history_from_all_over_a_row_group(run_divided):
+    rows = ordinary()
+    for number, amount in enumerate([10.0, 11.0, 9.0, 10.0, 12.0, 500.0]):
+        rows.insert(number * 500, transaction(f"T{number}", amount=amount))
+    assert run_divided("flag_amount_outlier", rows)["transaction_id"].to_pylist() == ["T5"]
