@@ -13,7 +13,7 @@ from ledgerlake.queries.book import Book
 from ledgerlake.queries.catalogue import QUERIES
 from ledgerlake.queries.statements import statement
 from ledgerlake.sources import sizing
-from tests.comparing import as_arrow, assert_same_rows, connect, plan_of
+from tests.comparing import as_arrow, assert_same_rows, connect, plan_of, tuples
 from tests.rows import at, transaction, write_book
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -108,3 +108,9 @@ def test_an_outlier_is_judged_by_a_history_from_all_over_a_row_group(run_divided
     for number, amount in enumerate([10.0, 11.0, 9.0, 10.0, 12.0, 500.0]):
         rows.insert(number * 500, transaction(f"T{number}", amount=amount))
     assert run_divided("flag_amount_outlier", rows)["transaction_id"].to_pylist() == ["T5"]
+
+
+def test_a_double_charge_is_found_across_a_row_group_and_a_redelivery_is_none(run_divided):
+    later = [transaction("T1", loaded="2024-03-03 01:00"), transaction("T2", timestamp="01-03-2024 12:05")]
+    found = run_divided("flag_double_charges", [transaction("T1"), *ordinary(), *later])
+    assert tuples(found) == [("T2", "C1", 10.0, "T1", 5)]
