@@ -114,3 +114,10 @@ def test_a_double_charge_is_found_across_a_row_group_and_a_redelivery_is_none(ru
     later = [transaction("T1", loaded="2024-03-03 01:00"), transaction("T2", timestamp="01-03-2024 12:05")]
     found = run_divided("flag_double_charges", [transaction("T1"), *ordinary(), *later])
     assert tuples(found) == [("T2", "C1", 10.0, "T1", 5)]
+
+
+def test_a_days_transactions_are_counted_from_all_over_a_row_group(run_divided):
+    rows = ordinary()
+    for hour in range(6):
+        rows.insert(hour * 500, transaction(f"T{hour}", timestamp=f"01-03-2024 0{hour}:00"))
+    assert run_divided("flag_velocity_window", rows + rows[:1])["transaction_id"].to_pylist() == ["T5"]
