@@ -104,14 +104,14 @@ def _remove_scratch(spark: SparkSession, folder: str) -> None:
     system.cancelDeleteOnExit(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into scratch space, and read them back.
+def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
+    """Compute rows once, into scratch space, and read them back. The `options` go to the Parquet writer.
 
     This cuts the lineage like `checkpoint()`, but readers can prune columns, and the optimizer sees the
     true size when it decides what to broadcast.
     """
     folder = scratch_folder(rows.sparkSession)
-    copy = _copied(rows, folder)
+    copy = _copied(rows, folder, **options)
     _folders[copy] = folder
     return copy
 
@@ -132,6 +132,6 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
         yield _copied(rows, folder, spark)
 
 
-def _copied(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
-    rows.write.options(**SHORT_LIVED).parquet(folder, mode="append")
+def _copied(rows: DataFrame, folder: str, spark: SparkSession | None = None, **options: str | int) -> DataFrame:
+    rows.write.options(**SHORT_LIVED, **options).parquet(folder, mode="append")
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)

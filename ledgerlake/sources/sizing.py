@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.session import INITIAL_PARTITIONS, fill_in, shuffle_partitions
-from ledgerlake.sources.folders import bytes_in
+from ledgerlake.sources.folders import bytes_in, materialize
 
 # Rows take some fifteen times their Parquet size in a sort or a hash table, and joins and cubes multiply them.
 INPUT_BYTES_PER_PARTITION = 4 << 20
@@ -17,8 +17,8 @@ INPUT_BYTES_PER_PARTITION = 4 << 20
 # So many transactions take about 400 MB in a hash table.
 MOST_ROWS_PER_TASK = 1_500_000
 
-# Rows are dealt out in runs, since a hash for each row would not compress. So many runs keep the tasks nearly even.
-RUNS_PER_TASK = 100
+# Spark reckons 4 MB for opening a file, so a split of 16 MB has no more files than this, however small they are.
+MOST_FILES_PER_TASK = 4
 
 # Applied where the session has no value of its own.
 LARGE_INPUT_DEFAULTS = {
@@ -60,7 +60,8 @@ def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:
     """The rows of a plain scan of the Parquet data at `path`, dealt out anew if one of its tasks has too many.
 
     Spark sorts or hashes all rows of a task to thin them before a shuffle, and no split size divides a row group.
-    Rows are dealt by their place in their file, so a hot key is spread too, and a retried task deals the same way.
+    So the rows are streamed into small scratch files. A shuffle would not do: beyond 200 partitions, its writer
+    holds a task's rows too.
     """
     if bytes_in(scan.sparkSession, path) <= _as_bytes(LARGE_INPUT_DEFAULTS["spark.sql.files.maxPartitionBytes"]):
         return scan
@@ -69,9 +70,7 @@ def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:
     largest, total = tasks.agg(F.max("count"), F.sum("count")).first()
     if not total or largest <= MOST_ROWS_PER_TASK:
         return scan
-    share = MOST_ROWS_PER_TASK // 4
-    run = F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index DIV {math.ceil(share / RUNS_PER_TASK)})")
-    return scan.withColumn("_run", run).repartition(math.ceil(total / share), "_run").drop("_run")
+    return materialize(scan, maxRecordsPerFile=MOST_ROWS_PER_TASK // MOST_FILES_PER_TASK)
 
 
 def _as_bytes(size: str) -> int:

@@ -31,14 +31,12 @@ def ordinary(count: int = 3 * MOST_ROWS) -> list[dict]:
     return [transaction(f"N{number}", f"D{number}") for number in range(count)]
 
 
-def assert_dealt_out_first(plan: str) -> None:
-    """Between each scan of the raw transactions and its shuffle, no operator holds rows."""
-    lines = plan.splitlines()
-    scans = [place for place, line in enumerate(lines) if "FileScan" in line and "raw_transactions.parquet" in line]
+def assert_dealt_out_first(plans: list[str]) -> None:
+    """The plans that scan the raw transactions have no operator that holds rows."""
+    scans = [plan for plan in plans if "raw_transactions.parquet" in plan]
     assert scans
-    for place in scans:
-        stage = "\n".join(lines[:place]).rpartition("Exchange")[2]
-        assert "Sort" not in stage and "Aggregate" not in stage
+    for plan in scans:
+        assert "Sort" not in plan and "Aggregate" not in plan and "Exchange" not in plan
 
 
 @pytest.fixture
@@ -53,14 +51,15 @@ def run_divided(spark, tmp_path, configure, monkeypatch):
 
     def run(name: str, transactions: list[dict]) -> pa.Table:
         rows = QUERIES[name](spark, write_book(tmp_path, raw_transactions=transactions))
-        assert_dealt_out_first("\n".join([*plans, plan_of(rows)]))
+        assert_dealt_out_first([*plans, plan_of(rows)])
         return as_arrow(rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", recording_writer)
     return run
 
 
-def test_a_large_row_group_is_spread_even_if_its_rows_are_equal(spark, tmp_path):
+def test_a_large_row_group_is_spread_even_if_its_rows_are_equal(spark, tmp_path, configure):
+    configure({SPLIT: "16m"})
     book = Book(spark, write_book(tmp_path, raw_transactions=[transaction()] * 5 * MOST_ROWS + [transaction(None)]))
     divided = book.raw_divided(TRANSACTIONS)
     assert divided.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts().max() <= MOST_ROWS
@@ -71,7 +70,8 @@ def test_small_row_groups_are_not_shuffled(spark, tmp_path, configure):
     book, path = Book(spark, write_book(tmp_path, raw_transactions=ordinary())), tmp_path / "raw_transactions.parquet"
     pq.write_table(pq.read_table(path), path, row_group_size=MOST_ROWS // 10)
     configure({SPLIT: path.stat().st_size // 10})
-    assert "Exchange" not in plan_of(book.raw_divided(TRANSACTIONS))
+    divided = book.raw_divided(TRANSACTIONS)
+    assert "Exchange" not in plan_of(divided) and divided.inputFiles() == [path.as_uri()]
 
 
 def test_a_file_without_rows_is_read(spark, tmp_path):
