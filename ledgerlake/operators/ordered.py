@@ -8,23 +8,26 @@ salts such keys in a way that keeps their order:
 3. Each slice is summarised in one row, and the summaries of the key's other slices are merged in.
 
 The cut points only decide how the work is divided. Every row is processed, and the result is that of the
-plain window, which is also all that runs if no key is large.
+plain window, which is also all that runs if no key is large. The number of tasks follows the number of rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.values import hash_first
 from ledgerlake.operators.joins import lookup
 from ledgerlake.session import shuffle_partitions
 
 CUTS_PER_SHUFFLE_PARTITION = 16
 
+# So many transactions take under 64 MB in a sort.
+ROWS_PER_PARTITION = 250_000
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -34,6 +37,7 @@ class Timeline:
     keys: Sequence[str]
     order: Sequence[Column | str]
     has_large_keys: bool
+    partitions: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Timeline:
@@ -42,11 +46,13 @@ class Timeline:
         Finding the cut points takes a count and a scan without a shuffle, so pass rows that are cheap to read.
         """
         spark = rows.sparkSession
-        cut_count = CUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark)
+        row_count = rows.count()
+        partitions = math.ceil(row_count / ROWS_PER_PARTITION)
+        cut_count = CUTS_PER_SHUFFLE_PARTITION * max(partitions, shuffle_partitions(spark))
         placed = rows.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
-        cuts = _cut_points(placed, keys, cut_count).toArrow()
+        cuts = _cut_points(placed, keys, cut_count, row_count).toArrow()
         if not cuts.num_rows:
-            return cls(placed.withColumn("_large", F.lit(False)), keys, order, False)
+            return cls(placed.withColumn("_large", F.lit(False)), keys, order, False, partitions)
 
         # This broadcast, like that of the summaries, has the size of the cut points, whatever that of the input.
         sliced = lookup(placed, F.broadcast(spark.createDataFrame(cuts)), keys, "left", match_nulls=True)
@@ -55,7 +61,7 @@ class Timeline:
         for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
             passed = f"get(_cuts, _slice + {step - 1}) <= _position"
             sliced = sliced.withColumn("_slice", F.expr(f"_slice + IF({passed}, {step}, 0)"))
-        return cls(sliced.withColumn("_large", F.isnotnull("_cuts")).drop("_cuts"), keys, order, True)
+        return cls(sliced.withColumn("_large", F.isnotnull("_cuts")).drop("_cuts"), keys, order, True, partitions)
 
     @property
     def rows(self) -> DataFrame:
@@ -122,8 +128,7 @@ class Timeline:
     ) -> DataFrame:
         """Add `_within`, from a window over the row's slice, and `_carried`, from one over its key's summaries."""
         slice_keys = [*self.keys, "_slice"]
-        in_slice = Window.partitionBy(*hash_first(*slice_keys), "_large").orderBy(*self.order)
-        scanned = self.sliced.withColumn("_within", within(in_slice))
+        scanned = self._within_slices(within)
         if not self.has_large_keys:
             return scanned.withColumn("_carried", F.lit(None).cast(scanned.schema["_within"].dataType))
 
@@ -131,6 +136,17 @@ class Timeline:
         carried = summaries.withColumn("_carried", across(Window.partitionBy(*self.keys).orderBy("_slice")))
         return lookup(scanned, F.broadcast(carried.drop("_summary")), slice_keys, "left", match_nulls=True)
 
+    def _within_slices(self, within: Callable[[WindowSpec], Column]) -> DataFrame:
+        """Add `_within`, from a window over the row's slice."""
+        # Sorting by a hash first is much cheaper than comparing ids that all start alike.
+        hashed = self.sliced.withColumn("_hash", F.xxhash64(*self.keys, "_slice"))
+        if self.partitions > 1:
+            # Left to itself, Spark starts from the session's number, and merges partitions by their compressed size.
+            cores = hashed.sparkSession.sparkContext.defaultParallelism
+            hashed = hashed.repartition(max(self.partitions, cores), "_hash")
+        in_slice = Window.partitionBy("_hash", *self.keys, "_slice", "_large").orderBy(*self.order)
+        return hashed.withColumn("_within", within(in_slice)).drop("_hash")
+
     def _adding(self, scanned: DataFrame, *expressions: str) -> Timeline:
         return replace(self, sliced=scanned.selectExpr("* EXCEPT (_within, _carried)", *expressions))
 
@@ -163,7 +179,7 @@ def _pooled_moments(window: WindowSpec) -> Column:
     return F.struct(count.alias("n"), (origin + shift).alias("mean"), F.abs(square - shift * shift).alias("var"))
 
 
-def _cut_points(placed: DataFrame, keys: Sequence[str], cut_count: int) -> DataFrame:
+def _cut_points(placed: DataFrame, keys: Sequence[str], cut_count: int, row_count: int) -> DataFrame:
     """The sorted `_cuts` of each key that would fill half a shuffle partition; about `cut_count` in all.
 
     Cut points are drawn evenly from all rows, as for a range partitioning. So a key gets cuts in proportion
@@ -171,7 +187,7 @@ def _cut_points(placed: DataFrame, keys: Sequence[str], cut_count: int) -> DataF
     """
     return (
         placed.select(*keys, "_position")
-        .sample(min(1.0, cut_count / max(placed.count(), 1)), seed=0)
+        .sample(min(1.0, cut_count / max(row_count, 1)), seed=0)
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(_position)) AS _cuts"))
         .where(f"size(_cuts) >= {CUTS_PER_SHUFFLE_PARTITION // 2}")
