@@ -74,9 +74,16 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def partitions_setting(spark: SparkSession) -> str:
+    """The setting that sizes a batch shuffle. Spark ignores the initial number unless it may merge partitions."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    merges = all(spark.conf.get(switch).strip().lower() == "true" for switch in switches)
+    return INITIAL_PARTITIONS if merges else "spark.sql.shuffle.partitions"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which a batch shuffle starts."""
-    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(partitions_setting(spark), None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

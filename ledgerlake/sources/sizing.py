@@ -8,7 +8,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.session import INITIAL_PARTITIONS, fill_in, shuffle_partitions
+from ledgerlake.session import fill_in, partitions_setting, shuffle_partitions
 from ledgerlake.sources.folders import bytes_in, materialize
 
 # Rows take some fifteen times their Parquet size in a sort or a hash table, and joins and cubes multiply them.
@@ -44,7 +44,8 @@ _resizing = threading.Lock()
 def size_tasks_for(spark: SparkSession, path: str) -> None:
     """Raise the session's number of tasks to what a file or folder needs. A small one changes nothing.
 
-    Adaptive execution merges the partitions that turn out small. Streams with state keep their partitions.
+    Adaptive execution merges the partitions that turn out small. Streams with state keep their partitions;
+    in a session that doesn't merge, a new stream starts with the raised number.
     """
     partitions = math.ceil(bytes_in(spark, path) / INPUT_BYTES_PER_PARTITION)
     if partitions > spark.sparkContext.defaultParallelism:
@@ -53,7 +54,7 @@ def size_tasks_for(spark: SparkSession, path: str) -> None:
             spark.conf.set(key, min(spark.conf.get(key), LARGE_INPUT_DEFAULTS[key], key=_as_bytes))
     with _resizing:
         if partitions > shuffle_partitions(spark):
-            spark.conf.set(INITIAL_PARTITIONS, partitions)
+            spark.conf.set(partitions_setting(spark), partitions)
 
 
 def in_bounded_tasks(scan: DataFrame, path: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import ordered
 from ledgerlake.plans import fraud
+from ledgerlake.queries.catalogue import QUERIES
 from ledgerlake.session import INITIAL_PARTITIONS
+from ledgerlake.sources import sizing
 from tests.comparing import plan_of, tuples
+from tests.rows import transaction, write_book
 
 TASK_ROWS = 500
 
@@ -54,3 +57,15 @@ def test_a_window_that_is_sized_by_its_rows_takes_one_shuffle(spark, small_tasks
     found = fraud.double_charges(payments(spark, 8000, "id DIV 2", amount="IF(id % 2 = 0, '0.0', '-0.0')"))
     assert plan_of(found).count("Exchange") == 1
     assert found.count() == 4000
+
+
+@pytest.mark.parametrize("switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"])
+def test_a_session_that_merges_no_partitions_gets_more_of_them_too(spark, tmp_path, configure, monkeypatch, switch):
+    rows = [transaction(f"T{number:04}", f"C{number // 2}") for number in range(4000)]
+    book = write_book(tmp_path, raw_transactions=rows)
+    size = (tmp_path / "raw_transactions.parquet").stat().st_size
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", size // 20 + 1)
+    configure({**sizing.LARGE_INPUT_DEFAULTS, INITIAL_PARTITIONS: 50, "spark.sql.shuffle.partitions": 4, switch: False})
+    found = QUERIES["flag_double_charges"](spark, book)
+    assert tuples(found.select("transaction_id")) == [(row["transaction_id"],) for row in rows[1::2]]
+    assert most_rows_in_a_task(found) < 200
