@@ -123,16 +123,54 @@ class Timeline:
             f"sqrt(({variance}) * try_divide({count}, {count} - 1)) AS earlier_stddev",
         )
 
+    def with_crowding(self, time: str, span: int, limit: int, name: str) -> Timeline:
+        """Add whether the key has more than `limit` rows from `span` before the row's time up to it, ends included.
+
+        The SQL expression `time` is a whole number that never falls along the order. So if any rows outside a
+        slice tip the verdict, the `limit` nearest on either side do, and only their times are carried.
+        """
+        reach = max(limit, 1)
+
+        def in_span(window: WindowSpec) -> Column:
+            # The difference of two running counts takes linear time; a sliding frame is counted anew for each row.
+            by_time = window.orderBy("_time")
+            too_old = by_time.rangeBetween(Window.unboundedPreceding, -span - 1)
+            return F.count("*").over(by_time) - F.count("*").over(too_old)
+
+        def near_an_end(window: WindowSpec) -> Column:
+            by_time = window.orderBy("_time")
+            return F.lag("_time", reach).over(by_time).isNull() | F.lead("_time", reach).over(by_time).isNull()
+
+        def nearest(window: WindowSpec) -> Column:
+            earlier = F.flatten(F.collect_list("_summary").over(window.rowsBetween(-reach, -1)))
+            later = F.flatten(F.collect_list("_summary").over(window.rowsBetween(1, reach)))
+            return F.concat(F.slice(F.sort_array(earlier, asc=False), 1, reach), F.slice(F.sort_array(later), 1, reach))
+
+        timed = replace(self, sliced=self.sliced.withColumn("_time", F.expr(time)))
+        ends = timed.where("_large")._within_slices(near_an_end).where("_within")
+        scanned = timed._scan(within=in_span, summary=F.collect_list("_time"), across=nearest, summarised=ends)
+        outside = f"coalesce(array_size(filter(_carried, other -> other BETWEEN _time - {span} AND _time)), 0)"
+        crowded = F.expr(f"_within > {limit} OR _within + {outside if self.has_large_keys else 0} > {limit}")
+        return self._adding(scanned.withColumn(name, crowded).drop("_time"))
+
     def _scan(
-        self, within: Callable[[WindowSpec], Column], summary: Column, across: Callable[[WindowSpec], Column]
+        self,
+        within: Callable[[WindowSpec], Column],
+        summary: Column,
+        across: Callable[[WindowSpec], Column],
+        summarised: DataFrame | None = None,
     ) -> DataFrame:
-        """Add `_within`, from a window over the row's slice, and `_carried`, from one over its key's summaries."""
+        """Add `_within`, from a window over the row's slice, and `_carried`, from one over its key's summaries.
+
+        If the summaries need only some rows of each slice, pass those as `summarised`.
+        """
         slice_keys = [*self.keys, "_slice"]
         scanned = self._within_slices(within)
         if not self.has_large_keys:
             return scanned.withColumn("_carried", F.lit(None).cast(scanned.schema["_within"].dataType))
 
-        summaries = self.sliced.where("_large").groupBy(slice_keys).agg(summary.alias("_summary"))
+        large = self.sliced.where("_large") if summarised is None else summarised
+        summaries = large.groupBy(slice_keys).agg(summary.alias("_summary"))
         carried = summaries.withColumn("_carried", across(Window.partitionBy(*self.keys).orderBy("_slice")))
         return lookup(scanned, F.broadcast(carried.drop("_summary")), slice_keys, "left", match_nulls=True)
 

@@ -23,34 +23,19 @@ from ledgerlake.plans.screening import listed_customers
 from ledgerlake.rules import DEFAULT_FRAUD_RULES, DEFAULT_SEGMENT_RULES, FraudRules, SegmentRules
 from ledgerlake.sources.folders import materialize
 
-_WINDOWS_PER_PERIOD = 16
-
 
 def too_frequent(transactions: DataFrame, rules: FraudRules = DEFAULT_FRAUD_RULES) -> DataFrame:
     """Transactions at which the customer's count over the trailing hours, both ends included, is over the limit.
 
-    Transactions are counted by the minute, and the minutes are summed within fixed periods. The last window
-    of a period is repeated in the next, so a task sees a bounded number of rows of any customer.
+    A busy customer's history is cut into slices, also within a minute, so a task sees a bounded number of rows.
     """
-    span = rules.velocity_hours * 3600
-    period = span * _WINDOWS_PER_PERIOD
-    minutes = (
-        transactions.where(present(CUSTOMER_REF, "timestamp"))
-        .groupBy(CUSTOMER_REF, "timestamp")
-        .count()
-        .withColumn("second", F.unix_seconds("timestamp"))
-        .selectExpr("*", f"explode(sequence(floor(second / {period}), floor((second + {span}) / {period}))) AS period")
-    )
-    # The difference of two running sums takes linear time, where a sliding frame is summed anew for each row.
-    timeline = Window.partitionBy(CUSTOMER_REF, "period").orderBy("second")
-    so_far = F.sum("count").over(timeline)
-    too_old = F.sum("count").over(timeline.rangeBetween(Window.unboundedPreceding, -span - 1))
-    busy = (
-        minutes.withColumn("recent", so_far - F.coalesce(too_old, F.lit(0)))
-        .where(f"recent > {rules.velocity_limit} AND period = floor(second / {period})")
-        .select(CUSTOMER_REF, "timestamp")
+    timed = transactions.where(present(CUSTOMER_REF, "timestamp"))
+    return (
+        Timeline.of(timed, [CUSTOMER_REF], ["timestamp", "transaction_id"])
+        .with_crowding("unix_seconds(timestamp)", rules.velocity_hours * 3600, rules.velocity_limit, "_crowded")
+        .rows.where("_crowded")
+        .select(transactions.columns)
     )
-    return lookup(transactions, busy, [CUSTOMER_REF, "timestamp"], "left_semi")
 
 
 def away_from_usual_location(transactions: DataFrame, branches: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import ordered
 from ledgerlake.plans import fraud
 from ledgerlake.queries.catalogue import QUERIES
+from ledgerlake.rules import FraudRules
 from ledgerlake.session import INITIAL_PARTITIONS
 from ledgerlake.sources import sizing
-from tests.comparing import plan_of, tuples
+from tests.comparing import assert_same_rows, plan_of, tuples
 from tests.rows import transaction, write_book
 
 TASK_ROWS = 500
@@ -69,3 +70,22 @@ def test_a_session_that_merges_no_partitions_gets_more_of_them_too(spark, tmp_pa
     found = QUERIES["flag_double_charges"](spark, book)
     assert tuples(found.select("transaction_id")) == [(row["transaction_id"],) for row in rows[1::2]]
     assert most_rows_in_a_task(found) < 200
+
+
+def test_a_customers_crowded_minute_is_spread_over_many_tasks(spark, small_tasks):
+    found = fraud.too_frequent(payments(spark, 24_000, "greatest(id, 11999)", minute="id DIV 12000"))
+    assert tuples(found.select("transaction_id")) == [(number,) for number in range(12_000)]
+    assert most_rows_in_a_task(found) < 4 * TASK_ROWS
+
+
+@pytest.mark.parametrize("partitions", [2, 40])
+@pytest.mark.parametrize("limit", [0, 1, 5, 9])
+def test_frequency_is_judged_across_long_and_short_slices(spark, configure, partitions, limit):
+    configure({INITIAL_PARTITIONS: partitions})
+    minute = "IF(id % 50 = 0, NULL, 720 * (hash(id) % 100) + IF(id % 7 = 0, 1, 0))"
+    rows = payments(spark, 600, "IF(id % 5 = 0, nullif(id % 35, 0), 1)", minute=minute)
+    rows = rows.union(rows.where("transaction_id % 11 = 0"))
+    day = Window.partitionBy("customer_id_trans").orderBy(F.unix_seconds("timestamp")).rangeBetween(-86_400, 0)
+    expected = rows.dropna().withColumn("recent", F.count("*").over(day)).where(f"recent > {limit}").drop("recent")
+    assert not expected.isEmpty()
+    assert_same_rows(fraud.too_frequent(rows, FraudRules(velocity_limit=limit)), expected)
